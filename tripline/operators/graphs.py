@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.joins import SaltedRows
+from tripline.operators.joins import HotKeys
 from tripline.sources.scratch import materialize
 
 
@@ -32,3 +32,64 @@ def follow_chain(links: DataFrame, start: int) -> DataFrame:
         taken = jumps.join(reached, "node", "semi")
         reached = taken.select(F.explode(F.array("node", "next")).alias("node"))
     return reached.distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each `node` that the undirected edges `a`-`b` tie to another a `component`.
+
+    A component is named after one of its nodes. This is randomised contraction (Boegeholz, Brand
+    and Todor, 2020): in each iteration every node merges into the neighbour with the lowest hash,
+    which shrinks the graph by a constant factor however long its paths are.
+    """
+    edges = edges.select("a", "b").where("a != b")
+    merges = []
+    for iteration in count():
+        ranks = [F.xxhash64(end, F.lit(iteration)) for end in "ab"]
+        merge = materialize(
+            edges.select(
+                F.explode(F.array("a", "b")).alias("node"),
+                F.when(ranks[0] < ranks[1], F.col("a")).otherwise(F.col("b")).alias("lower"),
+                F.least(*ranks).alias("rank"),
+            )
+            .groupBy("node")
+            .agg(F.min_by("lower", "rank").alias("component"))
+        )
+        merges.append(merge)
+        edges = materialize(
+            edges.join(merge.toDF("a", "new_a"), "a")
+            .join(merge.toDF("b", "new_b"), "b")
+            .where("new_a != new_b")
+            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            .distinct()
+        )
+        if edges.isEmpty():
+            break
+    components = merges.pop()
+    for merge in reversed(merges):
+        renamed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = renamed.selectExpr("node", "coalesce(final, component) AS component")
+    return components
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The weighted PageRank `score` of each `node` on edges of `source`, `target` and `weight`.
+
+    Scores start equal and sum to 1. A node without outgoing edges shares its score among all.
+    """
+    ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "NULL"))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    size = max(nodes.count(), 1)
+    hubs = HotKeys(edges, ["source"])
+    scores = nodes.withColumn("score", F.lit(1.0 / size))
+    for _ in range(iterations):
+        shares = scores.selectExpr("node AS source", "score / outgoing AS share")
+        flows = hubs.join(edges, shares).selectExpr("target", "NULL", "share * weight")
+        inflows = materialize(
+            nodes.withColumn("inflow", F.lit(0.0))
+            .union(flows)
+            .groupBy("node")
+            .agg(F.max("outgoing").alias("outgoing"), F.sum("inflow").alias("inflow"))
+        )
+        passed_on = inflows.agg(F.sum("inflow")).first()[0] or 0.0
+        scores = inflows.withColumn("score", damping * F.col("inflow") + (1 - damping * passed_on) / size)
+    return scores.select("node", "score")

@@ -17,16 +17,15 @@ _MAX_HOT_KEYS = 50_000
 _MAX_BROADCAST_BYTES = 32 << 20
 
 
-class SaltedRows:
-    """The large side of a join, with each hot key spread over as many salts as its size needs.
+class HotKeys:
+    """The keys of `rows` that are too common for one task, each with the salts that it needs.
 
-    Hot keys are estimated once, from a sample, so `rows` should be cheap to scan. Only balance
-    depends on the estimate: a key that it misses is joined like any other. The salt is a hash of
-    the whole row, which a task that is run again reproduces, so aggregate equal rows first.
+    They are estimated from a sample, so `rows` should be cheap to scan. Only balance depends on
+    the estimate: a key that it misses is joined like any other.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows, self._on = rows, list(on)
+        self._on = list(on)
         spark = rows.sparkSession
         rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
         fraction = min(1.0, _SAMPLES_PER_SALT / rows_per_salt)
@@ -39,28 +38,32 @@ class SaltedRows:
             .orderBy(F.desc("_salts"))
             .take(_MAX_HOT_KEYS)
         )
-        self._hot = spark.createDataFrame(hot, "_key bigint, _salts bigint") if hot else None
+        self._salts = spark.createDataFrame(hot, "_key bigint, _salts bigint") if hot else None
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.xxhash64(*self._on))
-        return keyed.join(F.broadcast(self._hot), "_key", "left").fillna({"_salts": 1}).drop("_key")
+        return keyed.join(F.broadcast(self._salts), "_key", "left").fillna({"_salts": 1}).drop("_key")
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join with a table that has few rows per key, and keys of equal types."""
-        if self._hot is None:
-            return self._rows.join(lookup, self._on, how)
-        one_salt = F.pmod(F.xxhash64(*self._rows.columns), F.col("_salts"))
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join with a table that has few rows per key, and keys of equal types.
+
+        A row's salt is a hash of the whole row, which a task that is run again reproduces. Equal
+        rows therefore stay together: aggregate them first.
+        """
+        if self._salts is None:
+            return rows.join(lookup, self._on, how)
+        one_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
         each_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
-        rows = self._with_salt_count(self._rows).withColumn("_salt", one_salt).drop("_salts")
+        spread = self._with_salt_count(rows).withColumn("_salt", one_salt).drop("_salts")
         copies = self._with_salt_count(lookup).withColumn("_salt", each_salt).drop("_salts")
-        return rows.join(copies, [*self._on, "_salt"], how).drop("_salt")
+        return spread.join(copies, [*self._on, "_salt"], how).drop("_salt")
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join once through `SaltedRows`."""
-    return SaltedRows(rows, on).join(lookup, how)
+    """Find the hot keys of `rows`, and join with those spread out."""
+    return HotKeys(rows, on).join(rows, lookup, how)
 
 
 def join_small_table(

@@ -6,10 +6,10 @@ are copied into overlapping windows, so the cost of a window does not grow with
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripline.functions.times import MICROS, bucket_number, bucket_start, shifted
@@ -44,32 +44,44 @@ def polled_sums(
     )
 
 
-def lookback_sums(
+def in_blocks(
     series: DataFrame,
     time: str,
-    values: Mapping[str, Column],
     reach_seconds: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the sums of `values` from `reach_seconds` before each row up to it, both ends included.
+    """Add window `columns` that need to look back no further than `reach_seconds`.
 
-    `series` has one row per key and time. It is processed in blocks of time, each of which gets
-    a copy of the end of the block before it.
+    `series` has one row per key and time. It is processed in blocks of time, each of which gets a
+    copy of the end of the block before it. The window is ordered by microseconds since 1970.
     """
-    block_seconds = reach_seconds * _REACHES_PER_BLOCK
+    block_seconds = max(reach_seconds, 1) * _REACHES_PER_BLOCK
     own_block = bucket_number(time, block_seconds)
     blocks = F.sequence(own_block, bucket_number(shifted(time, reach_seconds), block_seconds))
-    ordered = Window.partitionBy("_block", *keys).orderBy("_micros")
-    # Two growing frames take one pass each, where a sliding frame is summed anew for every row.
-    up_to_now = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    too_old = ordered.rangeBetween(Window.unboundedPreceding, -reach_seconds * MICROS - 1)
-    sums = {
-        name: F.sum(value).over(up_to_now) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
-        for name, value in values.items()
-    }
     return (
         series.select("*", F.unix_micros(time).alias("_micros"), F.explode(blocks).alias("_block"))
-        .withColumns(sums)
+        .withColumns(dict(columns(Window.partitionBy("_block", *keys).orderBy("_micros"))))
         .where(F.col("_block") == own_block)
         .drop("_block", "_micros")
     )
+
+
+def lookback_sums(
+    series: DataFrame,
+    time: str,
+    values: Mapping[str, Column],
+    reach_seconds: int,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Add the sums of `values` from `reach_seconds` before each row up to it, both ends included."""
+
+    def sums(ordered: WindowSpec) -> dict[str, Column]:
+        # Two growing frames take one pass each, where a sliding frame is summed anew for every row.
+        too_old = ordered.rangeBetween(Window.unboundedPreceding, -reach_seconds * MICROS - 1)
+        return {
+            name: F.sum(value).over(ordered) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
+            for name, value in values.items()
+        }
+
+    return in_blocks(series, time, reach_seconds, sums, keys)

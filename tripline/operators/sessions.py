@@ -7,7 +7,7 @@ row per bucket, however many events it has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +31,21 @@ def widen_spans(spans: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     )
 
 
-def with_session_start(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Add `started_at`, the time of the first event in each span's session."""
+def with_session_start(
+    spans: DataFrame,
+    keys: Sequence[str],
+    gap_seconds: int,
+    copied: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Give each span values of the span that opens its session; spans may overlap.
+
+    `copied` maps new columns to those of the opening span. By default `started_at` is added.
+    """
     ordered = Window.partitionBy(*keys).orderBy("first_at")
     latest_before = F.max("last_at").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    continues = micros_between(latest_before, "first_at") <= gap_seconds * MICROS
-    return spans.withColumn(
-        "started_at", F.when(continues, None).otherwise(F.col("first_at"))
-    ).withColumn("started_at", F.max("started_at").over(ordered))
+    after_pause = micros_between(latest_before, "first_at") > gap_seconds * MICROS
+    values = {
+        new: F.last(F.when(F.col("_opens"), F.col(old)), ignorenulls=True).over(ordered)
+        for new, old in (copied or {"started_at": "first_at"}).items()
+    }
+    return spans.withColumn("_opens", F.coalesce(after_pause, F.lit(True))).withColumns(values).drop("_opens")

@@ -46,6 +46,11 @@ def by_date(time: str, name: str = "date") -> Partitioning:
     return Partitioning(name, F.coalesce(utc_date(time).cast("string"), F.lit(UNTIMED)))
 
 
+def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 @dataclass(frozen=True)
 class Commit:
     """A version of a table: its folders with their labels, the steps done, and writers' notes."""
@@ -115,8 +120,7 @@ class Table:
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).format(self._format).options(**self._options)
         return reader.load([self._home / name for name in folders])
 
