@@ -1,0 +1,330 @@
+"""Log ingestion, alerting, retention and analysis on Apache Spark."""
+
+from __future__ import annotations
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripline import jobs
+from tripline.functions.times import HOUR, MINUTE, utc
+from tripline.operators.patterns import PatternRules
+from tripline.operators.trailing import AlertRule
+from tripline.plans.alerting.stored import log_polled_alerts
+from tripline.plans.daily.chain import DailyChain
+from tripline.plans.daily.incremental import IncrementalRuns
+from tripline.plans.quality.payloads import Quarantine
+from tripline.plans.reports import messages
+from tripline.plans.store import archive, layout, retention
+from tripline.session import build_session
+from tripline.sources.alert_log import AlertLog
+from tripline.sources.console import Console
+from tripline.sources.datasets import EVENT_SCHEMA, SCHEMAS, stream_files
+from tripline.sources.jdbc import Database, DatabaseLogTable
+from tripline.sources.store import LogStore
+from tripline.sources.topics import read_topic
+from tripline.streaming.ingest import BatchAlerts, FirstDeliveries, error_feed, store_and_alert
+from tripline.streaming.live import LiveMonitor
+from tripline.streaming.monitor import ProducerMonitor, TrailingMonitor, TransitionMonitor
+from tripline.streaming.patterns import BurstAlerts, NewTemplates, burst_updates, pattern_alerts
+from tripline.streaming.publish import start_echo, start_publishing
+from tripline.streaming.runner import Processor, start, start_parquet, to_records
+from tripline.streaming.summaries import HourlySummary, WindowCounts
+from tripline.streaming.timeouts import ErrorBursts, PaymentWatch
+
+PASSWORD_VARIABLE = "TRIPLINE_JDBC_PASSWORD"
+
+Command = Callable[[SparkSession, Namespace], None]
+
+_ADDRESS = "kafka://<brokers>/<topic>, or a Parquet file or folder of messages"
+_WATCHERS = {
+    "first-deliveries": FirstDeliveries,
+    "window-counts": WindowCounts,
+    "hourly-summary": HourlySummary,
+    "new-templates": NewTemplates,
+    "payments": PaymentWatch,
+    "error-bursts": ErrorBursts,
+}
+_OPTIONS = {
+    "job": dict(choices=jobs.__all__, metavar="JOB", help=", ".join(jobs.__all__)),
+    "watcher": dict(choices=_WATCHERS),
+    "--source": dict(required=True, help=_ADDRESS),
+    "--destination": dict(required=True, help=_ADDRESS),
+    "--topic": dict(help=f"{_ADDRESS}; by default a folder below --output"),
+    "--captured": dict(required=True, help="Parquet file or folder of messages"),
+    "--events": dict(required=True, help="Parquet file or folder of application events"),
+    "--archive": dict(required=True, help="Parquet file or folder of archive lines"),
+    "--rules": dict(required=True, help="Parquet file or folder of pattern rules"),
+    "--data": dict(required=True, help="folder with the input tables"),
+    "--store": dict(required=True, help="folder of the log store"),
+    "--learn-from": dict(help="log store that hourly-summary or new-templates starts from"),
+    "--history": dict(help="folder in which to keep hourly counts of the deleted rows"),
+    "--output": dict(required=True, help="folder for the results"),
+    "--save": dict(help="new folder for the result as Parquet; by default the first rows are shown"),
+    "--progress": dict(required=True, help="folder in which the stream keeps its position"),
+    "--follow": dict(type=float, metavar="SECONDS", help="never end; look for input this often"),
+    "--batch-limit": dict(type=int, help="most Kafka messages, or files, in a micro-batch"),
+    "--console": dict(action="store_true", help="also print what is produced"),
+    "--threshold": dict(type=int, default=AlertRule.threshold),
+    "--window": dict(type=int, default=AlertRule.window_seconds, metavar="SECONDS"),
+    "--resolve-below": dict(type=int, default=5, help="count under which a firing alert resolves"),
+    "--poll": dict(type=int, default=MINUTE, metavar="SECONDS"),
+    "--now": dict(type=utc, help="ISO time, UTC unless it has an offset; by default the present"),
+    "--retention": dict(type=float, default=24, metavar="HOURS"),
+    "--bursts": dict(action="store_true", help="alert on many matches within the window only"),
+    "--strict": dict(action="store_true", help="fail on the first rejected message"),
+    "--url": dict(required=True, help=f"JDBC address; the password is read from {PASSWORD_VARIABLE}"),
+    "--jdbc": dict(action="append", default=[], metavar="OPTION=VALUE", help="such as user=logs"),
+    "--table": dict(default="all_logs"),
+    "--any-of": dict(action="append", nargs="+", default=[], metavar="WORD", help="repeatable"),
+    "--none-of": dict(nargs="+", default=[], metavar="WORD"),
+}
+_STREAM = ("--source", "--progress", "--follow", "--batch-limit")
+_RULE = ("--threshold", "--window")
+_AGE = ("--now", "--retention")
+_DATABASE = ("--url", "--jdbc", "--table")
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = options
+        return function
+
+    return register
+
+
+def _rule(args: Namespace) -> AlertRule:
+    return AlertRule(args.threshold, args.window)
+
+
+def _console(args: Namespace) -> Console | None:
+    return Console() if args.console else None
+
+
+def _now(args: Namespace) -> datetime:
+    return args.now or datetime.now(timezone.utc)
+
+
+def _retention(args: Namespace) -> timedelta:
+    return timedelta(seconds=args.retention * HOUR)
+
+
+def _read(spark: SparkSession, path: str, like: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[like]).parquet(path)
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return to_records(read_topic(spark, args.source, args.batch_limit))
+
+
+def _consume(spark: SparkSession, args: Namespace, process: Processor) -> None:
+    start(_records(spark, args), process, args.progress, args.follow).awaitTermination()
+
+
+def _database_table(spark: SparkSession, args: Namespace) -> DatabaseLogTable:
+    options = dict(option.split("=", 1) for option in args.jdbc)
+    if PASSWORD_VARIABLE in os.environ:
+        options["password"] = os.environ[PASSWORD_VARIABLE]
+    return DatabaseLogTable(spark, Database(args.url, options), args.table)
+
+
+@_command("--events", "--destination", "--progress", "--follow", "--console")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish application events to the log topic."""
+    events = stream_files(spark, args.events, EVENT_SCHEMA)
+    queries = [start_publishing(events, args.destination, f"{args.progress}/topic", args.follow)]
+    if args.console:
+        queries.append(start_echo(events, Console(), f"{args.progress}/console", args.follow))
+    for query in queries:
+        query.awaitTermination()
+
+
+@_command(*_STREAM, "--store")
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append every record of the topic to the log store."""
+    _consume(spark, args, LogStore(spark, args.store).append)
+
+
+@_command(*_STREAM, "--store", "--output", "--threshold", "--console")
+def process(spark: SparkSession, args: Namespace) -> None:
+    """Ingest and raise batch alerts; ends if either fails."""
+    alerts = BatchAlerts(spark, args.output, AlertRule(args.threshold), _console(args))
+    _consume(spark, args, store_and_alert(LogStore(spark, args.store), alerts))
+
+
+@_command(*_STREAM, *_DATABASE)
+def ingest_database(spark: SparkSession, args: Namespace) -> None:
+    """Append every record of the topic to a database table."""
+    _consume(spark, args, _database_table(spark, args).append)
+
+
+@_command(*_STREAM, "--output", "--strict")
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Sort the topic into clean records and rejected messages."""
+    tables = Quarantine(spark, args.output)
+    raw = read_topic(spark, args.source, args.batch_limit)
+    start(
+        raw, lambda batch, step: tables.screen(batch, args.strict, step), args.progress, args.follow
+    ).awaitTermination()
+
+
+@_command(*_STREAM, "--output")
+def errors(spark: SparkSession, args: Namespace) -> None:
+    """Append the ERROR records to a table of their own."""
+    feed = error_feed(_records(spark, args))
+    start_parquet(feed, args.output, args.progress, args.follow).awaitTermination()
+
+
+@_command(*_STREAM, "--output", *_RULE, "--console")
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Raise the trailing alert, by the broker's clock."""
+    _consume(spark, args, TrailingMonitor(spark, args.output, _rule(args), _console(args)).process)
+
+
+@_command(*_STREAM, "--output", *_RULE, "--console")
+def monitor_live(spark: SparkSession, args: Namespace) -> None:
+    """Raise the batch alert and the trailing alert, by the wall clock."""
+    live = LiveMonitor(spark, args.output, _rule(args), _console(args))
+    live.start(_records(spark, args), args.progress, args.follow).awaitTermination()
+
+
+@_command(*_STREAM, "--output", *_RULE)
+def monitor_producers(spark: SparkSession, args: Namespace) -> None:
+    """Raise the trailing alert for each producer apart."""
+    _consume(spark, args, ProducerMonitor(spark, args.output, _rule(args)).process)
+
+
+@_command(*_STREAM, "--output", *_RULE, "--resolve-below")
+def monitor_transitions(spark: SparkSession, args: Namespace) -> None:
+    """Notify when the trailing alert starts firing or resolves."""
+    transitions = TransitionMonitor(spark, args.output, _rule(args), args.resolve_below)
+    _consume(spark, args, transitions.process)
+
+
+@_command(*_STREAM, "--rules", "--output", "--bursts", *_RULE)
+def monitor_patterns(spark: SparkSession, args: Namespace) -> None:
+    """Alert on messages that match pattern rules."""
+    records, rules = _records(spark, args), PatternRules(_read(spark, args.rules, "pattern_rules"))
+    if args.bursts:
+        updates = burst_updates(records, rules, _rule(args))
+        query = start(updates, BurstAlerts(spark, args.output).process, args.progress, args.follow)
+    else:
+        query = start_parquet(pattern_alerts(records, rules), args.output, args.progress, args.follow)
+    query.awaitTermination()
+
+
+@_command("watcher", *_STREAM, "--output", "--learn-from")
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep one of the other streaming tables current."""
+    watcher = _WATCHERS[args.watcher](spark, args.output)
+    if args.learn_from:
+        if not isinstance(watcher, (HourlySummary, NewTemplates)):
+            raise SystemExit(f"{args.watcher} does not learn from a store")
+        watcher.learn(LogStore(spark, args.learn_from).logs())
+    _consume(spark, args, watcher.process)
+
+
+@_command("--store", "--output", *_RULE, "--poll", "--now")
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Run the polls of the store that are due, and log their alerts."""
+    logs, alert_log = LogStore(spark, args.store).logs(), AlertLog(spark, args.output)
+    log_polled_alerts(logs, alert_log, _rule(args), args.poll, _now(args))
+
+
+@_command("--store", *_AGE, "--history")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Delete old rows from the log store."""
+    store = LogStore(spark, args.store)
+    if args.history:
+        history = retention.ExpiryHistory(spark, args.history)
+        retention.expire_into_history(store, history, _now(args), _retention(args))
+    else:
+        retention.expire(store, _now(args), _retention(args))
+
+
+@_command(*_DATABASE, *_AGE)
+def expire_database(spark: SparkSession, args: Namespace) -> None:
+    """Delete old rows from a database table."""
+    _database_table(spark, args).delete_before(_now(args) - _retention(args))
+
+
+@_command("--store")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the log store into a few files per day."""
+    layout.compact(LogStore(spark, args.store))
+
+
+@_command("--store")
+def reclaimable(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the log store, or any other table, no longer uses."""
+    for folder in LogStore(spark, args.store).reclaimable():
+        print(folder)
+
+
+@_command("--store", "--output")
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export the log store as JSON lines, and print where they are."""
+    files = layout.WireExport(spark, args.output)
+    files.replace_with(LogStore(spark, args.store).logs())
+    print(*files.locations(), sep="\n")
+
+
+@_command("--store", "--archive", "--output")
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load what the log store lacks from an archive; rejected lines go to the output."""
+    lines = _read(spark, args.archive, "log_archive")
+    archive.backfill(LogStore(spark, args.store), lines, archive.rejected_lines(spark, args.output))
+
+
+@_command("--store", "--any-of", "--none-of", "--save")
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Find stored messages by their words."""
+    _deliver(messages.search(LogStore(spark, args.store).logs(), args.any_of, args.none_of), args)
+
+
+@_command("--events", "--store", "--output", "--topic", *_RULE, *_AGE, "--save")
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Publish, ingest, alert and expire, in that order."""
+    store = LogStore(spark, args.store)
+    chain = DailyChain(store, args.output, args.topic, _rule(args), _retention(args))
+    _deliver(chain.run(stream_files(spark, args.events, EVENT_SCHEMA), _now(args)), args)
+
+
+@_command("--captured", "--store", "--output", *_RULE, *_AGE)
+def resume(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, alert on and expire what a captured topic has gained since the last run."""
+    runs = IncrementalRuns(LogStore(spark, args.store), args.output, _rule(args), _retention(args))
+    runs.run(_read(spark, args.captured, "log_topic"), _now(args))
+
+
+@_command("job", "--data", "--save")
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Run any job on the tables of a data folder."""
+    _deliver(getattr(jobs, args.job)(spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=100)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments`, by default those of the process, ask for."""
+    parser = ArgumentParser(prog="tripline", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function, options in _COMMANDS.items():
+        name = function.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(function=function)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    args.function(SparkSession.getActiveSession() or build_session(), args)
