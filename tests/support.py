@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tripline.sources.datasets import SCHEMAS
+from tripline.sqltext import load_sql
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,3 +49,35 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         for key, value in zip(actual_keys, actual[name].to_pylist()):
             close = value == wanted[key] or math.isclose(value, wanted[key], abs_tol=1e-12)
             assert close, f"{name} of {key} is {value}, not {wanted[key]}"
+
+
+def expected(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the library's SQL files on a data folder."""
+    return connect(data_dir).sql(load_sql(name)).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """`result` equals that of the SQL file `name`."""
+    assert_same_table(result.toArrow(), expected(name, data_dir))
+
+
+def bag(result: DataFrame) -> Counter:
+    """The rows of a result as a multiset of tuples, with times in UTC."""
+    return Counter(rows_of(result.toArrow()))
+
+
+class Interrupted(Exception):
+    """A failure that a test has arranged."""
+
+
+def failing_once(function: Callable, on_call: int = 1) -> Callable:
+    """`function`, except that its call number `on_call` raises `Interrupted` instead."""
+    calls = []
+
+    def wrapper(*arguments, **options):
+        calls.append(None)
+        if len(calls) == on_call:
+            raise Interrupted
+        return function(*arguments, **options)
+
+    return wrapper

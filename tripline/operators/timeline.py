@@ -145,4 +145,5 @@ def _sample_cuts(positions: DataFrame) -> list[tuple[int, ...]]:
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(positions.count(), 1))
     sample = sorted(map(tuple, positions.sample(fraction, 0).fillna(0).collect()))
-    return sorted({sample[len(sample) * cut // slices] for cut in range(1, slices) if sample})
+    sample = sample or [(0,) * len(positions.columns)]
+    return sorted({sample[len(sample) * cut // slices] for cut in range(1, slices)})

@@ -14,15 +14,17 @@ from tripline.sources.datasets import read_table
 def roll_up_volume(logs: DataFrame) -> DataFrame:
     """Rows and bytes by date, type and level, with subtotals; `depth` counts the keys in use."""
     keys = ["log_date", "log_type", "log_level"]
-    depth = (len(keys) - F.bit_count(F.grouping_id())).alias("depth")
-    # Rolling up the finest groups spares the rollup from copying every stored row four times.
+    in_use = [F.when(F.col("depth") > place, F.col(key)).alias(key) for place, key in enumerate(keys)]
+    nothing = logs.sparkSession.sql("SELECT 0 AS depth, 0 AS rows, 0 AS bytes")
+    # `rollup` would copy every stored row four times, and give an empty table no grand total.
     return (
         logs.withColumn("log_date", utc_date("log_ts"))
         .groupBy(*keys)
         .agg(F.count("*").alias("rows"), F.sum(message_bytes()).alias("bytes"))
-        .rollup(*keys)
-        .agg(depth, F.sum("rows").alias("row_count"), F.sum("bytes").alias("message_bytes"))
-        .select("depth", *keys, "row_count", "message_bytes")
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(keys)))))
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("depth", *in_use)
+        .agg(F.sum("rows").alias("row_count"), F.sum("bytes").alias("message_bytes"))
     )
 
 

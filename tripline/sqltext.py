@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a file `<name>.sql`. Estimates and learned results have none."""
+    return name in _FILES
+
+
 def load_sql(name: str) -> str:
     """The statement in `<name>.sql`, with the files that it includes filled in."""
     text = _FILES[name].read_text(encoding="utf-8")
