@@ -43,3 +43,9 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Every table without rows."""
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["given_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The generated logs, and then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
@@ -66,6 +67,11 @@ def bag(result: DataFrame) -> Counter:
     return Counter(rows_of(result.toArrow()))
 
 
+def template_of(message: str | None) -> str | None:
+    """A message's first line, with `#` for each run of digits."""
+    return message and re.sub("[0-9]+", "#", message.split("\n")[0])
+
+
 class Interrupted(Exception):
     """A failure that a test has arranged."""
 

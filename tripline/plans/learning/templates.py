@@ -1,7 +1,7 @@
 """Learning message templates from the messages themselves.
 
 A word that holds a digit is taken as variable from the start. Any other word is variable if many
-lines differ from its line in that place only, as they do in a service's name, or if one of them
+lines differ from its line in that word only, as they do in a service's name, or if one of them
 already has a variable there. Marking variables makes more lines alike, so the search repeats until
 it finds nothing. Lines are compared by a hash of their other words, never with each other.
 """
@@ -34,58 +34,64 @@ def _tokens(line: str) -> Column:
 
 
 def _find_variables(lines: DataFrame, min_variants: int) -> DataFrame:
-    """The `places` of newly found variables, for the `line_id` of each `line` that has any."""
-    is_word = F.col("token").rlike(rf"\A{_LETTER}")
+    """The newly found variable `words`, for the `line_id` of each `line` that has any.
+
+    A line's fingerprint is the XOR of its tokens' hashes. So the fingerprint that it would have
+    with one word made variable, that word's `context`, follows without reading the line again.
+    """
     hashes = F.transform("tokens", lambda token, place: F.xxhash64(token, place))
-    slots = materialize(
-        lines.select("line")
-        .distinct()
-        .select(F.xxhash64("line").alias("line_id"), _tokens("line").alias("tokens"), "line")
-        .withColumns(
-            {
-                "whole": F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)),
-                "words": F.regexp_count("line", F.lit(f"{_LETTER}+")),
-            }
-        )
-        .select("line_id", "whole", "words", F.posexplode("tokens").alias("place", "token"))
-        # A line's only word is never variable: nothing would be left to recognize the line by.
-        .where((is_word & (F.col("words") > 1)) | (F.col("token") == VARIABLE))
-        .select(
-            "line_id",
-            "place",
-            is_word.alias("is_word"),
-            F.col("whole").bitwiseXOR(F.xxhash64("token", "place")).alias("context"),
-        )
+    fingerprint = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    distinct = (
+        lines.dropDuplicates(["line_id"])
+        .select("line_id", "line", _tokens("line").alias("tokens"))
+        .withColumn("fingerprint", fingerprint)
+    )
+    change = F.xxhash64("word", "place").bitwiseXOR(F.xxhash64(F.lit(VARIABLE), "place"))
+    # A line's only word is never variable: nothing would be left to recognize the line by.
+    words = materialize(
+        distinct.where(F.regexp_count("line", F.lit(f"{_LETTER}+")) > 1)
+        .select("line_id", "fingerprint", F.posexplode("tokens").alias("place", "word"))
+        .where(F.col("word").rlike(rf"\A{_LETTER}"))
+        .groupBy("line_id", "fingerprint", "word")
+        .agg(F.bit_xor(change).bitwiseXOR(F.col("fingerprint")).alias("context"))
     )
-    variable = (
-        slots.groupBy("context")
-        .agg(((F.count("*") >= min_variants) | ~F.bool_and("is_word")).alias("varies"))
-        .where("varies")
+    already_variable = distinct.select("fingerprint", F.lit(min_variants))
+    varying = (
+        words.select("context", F.lit(1).alias("variants"))
+        .union(already_variable)
+        .groupBy("context")
+        .agg(F.sum("variants").alias("variants"))
+        .where(F.col("variants") >= min_variants)
     )
-    found = salted_join(slots.where("is_word"), variable, ["context"])
-    return found.groupBy("line_id").agg(F.collect_list("place").alias("places"))
+    found = salted_join(words, varying, ["context"])
+    return found.groupBy("line_id").agg(F.collect_list("word").alias("words"))
 
 
 def learn_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
-    """The `template` of each message `shape`.
+    """The `template` for each `shape_id`, which messages share if only their numbers differ.
 
     Every line of a message counts, but each kind of line only once, so that stack traces of
     different depths share a template.
     """
-    shapes = logs.dropna(subset="message").select(_shape().alias("shape")).distinct()
     split = F.posexplode(F.array_distinct(F.split("shape", "\n"))).alias("line_no", "line")
-    lines = materialize(shapes.select(F.md5("shape").alias("shape_id"), "shape").select("shape_id", split))
-    while not (found := materialize(_find_variables(lines, min_variants))).isEmpty():
-        marked = F.transform(
-            _tokens("line"),
-            lambda token, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(token),
-        )
-        keyed = lines.withColumn("line_id", F.xxhash64("line"))
-        lines = materialize(
-            salted_join(keyed, found, ["line_id"], "left")
-            .withColumn("line", F.array_join(marked, ""))
-            .select(*lines.columns)
-        )
+    lines = (
+        logs.dropna(subset="message")
+        .select(_shape().alias("shape"))
+        .distinct()
+        .withColumn("shape_id", F.md5("shape"))
+        .select("shape_id", split)
+    )
+    marked = F.transform(
+        _tokens("line"),
+        lambda token: F.when(F.array_contains("words", token), VARIABLE).otherwise(token),
+    )
+    while True:
+        lines = materialize(lines.withColumn("line_id", F.xxhash64("line")))
+        found = materialize(_find_variables(lines, min_variants))
+        if found.isEmpty():
+            break
+        lines = salted_join(lines, found, ["line_id"], "left")
+        lines = lines.withColumn("line", F.array_join(marked, "")).drop("words")
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
         lines.groupBy("shape_id")
