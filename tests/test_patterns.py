@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+
 from tests.support import bag
 from tripline.operators.patterns import PatternRules
 from tripline.plans.alerting.rules import usable_threshold_rules
@@ -17,10 +19,11 @@ PATTERNS = [
 MESSAGES = ["", "a", "ab", "ac", "abc", "abbc", "aBC", "c", "b\na\n", "a.c", "éé", "x", "a|b", "a b", "it's"]
 
 
-def test_rules_match_like_regular_expressions(spark):
+@pytest.mark.parametrize("per_pass", [11, len(PATTERNS)])
+def test_rules_match_like_regular_expressions(spark, per_pass):
     rules = spark.createDataFrame([(pattern, pattern) for pattern in PATTERNS], SCHEMAS["pattern_rules"])
     rows = spark.createDataFrame([(text,) for text in [*MESSAGES, None]], "message string")
-    assert bag(PatternRules(rules).matches(rows)) == Counter(
+    assert bag(PatternRules(rules, per_pass).matches(rows)) == Counter(
         (text, pattern) for text in MESSAGES for pattern in PATTERNS if re.search(pattern, text)
     )
 

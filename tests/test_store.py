@@ -16,7 +16,7 @@ from tripline.operators.trailing import AlertRule
 from tripline.plans.alerting.stored import log_polled_alerts
 from tripline.plans.quality.payloads import Quarantine, RejectedMessageError
 from tripline.plans.store.archive import backfill, rejected_lines, repeat_rows
-from tripline.plans.store.layout import WireExport, compact, describe_days
+from tripline.plans.store.layout import WireExport, describe_days
 from tripline.plans.store.repeats import KeyedStore
 from tripline.plans.store.retention import ExpiryHistory, expire, expire_into_history
 from tripline.sources.alert_log import AlertLog
@@ -68,7 +68,7 @@ def test_history_counts_each_row_once_across_a_stop(spark, store, logs, odd_dir,
 
 def test_compaction_keeps_the_rows_in_fewer_files(store, logs):
     store.append(logs.repartition(3))
-    compact(store)
+    store.compact()
     assert bag(store.logs()) == bag(logs.union(logs))
     assert set(bag(describe_days(store).select("file_count"))) == {(1,)}
     assert Path(store.locations()[0]).name == "log_date=1970-01-01"

@@ -24,7 +24,7 @@ from tripline.sources.topics import read_topic
 from tripline.streaming.ingest import BatchAlerts, FirstDeliveries, error_feed, store_and_alert
 from tripline.streaming.live import LiveMonitor
 from tripline.streaming.monitor import ErrorWindow, ProducerMonitor, TrailingMonitor, TransitionMonitor
-from tripline.streaming.patterns import BurstAlerts, NewTemplates, burst_updates, pattern_alerts
+from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts, burst_updates
 from tripline.streaming.runner import start, start_parquet, to_records
 from tripline.streaming.summaries import HourlySummary, WindowCounts
 from tripline.streaming.timeouts import ErrorBursts, PaymentWatch
@@ -186,11 +186,16 @@ def test_pattern_bursts(spark, feed, rules, odd_dir):
     assert_matches_sql(alerts.read(), "stream_pattern_bursts", odd_dir)
 
 
-@pytest.mark.parametrize("sql", ["error_log_feed", "pattern_alert_monitor"])
-def test_feeds_without_state(spark, feed, rules, odd_dir, sql):
-    stream = error_feed(feed.records) if sql == "error_log_feed" else pattern_alerts(feed.records, rules)
-    feed.run_with_a_stop(lambda: start_parquet(stream, feed.output, feed.progress))
-    assert_matches_sql(spark.read.parquet(feed.output), sql, odd_dir)
+def test_pattern_alerts(spark, feed, rules, odd_dir):
+    alerts = PatternAlerts(spark, feed.output, rules)
+    feed.run(alerts.process)
+    assert_matches_sql(alerts.read(), "pattern_alert_monitor", odd_dir)
+
+
+def test_error_feed(spark, feed, odd_dir):
+    errors = error_feed(feed.records)
+    feed.run_with_a_stop(lambda: start_parquet(errors, feed.output, feed.progress))
+    assert_matches_sql(spark.read.parquet(feed.output), "error_log_feed", odd_dir)
 
 
 def test_the_live_monitor_judges_by_the_wall_clock(spark, tmp_path):

@@ -81,6 +81,19 @@ def test_concurrent_appends_all_land(spark, open_table):
     assert ids(open_table().read()) == list(range(6))
 
 
+def test_every_version_of_a_long_history_can_be_opened(spark, open_table):
+    table, versions = open_table(), []
+    for number in range(205):
+        if number % 50 == 49:
+            table.append(spark.range(2))
+        else:
+            table.swap(table.current().folders_of(["1"]), None, Step("a", number), {"last": number})
+        versions.append(table.current())
+    assert open_table().current() == versions[-1]
+    assert all(open_table().at(n) == versions[n - 1] for n in (1, 99, 100, 101, 199, 200))
+    assert len(table.reclaimable()) == 4 and ids(table.read()) == [0] * 4
+
+
 def test_only_folders_of_this_run_are_ever_discarded(spark, open_table):
     open_table().append(spark.range(1))
     table = open_table()

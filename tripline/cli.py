@@ -30,7 +30,7 @@ from tripline.sources.topics import read_topic
 from tripline.streaming.ingest import BatchAlerts, FirstDeliveries, error_feed, store_and_alert
 from tripline.streaming.live import LiveMonitor
 from tripline.streaming.monitor import ProducerMonitor, TrailingMonitor, TransitionMonitor
-from tripline.streaming.patterns import BurstAlerts, NewTemplates, burst_updates, pattern_alerts
+from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts, burst_updates
 from tripline.streaming.publish import start_echo, start_publishing
 from tripline.streaming.runner import Processor, start, start_parquet, to_records
 from tripline.streaming.summaries import HourlySummary, WindowCounts
@@ -209,13 +209,12 @@ def monitor_transitions(spark: SparkSession, args: Namespace) -> None:
 @_command(*_STREAM, "--rules", "--output", "--bursts", *_RULE)
 def monitor_patterns(spark: SparkSession, args: Namespace) -> None:
     """Alert on messages that match pattern rules."""
-    records, rules = _records(spark, args), PatternRules(_read(spark, args.rules, "pattern_rules"))
+    stream, rules = _records(spark, args), PatternRules(_read(spark, args.rules, "pattern_rules"))
     if args.bursts:
-        updates = burst_updates(records, rules, _rule(args))
-        query = start(updates, BurstAlerts(spark, args.output).process, args.progress, args.follow)
+        stream, alerts = burst_updates(stream, rules, _rule(args)), BurstAlerts(spark, args.output)
     else:
-        query = start_parquet(pattern_alerts(records, rules), args.output, args.progress, args.follow)
-    query.awaitTermination()
+        alerts = PatternAlerts(spark, args.output, rules)
+    start(stream, alerts.process, args.progress, args.follow).awaitTermination()
 
 
 @_command("watcher", *_STREAM, "--output", "--learn-from")
@@ -256,7 +255,7 @@ def expire_database(spark: SparkSession, args: Namespace) -> None:
 @_command("--store")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the log store into a few files per day."""
-    layout.compact(LogStore(spark, args.store))
+    LogStore(spark, args.store).compact()
 
 
 @_command("--store")

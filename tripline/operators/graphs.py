@@ -1,15 +1,20 @@
-"""Iterative graph algorithms as joins and aggregations. Each iteration is written out."""
+"""Iterative graph algorithms as joins and aggregations, with their lineage cut by written tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.joins import HotKeys
+from tripline.operators.joins import HotKeys, salted_join
 from tripline.sources.scratch import materialize
 
+_ITERATIONS_PER_WRITE = 5
+
 
 def follow_chain(links: DataFrame, start: int) -> DataFrame:
     """Every `node` on the way from `start` along `links`, which give each `node` its `next`.
@@ -18,78 +23,113 @@ def follow_chain(links: DataFrame, start: int) -> DataFrame:
     keeps only the nodes that a jump lands on. On the way down, each level fills in the midpoints.
     A chain of length n takes log2(n) levels.
     """
-    is_start = F.col("node") == start
     origin = links.sparkSession.range(start, start + 1, numPartitions=1).toDF("node")
-    levels = [links.select("node", "next")]
-    farthest = None
-    while (landing := levels[-1].where(is_start).first()) != farthest:
-        jumps, farthest = levels[-1], landing
-        landed_on = jumps.join(origin.union(jumps.select("next")), "node", "semi")
-        doubled = landed_on.join(jumps.toDF("next", "beyond"), "next", "left")
-        levels.append(materialize(doubled.select("node", F.coalesce("beyond", "next").alias("next"))))
+    jumps, levels, farthest = links.select("node", "next"), [], None
+    while (landing := jumps.where(F.col("node") == start).first()) != farthest:
+        levels.append(jumps)
+        farthest = landing
+        jumps = materialize(
+            jumps.join(origin.union(jumps.select("next")).distinct(), "node", "semi")
+            .join(jumps.toDF("next", "beyond"), "next", "left")
+            .selectExpr("node", "coalesce(beyond, next) AS next")
+        )
     reached = origin
-    for jumps in reversed(levels[:-1]):
+    for jumps in reversed(levels):
         taken = jumps.join(reached, "node", "semi")
         reached = taken.select(F.explode(F.array("node", "next")).alias("node"))
     return reached.distinct()
 
 
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` of a partition with the `root` of lowest `rank` that it reaches within it."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := [batch for batch in batches if batch.num_rows]):
+            return
+        a, b, rank_a, rank_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        ranks, first, ends = np.unique([rank_a, rank_b], return_index=True, return_inverse=True)
+        nodes, root = np.concatenate([a, b])[first], np.arange(len(ranks))
+        ends = ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != (higher := root[root])).any():
+                root = higher
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+
+    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+    return ranked.mapInArrow(find_roots, "node bigint, root bigint, rank bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` that the undirected edges `a`-`b` tie to another a `component`.
 
     A component is named after one of its nodes. This is randomised contraction (Boegeholz, Brand
-    and Todor, 2020): in each iteration every node merges into the neighbour with the lowest hash,
-    which shrinks the graph by a constant factor however long its paths are.
+    and Todor, 2020): in each iteration every node merges into the lowest-ranked one near it, which
+    shrinks the graph by a constant factor however long its paths are. Near means connected within
+    one partition, so edges that are partitioned with their neighbours need fewer iterations.
     """
-    edges = edges.select("a", "b").where("a != b")
-    merges = []
+    edges, merges = edges.select("a", "b").where("a != b"), []
     for iteration in count():
-        ranks = [F.xxhash64(end, F.lit(iteration)) for end in "ab"]
-        merge = materialize(
-            edges.select(
-                F.explode(F.array("a", "b")).alias("node"),
-                F.when(ranks[0] < ranks[1], F.col("a")).otherwise(F.col("b")).alias("lower"),
-                F.least(*ranks).alias("rank"),
-            )
-            .groupBy("node")
-            .agg(F.min_by("lower", "rank").alias("component"))
-        )
+        roots = materialize(_local_roots(edges, iteration))
+        merge = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         merges.append(merge)
         edges = materialize(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            salted_join(roots, merge.toDF("root", "a"), ["root"])
+            .join(merge.toDF("node", "b"), "node")
+            .where("a != b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
         if edges.isEmpty():
             break
     components = merges.pop()
     for merge in reversed(merges):
-        renamed = merge.join(components.toDF("component", "final"), "component", "left")
+        renamed = salted_join(merge, components.toDF("component", "final"), ["component"], "left")
         components = renamed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The weighted PageRank `score` of each `node` on edges of `source`, `target` and `weight`.
+    """The PageRank `score` of each `node` on edges of text `source` and `target`, and a `weight`.
 
     Scores start equal and sum to 1. A node without outgoing edges shares its score among all.
+
+    A score has two parts: what came along edges, and an even share that all nodes have. That share
+    is kept in one extra node, which has the summed links of all others. An iteration is then a
+    single join and aggregation, with no global sum to wait for.
     """
-    ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "NULL"))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    everyone, prefix = "*", "="
+    ends = edges.selectExpr("source AS name", "weight").union(edges.selectExpr("target", "NULL"))
+    nodes = materialize(ends.groupBy("name").agg(F.sum("weight").alias("outgoing")))
     size = max(nodes.count(), 1)
-    hubs = HotKeys(edges, ["source"])
-    scores = nodes.withColumn("score", F.lit(1.0 / size))
-    for _ in range(iterations):
-        shares = scores.selectExpr("node AS source", "score / outgoing AS share")
-        flows = hubs.join(edges, shares).selectExpr("target", "NULL", "share * weight")
-        inflows = materialize(
-            nodes.withColumn("inflow", F.lit(0.0))
-            .union(flows)
-            .groupBy("node")
-            .agg(F.max("outgoing").alias("outgoing"), F.sum("inflow").alias("inflow"))
-        )
-        passed_on = inflows.agg(F.sum("inflow")).first()[0] or 0.0
-        scores = inflows.withColumn("score", damping * F.col("inflow") + (1 - damping * passed_on) / size)
-    return scores.select("node", "score")
+    along = salted_join(edges, nodes.toDF("source", "outgoing"), ["source"]).selectExpr(
+        f"'{prefix}' || source AS node",
+        f"'{prefix}' || target AS target",
+        f"{damping}D * weight / outgoing AS share",
+    )
+    spread = nodes.selectExpr(
+        f"'{prefix}' || name", f"'{everyone}'", f"(1 - nvl2(outgoing, {damping}D, 0)) / {size}"
+    )
+    links = materialize(
+        along.union(spread)
+        .withColumn("node", F.explode(F.array("node", F.lit(everyone))))
+        .groupBy("node", "target")
+        .agg(F.sum("share").alias("share"))
+    )
+    hubs = HotKeys(links, ["node"])
+    parts = edges.sparkSession.sql(f"SELECT '{everyone}' AS node, 1D / {size} AS part")
+    for iteration in range(iterations):
+        if iteration % _ITERATIONS_PER_WRITE == 0:
+            parts = materialize(parts)
+        inflow = F.expr("sum(share * part)")
+        parts = hubs.join(links, parts).groupBy("target").agg(inflow).toDF("node", "part")
+    parts = materialize(parts)
+    even_share = parts.where(F.col("node") == everyone).select("part").scalar()
+    return (
+        nodes.selectExpr("name", f"'{prefix}' || name AS node")
+        .join(parts, "node", "left")
+        .select("name", F.coalesce("part", F.lit(0)) + even_share)
+        .toDF("node", "score")
+    )

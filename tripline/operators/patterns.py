@@ -1,20 +1,21 @@
 """Pattern rules: regular expressions to be found in messages.
 
-The rules are configuration. They are compiled into the plan, so matching needs no join and no
-shuffle, and each expression is compiled once per task instead of once per row.
+The rules are compiled into the plan, so matching needs no join and no shuffle, and each expression
+is compiled once per task instead of once per row.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_RULES = 5_000
+from tripline.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 # An optional ^, then plain characters, the last of which no quantifier makes optional.
@@ -40,33 +41,48 @@ def finds(pattern: str) -> Column:
         tests.append(message.startswith(plain[2]) if plain[1] else message.contains(plain[2]))
     if not plain or plain.end() < len(pattern):
         tests.append(message.rlike(pattern))
-    return reduce(Column.__and__, tests)
+    return reduce(and_, tests)
+
+
+def _compile(rules: Sequence[Row]) -> Column:
+    """The array of the ids of those checked rules that match; the unusable ones are logged."""
+    hits = []
+    for rule in rules:
+        if rule.usable:
+            hits.append(F.when(finds(rule.rule_pattern), rule.rule_id))
+        else:
+            _log.warning("pattern rule %s is unusable: %r", rule.rule_id, rule.rule_pattern)
+    return F.array_compact(F.array(*hits).cast("array<string>"))
 
 
 class PatternRules:
-    """The usable rules of a table of `rule_id` and `rule_pattern`; the others are logged."""
-
-    def __init__(self, rules: DataFrame):
-        checked = check_pattern_rules(rules).take(MAX_RULES + 1)
-        if len(checked) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} pattern rules: split them over several jobs")
-        self.unusable = sorted(rule.rule_id for rule in checked if not rule.usable)
-        self._rule_ids: dict[str, list[str]] = defaultdict(list)
-        for rule in sorted(checked, key=lambda rule: rule.rule_id):
-            if rule.usable:
-                self._rule_ids[rule.rule_pattern].append(rule.rule_id)
-            else:
-                _log.warning("pattern rule %s is unusable: %r", rule.rule_id, rule.rule_pattern)
+    """The rules of a table of `rule_id` and `rule_pattern`. Unusable ones are logged and skipped.
+
+    One plan holds at most `per_pass` rules. A larger table is matched in further passes over
+    written results, each of which fetches only its own rules.
+    """
+
+    def __init__(self, rules: DataFrame, per_pass: int = 2_000):
+        fetched = check_pattern_rules(rules).orderBy("rule_id").take(per_pass + 1)
+        self._found, self._per_pass = _compile(fetched[:per_pass]), per_pass
+        self._rest = None
+        if len(fetched) > per_pass:
+            self._rest = rules.where(F.col("rule_id") >= fetched[-1].rule_id)
+
+    def _tag_once(self, rows: DataFrame) -> DataFrame:
+        found = F.concat("rule_ids", self._found) if "rule_ids" in rows.columns else self._found
+        # Filters cannot be pushed through a generator, which would run every pattern once more.
+        return rows.withColumn("rule_ids", F.explode(F.array(found)))
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add `rule_ids`, the array of rules that match the message; empty for a null message."""
-        hits = []
-        for pattern, rule_ids in self._rule_ids.items():
-            found = finds(pattern)
-            hits += [F.when(found, rule_id) for rule_id in rule_ids]
-        ids = F.array_compact(F.array(*hits).cast("array<string>"))
-        # Filters cannot be pushed through a generator, which would run every pattern once more.
-        return rows.withColumn("rule_ids", F.explode(F.array(ids)))
+        if self._rest is not None and rows.isStreaming:
+            raise ValueError(f"match over {self._per_pass} rules per micro-batch, not on a stream")
+        rules, tagged = self, self._tag_once(rows)
+        while rules._rest is not None:
+            rules = PatternRules(rules._rest, self._per_pass)
+            tagged = rules._tag_once(materialize(tagged))
+        return tagged
 
     def matches(self, rows: DataFrame) -> DataFrame:
         """One row, with `rule_id` added, per row and rule that matches its message."""

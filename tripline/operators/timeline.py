@@ -46,7 +46,8 @@ class Timeline:
         self._cuts = _sample_cuts(rows.select(*position))
 
     @property
-    def _within_slice(self) -> WindowSpec:
+    def within_slice(self) -> WindowSpec:
+        """A window on the methods' results that needs no shuffle, but sees one slice only."""
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
     @property
@@ -88,7 +89,7 @@ class Timeline:
         before = [F.sum(c).over(self._earlier_slices).alias(f"_before_{c}") for c in columns]
         # Only the key that straddles a slice's lower border has anything to carry into it.
         carried = totals.select(_SLICE, *self.keys, *before).dropna(subset=f"_before_{columns[0]}")
-        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {c: F.sum(c).over(so_far) + F.coalesce(f"_before_{c}", F.lit(0)) for c in columns}
         return self._attach(rows, carried).withColumns(sums).select(*rows.columns)
 
@@ -103,9 +104,9 @@ class Timeline:
 
         local = self._sliced(rows).withColumns(
             {
-                "preceding": look_back(self._within_slice),
-                "_is_head": F.lag(_SLICE, steps).over(self._within_slice).isNull(),
-                "_is_tail": F.lead(_SLICE, steps).over(self._within_slice).isNull(),
+                "preceding": look_back(self.within_slice),
+                "_is_head": F.lag(_SLICE, steps).over(self.within_slice).isNull(),
+                "_is_tail": F.lead(_SLICE, steps).over(self.within_slice).isNull(),
             }
         )
         # The first rows of a slice find their predecessors among the few rows next to borders.
@@ -133,7 +134,7 @@ class Timeline:
         return (
             self._attach(rows, straddling)
             .where("_place IS NULL OR _place BETWEEN 1 AND _size")
-            .withColumn("_is_middle", F.row_number().over(self._within_slice) == place)
+            .withColumn("_is_middle", F.row_number().over(self.within_slice) == place)
             .where("_is_middle")
             .select(*rows.columns)
         )

@@ -19,6 +19,8 @@ from tripline.functions.times import shifted
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.sources.scratch import materialize
 
+ERROR_COUNT = {"error_count": "expires_at"}
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -51,19 +53,25 @@ def error_arrivals(records: DataFrame, window_seconds: int, keep: Sequence[str]
     return materialize(records.dropna(subset="log_ts").select(*ARRIVAL_ORDER, *keep, expires_at))
 
 
-def pending_expiries(arrivals: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """How many records (`expiring`) expire at each `expires_at`: a row per key and second."""
+def pending_expiries(
+    arrivals: DataFrame, keys: Sequence[str], counts: Mapping[str, str] = ERROR_COUNT
+) -> DataFrame:
+    """How much each of the `counts` loses after each `expires_at`: a row per key and second."""
+    expiries = F.posexplode(F.array(*counts.values())).alias("index", "expires_at")
+    losses = [F.count_if(F.col("index") == index).alias(name) for index, name in enumerate(counts)]
     return (
-        arrivals.dropna(subset=column)
-        .groupBy(*keys, F.col(column).alias("expires_at"))
-        .agg(F.count("*").alias("expiring"))
+        arrivals.dropna("all", subset=list(counts.values()))
+        .select(*keys, expiries)
+        .dropna(subset="expires_at")
+        .groupBy(*keys, "expires_at")
+        .agg(*losses)
     )
 
 
 def live_counts(
     arrivals: DataFrame,
     timeline: Timeline,
-    counts: Mapping[str, str],
+    counts: Mapping[str, str] = ERROR_COUNT,
     carried: DataFrame | None = None,
 ) -> DataFrame:
     """For each arrival, count its key's arrivals up to and including it that have not expired.
@@ -71,21 +79,20 @@ def live_counts(
     `counts` maps each result column to the column of expiry times that it replaces; all of them
     share one sort. `carried` holds the `pending_expiries` of records that came before `arrivals`.
     """
-    keys = timeline.keys
-    just_after = F.timestamp_micros(F.unix_micros("expires_at") + 1).alias("arrived_at")
-    steps = arrivals.withColumns(
-        {name: F.col(column).isNotNull().cast("long") for name, column in counts.items()}
-    ).drop(*counts.values())
-    # The added rows have no msg_id, and the opening ones no time either, so both sort first.
-    for name, column in counts.items():
-        leaving = pending_expiries(arrivals, column, keys)
-        if carried is not None:
-            opening = carried.select(*keys, F.col("expiring").alias(name))
-            steps = steps.unionByName(opening, allowMissingColumns=True)
-            leaving = leaving.unionByName(carried)
-        leaving = leaving.select(*keys, just_after, (-F.col("expiring")).alias(name))
-        steps = steps.unionByName(leaving, allowMissingColumns=True)
-    return timeline.running_sums(steps.fillna(0, list(counts)), list(counts)).dropna(subset="msg_id")
+    gains = {name: F.col(column).isNotNull().cast("long") for name, column in counts.items()}
+    steps = arrivals.withColumns(gains).drop(*counts.values())
+    expiring = pending_expiries(arrivals, timeline.keys, counts)
+    # The added rows have no msg_id, and the carried ones no arrival either, so they sort first.
+    if carried is not None:
+        steps = steps.unionByName(carried.drop("expires_at"), allowMissingColumns=True)
+        expiring = expiring.unionByName(carried)
+    losses = expiring.select(
+        *timeline.keys,
+        F.timestamp_micros(F.unix_micros("expires_at") + 1).alias("arrived_at"),
+        *((-F.col(name)).alias(name) for name in counts),
+    )
+    steps = steps.unionByName(losses, allowMissingColumns=True)
+    return timeline.running_sums(steps, list(counts)).dropna(subset="msg_id")
 
 
 def count_trailing_errors(
@@ -93,5 +100,5 @@ def count_trailing_errors(
 ) -> DataFrame:
     """`msg_id`, `arrived_at`, the keys and the trailing `error_count` of each timed record."""
     arrivals = error_arrivals(records, window_seconds, keys)
-    counted = live_counts(arrivals, Timeline(arrivals, keys), {"error_count": "expires_at"})
+    counted = live_counts(arrivals, Timeline(arrivals, keys))
     return counted.select("msg_id", *keys, "arrived_at", "error_count")

@@ -37,9 +37,13 @@ def find_episodes(records: DataFrame, rule: AlertRule) -> DataFrame:
     """One row per unbroken run of alerting records. Only a calm record ends a run, not time."""
     arrivals = error_arrivals(records, rule.window_seconds)
     timeline = Timeline(arrivals)
-    counted = live_counts(arrivals, timeline, {"error_count": "expires_at"})
     alerting = rule.reached()
     calm = (~alerting).cast("long")
+    counted = (
+        live_counts(arrivals, timeline)
+        .withColumn("may_resolve", F.lag(alerting, default=True).over(timeline.within_slice))
+        .where(alerting | F.col("may_resolve"))
+    )
     # An episode and the record that resolves it have the same number of calm records before them.
     return (
         timeline.running_sums(counted.withColumn("calm_so_far", calm), ["calm_so_far"])
@@ -124,7 +128,7 @@ def compare_alerts(records: DataFrame, rule: AlertRule) -> DataFrame:
         .otherwise("neither")
     )
     return (
-        live_counts(arrivals, Timeline(arrivals), {"error_count": "expires_at"})
+        live_counts(arrivals, Timeline(arrivals))
         .groupBy("batch_id")
         .agg(
             F.count_if("is_batch_error").alias("batch_errors"),

@@ -11,7 +11,7 @@ from tripline.functions.times import DAY, MICROS, bucket_number, epoch_micros, f
 from tripline.operators.trailing import AlertRule
 from tripline.plans.store.retention import RETENTION, expire, is_expired
 from tripline.sources.datasets import read_table
-from tripline.sources.scratch import new_workspace, scratch_scope
+from tripline.sources.scratch import cached, new_workspace, scratch_scope
 from tripline.sources.store import LogStore, load_store
 from tripline.sources.table import Step, Table
 from tripline.streaming.monitor import TrailingMonitor
@@ -57,21 +57,17 @@ class IncrementalRuns:
         if (previous := self.store.current().steps.get(last_step.writer)) is not None:
             is_new &= F.col("arrived_at") >= instant(from_epoch_micros(previous))
         fresh = messages.where(is_new)
-        with scratch_scope(self.store.spark):
-            records = to_records(fresh)
+        with scratch_scope(self.store.spark), cached(to_records(fresh)) as records:
             self.store.append(records, step)
             self.monitor.process(records, step)
-        expired = is_expired(run_at - self._retention)
-        report = self.store.read().agg(
-            F.count_if(expired).alias("deleted"), F.count_if(~expired).alias("rows_after")
-        ).withColumns(
-            {
-                "run_at": instant(run_at),
-                "ingested": fresh.agg(F.count("*")).scalar(),
-                "alerts": self.monitor.alerts.read().where(is_new).agg(F.count("*")).scalar(),
-            }
-        )
-        self.runs.append(report, step)
+        expired, rows = is_expired(run_at - self._retention), F.count("*")
+        sizes = F.count_if(expired).alias("deleted"), F.count_if(~expired).alias("rows_after")
+        figures = {
+            "run_at": instant(run_at),
+            "ingested": fresh.agg(rows).scalar(),
+            "alerts": self.monitor.alerts.read().where(is_new).agg(rows).scalar(),
+        }
+        self.runs.append(self.store.read().agg(*sizes).withColumns(figures), step)
         expire(self.store, run_at, self._retention, last_step)
 
 

@@ -11,7 +11,7 @@ from tripline.sources.datasets import read_table
 from tripline.sources.scratch import materialize
 
 
-def find_offset_gaps(captured: DataFrame, redelivered: DataFrame, block_bits: int = 20) -> DataFrame:
+def find_offset_gaps(captured: DataFrame, redelivered: DataFrame, block_bits: int = 16) -> DataFrame:
     """Runs of offsets missing inside each partition, and how many of them were redelivered.
 
     A partition is scanned in blocks of 2 ** `block_bits` offsets. Each block yields the gaps that
@@ -68,7 +68,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_silences(messages: DataFrame, longer_than_seconds: int = HOUR) -> DataFrame:
     """Each producer's long pauses. One that never ends lasts until the topic's last message."""
     spans = to_spans(messages, ["producer_id"], "arrived_at", longer_than_seconds)
-    end_of_topic = spans.agg(F.max("last_at")).scalar()
+    end_of_topic = messages.agg(F.max("arrived_at")).scalar()
     resumed_at = F.lead("first_at").over(Window.partitionBy("producer_id").orderBy("first_at"))
     length = micros_between("silent_from", F.coalesce("resumed_at", end_of_topic))
     return (

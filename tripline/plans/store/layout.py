@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +14,6 @@ from tripline.sources.store import LogStore
 from tripline.sources.table import Table
 
 
-def gather_by_day(logs: DataFrame) -> DataFrame:
-    """Shuffle each day into partitions of the advisory size: one if it is quiet, many if busy."""
-    return logs.withColumn("_day", utc_date("log_ts")).hint("rebalance", "_day").drop("_day")
-
-
-def compact(store: LogStore) -> None:
-    """Rewrite the days that several appends have scattered. Ingest may go on meanwhile."""
-    appends = Counter(store.current().folders.values())
-    if scattered := {day for day, count in appends.items() if count > 1}:
-        store.rewrite(gather_by_day, scattered)
-
-
 def describe_days(store: LogStore) -> DataFrame:
     """The store's manifest, computed from its files: a row per date, and one for untimed rows."""
     return (
@@ -47,7 +33,7 @@ def describe_days(store: LogStore) -> DataFrame:
 def compact_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored logs into a few files per day, and return the manifest."""
     store = LogStore(spark, new_workspace(spark))
-    store.append(gather_by_day(read_table(spark, data_dir, "all_logs")))
+    store.append(store.gathered(read_table(spark, data_dir, "all_logs")))
     return describe_days(store)
 
 

@@ -10,15 +10,18 @@ from tripline.functions.times import HOUR, bucket_start
 from tripline.operators.records import parse_messages
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA, read_table
 from tripline.sources.scratch import new_workspace
-from tripline.sources.table import Table
+from tripline.sources.table import Table, by_date
 
 
 class KeyedStore(Table):
     """Log records keyed by `msg_id`, so that a message that comes again can be recognized."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"msg_id bigint, {LOG_SCHEMA}, recovered boolean, redeliveries bigint"
-        super().__init__(spark, path, schema)
+        schema = (
+            f"msg_id bigint, arrived_at timestamp, {LOG_SCHEMA}, recovered boolean, "
+            "redeliveries bigint"
+        )
+        super().__init__(spark, path, schema, by_date("arrived_at"))
 
     def load(self, messages: DataFrame) -> None:
         """Append first deliveries, whose ids the store does not hold yet."""
@@ -26,23 +29,26 @@ class KeyedStore(Table):
         self.append(parse_messages(messages).withColumns(fresh))
 
     def merge_redeliveries(self, messages: DataFrame) -> None:
-        """Insert the unknown messages, and set every message's count of `redeliveries`.
+        """Insert the unknown messages, and set each message's count of `redeliveries`.
 
-        Counts are set, not added, and the change is atomic: merging again changes nothing.
+        Only the days that hold any of them are rewritten. Counts are set, not added, and the
+        change is atomic, so merging the same messages again changes nothing.
         """
-        copies = messages.groupBy("msg_id", "payload").agg(F.count("*").alias("copies"))
-        again = parse_messages(copies).select("msg_id", F.struct(*LOG_COLUMNS).alias("new"), "copies")
+        fields = ("arrived_at", *LOG_COLUMNS)
+        again = parse_messages(messages.groupBy("msg_id", "arrived_at", "payload").count())
+        again = again.select("msg_id", F.struct(*fields).alias("new"), "count")
+        record = F.when(F.isnull("recovered"), F.col("new")).otherwise(F.struct(*fields))
 
         def upsert(stored: DataFrame) -> DataFrame:
-            is_new = F.col("recovered").isNull()
             return stored.join(again, "msg_id", "full").select(
                 "msg_id",
-                *(F.when(is_new, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in LOG_COLUMNS),
+                *(record[name].alias(name) for name in fields),
                 F.coalesce("recovered", F.lit(True)).alias("recovered"),
-                F.coalesce("copies", "redeliveries").alias("redeliveries"),
+                F.coalesce("count", "redeliveries").alias("redeliveries"),
             )
 
-        self.rewrite(upsert)
+        known = self.read().join(messages.select("msg_id").distinct(), "msg_id", "semi")
+        self.rewrite(upsert, self.labels_of(known))
 
 
 def merge_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def merge_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(spark, new_workspace(spark))
     store.load(read_table(spark, data_dir, "log_topic"))
     store.merge_redeliveries(read_table(spark, data_dir, "log_redelivery"))
-    return store.read()
+    return store.read().drop("arrived_at")
 
 
 def count_repeats(logs: DataFrame) -> DataFrame:

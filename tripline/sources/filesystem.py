@@ -35,6 +35,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
         return sorted(entry for entry in found if not entry.startswith((".", "_")))
 
+    def last_match(self, glob: str) -> str | None:
+        """The name of the file that sorts last among those matching `glob`, if any does."""
+        matches = self._files.globStatus(self._locate(glob))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._locate(name))

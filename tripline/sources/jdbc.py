@@ -48,10 +48,10 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database in scratch space, for local mode: no other process can see it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"executors cannot see an embedded database: set {SETTINGS_PREFIX}url")
-        folder = urlparse(new_workspace(spark)).path
+        """A new Derby database in scratch space. No other process can see it."""
+        scheme, _, folder, *_ = urlparse(new_workspace(spark), "file")
+        if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
+            raise RuntimeError(f"an embedded database needs local mode: set {SETTINGS_PREFIX}url")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true", indexed=False)
 

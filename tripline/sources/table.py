@@ -2,7 +2,7 @@
 
 Plain Parquet folders cannot delete rows, and a job that dies half way leaves half its output.
 Here Spark writes each change to a new folder below `data/`, and a small JSON file in `_commits/`
-then lists the folders that make up the table. Readers see a change whole or not at all.
+then tells which folders the table has gained and lost. Readers see a change whole or not at all.
 
 Files are never overwritten, and a change never removes any: `Table.reclaimable` lists the folders
 that the table no longer uses, for the storage's own clean-up.
@@ -11,6 +11,7 @@ that the table no longer uses, for the storage's own clean-up.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -26,6 +27,9 @@ from tripline.sources.scratch import materialize
 
 UNTIMED = "untimed"
 
+# Every so many commits list all folders, so that opening a table reads no more files than this.
+_FULL_COMMIT_EVERY = 100
+
 
 class Step(NamedTuple):
     """One unit of a writer's work, such as a micro-batch. A writer's numbers only go up."""
@@ -60,6 +64,13 @@ class Commit:
     steps: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def after(self, change: Mapping[str, Any]) -> Commit:
+        """The next version, given the content of its file."""
+        dropped = set(change["dropped"])
+        kept = {name: label for name, label in self.folders.items() if name not in dropped}
+        steps, notes = self.steps | change["steps"], self.notes | change["notes"]
+        return Commit(self.version + 1, kept | change["folders"], steps, notes)
+
     def includes(self, step: Step | None) -> bool:
         """Whether this version already holds the output of `step`."""
         return step is not None and self.steps.get(step.writer, step.number - 1) >= step.number
@@ -97,17 +108,18 @@ class Table:
     def current(self) -> Commit:
         """The newest version."""
         if self._newest is None:
-            names = self._home.names("_commits")
-            self._newest = self.at(int(names[-1].removesuffix(".json")) if names else 0)
+            last = self._home.last_match("_commits/*.json") or "0.json"
+            self._newest = self.at(int(last.removesuffix(".json")))
         while self._home.exists(_commit_file(self._newest.version + 1)):
-            self._newest = self.at(self._newest.version + 1)
+            self._newest = self._newest.after(self._read_change(self._newest.version + 1))
         return self._newest
 
     def at(self, version: int) -> Commit:
         """An earlier version; version 0 is the empty table."""
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self._home.read_text(_commit_file(version))))
+        commit = Commit(max(version - version % _FULL_COMMIT_EVERY - 1, 0))
+        while commit.version < version:
+            commit = commit.after(self._read_change(commit.version + 1))
+        return commit
 
     def has(self, step: Step | None) -> bool:
         """Whether the table already holds the output of `step`."""
@@ -196,12 +208,24 @@ class Table:
 
         self.merge(counts, add, step, notes)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several appends have scattered. Appends may go on meanwhile."""
+        appends = Counter(self.current().folders.values())
+        if scattered := {label for label, count in appends.items() if count > 1}:
+            self.rewrite(self.gathered, scattered)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition is written by one task, and a large one by many."""
+        if not self.partitioning:
+            return rows.hint("rebalance")
+        name = self.partitioning.name
+        return rows.withColumn(*self.partitioning).hint("rebalance", name).drop(name)
+
     def reclaimable(self) -> list[str]:
-        """Folders that earlier versions used and this one does not, so no write is under way."""
-        newest = self.current()
-        once_used = {name for version in range(newest.version) for name in self.at(version).folders}
-        unused = sorted(once_used - newest.folders.keys())
-        return [self._home / name for name in unused if self._home.exists(name)]
+        """The folders that the table has dropped and that still take up space."""
+        versions = range(1, self.current().version + 1)
+        dropped = (name for version in versions for name in self._read_change(version)["dropped"])
+        return [self._home / name for name in dropped if self._home.exists(name)]
 
     def discard_superseded(self) -> None:
         """Remove the folders that this object wrote and later replaced. For private state only."""
@@ -232,21 +256,24 @@ class Table:
         notes: Mapping[str, Any] | None,
     ) -> None:
         """Record a change on top of the newest version, again if another writer gets in first."""
-        dropped = set(dropped)
+        change = {
+            "dropped": list(dropped),
+            "folders": dict(added),
+            "steps": dict([step] if step else []),
+            "notes": dict(notes or {}),
+        }
         while not (base := self.current()).includes(step):
-            if not dropped <= base.folders.keys():
+            if not base.folders.keys() >= set(dropped):
                 raise ConflictError(f"{self._home.path} was rewritten by another job")
-            kept = {name: label for name, label in base.folders.items() if name not in dropped}
-            commit = Commit(
-                version=base.version + 1,
-                folders={**kept, **added},
-                steps={**base.steps, **dict([step] if step else [])},
-                notes={**base.notes, **(notes or {})},
-            )
-            if self._home.create_text(_commit_file(commit.version), json.dumps(asdict(commit))):
+            commit = base.after(change)
+            content = change if commit.version % _FULL_COMMIT_EVERY else change | asdict(commit)
+            if self._home.create_text(_commit_file(commit.version), json.dumps(content)):
                 self._newest = commit
                 return
 
+    def _read_change(self, version: int) -> dict[str, Any]:
+        return json.loads(self._home.read_text(_commit_file(version)))
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"

@@ -40,7 +40,7 @@ class ErrorWindow(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, seconds: int, keys: Sequence[str] = ()):
-        columns = [*(f"{key} bigint" for key in keys), "expires_at timestamp", "expiring bigint"]
+        columns = [*(f"{key} bigint" for key in keys), "expires_at timestamp", "error_count bigint"]
         super().__init__(spark, path, ", ".join(columns))
         self._seconds, self._keys = seconds, keys
 
@@ -49,7 +49,7 @@ class ErrorWindow(Table):
         arrivals = error_arrivals(records, self._seconds, [*self._keys, *keep])
         timeline = Timeline(arrivals, self._keys)
         carried = self.read() if self.current().folders else None
-        counts = live_counts(arrivals, timeline, {"error_count": "expires_at"}, carried)
+        counts = live_counts(arrivals, timeline, carried=carried)
         return Evaluation(arrivals, timeline, counts)
 
     def advance(self, batch: Evaluation, step: Step, notes: Mapping[str, bool] | None = None) -> None:
@@ -58,9 +58,9 @@ class ErrorWindow(Table):
         is_live = ~F.coalesce(F.col("expires_at") < clock, F.lit(False))
 
         def still_counting(carried: DataFrame) -> DataFrame:
-            pending = carried.unionByName(pending_expiries(batch.arrivals, "expires_at", self._keys))
+            pending = carried.unionByName(pending_expiries(batch.arrivals, self._keys))
             by_expiry = pending.where(is_live).groupBy(*self._keys, "expires_at")
-            return by_expiry.agg(F.sum("expiring").alias("expiring"))
+            return by_expiry.agg(F.sum("error_count").alias("error_count"))
 
         self.rewrite(still_counting, step=step, notes=notes)
         self.discard_superseded()

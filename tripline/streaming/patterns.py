@@ -15,18 +15,28 @@ from tripline.operators.trailing import AlertRule
 from tripline.sources.datasets import read_table
 from tripline.sources.scratch import new_workspace
 from tripline.sources.table import Step, Table, by_date
-from tripline.streaming.runner import drain, drain_to_parquet, stream_records
+from tripline.streaming.runner import drain, stream_records
 
 
-def pattern_alerts(records: DataFrame, rules: PatternRules) -> DataFrame:
+class PatternAlerts(Table):
     """One alert for each record and each rule that its message matches."""
-    return rules.matches(records).select("msg_id", "rule_id", "log_level", "message", "log_ts")
+
+    def __init__(self, spark: SparkSession, path: str, rules: PatternRules):
+        schema = "msg_id bigint, rule_id string, log_level string, message string, log_ts timestamp"
+        super().__init__(spark, path, schema)
+        self._rules = rules
+
+    def process(self, records: DataFrame, step: Step) -> None:
+        """Match a micro-batch and append its alerts."""
+        self.append(self._rules.matches(records), step)
 
 
 def pattern_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the pattern rules into an alert table."""
     rules = PatternRules(read_table(spark, data_dir, "pattern_rules"))
-    return drain_to_parquet(pattern_alerts(stream_records(spark, data_dir), rules))
+    alerts = PatternAlerts(spark, new_workspace(spark), rules)
+    drain(stream_records(spark, data_dir), alerts.process)
+    return alerts.read()
 
 
 def burst_updates(
