@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.levels import ERROR, has_exact_level, is_error
 from tripline.functions.lines import window_status_line
-from tripline.functions.times import MINUTE, bucket_number
+from tripline.functions.times import HOUR, MINUTE, bucket_number, bucket_start, shifted
 from tripline.operators.records import read_records
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.operators.trailing import (
@@ -141,3 +141,35 @@ def compare_alerts(records: DataFrame, rule: AlertRule) -> DataFrame:
 def batch_versus_trailing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the micro-batch alert and the trailing alert agree and disagree on the topic."""
     return compare_alerts(read_records(spark, data_dir), AlertRule())
+
+
+def count_phantom_alerts(records: DataFrame, rule: AlertRule, ahead_seconds: int = 60) -> DataFrame:
+    """Per hour, the alerts that fire only because of errors dated over `ahead_seconds` ahead.
+
+    The window has no upper bound, so a few errors from a wrong clock can hold the alert on for as
+    long as that clock is wrong.
+    """
+    is_credible = F.col("log_ts") <= shifted("arrived_at", ahead_seconds)
+    arrivals = materialize(
+        records.dropna(subset="log_ts").select(
+            *ARRIVAL_ORDER,
+            expiry(is_error(), rule.window_seconds).alias("any_until"),
+            expiry(is_error() & is_credible, rule.window_seconds).alias("credible_until"),
+        )
+    )
+    counts = {"error_count": "any_until", "credible": "credible_until"}
+    is_phantom = rule.reached() & (F.col("credible") < rule.threshold)
+    return (
+        live_counts(arrivals, Timeline(arrivals), counts)
+        .groupBy(bucket_start("arrived_at", HOUR).alias("arrival_hour"))
+        .agg(
+            F.count_if(rule.reached()).alias("alerts"),
+            F.count_if(is_phantom).alias("phantom_alerts"),
+            F.max(F.col("error_count") - F.col("credible")).alias("peak_phantom_errors"),
+        )
+    )
+
+
+def phantom_alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hour's trailing alerts are owed to errors dated in the future."""
+    return count_phantom_alerts(read_records(spark, data_dir), AlertRule())

@@ -1,14 +1,6 @@
 -- The polled alerts within each closed ticket.
-WITH polls AS (
-    SELECT window_end
-    FROM (
-        SELECT date_trunc('minute', log_ts) + to_minutes(unnest([1, 2, 3, 4, 5])) AS window_end
-        FROM ${pooled_logs} WHERE upper(log_level) = 'ERROR'
-    )
-    GROUP BY window_end HAVING count(*) > 10
-)
 SELECT incident_id, count(window_end) AS alerts, min(window_end) AS first_alert_at,
        (epoch_us(first_alert_at) - epoch_us(opened_at)) // 1000000 AS delay_seconds
-FROM incidents LEFT JOIN polls ON window_end BETWEEN opened_at AND closed_at
+FROM incidents LEFT JOIN ${pooled_alerts} ON window_end BETWEEN opened_at AND closed_at
 WHERE closed_at > opened_at
 GROUP BY incident_id, opened_at

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
-from tripline.functions.times import HOUR, MICROS, bucket_number, micros_between
+from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_number, micros_between
 from tripline.operators.joins import join_small_table
 from tripline.operators.records import read_records
+from tripline.operators.timeline import Timeline
 from tripline.operators.trailing import AlertRule
 from tripline.plans.alerting.stored import poll_alerts
 from tripline.sources.datasets import LOG_COLUMNS, read_table
+from tripline.sources.scratch import materialize
 
 
 def read_pooled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +85,36 @@ def incident_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which incidents the polled alert rule would have detected, and how quickly."""
     alerts = poll_alerts(read_pooled_logs(spark, data_dir), AlertRule())
     return measure_detection(alerts, read_table(spark, data_dir, "incidents"))
+
+
+def find_unticketed_runs(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The runs of polled alerts, one per minute, of which none falls within a closed ticket."""
+    alerts = materialize(alerts)
+    ticketed = (
+        _near_tickets(alerts, "window_end", _closed(incidents), F.col("opened_at"))
+        .where("window_end BETWEEN opened_at AND closed_at")
+        .groupBy("window_end")
+        .agg(F.count("*").alias("tickets"))
+    )
+    # Within a run, the minute and the alert's place among all alerts advance in step.
+    return (
+        Timeline(alerts, order=["window_end"])
+        .running_sums(alerts.withColumn("place", F.lit(1)), ["place"])
+        .join(ticketed, "window_end", "left")
+        .groupBy((bucket_number("window_end", MINUTE) - F.col("place")).alias("run"))
+        .agg(
+            F.min("window_end").alias("first_alert_at"),
+            F.max("window_end").alias("last_alert_at"),
+            F.count("*").alias("alerts"),
+            F.max("error_count").alias("peak_count"),
+            F.max("tickets").alias("tickets"),
+        )
+        .where("tickets IS NULL")
+        .drop("run", "tickets")
+    )
+
+
+def unticketed_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that no ticket accounts for: false alarms, or outages that nobody recorded."""
+    alerts = poll_alerts(read_pooled_logs(spark, data_dir), AlertRule())
+    return find_unticketed_runs(alerts, read_table(spark, data_dir, "incidents"))

@@ -106,3 +106,28 @@ def count_payload_keys(messages: DataFrame) -> DataFrame:
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys in the topic, including those that the fixed schema silently drops."""
     return count_payload_keys(read_table(spark, data_dir, "log_topic"))
+
+
+def count_resends(records: DataFrame) -> DataFrame:
+    """Per producer, the timed records whose payload it had sent before, byte for byte.
+
+    Payloads are compared by their SHA-256 digest, which is a fraction of their size to shuffle.
+    """
+    copies, digest = F.col("count"), F.unhex(F.sha2("payload", 256))
+    return (
+        records.dropna(subset="log_ts")
+        .groupBy("producer_id", digest, is_error().alias("is_error"))
+        .count()
+        .groupBy("producer_id")
+        .agg(
+            F.sum(copies).alias("records"),
+            F.sum(copies - 1).alias("resent"),
+            F.sum(F.when(F.col("is_error"), copies - 1).otherwise(0)).alias("resent_errors"),
+            F.max(copies).alias("max_copies"),
+        )
+    )
+
+
+def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers send payloads again under new ids, and how far that inflates their errors."""
+    return count_resends(read_records(spark, data_dir))

@@ -36,6 +36,27 @@ def top_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_error_templates(read_table(spark, data_dir, "all_logs"))
 
 
+def count_stack_frames(logs: DataFrame) -> DataFrame:
+    """Each function in the stack traces of errors: the `traces` through it, and those it tops."""
+    frames = F.regexp_extract_all("message", F.lit(r"\n[ \t]+at ([^ \t\r\n(]+)"))
+    return (
+        logs.where(is_error() & F.col("message").contains("\n"))
+        .select("log_ts", F.posexplode(F.array_distinct(frames)).alias("depth", "frame"))
+        .groupBy("frame")
+        .agg(
+            F.count("*").alias("traces"),
+            F.count_if(F.col("depth") == 0).alias("raised_here"),
+            F.min("log_ts").alias("first_ts"),
+            F.max("log_ts").alias("last_ts"),
+        )
+    )
+
+
+def stack_frame_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The functions that stored errors are raised in or pass through, from their stack traces."""
+    return count_stack_frames(read_table(spark, data_dir, "all_logs"))
+
+
 def find_frequent_messages(logs: DataFrame, share: float = 0.001) -> DataFrame:
     """The messages that make up at least `share` of all, without shuffling the many that do not.
 
