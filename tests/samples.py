@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -11,9 +11,10 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tripline.functions.times import EPOCH, utc
 from tripline.sources.datasets import SCHEMAS
 
-TOPIC_START = datetime(2025, 6, 10, 22, 30, tzinfo=timezone.utc)
+TOPIC_START = utc("2025-06-10 22:30")
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -88,8 +89,8 @@ def wire_time(time: datetime | None) -> str | None:
     return time and time.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def payload(level: str | None, log_type: str | None, text: str | None, time: datetime | None) -> bytes:
-    record = {"timestamp": wire_time(time), "log_level": level, "log_type": log_type, "message": text}
+def payload(level: str | None, kind: str | None, text: str | None, time: datetime | None) -> bytes:
+    record = {"timestamp": wire_time(time), "log_level": level, "log_type": kind, "message": text}
     return json.dumps(record).encode()
 
 
@@ -118,7 +119,7 @@ def _log(random: Random, time: datetime) -> tuple:
 
 
 def _times(random: Random, start: datetime, count: int) -> list[datetime]:
-    """Sorted times, a third of them equal. Most are on a 30 s grid, so that limits are hit exactly."""
+    """Sorted times, a third of them equal. Most lie on a 30 s grid, to hit limits exactly."""
     ticks = [tick for tick in range(620) if tick % 97 > 10 and not 300 < tick < 421]
     micros = [0] * 6 + [1, -1, 250_000]
     return sorted(
@@ -133,18 +134,20 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every table, in random order."""
     random = Random(seed)
     messages, offsets = [], [2**20 - 200, 0, 2**40]
-    for msg_id, time in zip(random.sample(range(-99, 9_999), 2_400), _times(random, TOPIC_START, 2_400)):
+    msg_ids = random.sample(range(-99, 9_999), 2_400)
+    for msg_id, time in zip(msg_ids, _times(random, TOPIC_START, 2_400)):
         partition = _hot(random, 3) - 1
         offsets[partition] += random.choice([1] * 200 + [2, 2**20, 2**22])
-        body = random.choice(_BROKEN_PAYLOADS) if random.random() < 0.05 else payload(*_log(random, time))
+        is_broken = random.random() < 0.05
+        body = random.choice(_BROKEN_PAYLOADS) if is_broken else payload(*_log(random, time))
         producer = None if random.random() < 0.05 else _hot(random, 9)
         batch_id = (time - TOPIC_START) // timedelta(minutes=4) + 970
         messages.append((msg_id, partition, offsets[partition], time, batch_id, producer, body))
     random.shuffle(messages)
 
-    starts = [datetime(2025, 6, day, hour, tzinfo=timezone.utc) for day, hour in ((6, 23), (7, 23), (8, 5), (8, 22))]
+    starts = [utc(f"2025-06-{start}:00") for start in ("06 23", "07 23", "08 05", "08 22")]
     logs = [_log(random, time) for start in starts for time in _times(random, start, 600)]
-    logs += logs[:50] + [(None,) * 4, ("ERROR", None, "x" * 70_000, datetime.fromtimestamp(0, timezone.utc))] * 2
+    logs += logs[:50] + [(None,) * 4, ("ERROR", None, "x" * 70_000, EPOCH)] * 2
     random.shuffle(logs)
 
     lines = [(wire_time(log[3]), *log[:3]) for log in random.choices(logs[:150], k=300)]
@@ -170,8 +173,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         opened_at = TOPIC_START + timedelta(seconds=opens)
         return number, opened_at, closes and TOPIC_START + timedelta(seconds=closes), None
 
-    spans = [(1_800, 2_700), (1_799.5, 2_040), (3_000, 3_060), (9, 9), (60, 30), (5, None), (-200_000, 6_000)]
-    patterns = ["timeout", "timeout", "^Disk [0-9]", "(?i)gateway", r"\n  at ", "ledgers?|503", "nothing", "(", None]
+    spans = [(1_800, 2_700), (1_799.5, 2_040), (3_000, 3_060), (-200_000, 6_000)]
+    spans += [(9, 9), (60, 30), (5, None)]
+    patterns = ["timeout", "timeout", "^Disk [0-9]", "(?i)gateway", r"\n  at ", "ledgers?|503"]
+    patterns += ["nothing", "(", None]
     return {
         "log_topic": messages[:2_200],
         "log_redelivery": random.choices(messages[2_000:], k=400) + [messages[-1]] * 200,

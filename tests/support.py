@@ -67,6 +67,11 @@ def bag(result: DataFrame) -> Counter:
     return Counter(rows_of(result.toArrow()))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result; its final form, if the result has been computed."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def template_of(message: str | None) -> str | None:
     """A message's first line, with `#` for each run of digits."""
     return message and re.sub("[0-9]+", "#", message.split("\n")[0])

@@ -17,6 +17,8 @@ from tripline.streaming.monitor import ProducerMonitor, TrailingMonitor, Transit
 from tripline.streaming.patterns import BurstAlerts
 from tripline.streaming.timeouts import ErrorBursts
 
+FROM_TOPIC = "--source {data}/log_topic.parquet --progress {here}/progress"
+
 
 @pytest.fixture
 def run(spark, tmp_path, odd_dir, capsys):
@@ -31,10 +33,14 @@ def run(spark, tmp_path, odd_dir, capsys):
 
 def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     payloads = expected("publish_app_events", odd_dir)["payload"].to_pylist()
-    publish = "publish --events {data}/app_events.parquet --destination {here}/topic --progress {here}/p1"
+    publish = "publish --events {data}/app_events.parquet --destination {here}/topic"
+    publish += " --progress {here}/p1"
     assert run(f"{publish} --console")[0] in payloads
     run(publish)
-    printed = run("process --source {here}/topic --progress {here}/p2 --store {here}/store --output {here}/batches --console")
+    printed = run(
+        "process --source {here}/topic --progress {here}/p2 --store {here}/store"
+        " --output {here}/batches --console"
+    )
     assert printed[0].startswith("Batch ID: 0, ERROR count: ") and printed[1].startswith("ALERT! ")
     run("ingest --source {here}/topic --progress {here}/p3 --store {here}/store")
     run("compact --store {here}/store")
@@ -45,7 +51,8 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     assert AlertLog(spark, str(tmp_path / "polled")).read().count() == 5
     (exported,) = run("export --store {here}/store --output {here}/export")
     assert spark.read.text(exported).count() == 2 * len(payloads)
-    assert "Ledger timeout" in "".join(run("search --store {here}/store --any-of ledger --none-of run"))
+    found = "".join(run("search --store {here}/store --any-of ledger --none-of run"))
+    assert "Ledger timeout" in found and "Crash" not in found
 
     run("expire --store {here}/store --now 2025-06-12T02:00:00 --retention 2")
     assert set(store.current().folders.values()) == {"2025-06-12"}
@@ -53,7 +60,7 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     assert store.logs().isEmpty()
     folders = run("reclaimable --store {here}/store")
     assert sorted(map(Path, folders)) == sorted(tmp_path.glob("store/data/*/log_date=*"))
-    run("backfill --store {here}/store --archive {data}/log_archive.parquet --output {here}/rejected")
+    run("backfill --store {here}/store --archive {data}/log_archive.parquet --output {here}/bad")
     assert not store.logs().isEmpty()
 
 
@@ -63,18 +70,22 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
         ("monitor", TrailingMonitor, "trailing_alert_monitor"),
         ("monitor-producers", ProducerMonitor, "stream_producer_alerts"),
         ("monitor-transitions", TransitionMonitor, "stream_alert_transitions"),
-        ("monitor-patterns --bursts --rules {data}/pattern_rules.parquet", BurstAlerts, "stream_pattern_bursts"),
+        (
+            "monitor-patterns --bursts --rules {data}/pattern_rules.parquet",
+            BurstAlerts,
+            "stream_pattern_bursts",
+        ),
         ("watch error-bursts", ErrorBursts, "stream_error_bursts"),
     ],
 )
 def test_stream_commands(spark, run, tmp_path, odd_dir, command, job, sql):
-    run(command + " --source {data}/log_topic.parquet --progress {here}/progress --output {here}/out")
+    run(f"{command} {FROM_TOPIC} --output {{here}}/out")
     assert_matches_sql(job(spark, str(tmp_path / "out")).read(), sql, odd_dir)
 
 
 def test_database_commands(spark, run, odd_dir):
     database = Database.embedded(spark)
-    run(f"ingest-database --url {database.url} --source {{data}}/log_topic.parquet --progress {{here}}/p")
+    run(f"ingest-database --url {database.url} {FROM_TOPIC}")
     run(f"expire-database --url {database.url} --now 2025-06-12")
     logs = DatabaseLogTable(spark, database).logs()
     assert_matches_sql(summarize_logs(logs), "ingest_to_database", odd_dir)

@@ -25,7 +25,8 @@ KAFKA_SCHEMA = (
 
 @pytest.fixture(scope="module")
 def database(spark):
-    return replace(Database.embedded(spark), options={"user": "tester", "password": "none"}, indexed=True)
+    credentials = {"user": "tester", "password": "none"}
+    return replace(Database.embedded(spark), options=credentials, indexed=True)
 
 
 @pytest.fixture
@@ -92,10 +93,10 @@ def test_kafka_addresses_become_options():
 def test_kafka_rows_become_messages_and_back(spark):
     time = utc("2025-06-09 12:00:00.5")
     headers = [[("trace", b"x"), ("producer_id", b"7")], [("producer_id", b"unknown")], [], None]
-    rows = [(None, b"{}", "logs", n % 2, n // 2, time, 1, header) for n, header in enumerate(headers)]
+    rows = [(None, b"{}", "logs", n % 2, n // 2, time, 1, headers[n]) for n in range(4)]
     messages = topics.from_kafka(spark.createDataFrame(rows, KAFKA_SCHEMA))
     assert ", ".join(" ".join(column) for column in messages.dtypes) == MESSAGE_SCHEMA
     assert [row[1:] for row in sorted(bag(messages))] == [
-        (n % 2, n // 2, time, None, producer, b"{}") for n, producer in enumerate([7, None, None, None])
+        (n % 2, n // 2, time, None, 7 if n == 0 else None, b"{}") for n in range(4)
     ]
     assert topics.to_kafka(messages).dtypes == [("value", "binary")]

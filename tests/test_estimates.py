@@ -36,7 +36,8 @@ def test_summaries_merge_at_a_size_where_sketches_are_inexact(spark, tmp_path):
     for first in (0, 50_000):
         text = F.format_string("User %d viewed product %d", "id", F.col("id") % 9)
         time = F.timestamp_seconds(F.col("id") % 2 * 86_400)
-        summaries.add(spark.range(first, first + 100_000).select(text.alias("message"), time.alias("log_ts")))
+        logs = spark.range(first, first + 100_000).select(text, time).toDF("message", "log_ts")
+        summaries.add(logs)
     overall = summaries.estimates().where("period = 'all'").first()
     assert tuple(overall)[1:] == (200_000, pytest.approx(150_000, 0.03), 9)
 
@@ -46,9 +47,10 @@ def test_lag_percentiles(spark, data_dir):
     for record in expected("topic_records", data_dir).to_pylist():
         if record["log_ts"]:
             hour = record["arrived_at"].replace(minute=0, second=0, microsecond=0)
-            hours[hour].append((record["arrived_at"] - record["log_ts"]) // timedelta(microseconds=1))
+            lag = record["arrived_at"] - record["log_ts"]
+            hours[hour].append(lag // timedelta(microseconds=1))
     estimates = list(bag(jobs.approx_lag_percentiles(spark, data_dir)).elements())
-    assert sorted(row[:2] for row in estimates) == sorted((h, len(lags)) for h, lags in hours.items())
+    assert sorted(row[:2] for row in estimates) == sorted((h, len(hours[h])) for h in hours)
     for hour, size, *values in estimates:
         lags = sorted(hours[hour])
         assert values == sorted(values) and set(values) <= set(lags)
@@ -64,7 +66,8 @@ def test_thinning(spark, data_dir):
     for record in expected("topic_records", data_dir).to_pylist():
         row = tuple(record[name] for name in ("msg_id", *LOG_COLUMNS))
         if (record["log_level"] or "").upper() == "INFO":
-            groups = [record["log_type"], record["arrived_at"].replace(minute=0, second=0, microsecond=0)]
+            hour = record["arrived_at"].replace(minute=0, second=0, microsecond=0)
+            groups = [record["log_type"], hour]
             routine.update(groups)
             drawn.update(groups * kept.pop((*row, 10), 0))
         else:

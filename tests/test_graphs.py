@@ -18,9 +18,9 @@ from tripline.plans.diagnosis.outages import find_outages
 def errors_of(data_dir: str) -> list[tuple]:
     """(arrived_at, msg_id, producer_id, template) in arrival order."""
     return sorted(
-        (record["arrived_at"], record["msg_id"], record["producer_id"], template_of(record["message"]))
-        for record in expected("topic_records", data_dir).to_pylist()
-        if (record["log_level"] or "").upper() == "ERROR"
+        (row["arrived_at"], row["msg_id"], row["producer_id"], template_of(row["message"]))
+        for row in expected("topic_records", data_dir).to_pylist()
+        if (row["log_level"] or "").upper() == "ERROR"
     )
 
 
@@ -46,7 +46,8 @@ def outages_of(data_dir: str, gap_seconds: int, min_errors: int) -> Counter:
     for group in groups_of(errors, links):
         times, ids, *keys = zip(*group)
         if len(group) >= min_errors:
-            outages[(min(ids), min(times), max(times), len(group), *(len({*k} - {None}) for k in keys))] += 1
+            distinct = [len(set(values) - {None}) for values in keys]
+            outages[(min(ids), min(times), max(times), len(group), *distinct)] += 1
     return outages
 
 
@@ -57,9 +58,10 @@ def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     tangle = [(random.randint(-400, -1), random.randint(-400, -1)) for _ in range(300)]
     edges = [(a, b) for a, b in path + star + tangle + star if a != b]
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    scattered = spark.createDataFrame(edges, "a long, b long").repartition(8, "a", "b")
+    for node, component in connected_components(scattered).collect():
         found[component].add(node)
-    assert set(map(frozenset, found.values())) == groups_of({n for edge in edges for n in edge}, edges)
+    assert set(map(frozenset, found.values())) == groups_of(set().union(*edges), edges)
     assert all(component in nodes for component, nodes in found.items())
 
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, expected
+from tests.support import assert_same_table, expected, plan_of
 from tripline import jobs
 from tripline.sqltext import has_sql
 
@@ -18,7 +18,7 @@ def results(request, spark, given_dir, odd_dir, empty_dir):
 
     def run(job: str, data: str):
         result = getattr(jobs, job)(spark, folders[data])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), folders[data]
+        return result.toArrow(), plan_of(result), folders[data]
 
     cases = [item.callspec for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, plan_of
 from tripline.operators.joins import join_small_table, salted_join
 
 
@@ -32,4 +32,4 @@ def test_only_a_small_table_is_broadcast(tables, max_bytes, is_broadcast):
     rows, lookup = tables
     joined = join_small_table(rows, lookup, ["key"], max_bytes)
     assert bag(joined) == bag(rows.join(lookup, "key"))
-    assert ("SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast

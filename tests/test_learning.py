@@ -28,7 +28,8 @@ def area_under_curve(scores, labels) -> float:
 
 def labelled_minutes(data_dir: str, condition: str) -> list[tuple]:
     """Each minute of arrival with its size, and whether a ticket meets `condition` for it."""
-    minutes = "SELECT date_trunc('minute', arrived_at) AS start, count(*) FROM log_topic GROUP BY ALL"
+    start = "date_trunc('minute', arrived_at) AS start"
+    minutes = f"SELECT {start}, count(*) FROM log_topic GROUP BY ALL"
     labelled = f"SELECT *, EXISTS (FROM incidents WHERE {condition}) FROM ({minutes})"
     return connect(data_dir).sql(labelled).fetchall()
 
@@ -65,8 +66,11 @@ def test_incident_minutes(spark, data_dir, given_dir):
 
 def test_early_warning(spark, data_dir, given_dir):
     result = jobs.incident_early_warning(spark, data_dir)
-    wanted = labelled_minutes(data_dir, "opened_at > start AND opened_at <= start + INTERVAL 900 SECOND")
-    assert bag(result.where("score BETWEEN 0 AND 1").drop("score")) == Counter(row[::2] for row in wanted)
+    wanted = labelled_minutes(
+        data_dir, "opened_at > start AND opened_at <= start + INTERVAL 900 SECOND"
+    )
+    labels = bag(result.where("score BETWEEN 0 AND 1").drop("score"))
+    assert labels == Counter(row[::2] for row in wanted)
     if data_dir == given_dir:
         scored = result.toArrow().to_pandas()
         assert area_under_curve(scored.score, scored.incident_ahead) >= 0.85
@@ -75,15 +79,17 @@ def test_early_warning(spark, data_dir, given_dir):
 @pytest.mark.parametrize("score", [score_incident_minutes, warn_of_incidents])
 def test_scores_ignore_later_records_and_later_tickets(spark, given_dir, score):
     history, tickets = (read_table(spark, given_dir, name) for name in ("all_logs", "incidents"))
-    records, cutoff, noon = read_records(spark, given_dir), utc("2025-06-09"), utc("2025-06-10 12:00")
-    with_future = score(history, tickets, records, cutoff).where(F.col("arrival_minute") < instant(noon))
+    records, cutoff = read_records(spark, given_dir), utc("2025-06-09")
+    noon = instant(utc("2025-06-10 12:00"))
+    with_future = score(history, tickets, records, cutoff).where(F.col("arrival_minute") < noon)
     without = score(
         history.where(F.col("log_ts") < instant(cutoff)).repartition(3),
         tickets.where(F.col("opened_at") < instant(cutoff)),
-        records.where(F.col("arrived_at") < instant(noon)),
+        records.where(F.col("arrived_at") < noon),
         cutoff,
     )
-    assert bag(without.select("arrival_minute", "score")) == bag(with_future.select("arrival_minute", "score"))
+    columns = ["arrival_minute", "score"]
+    assert bag(without.select(columns)) == bag(with_future.select(columns))
 
 
 def test_forecast(spark, data_dir, given_dir):
@@ -106,7 +112,8 @@ def test_forecast(spark, data_dir, given_dir):
 def test_operating_states(spark, data_dir):
     result = bag(jobs.cluster_traffic_windows(spark, data_dir))
     assert result == bag(jobs.cluster_traffic_windows(spark, data_dir))
-    tests = ["upper(log_level) = 'ERROR'", "upper(log_level) = 'WARNING'", "log_type = 'payment'", "log_type = 'user_activity'"]
+    tests = [f"upper(log_level) = '{level}'" for level in ("ERROR", "WARNING")]
+    tests += [f"log_type = '{kind}'" for kind in ("payment", "user_activity")]
     shares = ", ".join(f"count(*) FILTER ({test}) / count(*)" for test in tests)
     windows = connect(data_dir).sql(
         f"SELECT time_bucket(INTERVAL 5 MINUTE, log_ts), {shares} FROM all_logs"
@@ -124,7 +131,7 @@ def test_operating_states(spark, data_dir):
 
 def test_templates_find_the_variable_words(spark):
     services = ["basket", "catalog", "coupon", "mailer", "größe"]
-    wanted = {f"Queue of {name} holds {len(name)} jobs": "Queue of <*> holds <*> jobs" for name in services}
+    wanted = {f"Queue of {name} holds {len(name)}": "Queue of <*> holds <*>" for name in services}
     wanted |= {f"Bad token in /{name}/{name}.cfg": "Bad token in /<*>/<*>.cfg" for name in services}
     for depth in (1, 3_000):
         frames = "".join(f"\n  at {services[n % 5]}.run({n})" for n in range(depth))

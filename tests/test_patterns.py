@@ -16,12 +16,15 @@ PATTERNS = [
     "", "a", "^a", "abc", "abc?", "ab*c", "ab{0}c", "ab+c", "a?", "^ab?c", "ab|c", "a(b|c)", "a.c",
     r"a\.c", r"a\n", "(?i)abc", "a(?i:bc)", "[ab]c", "é+", "🖨?x", r"a\|b", "a b", "it's",
 ]
-MESSAGES = ["", "a", "ab", "ac", "abc", "abbc", "aBC", "c", "b\na\n", "a.c", "éé", "x", "a|b", "a b", "it's"]
+MESSAGES = [
+    "", "a", "ab", "ac", "abc", "abbc", "aBC", "c", "b\na\n", "a.c", "éé", "x", "a|b", "a b",
+    "it's",
+]
 
 
 @pytest.mark.parametrize("per_pass", [11, len(PATTERNS)])
 def test_rules_match_like_regular_expressions(spark, per_pass):
-    rules = spark.createDataFrame([(pattern, pattern) for pattern in PATTERNS], SCHEMAS["pattern_rules"])
+    rules = spark.createDataFrame(list(zip(PATTERNS, PATTERNS)), SCHEMAS["pattern_rules"])
     rows = spark.createDataFrame([(text,) for text in [*MESSAGES, None]], "message string")
     assert bag(PatternRules(rules, per_pass).matches(rows)) == Counter(
         (text, pattern) for text in MESSAGES for pattern in PATTERNS if re.search(pattern, text)
@@ -38,4 +41,5 @@ def test_unusable_pattern_rules_are_reported_and_match_nothing(spark, caplog):
 def test_unusable_threshold_rules_are_reported(spark, odd_dir, caplog):
     usable = usable_threshold_rules(read_table(spark, odd_dir, "threshold_rules"))
     assert {rule.rule_id for rule in usable.collect()} == {"errors", "payments", "blank"}
-    assert all(f"rule {name} is unusable" in caplog.text for name in ("no level", "no window", "off"))
+    for name in ("no level", "no window", "off"):
+        assert f"rule {name} is unusable" in caplog.text

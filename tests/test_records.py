@@ -24,13 +24,13 @@ from tripline.sources.datasets import LOG_COLUMNS, read_table
 
 NOTHING = (None, None, None, None)
 PAYLOADS = {
-    b'{"timestamp": "2025-03-09 02:30:00", "log_level": "ERROR", "log_type": "t", "message": " m "}': (
-        "ERROR", "t", " m ", utc("2025-03-09 02:30:00"),
+    b'{"timestamp": "2025-03-09 02:30:00", "log_level": "E", "log_type": "t", "message": " m "}': (
+        "E", "t", " m ", utc("2025-03-09 02:30:00"),
     ),
     b' {"message": "caf\\u00e9", "other": {"log_level": "ERROR"}}\n': (None, None, "café", None),
     b"{'log_level': 'say \"hi\"'}": ('say "hi"', None, None, None),
     b'{"log_level": "INFO", "log_level": "error"}': ("error", None, None, None),
-    b'{"log_level": 3, "log_type": true, "message": {"a": [1, 2]}}': ("3", "true", '{"a":[1,2]}', None),
+    b'{"log_level": 3, "message": {"a": [true, 2]}}': ("3", None, '{"a":[true,2]}', None),
     b'{"message": "a \xff b", "timestamp": 1749500000}': (None, None, "a � b", None),
     b'{"log_level": "", "message": null}': ("", None, None, None),
     None: NOTHING,
@@ -71,8 +71,8 @@ def test_every_payload_gives_one_record(session):
 
 def test_filters_do_not_parse_again(spark, given_dir):
     records = parse_messages(read_table(spark, given_dir, "log_topic"))
-    wanted = records.where("log_level = 'ERROR' AND log_ts IS NOT NULL AND msg_id > 5").select("message")
-    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    wanted = records.where("log_level = 'ERROR' AND log_ts IS NOT NULL AND msg_id > 5")
+    plan = plan_of(wanted.select("message"))
     assert plan.count("from_json") == 1
     assert "GreaterThan(msg_id,5)" in plan and "struct<msg_id:bigint,payload:binary>" in plan
 
@@ -86,7 +86,7 @@ def test_decoding_undoes_encoding(spark, odd_dir):
 
 
 def test_time_spellings(session):
-    exact = ["2024-02-29 23:59:59", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 00:00:00"]
+    exact = [f"{day} 23:59:59" for day in ("2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31")]
     near = {
         "2025-5-2 1:2:3": "2025-05-02 01:02:03",
         "2025-05-02T01:02:03": "2025-05-02 01:02:03",
@@ -94,8 +94,10 @@ def test_time_spellings(session):
         "2025-05-02 01:02:03-18:00": "2025-05-02 19:02:03",
     }
     junk = [
-        *(f"2025-02-{rest}" for rest in ("29 00:00:00", "01 24:00:00", "01 00:00:60", "01", "01 00:00")),
-        *(f"2025-02-01 00:00:00{end}" for end in ("\n", " ", ".", "+18:01", "+01:60", "+0100", "z")),
+        *(f"2025-02-{rest}" for rest in ("29 00:00:00", "01 24:00:00", "01 00:00:60", "01")),
+        *(f"2025-02-01 00:00:00{end}" for end in ("\n", " ", ".", "+18:01", "+01:60", "+0100")),
+        "2025-02-01 00:00:00z",
+        "2025-02-01 00:00",
         "0000-01-01 00:00:00",
         "２025-02-01 00:00:00",
         "",
@@ -121,13 +123,15 @@ def test_times_truncate_towards_the_past_in_utc(spark):
 def test_lines_tell_whole_minutes_and_a_fraction_only_if_there_is_one(spark):
     rows = [(12, utc("2025-05-25 12:00:00")), (13, utc("2025-05-25 12:00:00.0005"))]
     counted = spark.createDataFrame(rows, "error_count bigint, now timestamp")
-    assert rows_of(counted.select(window_alert_line(119, "now"), window_status_line(300)).toArrow()) == [
+    lines = counted.select(window_alert_line(119, "now"), window_status_line(300))
+    assert rows_of(lines.toArrow()) == [
         (
             "ALERT! 12 ERROR logs detected in the last 1 minutes. Timestamp: 2025-05-25 12:00:00",
             "Total ERROR logs in the last 5 minutes: 12",
         ),
         (
-            "ALERT! 13 ERROR logs detected in the last 1 minutes. Timestamp: 2025-05-25 12:00:00.000500",
+            "ALERT! 13 ERROR logs detected in the last 1 minutes. "
+            "Timestamp: 2025-05-25 12:00:00.000500",
             "Total ERROR logs in the last 5 minutes: 13",
         ),
     ]

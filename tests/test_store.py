@@ -50,10 +50,13 @@ def test_a_cutoff_at_midnight_rewrites_nothing(store, logs):
     before = set(store.locations())
     expire(store, utc("2025-06-08 05:00:00+02:00"), timedelta(hours=3))
     assert set(store.locations()) < before
-    assert bag(store.logs()) == bag(logs.where("(log_ts < TIMESTAMP '2025-06-08 00:00:00Z') IS NOT TRUE"))
+    kept = logs.where("(log_ts < TIMESTAMP '2025-06-08 00:00:00Z') IS NOT TRUE")
+    assert bag(store.logs()) == bag(kept)
 
 
-def test_history_counts_each_row_once_across_a_stop(spark, store, logs, odd_dir, tmp_path, monkeypatch):
+def test_history_counts_each_row_once_across_a_stop(
+    spark, store, logs, odd_dir, tmp_path, monkeypatch
+):
     history = ExpiryHistory(spark, str(tmp_path))
     monkeypatch.setattr(store, "swap", failing_once(store.swap))
     with pytest.raises(Interrupted):
@@ -63,7 +66,8 @@ def test_history_counts_each_row_once_across_a_stop(spark, store, logs, odd_dir,
         expire_into_history(store, history, utc("2025-06-09 00:30:00"))
     halves = {name: F.expr(f"{name} div 2") for name in ("row_count", "message_bytes")}
     assert_matches_sql(history.read().withColumns(halves), "summarize_then_expire", odd_dir)
-    assert history.read().agg(F.sum("row_count")).first()[0] + store.logs().count() == 2 * logs.count()
+    counted = history.read().agg(F.sum("row_count")).first()[0]
+    assert counted + store.logs().count() == 2 * logs.count()
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(store, logs):
@@ -80,7 +84,8 @@ def test_the_manifest_describes_each_day(spark, data_dir):
         "SELECT log_ts::DATE, count(*), coalesce(sum(strlen(message)), 0), min(log_ts), max(log_ts)"
         " FROM all_logs GROUP BY ALL"
     )
-    assert bag(manifest.where("file_count >= 1").drop("file_count")) == dict.fromkeys(days.fetchall(), 1)
+    described = bag(manifest.where("file_count >= 1").drop("file_count"))
+    assert described == dict.fromkeys(days.fetchall(), 1)
 
 
 def test_a_repeated_export_replaces_the_earlier_one(spark, logs, tmp_path):
@@ -88,18 +93,21 @@ def test_a_repeated_export_replaces_the_earlier_one(spark, logs, tmp_path):
         export = WireExport(spark, str(tmp_path))
         export.replace_with(rows)
     (folder,) = export.locations()
-    lines = [line for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+    lines = b"".join(file.read_bytes() for file in Path(folder).glob("*.json")).splitlines()
     assert len(lines) == logs.count() == export.read().count()
-    assert {tuple(json.loads(line)) for line in lines} == {("timestamp", "log_level", "log_type", "message")}
+    keys = {tuple(json.loads(line)) for line in lines}
+    assert keys == {("timestamp", "log_level", "log_type", "message")}
 
 
 def test_a_second_backfill_adds_nothing(spark, store, logs, odd_dir, tmp_path):
-    archive, rejected = read_table(spark, odd_dir, "log_archive"), rejected_lines(spark, str(tmp_path))
+    archive = read_table(spark, odd_dir, "log_archive")
+    rejected = rejected_lines(spark, str(tmp_path))
     added = {row[:4]: row[5] for row in bag(backfill(store, archive, rejected))}
     assert backfill(store, archive, rejected).isEmpty()
     assert bag(store.logs()) - bag(logs) == added and not bag(logs) - bag(store.logs())
     not_valid = jobs.repair_archive_timestamps(spark, odd_dir).where("status != 'valid'")
-    assert bag(rejected.read().select("file_name", "line_no")) == bag(not_valid.select("file_name", "line_no"))
+    line = ["file_name", "line_no"]
+    assert bag(rejected.read().select(line)) == bag(not_valid.select(line))
 
 
 def test_long_runs_of_copies_come_out_whole(spark):
@@ -124,7 +132,8 @@ def test_quarantine_keeps_every_message_and_the_original_bytes(spark, odd_dir, t
         quarantine.screen(messages, strict=True)
     quarantine.screen(messages)
     clean, rejected = quarantine.clean.read(), quarantine.rejected.read()
-    assert bag(clean.select("msg_id")) + bag(rejected.select("msg_id")) == bag(messages.select("msg_id"))
+    both = clean.select("msg_id").union(rejected.select("msg_id"))
+    assert bag(both) == bag(messages.select("msg_id"))
     assert bag(rejected.select("msg_id", "payload")) < bag(messages.select("msg_id", "payload"))
     quarantine.screen(messages.join(clean, "msg_id", "semi"), strict=True)
 

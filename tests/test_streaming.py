@@ -23,7 +23,12 @@ from tripline.sources.table import Step
 from tripline.sources.topics import read_topic
 from tripline.streaming.ingest import BatchAlerts, FirstDeliveries, error_feed, store_and_alert
 from tripline.streaming.live import LiveMonitor
-from tripline.streaming.monitor import ErrorWindow, ProducerMonitor, TrailingMonitor, TransitionMonitor
+from tripline.streaming.monitor import (
+    ErrorWindow,
+    ProducerMonitor,
+    TrailingMonitor,
+    TransitionMonitor,
+)
 from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts, burst_updates
 from tripline.streaming.runner import start, start_parquet, to_records
 from tripline.streaming.summaries import HourlySummary, WindowCounts
@@ -33,7 +38,7 @@ from tripline.streaming.timeouts import ErrorBursts, PaymentWatch
 class Feed:
     """A topic folder that receives a table of messages in three parts, in arrival order."""
 
-    def __init__(self, spark, folder: Path, data_dir: str, table: str = "log_topic", order="arrived_at"):
+    def __init__(self, spark, folder: Path, data_dir: str, table="log_topic", order="arrived_at"):
         self._topic, self.progress = folder / "topic", str(folder / "progress")
         self.output = str(folder / "output")
         self._topic.mkdir()
@@ -85,7 +90,8 @@ def test_store_and_batch_alerts(spark, feed, odd_dir, capsys):
 
 
 def test_the_stream_ends_when_alerting_fails_and_then_resumes(spark, feed, odd_dir, monkeypatch):
-    store, alerts = LogStore(spark, f"{feed.output}/store"), BatchAlerts(spark, f"{feed.output}/alerts")
+    store = LogStore(spark, f"{feed.output}/store")
+    alerts = BatchAlerts(spark, f"{feed.output}/alerts")
     monkeypatch.setattr(alerts, "process", failing_once(alerts.process, on_call=2))
     feed.deliver(0, 1, 2)
     with pytest.raises(StreamingQueryException):
@@ -112,7 +118,9 @@ def test_a_stream_with_new_progress_is_a_new_writer(spark, feed):
         (TransitionMonitor, "stream_alert_transitions"),
     ],
 )
-def test_monitors_survive_a_failure_between_alerts_and_window(spark, feed, odd_dir, monkeypatch, job, sql):
+def test_monitors_survive_a_failure_between_alerts_and_window(
+    spark, feed, odd_dir, monkeypatch, job, sql
+):
     monkeypatch.setattr(ErrorWindow, "advance", failing_once(ErrorWindow.advance, on_call=2))
     feed.deliver(0, 1, 2)
     with pytest.raises(StreamingQueryException):
@@ -129,7 +137,8 @@ def test_a_batch_without_timed_records_keeps_the_window(spark, tmp_path, capsys)
     schema = "msg_id bigint, arrived_at timestamp, log_ts timestamp, log_level string"
     now = samples.TOPIC_START
     for number, logged_at in enumerate([now, None, now]):
-        monitor.process(spark.createDataFrame([(number, now, logged_at, "ERROR")], schema), Step("w", number))
+        records = spark.createDataFrame([(number, now, logged_at, "ERROR")], schema)
+        monitor.process(records, Step("writer", number))
     assert capsys.readouterr().out.splitlines() == [
         "Total ERROR logs in the last 2 minutes: 1",
         "ALERT! 2 ERROR logs detected in the last 2 minutes. Timestamp: 2025-06-10 22:30:00",
@@ -139,7 +148,8 @@ def test_a_batch_without_timed_records_keeps_the_window(spark, tmp_path, capsys)
 
 
 @pytest.mark.parametrize(
-    "job, sql", [(PaymentWatch, "stream_unrecovered_payments"), (ErrorBursts, "stream_error_bursts")]
+    "job, sql",
+    [(PaymentWatch, "stream_unrecovered_payments"), (ErrorBursts, "stream_error_bursts")],
 )
 def test_jobs_that_wait(spark, feed, odd_dir, job, sql):
     watcher = job(spark, feed.output, grace_seconds=0)
@@ -202,11 +212,13 @@ def test_the_live_monitor_judges_by_the_wall_clock(spark, tmp_path):
     topic, now = tmp_path / "topic", datetime.now(timezone.utc)
     topic.mkdir()
     monitor = LiveMonitor(spark, str(tmp_path / "output"), AlertRule(3, 3_600))
-    query = monitor.start(to_records(read_topic(spark, str(topic))), str(tmp_path / "progress"), 0.1)
+    records = to_records(read_topic(spark, str(topic)))
+    query = monitor.start(records, str(tmp_path / "progress"), trigger_seconds=0.1)
     ages_in_hours = [[2, 2, 2], [0, 0], [0]]
     for part, ages in enumerate(ages_in_hours):
-        payloads = [samples.payload("ERROR", None, None, now - timedelta(hours=age)) for age in ages]
-        rows = [(part * 10 + n, 0, 0, samples.TOPIC_START, 7, 1, body) for n, body in enumerate(payloads)]
+        times = [now - timedelta(hours=age) for age in ages]
+        payloads = enumerate(samples.payload("ERROR", None, None, time) for time in times)
+        rows = [(part * 10 + n, 0, 0, samples.TOPIC_START, 7, 1, body) for n, body in payloads]
         pq.write_table(samples.to_arrow("log_topic", rows), topic / ".draft")
         (topic / ".draft").rename(topic / f"{part}.parquet")
         query.processAllAvailable()

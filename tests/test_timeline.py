@@ -16,11 +16,12 @@ ORDER = ["time", "id"]
 
 @pytest.fixture(scope="module", params=[30, 3_000])
 def rows(request, spark):
-    """With 30 rows, most slices hold a single row. Keys may be null, and one key and time are hot."""
+    """With 30 rows, most slices hold just one. Keys may be null, and one key and time are hot."""
     random = Random(request.param)
     values = [
-        (random.choice(["hot", "hot", None, f"key {id % 40}"]), random.choice([7, id % 90]), id, id % 5 - 1)
+        (random.choice(["hot", "hot", None, f"key {id % 40}"]), time, id, id % 5 - 1)
         for id in random.sample(range(-5_000, 5_000), request.param)
+        for time in [random.choice([7, id % 90])]
     ]
     return spark.createDataFrame(values, "key string, time bigint, id bigint, value bigint").cache()
 
@@ -37,7 +38,8 @@ def test_running_sums(rows, keys):
 
 
 def test_preceding(rows, keys):
-    plain = [F.lag("id", step).over(Window.partitionBy(*keys).orderBy(*ORDER)) for step in (1, 2, 3)]
+    ordered = Window.partitionBy(*keys).orderBy(*ORDER)
+    plain = [F.lag("id", step).over(ordered) for step in (1, 2, 3)]
     sliced = Timeline(rows, keys, ORDER).preceding(rows, "id", 3)
     found = [F.get("preceding", index) for index in range(3)]
     assert bag(sliced.select("id", *found)) == bag(rows.select("id", *plain))
@@ -47,7 +49,8 @@ def test_middle_rows(rows, keys):
     whole = Window.partitionBy(*keys)
     is_middle = F.row_number().over(whole.orderBy(*ORDER)) == F.ceil(F.count("*").over(whole) / 2)
     plain = rows.withColumn("is_middle", is_middle).where("is_middle")
-    assert bag(Timeline(rows, keys, ORDER).middle_rows(rows).select("id")) == bag(plain.select("id"))
+    sliced = Timeline(rows, keys, ORDER).middle_rows(rows)
+    assert bag(sliced.select("id")) == bag(plain.select("id"))
 
 
 def test_cuts_from_other_rows_give_the_same_result(rows):

@@ -60,7 +60,8 @@ def test_counts_equal_a_record_by_record_loop(spark, window):
     for msg_id in random.sample(range(10_000), 600):
         second = random.choice([0, random.randint(-100, 100)])
         logged = at(second + random.choice([0, 0, -window, -window - 1, random.randint(-30, 30)]))
-        rows.append((msg_id, at(second + random.choice([0, 0.5])), logged, random.choice(["ERROR", "INFO"])))
+        arrived = at(second + random.choice([0, 0.5]))
+        rows.append((msg_id, arrived, logged, random.choice(["ERROR", "INFO"])))
     seen, wanted = [], {}
     for msg_id, now, logged, level in sorted(rows, key=lambda row: (row[1], row[0])):
         seen += [logged] * (level == "ERROR")
@@ -87,9 +88,12 @@ def test_polls_see_exactly_their_window(spark, window, poll):
     random = Random(window)
     seconds = [random.randint(-1_200, 1_200) / 2 for _ in range(300)]
     wanted = Counter(
-        at(end) for end in range(-200 * poll, 200 * poll, poll) for s in seconds if end - window <= s < end
+        at(end)
+        for end in range(-200 * poll, 200 * poll, poll)
+        for second in seconds
+        if end - window <= second < end
     )
-    rows = spark.createDataFrame([(at(second),) for second in seconds] + [(None,)], "time timestamp")
+    rows = spark.createDataFrame([(at(s),) for s in seconds] + [(None,)], "time timestamp")
     assert bag(polled_sums(rows, "time", {"n": F.lit(1)}, window, poll)) == Counter(wanted.items())
 
 

@@ -64,7 +64,7 @@ _OPTIONS = {
     "--learn-from": dict(help="log store that hourly-summary or new-templates starts from"),
     "--history": dict(help="folder in which to keep hourly counts of the deleted rows"),
     "--output": dict(required=True, help="folder for the results"),
-    "--save": dict(help="new folder for the result as Parquet; by default the first rows are shown"),
+    "--save": dict(help="new folder for the result as Parquet; else its first rows are shown"),
     "--progress": dict(required=True, help="folder in which the stream keeps its position"),
     "--follow": dict(type=float, metavar="SECONDS", help="never end; look for input this often"),
     "--batch-limit": dict(type=int, help="most Kafka messages, or files, in a micro-batch"),
@@ -77,7 +77,7 @@ _OPTIONS = {
     "--retention": dict(type=float, default=24, metavar="HOURS"),
     "--bursts": dict(action="store_true", help="alert on many matches within the window only"),
     "--strict": dict(action="store_true", help="fail on the first rejected message"),
-    "--url": dict(required=True, help=f"JDBC address; the password is read from {PASSWORD_VARIABLE}"),
+    "--url": dict(required=True, help=f"JDBC address; the password is in ${PASSWORD_VARIABLE}"),
     "--jdbc": dict(action="append", default=[], metavar="OPTION=VALUE", help="such as user=logs"),
     "--table": dict(default="all_logs"),
     "--any-of": dict(action="append", nargs="+", default=[], metavar="WORD", help="repeatable"),

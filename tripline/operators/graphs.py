@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins and aggregations, with their lineage cut by written tables."""
+"""Iterative graph algorithms as joins and aggregations. Written tables cut their lineage."""
 
 from __future__ import annotations
 

@@ -42,7 +42,8 @@ class HotKeys:
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.xxhash64(*self._on))
-        return keyed.join(F.broadcast(self._salts), "_key", "left").fillna({"_salts": 1}).drop("_key")
+        counted = keyed.join(F.broadcast(self._salts), "_key", "left")
+        return counted.fillna({"_salts": 1}).drop("_key")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join with a table that has few rows per key, and keys of equal types.

@@ -74,7 +74,7 @@ def lookback_sums(
     reach_seconds: int,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the sums of `values` from `reach_seconds` before each row up to it, both ends included."""
+    """Add the sums of `values` over the `reach_seconds` up to each row, both ends included."""
 
     def sums(ordered: WindowSpec) -> dict[str, Column]:
         # Two growing frames take one pass each, where a sliding frame is summed anew for every row.

@@ -48,4 +48,5 @@ def with_session_start(
         new: F.last(F.when(F.col("_opens"), F.col(old)), ignorenulls=True).over(ordered)
         for new, old in (copied or {"started_at": "first_at"}).items()
     }
-    return spans.withColumn("_opens", F.coalesce(after_pause, F.lit(True))).withColumns(values).drop("_opens")
+    marked = spans.withColumn("_opens", F.coalesce(after_pause, F.lit(True)))
+    return marked.withColumns(values).drop("_opens")

@@ -12,17 +12,17 @@ run again puts every row in the same slice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 ARRIVAL_ORDER = ("arrived_at", "msg_id")
 
 _SLICE = "_slice"
-_MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 8
+_MIN_SLICES, _MAX_SLICES = 64, 32_768
+_ROWS_PER_SLICE = 250_000
 _SAMPLES_PER_SLICE = 20
 
 
@@ -42,8 +42,12 @@ class Timeline:
         for name in order:
             is_time = types[name] == "timestamp"
             position.append(F.unix_micros(name) if is_time else F.col(name).cast("long"))
-        self._position = {f"p{index}": part for index, part in enumerate(position)}
-        self._cuts = _sample_cuts(rows.select(*position))
+        parts = {f"p{index}": part for index, part in enumerate(position)}
+        self._position = F.struct(*(part.alias(name) for name, part in parts.items()))
+        size = max(rows.count(), 1)
+        self._slices = min(max(size // _ROWS_PER_SLICE, _MIN_SLICES), _MAX_SLICES)
+        sample = rows.sample(min(1.0, self._slices * _SAMPLES_PER_SLICE / size), 0)
+        self._cuts = _quantiles(sample.select(self._position.alias("position")), self._slices)
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -63,13 +67,9 @@ class Timeline:
         """
         if _SLICE in rows.columns:
             return rows
-        cuts = F.from_json(
-            F.lit(json.dumps([dict(zip(self._position, cut)) for cut in self._cuts])),
-            f"array<struct<{', '.join(f'{name} bigint' for name in self._position)}>>",
-        )
-        position = F.struct(*(part.alias(name) for name, part in self._position.items()))
-        rows = rows.withColumns({"_cuts": cuts, "_position": position, _SLICE: F.lit(0)})
-        for bit in reversed(range(len(self._cuts).bit_length())):
+        search = {"_cuts": self._cuts, "_position": self._position, _SLICE: F.lit(0)}
+        rows = rows.withColumns(search)
+        for bit in reversed(range((self._slices - 1).bit_length())):
             probe = f"{_SLICE} + {1 << bit}"
             step = f"if(try_element_at(_cuts, {probe}) <= _position, {probe}, {_SLICE})"
             rows = rows.withColumn(_SLICE, F.expr(step))
@@ -140,11 +140,14 @@ class Timeline:
         )
 
 
-def _sample_cuts(positions: DataFrame) -> list[tuple[int, ...]]:
-    """Evenly spaced positions, from a sample whose size depends only on the number of slices."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(positions.count(), 1))
-    sample = sorted(map(tuple, positions.sample(fraction, 0).fillna(0).collect()))
-    sample = sample or [(0,) * len(positions.columns)]
-    return sorted({sample[len(sample) * cut // slices] for cut in range(1, slices)})
+def _quantiles(sample: DataFrame, slices: int) -> Column:
+    """A literal array of the values of `position` that cut a bounded sample into equal parts."""
+    pick = f"get(sorted, int(size(sorted) * cut div {slices}))"
+    (cuts,) = (
+        sample.agg(F.sort_array(F.collect_list("position")).alias("sorted"))
+        .selectExpr(f"to_json(array_compact(transform(sequence(1L, {slices - 1}), cut -> {pick})))")
+        .first()
+    )
+    # Without any cut the slice would be a constant, and the join on it a nested loop.
+    some_cuts = "[{}]" if cuts == "[]" else cuts
+    return F.from_json(F.lit(some_cuts), ArrayType(sample.schema["position"].dataType))

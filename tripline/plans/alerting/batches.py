@@ -22,9 +22,8 @@ def count_batches(records: DataFrame) -> DataFrame:
 
 def with_batch_lines(counts: DataFrame, rule: AlertRule) -> DataFrame:
     """Add each batch's `status_line`, and its `alert_line` if it reaches the threshold."""
-    return counts.withColumns(
-        {"status_line": batch_status_line(), "alert_line": F.when(rule.reached(), batch_alert_line())}
-    )
+    alert_line = F.when(rule.reached(), batch_alert_line())
+    return counts.withColumns({"status_line": batch_status_line(), "alert_line": alert_line})
 
 
 def count_sized_batches(records: DataFrame, batch_size: int, rule: AlertRule) -> DataFrame:

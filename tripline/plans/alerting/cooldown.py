@@ -28,7 +28,7 @@ def _link_instants(instants: DataFrame, cooldown_seconds: int) -> DataFrame:
     )
     # An end has no msg_id, so it sorts ahead of the alerts of its own instant.
     marks = instants.unionByName(ends, allowMissingColumns=True).withColumn("seen", F.col("alerts"))
-    began_at = shifted("arrived_at", F.when(F.col("msg_id").isNull(), -cooldown_seconds).otherwise(0))
+    began_at = shifted("arrived_at", F.when(F.isnull("msg_id"), -cooldown_seconds).otherwise(0))
     return (
         Timeline(marks)
         .running_sums(marks, ["seen"])

@@ -126,8 +126,8 @@ def share_alerts(
         sums = polled_sums(minutes, "log_ts", values, seconds, MINUTE)
         return sums.where(F.col(f"{prefix}_errors") > share * F.col(f"{prefix}_rows"))
 
-    short = mostly_errors("short", rule.window_seconds).where(F.col("short_errors") >= rule.threshold)
-    return short.join(mostly_errors("long", long_seconds), "window_end")
+    short, long = mostly_errors("short", rule.window_seconds), mostly_errors("long", long_seconds)
+    return short.where(F.col("short_errors") >= rule.threshold).join(long, "window_end")
 
 
 def error_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +154,11 @@ def score_spikes(logs: DataFrame, baseline_minutes: int = 60) -> DataFrame:
     total, squares = (F.col(name) - own for name, own in moments.items())
     mean = total.cast("double") / baseline_minutes
     deviation = F.sqrt(squares * baseline_minutes - total * total) / baseline_minutes
-    return summed.select(
-        "log_type", "log_minute", "errors", mean.alias("baseline_mean"), deviation.alias("baseline_sd")
-    ).withColumn("score", F.expr("(errors - baseline_mean) / greatest(baseline_sd, 1)"))
+    return (
+        summed.withColumns({"baseline_mean": mean, "baseline_sd": deviation})
+        .withColumn("score", F.expr("(errors - baseline_mean) / greatest(baseline_sd, 1)"))
+        .drop(*moments)
+    )
 
 
 def error_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:

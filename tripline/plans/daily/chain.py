@@ -56,7 +56,8 @@ class DailyChain:
         self._attempt("alert", lambda: self._consume("alert", self.monitor.process))
         self._attempt("expire", lambda: expire(store, now, self._retention))
         raised = alerts.scan(alerts.current().folders.keys() - earlier_alerts.keys())
-        counts = _count_levels(rows_before=before, filled=filled, alerts=raised, rows_after=store.read())
+        after = store.read()
+        counts = _count_levels(rows_before=before, filled=filled, alerts=raised, rows_after=after)
         return counts.selectExpr(
             "log_level",
             "rows_before",

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import DAY, MICROS, bucket_number, epoch_micros, from_epoch_micros, instant
+from tripline.functions.times import epoch_micros, from_epoch_micros, instant, utc, utc_date
 from tripline.operators.trailing import AlertRule
 from tripline.plans.store.retention import RETENTION, expire, is_expired
 from tripline.sources.datasets import read_table
@@ -18,6 +18,7 @@ from tripline.streaming.monitor import TrailingMonitor
 from tripline.streaming.runner import to_records
 
 _WRITER = "run"
+_RUN_SCHEMA = "run_at timestamp, ingested bigint, alerts bigint, deleted bigint, rows_after bigint"
 
 
 class IncrementalRuns:
@@ -28,12 +29,15 @@ class IncrementalRuns:
     """
 
     def __init__(
-        self, store: LogStore, home: str, rule: AlertRule = AlertRule(), retention: timedelta = RETENTION
+        self,
+        store: LogStore,
+        home: str,
+        rule: AlertRule = AlertRule(),
+        retention: timedelta = RETENTION,
     ):
-        schema = "run_at timestamp, ingested bigint, alerts bigint, deleted bigint, rows_after bigint"
         self.store = store
         self.monitor = TrailingMonitor(store.spark, home, rule)
-        self.runs = Table(store.spark, f"{home}/runs", schema)
+        self.runs = Table(store.spark, f"{home}/runs", _RUN_SCHEMA)
         self._retention = retention
 
     def run(self, messages: DataFrame, run_at: datetime) -> None:
@@ -44,9 +48,9 @@ class IncrementalRuns:
 
     def catch_up(self, messages: DataFrame) -> None:
         """One run, at the midnight that ends it, for each UTC date on which messages arrived."""
-        days = messages.select(bucket_number("arrived_at", DAY)).distinct().collect()
+        days = messages.select(utc_date("arrived_at")).distinct().collect()
         for (day,) in sorted(days):
-            self.run(messages, from_epoch_micros((day + 1) * DAY * MICROS))
+            self.run(messages, utc(day.isoformat()) + timedelta(days=1))
 
     def _complete(self, messages: DataFrame, number: int) -> None:
         step, last_step = Step(_WRITER, number), Step("run_finished", number)

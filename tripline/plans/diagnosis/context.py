@@ -16,7 +16,7 @@ from tripline.sources.scratch import materialize
 
 
 def onset_context(messages: DataFrame, steps: int = 3) -> DataFrame:
-    """For each error that follows a non-error of its producer, that producer's records before it."""
+    """For each error that follows a non-error of its producer, the records just before it."""
     messages = messages.dropna(subset="producer_id")
     entry = F.struct("msg_id", "log_level", "message", is_error().alias("is_error"))
     records = parse_messages(messages).select("producer_id", *ARRIVAL_ORDER, entry.alias("entry"))
@@ -53,7 +53,8 @@ def attach_server_errors(records: DataFrame, within_seconds: int = 300) -> DataF
         records.dropna(subset="log_ts")
         .withColumn("order_id", F.when(forms.is_failed(), forms.order_id()))
         .where(is_failure | (is_error() & (F.col("log_type") == "server_error")))
-        .select("msg_id", "order_id", "log_ts", F.when(~is_failure, F.col("message")).alias("message"))
+        .withColumn("message", F.when(~is_failure, F.col("message")))
+        .select("msg_id", "order_id", "log_ts", "message")
     )
     seconds = events.groupBy("log_ts").agg(
         F.bool_or(is_failure).alias("has_failure"),
@@ -61,7 +62,7 @@ def attach_server_errors(records: DataFrame, within_seconds: int = 300) -> DataF
     )
     gap = F.unix_seconds("log_ts") - F.unix_seconds("latest.log_ts")
     choices = (
-        in_blocks(seconds, "log_ts", within_seconds, lambda past: {"latest": F.max("error").over(past)})
+        in_blocks(seconds, "log_ts", within_seconds, lambda w: {"latest": F.max("error").over(w)})
         .where(F.col("has_failure") & (gap <= within_seconds))
         .select(
             "log_ts",

@@ -40,8 +40,10 @@ def _near_tickets(rows: DataFrame, time: str, tickets: DataFrame, since: Column)
 def measure_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per closed ticket: its records, errors and failed orders, and errors in as long before."""
     tickets = _closed(incidents)
-    since = F.timestamp_micros(F.unix_micros("opened_at") - micros_between("opened_at", "closed_at"))
-    ticks = logs.groupBy("log_ts", F.when(forms.is_failed(), forms.order_id()).alias("order_id")).agg(
+    length = micros_between("opened_at", "closed_at")
+    since = F.timestamp_micros(F.unix_micros("opened_at") - length)
+    failed_order = F.when(forms.is_failed(), forms.order_id()).alias("order_id")
+    ticks = logs.groupBy("log_ts", failed_order).agg(
         F.count("*").alias("rows"), F.count_if(is_error()).alias("errors")
     )
     during = F.col("log_ts") >= F.col("opened_at")
@@ -61,7 +63,8 @@ def measure_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and affected orders during each incident, against the equally long time before."""
-    return measure_impact(read_pooled_logs(spark, data_dir), read_table(spark, data_dir, "incidents"))
+    logs = read_pooled_logs(spark, data_dir)
+    return measure_impact(logs, read_table(spark, data_dir, "incidents"))
 
 
 def measure_detection(alerts: DataFrame, incidents: DataFrame) -> DataFrame:

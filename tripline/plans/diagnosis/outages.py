@@ -17,7 +17,8 @@ from tripline.sources.scratch import materialize
 
 
 def _errors(records: DataFrame) -> DataFrame:
-    return records.where(is_error()).select("producer_id", template().alias("template"), *ARRIVAL_ORDER)
+    errors = records.where(is_error())
+    return errors.select("producer_id", template().alias("template"), *ARRIVAL_ORDER)
 
 
 def find_outages(records: DataFrame, gap_seconds: int = 60, min_errors: int = 10) -> DataFrame:
@@ -29,9 +30,9 @@ def find_outages(records: DataFrame, gap_seconds: int = 60, min_errors: int = 10
     keys = ["producer_id", "template"]
     shares_nothing = F.isnull("producer_id") & F.isnull("template")
     errors = _errors(records).withColumn("loner", F.when(shares_nothing, F.col("msg_id")))
-    least_id = F.min("msg_id").alias("msg_id")
+    least_id, size = F.min("msg_id").alias("msg_id"), F.count("*").alias("errors")
     cells = materialize(
-        to_spans(errors, [*keys, "loner"], "arrived_at", gap_seconds, least_id, F.count("*").alias("errors"))
+        to_spans(errors, [*keys, "loner"], "arrived_at", gap_seconds, least_id, size)
     )
     # A run is named after one of its errors. Two runs with the same name share that error anyway.
     tied = cells

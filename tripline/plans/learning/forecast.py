@@ -29,7 +29,8 @@ def forecast_day(
     routine = logs.where((time >= since) & (time < until) & has_level(INFO))
     every_hour = logs.sparkSession.range(-history_days * _HOURS, _HOURS, numPartitions=1)
     day = F.floor(F.col("hour") / _HOURS)
-    weight = F.when(day < 0, F.median("rows").over(Window.partitionBy(day)) * F.pow(daily_decay, -day))
+    median_hour = F.median("rows").over(Window.partitionBy(day))
+    weight = F.when(day < 0, median_hour * F.pow(daily_decay, -day))
     return (
         routine.select(hour, F.lit(1).alias("rows"))
         .union(every_hour.withColumn("rows", F.lit(0)))

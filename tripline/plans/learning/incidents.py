@@ -83,7 +83,8 @@ def score_incident_minutes(
     """For each minute in which `records` arrived, how likely an incident is under way."""
     cutoff = instant(learn_before)
     spans = incidents.selectExpr("opened_at AS since", "closed_at AS until")
-    past = _with_features(_count_minutes(history.where(F.col("log_ts") < cutoff), "log_ts"), _COUNTS)
+    history = history.where(F.col("log_ts") < cutoff)
+    past = _with_features(_count_minutes(history, "log_ts"), _COUNTS)
     score = _fit_score(_with_label(past, spans.where(F.col("since") < cutoff)))
     present = _with_features(_count_minutes(records, "arrived_at"), _COUNTS)
     return (
@@ -117,9 +118,10 @@ def warn_of_incidents(
     learn_before: datetime,
     lead_seconds: int = 900,
 ) -> DataFrame:
-    """For each minute in which `records` arrived, how likely a ticket opens within the lead time."""
+    """For each minute in which `records` arrived, how likely a ticket is about to open."""
     cutoff, kind = instant(learn_before), template().alias("template")
-    spans = incidents.select(shifted("opened_at", -lead_seconds), "opened_at").toDF("since", "until")
+    lead_start = shifted("opened_at", -lead_seconds)
+    spans = incidents.select(lead_start, "opened_at").toDF("since", "until")
     past_spans = spans.where(F.col("until") < cutoff)
     past = materialize(_count_minutes(history.where(F.col("log_ts") < cutoff), "log_ts", kind))
     omens = materialize(_learn_omens(past, past_spans))
@@ -134,7 +136,8 @@ def warn_of_incidents(
 
     score = _fit_score(_with_label(describe(past), past_spans))
     present = _with_label(describe(_count_minutes(records, "arrived_at", kind)), spans)
-    return present.select("minute", "label", score).toDF("arrival_minute", "incident_ahead", "score")
+    scored = present.select("minute", "label", score)
+    return scored.toDF("arrival_minute", "incident_ahead", "score")
 
 
 def incident_early_warning(

@@ -18,7 +18,9 @@ def score_surprise(history: DataFrame, records: DataFrame, window_seconds: int =
     Probabilities are add-one smoothed, with one share kept for all templates never seen.
     """
     kind = template().alias("template")
-    known = materialize(history.dropna(subset="message").groupBy(kind).agg(F.count("*").alias("seen")))
+    known = materialize(
+        history.dropna(subset="message").groupBy(kind).agg(F.count("*").alias("seen"))
+    )
     total = (known.agg(F.sum(F.col("seen") + 1)).first()[0] or 0) + 1
     count, seen = F.col("count"), F.coalesce("seen", F.lit(0))
     return (

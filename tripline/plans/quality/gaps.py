@@ -11,7 +11,9 @@ from tripline.sources.datasets import read_table
 from tripline.sources.scratch import materialize
 
 
-def find_offset_gaps(captured: DataFrame, redelivered: DataFrame, block_bits: int = 16) -> DataFrame:
+def find_offset_gaps(
+    captured: DataFrame, redelivered: DataFrame, block_bits: int = 16
+) -> DataFrame:
     """Runs of offsets missing inside each partition, and how many of them were redelivered.
 
     A partition is scanned in blocks of 2 ** `block_bits` offsets. Each block yields the gaps that
@@ -73,7 +75,8 @@ def find_silences(messages: DataFrame, longer_than_seconds: int = HOUR) -> DataF
     length = micros_between("silent_from", F.coalesce("resumed_at", end_of_topic))
     return (
         spans.dropna(subset="producer_id")
-        .select("producer_id", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at"))
+        .select("producer_id", "last_at", resumed_at)
+        .toDF("producer_id", "silent_from", "resumed_at")
         .withColumn("silence_us", length)
         .where(F.col("silence_us") > longer_than_seconds * MICROS)
     )

@@ -19,7 +19,8 @@ _BUCKETS_PER_CANDIDATE = 32
 
 def rank_error_templates(logs: DataFrame, places: int = 10) -> DataFrame:
     """Each date's commonest error templates, with their counts on the date before."""
-    day_before = Window.partitionBy("template").orderBy(F.unix_date("log_date")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("template").orderBy(F.unix_date("log_date"))
+    day_before = by_day.rangeBetween(-1, -1)
     daily = (
         logs.where(is_error())
         .dropna(subset=["message", "log_ts"])
@@ -65,10 +66,10 @@ def find_frequent_messages(logs: DataFrame, share: float = 0.001) -> DataFrame:
     """
     messages = logs.select("message").dropna()
     bucket = F.pmod(F.hash("message"), ceil(_BUCKETS_PER_CANDIDATE / share))
-    sizes = messages.groupBy(bucket).count().toArrow().to_pydict()
-    buckets, counts = sizes.values()
-    total = sum(counts)
-    frequent = [number for number, count in zip(buckets, counts) if count / total >= share]
+    sizes = messages.groupBy(bucket.alias("bucket")).count().rollup("bucket").sum("count")
+    largest = dict(sizes.orderBy(F.desc("sum(count)"), "bucket").take(ceil(1 / share) + 1))
+    total = largest.pop(None, 0)
+    frequent = [number for number, size in largest.items() if size / total >= share]
     return (
         messages.where(bucket.isin(frequent))
         .groupBy("message")

@@ -14,7 +14,7 @@ from tripline.sources.datasets import read_table
 def roll_up_volume(logs: DataFrame) -> DataFrame:
     """Rows and bytes by date, type and level, with subtotals; `depth` counts the keys in use."""
     keys = ["log_date", "log_type", "log_level"]
-    in_use = [F.when(F.col("depth") > place, F.col(key)).alias(key) for place, key in enumerate(keys)]
+    in_use = [F.when(F.col("depth") > n, F.col(key)).alias(key) for n, key in enumerate(keys)]
     nothing = logs.sparkSession.sql("SELECT 0 AS depth, 0 AS rows, 0 AS bytes")
     # `rollup` would copy every stored row four times, and give an empty table no grand total.
     return (
@@ -51,8 +51,8 @@ def minute_series(logs: DataFrame) -> DataFrame:
         counts.groupBy(bucket_start("log_minute", DAY).alias("day"))
         .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
         .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1), F.lit(MINUTE))))
-        .select(shifted("day", F.col("second")).alias("log_minute"), F.expr("counts[second] AS found"))
-        .select("log_minute", "found.*")
+        .withColumn("found", F.try_element_at("counts", "second"))
+        .select(shifted("day", F.col("second")).alias("log_minute"), "found.*")
         .withColumn("error_share", F.col("errors") / F.col("row_count"))
         .fillna(0, ["row_count", "warnings", "errors"])
     )

@@ -77,7 +77,8 @@ class ReachSummaries(Table):
     """Mergeable daily sketches of users and products, small enough to outlive the logs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "log_date date, actions bigint, users binary, products binary")
+        schema = "log_date date, actions bigint, users binary, products binary"
+        super().__init__(spark, path, schema)
 
     def add(self, logs: DataFrame, step: Step | None = None) -> None:
         """Summarize logs that were not added before. A day may come in any number of parts."""
@@ -95,7 +96,8 @@ class ReachSummaries(Table):
     def estimates(self) -> DataFrame:
         """Actions and distinct users and products for each date, and for the `period` 'all'."""
         distinct = [
-            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("users", "products")
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+            for name in ("users", "products")
         ]
         period = F.explode(F.array(F.col("log_date").cast("string"), F.lit("all")))
         by_period = self.read().withColumn("period", period).groupBy("period")

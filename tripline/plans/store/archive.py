@@ -79,5 +79,5 @@ def rejected_lines(spark: SparkSession, path: str) -> Table:
 
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive into a store of the logs, and list the records that gained copies."""
-    archive = read_table(spark, data_dir, "log_archive")
-    return backfill(load_store(spark, data_dir), archive, rejected_lines(spark, new_workspace(spark)))
+    store, rejected = load_store(spark, data_dir), rejected_lines(spark, new_workspace(spark))
+    return backfill(store, read_table(spark, data_dir, "log_archive"), rejected)

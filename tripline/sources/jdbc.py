@@ -90,14 +90,15 @@ class DatabaseLogTable:
             self._execute(f"DELETE {in_range}", *begun[:2])
             self._execute(f"DELETE FROM {self._ledger} {of_step}", *step)
         first = self._end_slot()
-        self._execute(f"INSERT INTO {self._ledger} VALUES (?, ?, ?, ?, 0)", *step, first, first + size)
+        end = first + size
+        self._execute(f"INSERT INTO {self._ledger} VALUES (?, ?, ?, ?, 0)", *step, first, end)
         slot = F.pmod(F.xxhash64("msg_id"), max(size, 1)) + first
         for _ in range(_WRITE_ATTEMPTS):
             self._write(rows.select(*LOG_COLUMNS, slot.alias("slot")), self._name, "append")
-            if self._execute(f"SELECT COUNT(*) {in_range}", first, first + size) == [size]:
+            if self._execute(f"SELECT COUNT(*) {in_range}", first, end) == [size]:
                 self._execute(f'UPDATE {self._ledger} SET "finished" = 1 {of_step}', *step)
                 return
-            self._execute(f"DELETE {in_range}", first, first + size)
+            self._execute(f"DELETE {in_range}", first, end)
         raise RuntimeError(f"{self._name} never held exactly the {size} rows of {step}")
 
     def delete_before(self, cutoff: datetime) -> None:
@@ -109,6 +110,7 @@ class DatabaseLogTable:
 
     def logs(self) -> DataFrame:
         """The table's rows. Spark compares their text: databases may ignore case or padding."""
+        options = {"fetchsize": "10000", "pushDownPredicate": "false"}
         return self._spark.read.jdbc(
             self._database.url,
             self._name,
@@ -116,7 +118,7 @@ class DatabaseLogTable:
             lowerBound=0,
             upperBound=self._end_slot(),
             numPartitions=self._database.connections,
-            properties={"fetchsize": "10000", "pushDownPredicate": "false", **self._database.options},
+            properties={**options, **self._database.options},
         ).select(*LOG_COLUMNS)
 
     def _end_slot(self) -> int | None:

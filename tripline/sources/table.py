@@ -209,13 +209,13 @@ class Table:
         self.merge(counts, add, step, notes)
 
     def compact(self) -> None:
-        """Rewrite the partitions that several appends have scattered. Appends may go on meanwhile."""
+        """Rewrite the partitions that several appends have scattered. Appending may go on."""
         appends = Counter(self.current().folders.values())
         if scattered := {label for label, count in appends.items() if count > 1}:
             self.rewrite(self.gathered, scattered)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small partition is written by one task, and a large one by many."""
+        """Shuffle rows so that one task writes a small partition, and many write a large one."""
         if not self.partitioning:
             return rows.hint("rebalance")
         name = self.partitioning.name

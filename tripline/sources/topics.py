@@ -72,7 +72,7 @@ def read_topic(spark: SparkSession, address: str, batch_limit: int | None = None
 
 
 def topic_writer(messages: DataFrame, address: str) -> DataStreamWriter:
-    """A writer that sends a stream of messages: to a folder exactly once, to Kafka at least once."""
+    """A writer for a stream of messages: to a folder exactly once, to Kafka at least once."""
     if not address.startswith(_KAFKA):
         return messages.writeStream.format("parquet").option("path", address)
     return to_kafka(messages).writeStream.format("kafka").options(**kafka_sink_options(address))

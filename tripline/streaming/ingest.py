@@ -43,7 +43,8 @@ class BatchAlerts:
         counts = count_batches(with_batch_id(records, step))
         self._counts.add_counts(counts, ["batch_id"], step)
         if self._console:
-            totals = self._counts.read(self._counts.labels_of(counts)).join(counts, "batch_id", "semi")
+            nearby = self._counts.read(self._counts.labels_of(counts))
+            totals = nearby.join(counts, "batch_id", "semi")
             lines = with_batch_lines(totals, self._rule).orderBy("batch_id")
             self._console.show(lines.select("status_line", "alert_line"))
 

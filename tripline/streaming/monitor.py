@@ -7,7 +7,7 @@ micro-batches left inside the window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ class ErrorWindow(Table):
         counts = live_counts(arrivals, timeline, carried=carried)
         return Evaluation(arrivals, timeline, counts)
 
-    def advance(self, batch: Evaluation, step: Step, notes: Mapping[str, bool] | None = None) -> None:
+    def advance(self, batch: Evaluation, step: Step, notes: dict | None = None) -> None:
         """Add the micro-batch's errors, and forget those that expired before its last arrival."""
         clock = batch.arrivals.agg(F.max("arrived_at")).scalar()
         is_live = ~F.coalesce(F.col("expires_at") < clock, F.lit(False))

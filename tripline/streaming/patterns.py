@@ -40,7 +40,10 @@ def pattern_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burst_updates(
-    records: DataFrame, rules: PatternRules, burst: AlertRule = AlertRule(), grace_seconds: int = DAY
+    records: DataFrame,
+    rules: PatternRules,
+    burst: AlertRule = AlertRule(),
+    grace_seconds: int = DAY,
 ) -> DataFrame:
     """A stream of each rule's latest count in the windows where it is high enough to alert.
 
@@ -91,7 +94,10 @@ class NewTemplates:
     """Announces each template at its first error, unless history knows it at any level."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "template string, msg_id bigint, arrived_at timestamp, producer_id bigint, message string"
+        schema = (
+            "template string, msg_id bigint, arrived_at timestamp, producer_id bigint, "
+            "message string"
+        )
         self.announcements = Table(spark, f"{path}/announcements", schema)
         self._history = Table(spark, f"{path}/history", "template string")
 
@@ -102,9 +108,9 @@ class NewTemplates:
 
     def process(self, records: DataFrame, step: Step) -> None:
         """Announce the templates that a micro-batch brings for the first time."""
-        errors = records.where(is_error()).dropna(subset="message").withColumn("template", template())
+        errors = records.where(is_error()).withColumn("template", template())
         known = self._history.read().union(self.read().select("template"))
-        firsts = top_places(errors, ["template"], ARRIVAL_ORDER, 1)
+        firsts = top_places(errors.dropna(subset="message"), ["template"], ARRIVAL_ORDER, 1)
         self.announcements.append(firsts.join(known, "template", "anti"), step)
 
     def read(self) -> DataFrame:

@@ -67,7 +67,8 @@ def start_parquet(
     stream: DataFrame, path: str, progress: str, trigger_seconds: float | None = None
 ) -> StreamingQuery:
     """Like `launch`, appending the stream to a Parquet folder with Spark's own file sink."""
-    return launch(stream.writeStream.format("parquet").option("path", path), progress, trigger_seconds)
+    sink = stream.writeStream.format("parquet").option("path", path)
+    return launch(sink, progress, trigger_seconds)
 
 
 def drain(stream: DataFrame, process: Processor) -> None:

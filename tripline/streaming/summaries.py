@@ -34,12 +34,13 @@ class WindowCounts:
         """Count a micro-batch. Whether a record is late depends only on its own arrival."""
         in_time = F.col("log_ts") >= shifted("arrived_at", -self._late_seconds)
         accepted = F.coalesce(in_time, F.lit(False))
-        needed_message = F.when(~accepted, F.col("message"))
-        with cached(records.to(self.set_aside.schema).withColumn("message", needed_message)) as rows:
+        window_start = bucket_start("log_ts", self._window_seconds).alias("window_start")
+        slimmed = records.withColumn("message", F.when(~accepted, F.col("message")))
+        with cached(slimmed.to(self.set_aside.schema)) as rows:
             self.set_aside.append(rows.where(~accepted), step)
             counts = (
                 rows.where(accepted)
-                .groupBy(bucket_start("log_ts", self._window_seconds).alias("window_start"), "log_type")
+                .groupBy(window_start, "log_type")
                 .agg(F.count("*").alias("records"), F.count_if(is_error()).alias("errors"))
             )
             self.counts.add_counts(counts, ["window_start", "log_type"], step)
@@ -60,7 +61,10 @@ class HourlySummary(Table):
     """Rows and errors per hour and log type. Late records correct their hour, however old."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "log_hour timestamp, log_type string, row_count bigint, errors bigint, streamed_rows bigint"
+        schema = (
+            "log_hour timestamp, log_type string, row_count bigint, errors bigint, "
+            "streamed_rows bigint"
+        )
         super().__init__(spark, path, schema, by_date("log_hour"))
 
     def _add(self, logs: DataFrame, streamed: bool, step: Step) -> None:

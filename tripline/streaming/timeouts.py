@@ -134,15 +134,15 @@ class ErrorBursts:
             return
         # Other records are pooled under no producer: they only move the clock.
         errors = records.withColumn("producer_id", F.when(is_error(), F.col("producer_id")))
-        size = F.count("*").alias("errors")
-        spans = materialize(to_spans(errors, ["producer_id"], "arrived_at", self._gap_seconds, size))
+        keys, size = ["producer_id"], F.count("*").alias("errors")
+        spans = materialize(to_spans(errors, keys, "arrived_at", self._gap_seconds, size))
         deadline = shifted("ended_at", self._gap_seconds + self._grace_seconds)
 
         def advance(still_open: DataFrame) -> DataFrame:
-            earlier = still_open.withColumnsRenamed({"started_at": "first_at", "ended_at": "last_at"})
-            pooled = spans.dropna(subset="producer_id").unionByName(earlier, allowMissingColumns=True)
+            fresh = spans.dropna(subset=keys).select(*keys, "first_at", "last_at", "errors")
+            pooled = fresh.union(still_open.select(*keys, "started_at", "ended_at", "errors"))
             return (
-                with_session_start(pooled, ["producer_id"], self._gap_seconds)
+                with_session_start(pooled, keys, self._gap_seconds)
                 .groupBy("producer_id", "started_at")
                 .agg(F.max("last_at").alias("ended_at"), F.sum("errors").alias("errors"))
                 .withColumn("is_settled", _has_passed(deadline, spans, "last_at"))
