@@ -9,6 +9,8 @@ import pytest
 
 from tests.support import assert_matches_sql, expected
 from tripline.cli import main
+from tripline.operators.trailing import AlertRule
+from tripline.plans.alerting.stored import poll_alerts
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.jdbc import Database, DatabaseLogTable
 from tripline.sources.store import LogStore
@@ -83,12 +85,15 @@ def test_stream_commands(spark, run, tmp_path, odd_dir, command, job, sql):
     assert_matches_sql(job(spark, str(tmp_path / "out")).read(), sql, odd_dir)
 
 
-def test_database_commands(spark, run, odd_dir):
+def test_database_commands(spark, run, tmp_path, odd_dir):
     database = Database.embedded(spark)
     run(f"ingest-database --url {database.url} {FROM_TOPIC}")
     run(f"expire-database --url {database.url} --now 2025-06-12")
     logs = DatabaseLogTable(spark, database).logs()
     assert_matches_sql(summarize_logs(logs), "ingest_to_database", odd_dir)
+    run(f"poll-database --url {database.url} --output {{here}}/polled")
+    lines = AlertLog(spark, str(tmp_path / "polled")).read()
+    assert lines.count() == poll_alerts(logs, AlertRule()).count() > 0
 
 
 def test_any_job_runs_by_name(spark, run, tmp_path, odd_dir):

@@ -8,9 +8,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Interrupted, bag
-from tripline.functions.times import utc
+from tests.support import Interrupted, bag, plan_of
+from tripline.functions.times import instant, utc
 from tripline.operators.records import read_records
 from tripline.sources import topics
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_SCHEMA
@@ -65,6 +66,8 @@ def test_retention_keeps_the_boundary_the_future_and_untimed_rows(spark, databas
     table.delete_before(cutoff)
     assert bag(table.logs()) == {row[:4]: 1 for row in rows[1:]}
     assert table.logs().where("log_level = 'ERROR'").isEmpty()
+    recent = table.logs().where(F.col("log_ts") > instant(cutoff))
+    assert recent.count() == 1 and "GreaterThan(log_ts" in plan_of(recent)
 
 
 def test_the_session_names_the_database_and_secrets_are_not_shown(spark):

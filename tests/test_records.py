@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of
 from tripline.functions import messages
 from tripline.functions.lines import window_alert_line, window_status_line
 from tripline.functions.times import (

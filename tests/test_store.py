@@ -73,6 +73,9 @@ def test_history_counts_each_row_once_across_a_stop(
 def test_compaction_keeps_the_rows_in_fewer_files(store, logs):
     store.append(logs.repartition(3))
     store.compact()
+    compacted = store.current()
+    store.compact()
+    assert store.current() == compacted
     assert bag(store.logs()) == bag(logs.union(logs))
     assert set(bag(describe_days(store).select("file_count"))) == {(1,)}
     assert Path(store.locations()[0]).name == "log_date=1970-01-01"

@@ -235,6 +235,13 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     log_polled_alerts(logs, alert_log, _rule(args), args.poll, _now(args))
 
 
+@_command(*_DATABASE, "--output", *_RULE, "--poll", "--now")
+def poll_database(spark: SparkSession, args: Namespace) -> None:
+    """Run the polls of a database table that are due, and log their alerts."""
+    logs, alert_log = _database_table(spark, args).logs(), AlertLog(spark, args.output)
+    log_polled_alerts(logs, alert_log, _rule(args), args.poll, _now(args))
+
+
 @_command("--store", *_AGE, "--history")
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Delete old rows from the log store."""

@@ -46,13 +46,15 @@ def finds(pattern: str) -> Column:
 
 def _compile(rules: Sequence[Row]) -> Column:
     """The array of the ids of those checked rules that match; the unusable ones are logged."""
-    hits = []
+    no_id = max((rule.rule_id for rule in rules), default="") + "~"
+    hits = [F.lit(no_id)]
     for rule in rules:
         if rule.usable:
-            hits.append(F.when(finds(rule.rule_pattern), rule.rule_id))
+            hits.append(F.when(finds(rule.rule_pattern), rule.rule_id).otherwise(no_id))
         else:
             _log.warning("pattern rule %s is unusable: %r", rule.rule_id, rule.rule_pattern)
-    return F.array_compact(F.array(*hits).cast("array<string>"))
+    # Dropping nulls with `array_compact` instead would take the patterns out of generated code.
+    return F.array_remove(F.array(*hits), no_id)
 
 
 class PatternRules:

@@ -19,12 +19,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     No message is dropped and none raises: a broken payload gives null fields, and a timestamp
     that is not valid gives a null `log_ts`.
     """
-    framed = messages.withColumn("frame", frame_json(F.col("payload"), f"struct<{WIRE_SCHEMA}>"))
+    record = F.col("record")
+    fields = F.struct(
+        record["timestamp"].alias("ts_text"),
+        *(record[key].alias(key) for key in ("log_level", "log_type", "message")),
+        parse_wire_time(record["timestamp"]).alias("log_ts"),
+    )
     # Filters cannot be pushed through a generator, which would parse the JSON once more for each.
     return (
-        framed.select(*messages.columns, F.inline(F.array(unframe_json(F.col("frame")))))
-        .withColumnRenamed("timestamp", "ts_text")
-        .withColumn("log_ts", parse_wire_time(F.col("ts_text")))
+        messages.withColumn("record", frame_json(F.col("payload"), f"struct<{WIRE_SCHEMA}>"))
+        .withColumn("record", unframe_json(record))
+        .select(*messages.columns, F.inline(F.array(fields)))
     )
 
 

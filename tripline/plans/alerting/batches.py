@@ -1,4 +1,4 @@
-"""The batch alert: too many records with the exact level ERROR within one batch."""
+"""The batch alert, which counts the exact level ERROR, applied to a captured backlog."""
 
 from __future__ import annotations
 
@@ -6,28 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.levels import ERROR, has_exact_level
-from tripline.functions.lines import batch_alert_line, batch_status_line
 from tripline.operators.records import read_records
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.operators.trailing import AlertRule
 from tripline.sources.scratch import materialize
 
 
-def count_batches(records: DataFrame) -> DataFrame:
-    """`stored_rows` and `error_count` for each `batch_id`, also for batches without errors."""
-    return records.groupBy("batch_id").agg(
-        F.count("*").alias("stored_rows"), F.count_if(has_exact_level(ERROR)).alias("error_count")
-    )
-
-
-def with_batch_lines(counts: DataFrame, rule: AlertRule) -> DataFrame:
-    """Add each batch's `status_line`, and its `alert_line` if it reaches the threshold."""
-    alert_line = F.when(rule.reached(), batch_alert_line())
-    return counts.withColumns({"status_line": batch_status_line(), "alert_line": alert_line})
-
-
 def count_sized_batches(records: DataFrame, batch_size: int, rule: AlertRule) -> DataFrame:
-    """Cut the records, in arrival order, into batches of `batch_size`, and judge each."""
+    """Cut the records, in arrival order, into batches of `batch_size`, and test each."""
     arrivals = materialize(records.select(*ARRIVAL_ORDER, has_exact_level(ERROR).alias("is_error")))
     numbered = Timeline(arrivals).running_sums(arrivals.withColumn("place", F.lit(1)), ["place"])
     return (

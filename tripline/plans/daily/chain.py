@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import utc
 from tripline.operators.trailing import AlertRule
-from tripline.plans.store.retention import RETENTION, expire
+from tripline.plans.store.retention import expire
 from tripline.sources.datasets import stream_table
 from tripline.sources.scratch import new_workspace
-from tripline.sources.store import LogStore, load_store
+from tripline.sources.store import RETENTION, LogStore, load_store
 from tripline.sources.topics import read_topic
 from tripline.streaming.monitor import TrailingMonitor
 from tripline.streaming.publish import start_publishing

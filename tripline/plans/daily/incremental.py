@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import epoch_micros, from_epoch_micros, instant, utc, utc_date
 from tripline.operators.trailing import AlertRule
-from tripline.plans.store.retention import RETENTION, expire, is_expired
+from tripline.plans.store.retention import expire, is_expired
 from tripline.sources.datasets import read_table
 from tripline.sources.scratch import cached, new_workspace, scratch_scope
-from tripline.sources.store import LogStore, load_store
+from tripline.sources.store import RETENTION, LogStore, load_store
 from tripline.sources.table import Step, Table
 from tripline.streaming.monitor import TrailingMonitor
 from tripline.streaming.runner import to_records

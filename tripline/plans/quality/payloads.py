@@ -17,7 +17,7 @@ class RejectedMessageError(ValueError):
     """Strict validation met a message that it would otherwise have set aside."""
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame) -> DataFrame:
     """Parse messages and add the first `reason` to reject each; null for those that are fine."""
     reason = (
         F.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty_payload")
@@ -45,13 +45,13 @@ class Quarantine:
         is_rejected = F.col("reason").isNotNull()
         evidence = F.when(is_rejected, F.col("payload"))
         columns = dict.fromkeys(self.clean.schema.names + self.rejected.schema.names)
-        judged = judge_messages(messages).withColumn("payload", evidence).select(*columns)
-        with cached(judged):
-            rejected = judged.where(is_rejected)
+        validated = validate_messages(messages).withColumn("payload", evidence).select(*columns)
+        with cached(validated):
+            rejected = validated.where(is_rejected)
             if strict and (bad := rejected.select("msg_id", "reason").first()):
                 raise RejectedMessageError(f"message {bad.msg_id} is rejected: {bad.reason}")
             self.rejected.append(rejected, step)
-            self.clean.append(judged.where(~is_rejected), step)
+            self.clean.append(validated.where(~is_rejected), step)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

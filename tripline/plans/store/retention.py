@@ -13,11 +13,9 @@ from tripline.functions.times import HOUR, bucket_start, instant, utc
 from tripline.operators.records import read_records
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA
 from tripline.sources.scratch import new_workspace
-from tripline.sources.store import LogStore, day_label, load_store
+from tripline.sources.store import RETENTION, LogStore, day_label, load_store
 from tripline.sources.table import UNTIMED, Commit, Step, Table, by_date
 
-RETENTION = timedelta(days=1)
-
 _SUMMARIZER = "summarize"
 
 

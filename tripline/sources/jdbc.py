@@ -109,8 +109,9 @@ class DatabaseLogTable:
         self._execute(f'DELETE FROM {self._name} WHERE "log_ts" < ?', timestamp)
 
     def logs(self) -> DataFrame:
-        """The table's rows. Spark compares their text: databases may ignore case or padding."""
-        options = {"fetchsize": "10000", "pushDownPredicate": "false"}
+        """The table's rows. Filters on `log_ts` run in the database, those on text in Spark."""
+        # A database may ignore case or padding. Filters on a function of a column stay in Spark.
+        texts = (F.concat(name, F.lit("")).alias(name) for name in LOG_COLUMNS[:-1])
         return self._spark.read.jdbc(
             self._database.url,
             self._name,
@@ -118,8 +119,8 @@ class DatabaseLogTable:
             lowerBound=0,
             upperBound=self._end_slot(),
             numPartitions=self._database.connections,
-            properties={**options, **self._database.options},
-        ).select(*LOG_COLUMNS)
+            properties={"fetchsize": "10000", **self._database.options},
+        ).select(*texts, "log_ts")
 
     def _end_slot(self) -> int | None:
         return self._execute(f'SELECT MAX("end_slot") FROM {self._ledger}')[0]

@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` reliably. Costs less to set up than `materialize`; suits loops."""
+    """Compute `rows` once, keeping their partitions and order. Suits small results."""
     _scratch_root(rows.sparkSession)
     return rows.checkpoint()
 

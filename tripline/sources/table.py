@@ -11,7 +11,6 @@ that the table no longer uses, for the storage's own clean-up.
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -209,10 +208,11 @@ class Table:
         self.merge(counts, add, step, notes)
 
     def compact(self) -> None:
-        """Rewrite the partitions that several appends have scattered. Appending may go on."""
-        appends = Counter(self.current().folders.values())
-        if scattered := {label for label, count in appends.items() if count > 1}:
-            self.rewrite(self.gathered, scattered)
+        """Gather the partitions written to since their last compaction. Appending may go on."""
+        version, compacted = self.current(), "data/compacted-"
+        stale = {label for name, label in version.folders.items() if not name.startswith(compacted)}
+        if folders := version.folders_of(stale):
+            self._commit(folders, self._write(self.gathered(self.scan(folders)), compacted))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that one task writes a small partition, and many write a large one."""
@@ -233,9 +233,9 @@ class Table:
             self._home.remove_own(name)
             self._own_folders.remove(name)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, prefix: str = "data/") -> dict[str, str]:
         """Write rows to a new place; return the folders made, with their labels."""
-        place, rows = f"data/{uuid4().hex}", rows.to(self.schema)
+        place, rows = f"{prefix}{uuid4().hex}", rows.to(self.schema)
         if self.partitioning:
             writer = rows.withColumn(*self.partitioning).write.partitionBy(self.partitioning.name)
         else:
@@ -252,8 +252,8 @@ class Table:
         self,
         dropped: Collection[str],
         added: Mapping[str, str],
-        step: Step | None,
-        notes: Mapping[str, Any] | None,
+        step: Step | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Record a change on top of the newest version, again if another writer gets in first."""
         change = {

@@ -7,6 +7,7 @@ micro-batches left inside the window.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.lines import window_alert_line, window_status_line
+from tripline.functions.times import MICROS
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.operators.trailing import AlertRule, error_arrivals, live_counts, pending_expiries
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.console import Console
 from tripline.sources.scratch import new_workspace
-from tripline.sources.table import Step, Table
+from tripline.sources.table import Step, Table, by_date
 from tripline.streaming.runner import drain, stream_records
 
 FIRING, RESOLVED = "firing", "resolved"
 
+_log = logging.getLogger(__name__)
+
 
 class Evaluation(NamedTuple):
     """A micro-batch's timed records, their ordering, and their trailing counts."""
@@ -54,15 +58,24 @@ class ErrorWindow(Table):
 
     def advance(self, batch: Evaluation, step: Step, notes: dict | None = None) -> None:
         """Add the micro-batch's errors, and forget those that expired before its last arrival."""
-        clock = batch.arrivals.agg(F.max("arrived_at")).scalar()
-        is_live = ~F.coalesce(F.col("expires_at") < clock, F.lit(False))
+        times = F.unix_micros("arrived_at")
+        first, last = batch.arrivals.agg(F.min(times), F.max(times)).first()
+        if last is None:
+            return
+        clock = self.current().notes.get("clock", first)
+        if first < clock:
+            _log.warning("batch %d is %g s out of order", step.number, (clock - first) / MICROS)
+        clock = max(clock, last)
 
         def still_counting(carried: DataFrame) -> DataFrame:
-            pending = carried.unionByName(pending_expiries(batch.arrivals, self._keys))
-            by_expiry = pending.where(is_live).groupBy(*self._keys, "expires_at")
-            return by_expiry.agg(F.sum("error_count").alias("error_count"))
-
-        self.rewrite(still_counting, step=step, notes=notes)
+            return (
+                carried.unionByName(pending_expiries(batch.arrivals, self._keys))
+                .where(F.col("expires_at") >= F.timestamp_micros(F.lit(clock)))
+                .groupBy(*self._keys, "expires_at")
+                .agg(F.sum("error_count").alias("error_count"))
+            )
+
+        self.rewrite(still_counting, step=step, notes={"clock": clock, **(notes or {})})
         self.discard_superseded()
 
 
@@ -80,7 +93,7 @@ class TrailingMonitor:
         console: Console | None = None,
     ):
         schema = "msg_id bigint, arrived_at timestamp, log_level string, error_count bigint"
-        self.alerts = Table(spark, f"{path}/alerts", schema)
+        self.alerts = Table(spark, f"{path}/alerts", schema, by_date("arrived_at"))
         self.alert_log = AlertLog(spark, f"{path}/alert_log")
         self._window = ErrorWindow(spark, f"{path}/window", rule.window_seconds)
         self._line = window_alert_line(rule.window_seconds, "arrived_at").alias("alert_line")
@@ -92,7 +105,8 @@ class TrailingMonitor:
             return
         batch = self._window.evaluate(records, keep=["log_level"])
         alerts = self.alerts.append(batch.counts.where(self._rule.reached()), step)
-        self.alert_log.append(alerts.select(self._line), step)
+        if not alerts.isEmpty():
+            self.alert_log.append(alerts.select(self._line), step)
         if self._console:
             alert = F.when(self._rule.reached(), self._line)
             status = window_status_line(self._rule.window_seconds)
@@ -116,7 +130,7 @@ class ProducerMonitor:
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = AlertRule()):
         schema = "msg_id bigint, producer_id bigint, arrived_at timestamp, error_count bigint"
-        self.alerts = Table(spark, f"{path}/alerts", schema)
+        self.alerts = Table(spark, f"{path}/alerts", schema, by_date("arrived_at"))
         self._window = ErrorWindow(spark, f"{path}/window", rule.window_seconds, ["producer_id"])
         self._rule = rule
 
@@ -151,7 +165,7 @@ class TransitionMonitor:
         if resolve_below > rule.threshold:
             raise ValueError(f"cannot resolve below {resolve_below} but fire at {rule.threshold}")
         schema = "msg_id bigint, arrived_at timestamp, error_count bigint, new_state string"
-        self.notifications = Table(spark, f"{path}/notifications", schema)
+        self.notifications = Table(spark, f"{path}/notifications", schema, by_date("arrived_at"))
         self._window = ErrorWindow(spark, f"{path}/window", rule.window_seconds)
         self._rule, self._resolve_below = rule, resolve_below
 
