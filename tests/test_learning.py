@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, connect, expected
+from tests.support import assert_matches_sql, assert_same_table, bag, expected
 from tripline import jobs
 from tripline.functions.times import instant, utc
 from tripline.operators.records import read_records
@@ -26,14 +26,6 @@ def area_under_curve(scores, labels) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def labelled_minutes(data_dir: str, condition: str) -> list[tuple]:
-    """Each minute of arrival with its size, and whether a ticket meets `condition` for it."""
-    start = "date_trunc('minute', arrived_at) AS start"
-    minutes = f"SELECT {start}, count(*) FROM log_topic GROUP BY ALL"
-    labelled = f"SELECT *, EXISTS (FROM incidents WHERE {condition}) FROM ({minutes})"
-    return connect(data_dir).sql(labelled).fetchall()
-
-
 def test_levels(spark, data_dir, given_dir):
     records = expected("topic_records", data_dir).to_pandas().dropna(subset="message")
     result = jobs.infer_log_levels(spark, data_dir).toArrow().to_pandas()
@@ -55,25 +47,21 @@ def test_levels_with_next_to_nothing_to_learn_from(spark, examples, level):
     assert bag(model.predict(rows).select("predicted_level")) == {(level,): 2}
 
 
-def test_incident_minutes(spark, data_dir, given_dir):
-    result = jobs.incident_minute_scores(spark, data_dir)
-    wanted = labelled_minutes(data_dir, "opened_at <= start AND start < closed_at")
-    assert bag(result.where("score BETWEEN 0 AND 1").drop("score")) == Counter(wanted)
+@pytest.mark.parametrize(
+    "job, columns, least_area",
+    [
+        (jobs.incident_minute_scores, ["arrival_minute", "records", "in_incident"], 0.9),
+        (jobs.incident_early_warning, ["arrival_minute", "incident_ahead"], 0.85),
+    ],
+)
+def test_incident_scores(spark, data_dir, given_dir, job, columns, least_area):
+    result = job(spark, data_dir).toArrow()
+    labels = expected("labelled_minutes", data_dir).select(columns)
+    assert_same_table(result.drop_columns("score"), labels)
+    scored = result.to_pandas()
+    assert scored.score.between(0, 1).all()
     if data_dir == given_dir:
-        scored = result.toArrow().to_pandas()
-        assert area_under_curve(scored.score, scored.in_incident) >= 0.9
-
-
-def test_early_warning(spark, data_dir, given_dir):
-    result = jobs.incident_early_warning(spark, data_dir)
-    wanted = labelled_minutes(
-        data_dir, "opened_at > start AND opened_at <= start + INTERVAL 900 SECOND"
-    )
-    labels = bag(result.where("score BETWEEN 0 AND 1").drop("score"))
-    assert labels == Counter(row[::2] for row in wanted)
-    if data_dir == given_dir:
-        scored = result.toArrow().to_pandas()
-        assert area_under_curve(scored.score, scored.incident_ahead) >= 0.85
+        assert area_under_curve(scored.score, scored[columns[-1]]) >= least_area
 
 
 @pytest.mark.parametrize("score", [score_incident_minutes, warn_of_incidents])
@@ -110,16 +98,10 @@ def test_forecast(spark, data_dir, given_dir):
 
 
 def test_operating_states(spark, data_dir):
-    result = bag(jobs.cluster_traffic_windows(spark, data_dir))
+    windows = jobs.cluster_traffic_windows(spark, data_dir)
+    assert_matches_sql(windows.drop("state_id"), "window_shares", data_dir)
+    result = bag(windows)
     assert result == bag(jobs.cluster_traffic_windows(spark, data_dir))
-    tests = [f"upper(log_level) = '{level}'" for level in ("ERROR", "WARNING")]
-    tests += [f"log_type = '{kind}'" for kind in ("payment", "user_activity")]
-    shares = ", ".join(f"count(*) FILTER ({test}) / count(*)" for test in tests)
-    windows = connect(data_dir).sql(
-        f"SELECT time_bucket(INTERVAL 5 MINUTE, log_ts), {shares} FROM all_logs"
-        " WHERE log_ts IS NOT NULL GROUP BY ALL"
-    )
-    assert sorted(row[:5] for row in result.elements()) == sorted(windows.fetchall())
     points, states = np.array([row[1:5] for row in result]), np.array([row[5] for row in result])
     assert set(states) == set(range(5))
     centres = np.array([points[states == state].mean(axis=0) for state in range(5)])

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Interrupted, assert_matches_sql, bag, connect, failing_once
+from tests.support import Interrupted, assert_matches_sql, bag, failing_once
 from tripline import jobs
 from tripline.functions.times import utc
 from tripline.operators.trailing import AlertRule
@@ -83,12 +83,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(store, logs):
 
 def test_the_manifest_describes_each_day(spark, data_dir):
     manifest = jobs.compact_store_by_day(spark, data_dir)
-    days = connect(data_dir).sql(
-        "SELECT log_ts::DATE, count(*), coalesce(sum(strlen(message)), 0), min(log_ts), max(log_ts)"
-        " FROM all_logs GROUP BY ALL"
-    )
-    described = bag(manifest.where("file_count >= 1").drop("file_count"))
-    assert described == dict.fromkeys(days.fetchall(), 1)
+    assert_matches_sql(manifest.where("file_count > 0").drop("file_count"), "stored_days", data_dir)
 
 
 def test_a_repeated_export_replaces_the_earlier_one(spark, logs, tmp_path):

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.support import assert_matches_sql, bag, expected, failing_once
+from tripline import jobs
 from tripline.operators.patterns import PatternRules
 from tripline.operators.trailing import AlertRule
 from tripline.sources.console import Console
@@ -79,6 +80,13 @@ def rules(spark, odd_dir):
     return PatternRules(read_table(spark, odd_dir, "pattern_rules"))
 
 
+def test_a_table_may_be_a_folder_of_files_in_any_order(spark, odd_dir, tmp_path):
+    messages = read_table(spark, odd_dir, "log_topic")
+    messages.repartition(3).write.parquet(str(tmp_path / "log_topic.parquet"))
+    alerts = jobs.trailing_alert_monitor(spark, str(tmp_path))
+    assert_matches_sql(alerts, "trailing_alert_monitor", odd_dir)
+
+
 def test_store_and_batch_alerts(spark, feed, odd_dir, capsys):
     store = LogStore(spark, f"{feed.output}/store")
     alerts = BatchAlerts(spark, f"{feed.output}/alerts", console=Console())

@@ -79,9 +79,14 @@ def reason() -> Column:
     return F.substr("message", F.instr("message", marker) + len(marker))
 
 
+def without_digits(text: Column | str) -> Column:
+    """`text` with `#` for each run of ASCII digits."""
+    return F.regexp_replace(text, "[0-9]+", "#")
+
+
 def template() -> Column:
-    """The kind of a message: its first line, with `#` for each run of ASCII digits."""
-    return F.regexp_replace(F.substring_index("message", "\n", 1), "[0-9]+", "#")
+    """The kind of a message: its first line, without digits."""
+    return without_digits(F.substring_index("message", "\n", 1))
 
 
 def has_any_word(words: Sequence[str]) -> Column:

@@ -41,7 +41,10 @@ class IncrementalRuns:
         self._retention = retention
 
     def run(self, messages: DataFrame, run_at: datetime) -> None:
-        """Handle the messages that arrived before `run_at` and that no earlier run has read."""
+        """Handle the messages that arrived before `run_at` and that no earlier run has read.
+
+        `messages` must be complete up to `run_at`: the next run starts there.
+        """
         if (begun := self.store.current().steps.get(_WRITER)) is not None:
             self._complete(messages, begun)
         self._complete(messages, epoch_micros(run_at))

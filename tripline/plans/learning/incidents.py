@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tripline.functions.levels import WARNING, has_level, is_error
-from tripline.functions.messages import template
+from tripline.functions.messages import without_digits
 from tripline.functions.times import MICROS, MINUTE, bucket_start, instant, shifted, utc
 from tripline.operators.records import read_records
 from tripline.operators.series import in_blocks
@@ -29,11 +29,22 @@ _PRIOR_MINUTES = 10
 _LEARN_BEFORE = utc("2025-06-09")
 
 
-def _count_minutes(rows: DataFrame, time: str, *keys: Column) -> DataFrame:
-    return rows.groupBy(bucket_start(time, MINUTE).alias("minute"), *keys).agg(
-        F.count("*").alias("records"),
-        F.count_if(has_level(WARNING)).alias("warnings"),
-        F.count_if(is_error()).alias("errors"),
+def _counts(counted: Column) -> list[Column]:
+    tests = (counted, counted & has_level(WARNING), counted & is_error())
+    return [F.count_if(test).alias(name) for test, name in zip(tests, _COUNTS)]
+
+
+def _count_minutes(rows: DataFrame, time: str) -> DataFrame:
+    return rows.groupBy(bucket_start(time, MINUTE).alias("minute")).agg(*_counts(F.lit(True)))
+
+
+def _count_templates(rows: DataFrame, time: str) -> DataFrame:
+    """A row per minute and `template` of any line of a message; records count at their first."""
+    lines = F.posexplode_outer(F.split(without_digits("message"), "\n"))
+    return (
+        rows.select(time, "log_level", lines.alias("line_no", "template"))
+        .groupBy(bucket_start(time, MINUTE).alias("minute"), "template")
+        .agg(*_counts(F.coalesce("line_no", F.lit(0)) == 0))
     )
 
 
@@ -119,11 +130,11 @@ def warn_of_incidents(
     lead_seconds: int = 900,
 ) -> DataFrame:
     """For each minute in which `records` arrived, how likely a ticket is about to open."""
-    cutoff, kind = instant(learn_before), template().alias("template")
+    cutoff = instant(learn_before)
     lead_start = shifted("opened_at", -lead_seconds)
     spans = incidents.select(lead_start, "opened_at").toDF("since", "until")
     past_spans = spans.where(F.col("until") < cutoff)
-    past = materialize(_count_minutes(history.where(F.col("log_ts") < cutoff), "log_ts", kind))
+    past = materialize(_count_templates(history.where(F.col("log_ts") < cutoff), "log_ts"))
     omens = materialize(_learn_omens(past, past_spans))
 
     def describe(counts: DataFrame) -> DataFrame:
@@ -135,7 +146,7 @@ def warn_of_incidents(
         return _with_features(minutes.fillna({"omen": 0}), [*_COUNTS, "omen"])
 
     score = _fit_score(_with_label(describe(past), past_spans))
-    present = _with_label(describe(_count_minutes(records, "arrived_at", kind)), spans)
+    present = _with_label(describe(_count_templates(records, "arrived_at")), spans)
     scored = present.select("minute", "label", score)
     return scored.toDF("arrival_minute", "incident_ahead", "score")
 

@@ -190,7 +190,10 @@ class Table:
         if self.partitioning and self.current().folders:
             rows = materialize(rows)
             labels = self.labels_of(rows)
-        self.rewrite(lambda stored: combine(stored, rows), labels, step, notes)
+        if labels == set():
+            self.swap((), None, step, notes)
+        else:
+            self.rewrite(lambda stored: combine(stored, rows), labels, step, notes)
 
     def add_counts(
         self,
