@@ -174,7 +174,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return number, opened_at, closes and TOPIC_START + timedelta(seconds=closes), None
 
     spans = [(1_800, 2_700), (1_799.5, 2_040), (3_000, 3_060), (-200_000, 6_000)]
-    spans += [(9, 9), (60, 30), (5, None)]
+    spans += [(9, 9), (60, 30), (5, None), (17_000, 2e11)]
     patterns = ["timeout", "timeout", "^Disk [0-9]", "(?i)gateway", r"\n  at ", "ledgers?|503"]
     patterns += ["nothing", "(", None]
     return {

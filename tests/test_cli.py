@@ -99,3 +99,5 @@ def test_database_commands(spark, run, tmp_path, odd_dir):
 def test_any_job_runs_by_name(spark, run, tmp_path, odd_dir):
     run("run offset_gaps --data {data} --save {here}/gaps")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")), "offset_gaps", odd_dir)
+    assert "ERROR" in "".join(run("run recent_errors --data {data}"))
+    assert "ERROR" not in "".join(run("run recent_errors --data {data} --as-of 2030-01-01"))

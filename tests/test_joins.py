@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of
-from tripline.operators.joins import join_small_table, salted_join
+from tripline.operators.joins import join_intervals, join_small_table, salted_join
 
 
 @pytest.fixture
@@ -33,3 +33,13 @@ def test_only_a_small_table_is_broadcast(tables, max_bytes, is_broadcast):
     joined = join_small_table(rows, lookup, ["key"], max_bytes)
     assert bag(joined) == bag(rows.join(lookup, "key"))
     assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
+
+
+def test_intervals_of_any_length_find_their_rows(spark):
+    rows = spark.range(-14, 15).selectExpr("timestamp_seconds(sign(id) * pow(6, abs(id))) AS time")
+    intervals = spark.range(-1, 15).selectExpr(
+        "timestamp_seconds(-id % 3 * 6) AS since",
+        "timestamp_seconds(pow(6, nullif(id, 4))) AS until",
+    )
+    plain = rows.join(intervals, F.expr("time BETWEEN since AND until"))
+    assert bag(join_intervals(rows, "time", intervals, "since", "until")) == bag(plain)

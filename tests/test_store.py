@@ -54,6 +54,12 @@ def test_a_cutoff_at_midnight_rewrites_nothing(store, logs):
     assert bag(store.logs()) == bag(kept)
 
 
+def test_rows_dated_beyond_the_calendar_stay(spark, store):
+    store.append(spark.sql("SELECT TIMESTAMP '+12025-01-01 12:00:00Z' AS log_ts"))
+    expire(store, utc("2030-01-01"))
+    assert store.logs().dropna(subset="log_ts").count() == 1
+
+
 def test_history_counts_each_row_once_across_a_stop(
     spark, store, logs, odd_dir, tmp_path, monkeypatch
 ):

@@ -7,6 +7,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,7 @@ _OPTIONS = {
     "--resolve-below": dict(type=int, default=5, help="count under which a firing alert resolves"),
     "--poll": dict(type=int, default=MINUTE, metavar="SECONDS"),
     "--now": dict(type=utc, help="ISO time, UTC unless it has an offset; by default the present"),
+    "--as-of": dict(type=utc, help="ISO time, for a job that has a now or a learning cutoff"),
     "--retention": dict(type=float, default=24, metavar="HOURS"),
     "--bursts": dict(action="store_true", help="alert on many matches within the window only"),
     "--strict": dict(action="store_true", help="fail on the first rejected message"),
@@ -308,10 +310,14 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     runs.run(_read(spark, args.captured, "log_topic"), _now(args))
 
 
-@_command("job", "--data", "--save")
+@_command("job", "--data", "--as-of", "--save")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run any job on the tables of a data folder."""
-    _deliver(getattr(jobs, args.job)(spark, args.data), args)
+    job = getattr(jobs, args.job)
+    times = [p.name for p in signature(job).parameters.values() if isinstance(p.default, datetime)]
+    if args.as_of and not times:
+        raise SystemExit(f"{args.job} does not depend on a time")
+    _deliver(job(spark, args.data, **({times[0]: args.as_of} if args.as_of else {})), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

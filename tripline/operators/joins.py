@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.sources.scratch import materialize
@@ -15,6 +15,8 @@ _ROWS_PER_SALT = 1_000_000
 _SAMPLES_PER_SALT = 100
 _MAX_HOT_KEYS = 50_000
 _MAX_BROADCAST_BYTES = 32 << 20
+# Grids of time, as the bits of a second that a cell spans: from about an hour to 2,000 years.
+_GRIDS = (12, 18, 24, 30, 36)
 
 
 class HotKeys:
@@ -78,3 +80,30 @@ def join_small_table(
     if size <= max_bytes:
         return rows.join(F.broadcast(table), list(on))
     return salted_join(materialize(rows), table, on)
+
+
+def join_intervals(
+    rows: DataFrame, time: str, intervals: DataFrame, since: str, until: str
+) -> DataFrame:
+    """Pair rows with the intervals, normally few, that hold their `time`; both ends included.
+
+    An interval is listed under the few cells that it touches on a grid that suits its length. A
+    row looks up its own cell on every grid, which makes this an equi-join.
+    """
+
+    def cell(column: str) -> Column:
+        return F.expr(f"shiftright(unix_seconds({column}), _grid)")
+
+    seconds = F.unix_seconds(until) - F.unix_seconds(since)
+    grid = F.greatest(F.lit(_GRIDS[0]), *(F.when(seconds >= 1 << bits, bits) for bits in _GRIDS))
+    listed = (
+        intervals.where(F.col(since) <= F.col(until))
+        .withColumn("_grid", grid)
+        .withColumn("_cell", F.explode(F.sequence(cell(since), cell(until))))
+    )
+    probes = rows.withColumn("_grid", F.explode(F.lit(list(_GRIDS))))
+    return (
+        join_small_table(probes.withColumn("_cell", cell(time)), listed, ["_grid", "_cell"])
+        .where(F.col(time).between(F.col(since), F.col(until)))
+        .drop("_grid", "_cell")
+    )

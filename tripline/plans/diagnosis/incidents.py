@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
-from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_number, micros_between
-from tripline.operators.joins import join_small_table
+from tripline.functions.times import MICROS, MINUTE, bucket_number, micros_between
+from tripline.operators.joins import join_intervals
 from tripline.operators.records import read_records
 from tripline.operators.timeline import Timeline
 from tripline.operators.trailing import AlertRule
@@ -27,16 +27,6 @@ def _closed(incidents: DataFrame) -> DataFrame:
     return incidents.where("closed_at > opened_at").select("incident_id", "opened_at", "closed_at")
 
 
-def _near_tickets(rows: DataFrame, time: str, tickets: DataFrame, since: Column) -> DataFrame:
-    """Pair rows with the tickets that cover their hour, from `since` to `closed_at`.
-
-    Joining on the hour keeps this an equi-join; the caller applies the exact bounds.
-    """
-    hours = F.sequence(bucket_number(since, HOUR), bucket_number("closed_at", HOUR))
-    covered = tickets.withColumn("hour", F.explode(hours))
-    return join_small_table(rows.withColumn("hour", bucket_number(time, HOUR)), covered, ["hour"])
-
-
 def measure_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per closed ticket: its records, errors and failed orders, and errors in as long before."""
     tickets = _closed(incidents)
@@ -48,8 +38,8 @@ def measure_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     during = F.col("log_ts") >= F.col("opened_at")
     impact = (
-        _near_tickets(ticks, "log_ts", tickets, since)
-        .where((F.col("log_ts") >= since) & (F.col("log_ts") < F.col("closed_at")))
+        join_intervals(ticks, "log_ts", tickets.withColumn("since", since), "since", "closed_at")
+        .where("log_ts < closed_at")
         .groupBy("incident_id")
         .agg(
             F.sum(F.when(during, F.col("rows"))).alias("records"),
@@ -71,8 +61,7 @@ def measure_detection(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per closed ticket: how many polled alerts fell within it, and how soon the first did."""
     tickets = _closed(incidents)
     detected = (
-        _near_tickets(alerts, "window_end", tickets, F.col("opened_at"))
-        .where("window_end BETWEEN opened_at AND closed_at")
+        join_intervals(alerts, "window_end", tickets, "opened_at", "closed_at")
         .groupBy("incident_id")
         .agg(F.count("*").alias("alerts"), F.min("window_end").alias("first_alert_at"))
     )
@@ -94,8 +83,7 @@ def find_unticketed_runs(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """The runs of polled alerts, one per minute, of which none falls within a closed ticket."""
     alerts = materialize(alerts)
     ticketed = (
-        _near_tickets(alerts, "window_end", _closed(incidents), F.col("opened_at"))
-        .where("window_end BETWEEN opened_at AND closed_at")
+        join_intervals(alerts, "window_end", _closed(incidents), "opened_at", "closed_at")
         .groupBy("window_end")
         .agg(F.count("*").alias("tickets"))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripline.functions.levels import WARNING, has_level, is_error
 from tripline.functions.messages import without_digits
 from tripline.functions.times import MICROS, MINUTE, bucket_start, instant, shifted, utc
+from tripline.operators.joins import join_intervals, salted_join
 from tripline.operators.records import read_records
 from tripline.operators.series import in_blocks
 from tripline.sources.datasets import read_table
@@ -61,13 +62,10 @@ def _with_features(minutes: DataFrame, signals: Sequence[str]) -> DataFrame:
 
 def _with_label(minutes: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `label`: whether the minute starts in one of the `spans`, from `since` until `until`."""
-    first, last = bucket_start("since", MINUTE), bucket_start("until", MINUTE)
-    seconds = F.sequence(F.unix_seconds(first), F.unix_seconds(last), F.lit(MINUTE))
+    minutes = materialize(minutes)
     covered = (
-        spans.where("since < until")
-        .withColumn("second", F.explode(seconds))
-        .withColumn("minute", F.timestamp_seconds("second"))
-        .where("minute >= since AND minute < until")
+        join_intervals(minutes.select("minute"), "minute", spans, "since", "until")
+        .where("minute < until")
         .groupBy("minute")
         .agg(F.lit(True).alias("label"))
     )
@@ -119,7 +117,7 @@ def _learn_omens(counts: DataFrame, spans: DataFrame) -> DataFrame:
     usual = minutes.agg(F.avg(F.col("label").cast("double"))).first()[0] or 1.0
     lift = (F.count_if("label") / usual + _PRIOR_MINUTES) / (F.count("*") + _PRIOR_MINUTES)
     omen = F.pow(F.log(F.greatest(lift, F.lit(1.0))), 2).alias("omen")
-    return _with_label(counts, spans).groupBy("template").agg(omen).where("omen > 0")
+    return salted_join(counts, minutes, ["minute"]).groupBy("template").agg(omen).where("omen > 0")
 
 
 def warn_of_incidents(

@@ -11,46 +11,46 @@ from tripline.sources.datasets import read_table
 from tripline.sources.scratch import materialize
 
 
-def find_offset_gaps(
-    captured: DataFrame, redelivered: DataFrame, block_bits: int = 16
-) -> DataFrame:
-    """Runs of offsets missing inside each partition, and how many of them were redelivered.
+def _stretches(captured: DataFrame, redelivered: DataFrame, block_bits: int) -> DataFrame:
+    """Within each block, what lies between one captured offset, `below`, and the next, `above`.
 
-    A partition is scanned in blocks of 2 ** `block_bits` offsets. Each block yields the gaps that
-    lie inside it and two stubs, for its ends; the stubs of neighbouring blocks are then joined.
+    A stretch that begins or ends at the block's border lacks that bound. Only gaps are kept, and
+    the stretches `at_border`, which start at or before the block's first offset or at its last.
     """
     position = ("topic_partition", "msg_offset")
-    offsets = (
-        captured.select(*position, F.col("msg_offset").alias("present"))
+    in_block = Window.partitionBy("topic_partition", "block")
+    by_stretch = in_block.orderBy("below")
+    return (
+        captured.select(*position, F.col("msg_offset").alias("captured"))
         .unionByName(redelivered.select(*position).distinct(), allowMissingColumns=True)
         .withColumn("block", F.shiftright("msg_offset", block_bits))
-    )
-    in_block = Window.partitionBy("topic_partition", "block")
-    # `below` and `above` are the nearest captured offsets in the block, on either side of a gap.
-    below = F.max("present").over(in_block.orderBy("msg_offset"))
-    stretches = (
-        offsets.withColumn("below", below)
+        .withColumn("below", F.max("captured").over(in_block.orderBy("msg_offset")))
         .groupBy("topic_partition", "block", "below")
-        .agg(F.count_if(~F.col("msg_offset").eqNullSafe(F.col("below"))).alias("recovered"))
-        .withColumns(
-            {
-                "above": F.lead("below").over(in_block.orderBy("below")),
-                "opens_block": F.lag("below").over(in_block.orderBy("below")).isNull(),
-            }
-        )
+        .agg(F.expr("count_if(msg_offset IS DISTINCT FROM below)").alias("recovered"))
+        .withColumn("above", F.lead("below").over(by_stretch))
+        .withColumn("at_border", F.isnull("above") | F.lag("below").over(by_stretch).isNull())
+        .where("at_border OR above > below + 1")
     )
-    stretches = materialize(stretches.where("opens_block OR above IS NULL OR above > below + 1"))
-    inner = stretches.where("above > below + 1")
 
+
+def find_offset_gaps(
+    captured: DataFrame, redelivered: DataFrame, block_bits: int = 16
+) -> DataFrame:
+    """Runs of offsets missing inside each partition, and how many of them were redelivered.
+
+    A partition is sorted in blocks of 2 ** `block_bits` offsets. Gaps that cross a border are put
+    together afterwards, from at most three rows per block.
+    """
+    stretches = materialize(_stretches(captured, redelivered, block_bits))
+    inner = stretches.where("above > below + 1")
     across = Window.partitionBy("topic_partition")
-    stubs = stretches.where("opens_block OR above IS NULL").withColumn(
-        "below", F.max("below").over(across.orderBy("block", "below"))
-    )
     outer = (
-        stubs.groupBy("topic_partition", "below")
-        .agg(F.sum("recovered").alias("recovered"), F.bool_or(F.isnull("above")).alias("is_open"))
+        stretches.where("at_border")
+        .withColumn("below", F.max("below").over(across.orderBy("block", "below")))
+        .groupBy("topic_partition", "below")
+        .agg(F.sum("recovered").alias("recovered"), F.bool_or(F.isnull("above")).alias("crosses"))
         .withColumn("above", F.lead("below").over(across.orderBy("below")))
-        .where("is_open AND above > below + 1")
+        .where("crosses AND above > below + 1")
     )
     return inner.unionByName(outer, allowMissingColumns=True).selectExpr(
         "topic_partition",

@@ -27,7 +27,9 @@ def is_expired(cutoff: datetime) -> Column:
 def _split_folders(version: Commit, cutoff: datetime) -> tuple[list[str], list[str]]:
     """The folders that may hold expired rows, and those among them that may hold others too."""
     last_day = day_label(cutoff - timedelta(microseconds=1))
-    days = {day for day in version.folders.values() if day != UNTIMED and day <= last_day}
+    # Dates sort as text, except those after the year 9999, which begin with a plus sign.
+    dated = {day for day in version.folders.values() if not day.startswith((UNTIMED, "+"))}
+    days = {day for day in dated if day <= last_day}
     return version.folders_of(days), version.folders_of(days & {day_label(cutoff)})
 
 
@@ -98,11 +100,13 @@ def expire_into_history(
     delete_counted()
 
 
-def summarize_then_expire(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly history that two nightly cleanups leave of the rows they delete."""
+def summarize_then_expire(
+    spark: SparkSession, data_dir: str, now: datetime = utc("2025-06-09 00:30:00")
+) -> DataFrame:
+    """The hourly history that two daily cleanups leave of the rows they delete."""
     store, history = load_store(spark, data_dir), ExpiryHistory(spark, new_workspace(spark))
-    for now in ("2025-06-08 00:30:00", "2025-06-09 00:30:00"):
-        expire_into_history(store, history, utc(now))
+    for cleanup_at in (now - timedelta(days=1), now):
+        expire_into_history(store, history, cleanup_at)
     return history.read()
 
 
