@@ -14,6 +14,8 @@ from tripline.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Test inputs are too small for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off, and with summer time: a job that leans on the session's zone fails.

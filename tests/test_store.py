@@ -127,7 +127,7 @@ def test_an_interrupted_merge_can_be_run_again(spark, odd_dir, tmp_path, monkeyp
         store.merge_redeliveries(again)
     for _ in range(2):
         store.merge_redeliveries(again)
-        assert_matches_sql(store.read(), "merge_redelivered_messages", odd_dir)
+        assert_matches_sql(store.records(), "merge_redelivered_messages", odd_dir)
 
 
 def test_quarantine_keeps_every_message_and_the_original_bytes(spark, odd_dir, tmp_path):

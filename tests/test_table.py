@@ -40,6 +40,8 @@ def test_a_write_that_fails_before_its_commit_is_invisible(spark, open_table, mo
     with pytest.raises(Interrupted):
         open_table().rewrite(lambda rows: rows.union(rows))
     assert ids(open_table().read()) == [0, 1]
+    assert not open_table().reclaimable()
+    assert len(open_table().reclaimable(abandoned_after_seconds=0)) == 1
 
 
 def test_a_rewrite_touches_only_its_partitions_and_removes_no_file(spark, open_table):

@@ -42,7 +42,8 @@ class LevelModel:
         if self._levels:
             label = F.array_position(F.lit(self._levels), F.col("level")) - 1
             labelled = self._hashing.transform(examples.withColumn("label", label))
-            self._bayes = NaiveBayes(weightCol="count", smoothing=0.1).fit(labelled)
+            bayes = NaiveBayes(weightCol="count", smoothing=0.1).fit(labelled)
+            self._bayes = bayes.setRawPredictionCol("").setProbabilityCol("")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_level` to rows that have a message."""

@@ -9,7 +9,7 @@ from tripline.functions.levels import is_error
 from tripline.functions.times import HOUR, bucket_start
 from tripline.operators.records import parse_messages
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA, read_table
-from tripline.sources.scratch import new_workspace
+from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.table import Table, by_date
 
 
@@ -23,6 +23,10 @@ class KeyedStore(Table):
         )
         super().__init__(spark, path, schema, by_date("arrived_at"))
 
+    def records(self) -> DataFrame:
+        """The rows without `arrived_at`, which only decides where they are kept."""
+        return self.read().drop("arrived_at")
+
     def load(self, messages: DataFrame) -> None:
         """Append first deliveries, whose ids the store does not hold yet."""
         fresh = {"recovered": F.lit(False), "redeliveries": F.lit(0)}
@@ -34,20 +38,20 @@ class KeyedStore(Table):
         Only the days that hold any of them are rewritten. Counts are set, not added, and the
         change is atomic, so merging the same messages again changes nothing.
         """
-        fields = ("arrived_at", *LOG_COLUMNS)
-        again = parse_messages(messages.groupBy("msg_id", "arrived_at", "payload").count())
-        again = again.select("msg_id", F.struct(*fields).alias("new"), "count")
-        record = F.when(F.isnull("recovered"), F.col("new")).otherwise(F.struct(*fields))
+        counts = materialize(messages.groupBy("msg_id").count())
+        known = materialize(self.read().select("msg_id", "arrived_at").join(counts, "msg_id"))
+        distinct = messages.groupBy("msg_id", "arrived_at", "payload").count()
+        recovered = (
+            parse_messages(distinct.join(known, "msg_id", "anti"))
+            .withColumns({"recovered": F.lit(True), "redeliveries": F.col("count")})
+            .to(self.schema)
+        )
 
         def upsert(stored: DataFrame) -> DataFrame:
-            return stored.join(again, "msg_id", "full").select(
-                "msg_id",
-                *(record[name].alias(name) for name in fields),
-                F.coalesce("recovered", F.lit(True)).alias("recovered"),
-                F.coalesce("count", "redeliveries").alias("redeliveries"),
-            )
-
-        known = self.read().join(messages.select("msg_id").distinct(), "msg_id", "semi")
+            updated = stored.join(counts, "msg_id", "left")
+            updated = updated.withColumn("redeliveries", F.coalesce("count", "redeliveries"))
+            return updated.drop("count").unionByName(recovered)
+
         self.rewrite(upsert, self.labels_of(known))
 
 
@@ -56,7 +60,7 @@ def merge_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(spark, new_workspace(spark))
     store.load(read_table(spark, data_dir, "log_topic"))
     store.merge_redeliveries(read_table(spark, data_dir, "log_redelivery"))
-    return store.read().drop("arrived_at")
+    return store.records()
 
 
 def count_repeats(logs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,11 @@ class Folder:
         matches = self._files.globStatus(self._locate(glob))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def age_seconds(self, name: str) -> float:
+        """How long ago an entry was last changed."""
+        changed_ms = self._files.getFileStatus(self._locate(name)).getModificationTime()
+        return time.time() - changed_ms / 1_000
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._locate(name))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripline.functions.times import utc_date
+from tripline.functions.times import DAY, utc_date
 from tripline.sources.filesystem import Folder
 from tripline.sources.scratch import materialize
 
@@ -224,11 +224,15 @@ class Table:
         name = self.partitioning.name
         return rows.withColumn(*self.partitioning).hint("rebalance", name).drop(name)
 
-    def reclaimable(self) -> list[str]:
-        """The folders that the table has dropped and that still take up space."""
-        versions = range(1, self.current().version + 1)
-        dropped = (name for version in versions for name in self._read_change(version)["dropped"])
-        return [self._home / name for name in dropped if self._home.exists(name)]
+    def reclaimable(self, abandoned_after_seconds: float = 7 * DAY) -> list[str]:
+        """The folders that the table has dropped, and those of writes that never finished."""
+        newest = self.current()
+        changes = map(self._read_change, range(1, newest.version + 1))
+        dropped = [name for change in changes for name in change["dropped"]]
+        committed = {name.split("/")[1] for name in (*dropped, *newest.folders)}
+        others = (f"data/{name}" for name in self._home.names("data") if name not in committed)
+        abandoned = [n for n in others if self._home.age_seconds(n) > abandoned_after_seconds]
+        return [self._home / name for name in dropped + abandoned if self._home.exists(name)]
 
     def discard_superseded(self) -> None:
         """Remove the folders that this object wrote and later replaced. For private state only."""
