@@ -43,3 +43,10 @@ def test_intervals_of_any_length_find_their_rows(spark):
     )
     plain = rows.join(intervals, F.expr("time BETWEEN since AND until"))
     assert bag(join_intervals(rows, "time", intervals, "since", "until")) == bag(plain)
+
+
+def test_equal_rows_are_spread_when_the_table_is_too_large_to_broadcast(tables):
+    rows, lookup = tables
+    joined = join_small_table(rows.select("key"), lookup, ["key"], max_bytes=0)
+    assert bag(joined) == bag(rows.select("key").join(lookup, "key"))
+    assert max(count for _, count in bag(joined.groupBy(F.spark_partition_id()).count())) < 1_500

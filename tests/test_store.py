@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import Interrupted, assert_matches_sql, bag, failing_once
 from tripline import jobs
 from tripline.functions.times import utc
+from tripline.operators.copies import repeat_rows
 from tripline.operators.trailing import AlertRule
 from tripline.plans.alerting.stored import log_polled_alerts
 from tripline.plans.quality.payloads import Quarantine, RejectedMessageError
-from tripline.plans.store.archive import backfill, rejected_lines, repeat_rows
+from tripline.plans.store.archive import backfill, rejected_lines
 from tripline.plans.store.layout import WireExport, describe_days
 from tripline.plans.store.repeats import KeyedStore
 from tripline.plans.store.retention import ExpiryHistory, expire, expire_into_history

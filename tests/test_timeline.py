@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag
 from tripline.operators.timeline import Timeline
 
-ORDER = ["time", "id"]
+ORDER, SLICES = ["time", "id"], 64
 
 
 @pytest.fixture(scope="module", params=[30, 3_000])
@@ -33,14 +33,14 @@ def keys(request):
 
 def test_running_sums(rows, keys):
     plain = F.sum("value").over(Window.partitionBy(*keys).orderBy(*ORDER))
-    sliced = Timeline(rows, keys, ORDER).running_sums(rows, ["value"])
+    sliced = Timeline(rows, keys, ORDER, SLICES).running_sums(rows, ["value"])
     assert bag(sliced.select("id", "value")) == bag(rows.select("id", plain))
 
 
 def test_preceding(rows, keys):
     ordered = Window.partitionBy(*keys).orderBy(*ORDER)
     plain = [F.lag("id", step).over(ordered) for step in (1, 2, 3)]
-    sliced = Timeline(rows, keys, ORDER).preceding(rows, "id", 3)
+    sliced = Timeline(rows, keys, ORDER, SLICES).preceding(rows, "id", 3)
     found = [F.get("preceding", index) for index in range(3)]
     assert bag(sliced.select("id", *found)) == bag(rows.select("id", *plain))
 
@@ -49,7 +49,7 @@ def test_middle_rows(rows, keys):
     whole = Window.partitionBy(*keys)
     is_middle = F.row_number().over(whole.orderBy(*ORDER)) == F.ceil(F.count("*").over(whole) / 2)
     plain = rows.withColumn("is_middle", is_middle).where("is_middle")
-    sliced = Timeline(rows, keys, ORDER).middle_rows(rows)
+    sliced = Timeline(rows, keys, ORDER, SLICES).middle_rows(rows)
     assert bag(sliced.select("id")) == bag(plain.select("id"))
 
 
@@ -62,5 +62,16 @@ def test_cuts_from_other_rows_give_the_same_result(rows):
 
 def test_one_key_at_one_instant_is_still_spread(spark):
     rows = spark.range(100_000).selectExpr("id", "1 AS key", "7 AS time", "1 AS value")
-    sizes = Timeline(rows, ["key"], ORDER).running_sums(rows, ["value"]).groupBy("_slice").count()
+    summed = Timeline(rows, ["key"], ORDER, SLICES).running_sums(rows, ["value"])
+    sizes = summed.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 5_000
+
+
+def test_the_number_of_tasks_grows_with_the_rows(spark):
+    size = 1_000_000 * (spark.sparkContext.defaultParallelism + 13)
+    rows = spark.range(size).selectExpr("id", "7 AS time", "1 AS value")
+    few = rows.where("id % 1000 = 0")
+    summed = Timeline(rows, order=ORDER).running_sums(few, ["value"])
+    sizes = [count for _, count in bag(summed.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == size // 1_000_000 and max(sizes) < 1_300
+    assert summed.where("value != id / 1000 + 1").isEmpty()

@@ -11,9 +11,11 @@ from tripline.sources.scratch import materialize
 
 ROWS_PER_SALT_SETTING = "spark.tripline.join.rowsPerSalt"
 
-_ROWS_PER_SALT = 1_000_000
-_SAMPLES_PER_SALT = 100
+_ROWS_PER_SALT = 100_000
+_SAMPLES_PER_SALT = 20
 _MAX_HOT_KEYS = 50_000
+# More salts than any shuffle has partitions would only copy the other side for nothing.
+_MAX_SALTS = 100_000
 _MAX_BROADCAST_BYTES = 32 << 20
 # Grids of time, as the bits of a second that a cell spans: from about an hour to 2,000 years.
 _GRIDS = (12, 18, 24, 30, 36)
@@ -31,11 +33,12 @@ class HotKeys:
         spark = rows.sparkSession
         rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
         fraction = min(1.0, _SAMPLES_PER_SALT / rows_per_salt)
+        salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(_MAX_SALTS))
         hot = (
             rows.select(*on)
             .sample(fraction, 0)
             .groupBy(F.xxhash64(*on).alias("_key"))
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
+            .agg(salts.alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"))
             .take(_MAX_HOT_KEYS)
@@ -79,7 +82,9 @@ def join_small_table(
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_bytes:
         return rows.join(F.broadcast(table), list(on))
-    return salted_join(materialize(rows), table, on)
+    # Numbers tell equal rows apart, so that they get different salts. Once written, they are fixed.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return salted_join(numbered, table, on).drop("_row")
 
 
 def join_intervals(

@@ -2,7 +2,7 @@
 
 `Window.partitionBy(key).orderBy(time)` sorts all rows of a key in one task, and with no key, all
 rows. A `Timeline` cuts the ordering into slices of about equal size instead, runs the window
-inside each slice, and passes the little that matters across the borders.
+inside each slice, in a task of its own, and passes the little that matters across the borders.
 
 The cuts are quantiles of the whole sort key, tie-breaker included, so slices stay even when one
 key, one minute or one instant holds most of the rows. They come from a sample, but only balance
@@ -13,17 +13,18 @@ run again puts every row in the same slice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 ARRIVAL_ORDER = ("arrived_at", "msg_id")
 
 _SLICE = "_slice"
-_MIN_SLICES, _MAX_SLICES = 64, 32_768
-_ROWS_PER_SLICE = 250_000
-_SAMPLES_PER_SLICE = 20
+_MIN_SLICES, _MAX_SLICES = 8, 32_768
+_MIN_ROWS_PER_SLICE, _MAX_ROWS_PER_SLICE = 10_000, 1_000_000
+_SAMPLES_PER_SLICE, _MAX_SAMPLES = 200, 1_000_000
 
 
 class Timeline:
@@ -31,10 +32,15 @@ class Timeline:
 
     The order columns are integers or timestamps; nulls sort first. The methods take any DataFrame
     with these columns, so the cuts can be taken from a cheaper one that is distributed alike.
+    Unless it is given, the number of `slices` follows from the number of rows and of cores.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ARRIVAL_ORDER
+        self,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = ARRIVAL_ORDER,
+        slices: int | None = None,
     ):
         self.keys, self.order = list(keys), list(order)
         types = dict(rows.dtypes)
@@ -45,8 +51,9 @@ class Timeline:
         parts = {f"p{index}": part for index, part in enumerate(position)}
         self._position = F.struct(*(part.alias(name) for name, part in parts.items()))
         size = max(rows.count(), 1)
-        self._slices = min(max(size // _ROWS_PER_SLICE, _MIN_SLICES), _MAX_SLICES)
-        sample = rows.sample(min(1.0, self._slices * _SAMPLES_PER_SLICE / size), 0)
+        self._slices = slices or _slice_count(size, rows.sparkSession)
+        samples = min(self._slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, size)
+        sample = rows.sample(samples / size, seed=0)
         self._cuts = _quantiles(sample.select(self._position.alias("position")), self._slices)
 
     @property
@@ -60,11 +67,8 @@ class Timeline:
         by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return by_slice.rowsBetween(Window.unboundedPreceding, -1)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice: the number of cuts at or before the row, found by binary search.
-
-        Results keep that column, so that chained calls share one shuffle.
-        """
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the slice: the number of cuts at or before the row, found by binary search."""
         if _SLICE in rows.columns:
             return rows
         search = {"_cuts": self._cuts, "_position": self._position, _SLICE: F.lit(0)}
@@ -75,6 +79,12 @@ class Timeline:
             rows = rows.withColumn(_SLICE, F.expr(step))
         return rows.drop("_cuts", "_position")
 
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        """One partition per slice. Results keep their slice, so chained calls share one shuffle."""
+        if _SLICE in rows.columns:
+            return rows
+        return self._with_slice(rows).repartitionById(self._slices, _SLICE)
+
     def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Left-join a table with at most two narrow rows per slice, which bounds the broadcast."""
         names = {name: f"_of_{name}" for name in (_SLICE, *self.keys)}
@@ -84,14 +94,15 @@ class Timeline:
 
     def running_sums(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of `columns`, never null, by its sum over the key's rows up to this one."""
-        rows = self._sliced(rows)
-        totals = rows.groupBy(_SLICE, *self.keys).agg(*(F.sum(c).alias(c) for c in columns))
+        by_slice = self._with_slice(rows).groupBy(_SLICE, *self.keys)
+        totals = by_slice.agg(*(F.sum(c).alias(c) for c in columns))
         before = [F.sum(c).over(self._earlier_slices).alias(f"_before_{c}") for c in columns]
         # Only the key that straddles a slice's lower border has anything to carry into it.
         carried = totals.select(_SLICE, *self.keys, *before).dropna(subset=f"_before_{columns[0]}")
         so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {c: F.sum(c).over(so_far) + F.coalesce(f"_before_{c}", F.lit(0)) for c in columns}
-        return self._attach(rows, carried).withColumns(sums).select(*rows.columns)
+        sliced = self._in_slices(rows)
+        return self._attach(sliced, carried).withColumns(sums).select(*sliced.columns)
 
     def preceding(self, rows: DataFrame, value: str, steps: int = 1) -> DataFrame:
         """Add `preceding`: the column `value` of the key's `steps` previous rows, nearest first.
@@ -102,7 +113,7 @@ class Timeline:
         def look_back(window: WindowSpec) -> Column:
             return F.array(*(F.lag(value, step).over(window) for step in range(1, steps + 1)))
 
-        local = self._sliced(rows).withColumns(
+        local = self._in_slices(rows).withColumns(
             {
                 "preceding": look_back(self.within_slice),
                 "_is_head": F.lag(_SLICE, steps).over(self.within_slice).isNull(),
@@ -119,7 +130,7 @@ class Timeline:
 
     def middle_rows(self, rows: DataFrame) -> DataFrame:
         """Each key's row at position ceil(n / 2). Other slices of a long key are never sorted."""
-        rows, whole_key = self._sliced(rows), Window.partitionBy(*self.keys)
+        rows, whole_key = self._with_slice(rows), Window.partitionBy(*self.keys)
         before = F.coalesce(F.sum("count").over(self._earlier_slices), F.lit(0))
         middle = F.shiftright(F.sum("count").over(whole_key) + 1, 1)
         straddling = (
@@ -134,12 +145,20 @@ class Timeline:
         return (
             self._attach(rows, straddling)
             .where("_place IS NULL OR _place BETWEEN 1 AND _size")
+            .repartitionById(self._slices, _SLICE)
             .withColumn("_is_middle", F.row_number().over(self.within_slice) == place)
             .where("_is_middle")
             .select(*rows.columns)
         )
 
 
+def _slice_count(size: int, spark: SparkSession) -> int:
+    """Enough slices for each to be sorted in memory, and one per core unless they would be tiny."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_SLICE)
+    wanted = max(ceil(size / _MAX_ROWS_PER_SLICE), to_fill_cores, _MIN_SLICES)
+    return min(wanted, _MAX_SLICES)
+
+
 def _quantiles(sample: DataFrame, slices: int) -> Column:
     """A literal array of the values of `position` that cut a bounded sample into equal parts."""
     pick = f"get(sorted, int(size(sorted) * cut div {slices}))"

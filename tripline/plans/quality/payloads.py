@@ -9,7 +9,7 @@ from tripline.functions.levels import ERROR, has_exact_level, is_error
 from tripline.functions.wire import WIRE_KEYS, frame_json, unframe_json
 from tripline.operators.records import parse_messages, read_records
 from tripline.sources.datasets import LOG_SCHEMA, read_table
-from tripline.sources.scratch import cached, new_workspace
+from tripline.sources.scratch import new_workspace
 from tripline.sources.table import Step, Table
 
 
@@ -41,17 +41,17 @@ class Quarantine:
         )
 
     def screen(self, messages: DataFrame, strict: bool = False, step: Step | None = None) -> None:
-        """Sort messages into the two tables. If `strict`, write nothing unless all are fine."""
-        is_rejected = F.col("reason").isNotNull()
-        evidence = F.when(is_rejected, F.col("payload"))
-        columns = dict.fromkeys(self.clean.schema.names + self.rejected.schema.names)
-        validated = validate_messages(messages).withColumn("payload", evidence).select(*columns)
-        with cached(validated):
-            rejected = validated.where(is_rejected)
-            if strict and (bad := rejected.select("msg_id", "reason").first()):
-                raise RejectedMessageError(f"message {bad.msg_id} is rejected: {bad.reason}")
+        """Sort messages into the two tables. If `strict`, write nothing unless all are fine.
+
+        Each table takes its own scan, which costs about as much as caching the input would.
+        """
+        validated = validate_messages(messages)
+        rejected = validated.where("reason IS NOT NULL")
+        if strict and (bad := rejected.select("msg_id", "reason").first()):
+            raise RejectedMessageError(f"message {bad.msg_id} is rejected: {bad.reason}")
+        if not strict:
             self.rejected.append(rejected, step)
-            self.clean.append(validated.where(~is_rejected), step)
+        self.clean.append(validated.where("reason IS NULL"), step)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

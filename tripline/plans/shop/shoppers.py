@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.messages import CARTED, PURCHASED, VIEWED
@@ -19,29 +19,34 @@ _SKETCH_BITS = 14
 
 
 def count_funnel(logs: DataFrame) -> DataFrame:
-    """Per product, the users who viewed it, then added it to the cart, then purchased it."""
+    """Per product, the users who viewed it, then added it to the cart, then purchased it.
+
+    Only the first view and the last purchase of a user and product matter, and both are plain
+    aggregates. They are joined to the cart additions, so no user's history is ever sorted.
+    """
+    pair = ["product_id", "user_id"]
 
     def time_of(action: str) -> Column:
         return F.when(F.col("action") == action, F.col("log_ts"))
 
-    # Repeats collapse first, which leaves a user and product at most three rows per second.
-    first_view = F.min(time_of(VIEWED)).over(Window.partitionBy("product_id", "user_id"))
-    return (
+    # A pair gets one row for all its views and purchases, and one per time of adding to the cart.
+    steps = materialize(
         activities(logs)
-        .distinct()
-        .withColumn("viewed_at", first_view)
-        .groupBy("product_id", "user_id", "viewed_at")
-        .agg(
-            F.min(F.when(F.expr("log_ts >= viewed_at"), time_of(CARTED))).alias("carted_at"),
-            F.max(time_of(PURCHASED)).alias("purchased_at"),
-        )
+        .groupBy(*pair, time_of(CARTED).alias("carted_at"))
+        .agg(F.min(time_of(VIEWED)).alias("viewed_at"), F.max(time_of(PURCHASED)).alias("sold_at"))
+    )
+    ends = steps.dropna(subset="viewed_at").drop("carted_at")
+    carts = steps.dropna(subset="carted_at").select(*pair, "carted_at")
+    carters = (
+        salted_join(carts, ends, pair)
+        .where("carted_at >= viewed_at")
+        .groupBy(*pair)
+        .agg(F.bool_or(F.expr("sold_at >= carted_at")).alias("bought"))
         .groupBy("product_id")
-        .agg(
-            F.count("viewed_at").alias("viewers"),
-            F.count("carted_at").alias("carters"),
-            F.count_if(F.expr("purchased_at >= carted_at")).alias("buyers"),
-        )
+        .agg(F.count("*").alias("carters"), F.count_if("bought").alias("buyers"))
     )
+    viewers = steps.groupBy("product_id").agg(F.count("viewed_at").alias("viewers"))
+    return viewers.join(carters, "product_id", "left").fillna(0, ["carters", "buyers"])
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import parse_loose_time, parse_wire_time
+from tripline.operators.copies import repeat_rows
 from tripline.sources.datasets import LOG_COLUMNS, SCHEMAS, read_table
 from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.store import LogStore, load_store
@@ -34,19 +35,6 @@ def repair_archive_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_timestamps(read_table(spark, data_dir, "log_archive"))
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
-    """Each row as often as its column `times` says. Long runs are dealt out to tasks in chunks."""
-    long_runs = (
-        rows.where(F.col(times) > chunk)
-        .withColumn("_left", F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-chunk))))
-        .repartition("_left", *rows.columns)
-        .withColumn(times, F.least("_left", F.lit(chunk)))
-        .drop("_left")
-    )
-    runs = rows.where(F.col(times).between(1, chunk)).unionByName(long_runs)
-    return runs.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
-
-
 def backfill(store: LogStore, archive: DataFrame, rejected: Table) -> DataFrame:
     """Append the copies of each archived record that the store lacks; return what was added.
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to a few days at once then needs no sort by day.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # These two let micro-batches and consecutive streams reuse code that is already compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",

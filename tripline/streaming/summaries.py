@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tripline.functions.levels import is_error
 from tripline.functions.times import HOUR, bucket_start, shifted
+from tripline.operators.copies import repeat_rows
 from tripline.sources.datasets import LOG_SCHEMA, read_table
-from tripline.sources.scratch import cached, new_workspace
+from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.table import Step, Table, by_date
 from tripline.streaming.runner import drain, stream_records
 
@@ -33,17 +34,18 @@ class WindowCounts:
     def process(self, records: DataFrame, step: Step) -> None:
         """Count a micro-batch. Whether a record is late depends only on its own arrival."""
         in_time = F.col("log_ts") >= shifted("arrived_at", -self._late_seconds)
-        accepted = F.coalesce(in_time, F.lit(False))
-        window_start = bucket_start("log_ts", self._window_seconds).alias("window_start")
-        slimmed = records.withColumn("message", F.when(~accepted, F.col("message")))
-        with cached(slimmed.to(self.set_aside.schema)) as rows:
-            self.set_aside.append(rows.where(~accepted), step)
-            counts = (
-                rows.where(accepted)
-                .groupBy(window_start, "log_type")
-                .agg(F.count("*").alias("records"), F.count_if(is_error()).alias("errors"))
-            )
-            self.counts.add_counts(counts, ["window_start", "log_type"], step)
+        window_start = F.when(in_time, bucket_start("log_ts", self._window_seconds))
+        late_record = F.when(window_start.isNull(), F.struct(*self.set_aside.schema.names))
+        # One pass serves both tables: accepted records shrink to counts, the others stay whole.
+        groups = materialize(
+            records.withColumns({"window_start": window_start, "late": late_record})
+            .groupBy("window_start", "log_type", "late")
+            .agg(F.count("*").alias("records"), F.count_if(is_error()).alias("errors"))
+        )
+        late = groups.dropna(subset="late").select("late.*", "records")
+        self.set_aside.append(repeat_rows(late, "records"), step)
+        counts = groups.dropna(subset="window_start").drop("late")
+        self.counts.add_counts(counts, ["window_start", "log_type"], step)
 
     def read(self) -> DataFrame:
         """The counts so far, open windows included."""
