@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # Low enough for the hot keys of small inputs to be salted.
         "spark.tripline.join.rowsPerSalt": "40",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, expected
+from tests.support import assert_matches_sql, bag, expected
+from tripline import jobs
 from tripline.cli import main
 from tripline.operators.trailing import AlertRule
 from tripline.plans.alerting.stored import poll_alerts
@@ -45,7 +46,7 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     )
     assert printed[0].startswith("Batch ID: 0, ERROR count: ") and printed[1].startswith("ALERT! ")
     run("ingest --source {here}/topic --progress {here}/p3 --store {here}/store")
-    run("compact --store {here}/store")
+    run("compact {here}/store")
     store = LogStore(spark, str(tmp_path / "store"))
     assert store.logs().count() == 2 * len(payloads)
 
@@ -60,7 +61,7 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     assert set(store.current().folders.values()) == {"2025-06-12"}
     run("expire --store {here}/store --history {here}/history")
     assert store.logs().isEmpty()
-    folders = run("reclaimable --store {here}/store")
+    folders = run("reclaimable {here}/store")
     assert sorted(map(Path, folders)) == sorted(tmp_path.glob("store/data/*/log_date=*"))
     run("backfill --store {here}/store --archive {data}/log_archive.parquet --output {here}/bad")
     assert not store.logs().isEmpty()
@@ -70,6 +71,7 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     "command, job, sql",
     [
         ("monitor", TrailingMonitor, "trailing_alert_monitor"),
+        ("monitor --grace 600", TrailingMonitor, "trailing_alert_monitor"),
         ("monitor-producers", ProducerMonitor, "stream_producer_alerts"),
         ("monitor-transitions", TransitionMonitor, "stream_alert_transitions"),
         (
@@ -101,3 +103,50 @@ def test_any_job_runs_by_name(spark, run, tmp_path, odd_dir):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")), "offset_gaps", odd_dir)
     assert "ERROR" in "".join(run("run recent_errors --data {data}"))
     assert "ERROR" not in "".join(run("run recent_errors --data {data} --as-of 2030-01-01"))
+
+
+def test_an_alert_table_is_read_compacted_and_expired(spark, run, tmp_path, odd_dir):
+    run(f"monitor-producers {FROM_TOPIC} --output {{here}}")
+    run("compact {here}/alerts")
+    run("show {here}/alerts --save {here}/copy")
+    alerts = spark.read.parquet(str(tmp_path / "copy"))
+    assert_matches_sql(alerts, "stream_producer_alerts", odd_dir)
+    run("expire-days {here}/alerts --now 2025-06-12T03:00")
+    kept = bag(ProducerMonitor(spark, str(tmp_path)).read())
+    assert kept == bag(alerts.where("arrived_at >= TIMESTAMP '2025-06-11 00:00:00Z'"))
+    assert 0 < len(kept) < alerts.count()
+
+
+def test_a_saved_model_scores_like_a_fresh_one(spark, run, tmp_path, odd_dir):
+    run("load --logs {data}/all_logs.parquet --store {here}/store")
+    lessons = "--store {here}/store --tickets {data}/incidents.parquet --now 2025-06-09"
+    for kind, job, columns in [
+        ("levels", jobs.infer_log_levels, ["msg_id", "predicted_level"]),
+        ("incidents", jobs.incident_minute_scores, ["minute", "score"]),
+        ("early-warning", jobs.incident_early_warning, ["minute", "score"]),
+    ]:
+        model, result = f"{kind} --model {{here}}/{kind}", str(tmp_path / f"{kind}-result")
+        run(f"train {model} {lessons}")
+        run(f"predict {model} --captured {{data}}/log_topic.parquet --save {result}")
+        fresh = job(spark, odd_dir).withColumnRenamed("arrival_minute", "minute")
+        assert bag(spark.read.parquet(result).select(columns)) == bag(fresh.select(columns))
+    run(f"monitor-incidents {FROM_TOPIC} --model {{here}}/incidents --output {{here}}/live")
+    run("show {here}/live/scores --save {here}/live-result")
+    live, batch = (str(tmp_path / f"{name}-result") for name in ("live", "incidents"))
+    assert bag(spark.read.parquet(live)) == bag(spark.read.parquet(batch))
+
+
+def test_jobs_run_on_a_captured_topic_and_a_live_store(spark, run, tmp_path, odd_dir):
+    run(f"capture {FROM_TOPIC} --output {{here}}/log_topic.parquet")
+    run("load --logs {data}/all_logs.parquet --store {here}/all_logs")
+    run("run window_surprise_scores --data {here} --save {here}/scores")
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert_matches_sql(scores, "window_surprise_scores", odd_dir)
+
+
+def test_jobs_describe_themselves(run, tmp_path):
+    assert [line.partition(":")[0] for line in run("jobs")] == jobs.__all__
+    (tmp_path / "arguments").write_text("jobs\nalert_episodes\n")
+    assert run("@{here}/arguments")[0].startswith("alert_episodes: ")
+    with pytest.raises(SystemExit, match="no job missing"):
+        run("jobs missing")

@@ -89,6 +89,9 @@ def test_kafka_addresses_become_options():
         "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
+    tuned = topics.kafka_source_options(f"{address}?startingOffsets=latest&minPartitions=9")
+    assert (tuned["subscribe"], tuned["startingOffsets"]) == ("logs", "latest")
+    assert tuned["minPartitions"] == "9"
     with pytest.raises(ValueError):
         topics.kafka_source_options("kafka://a.invalid:9092")
 

@@ -42,7 +42,7 @@ def test_levels(spark, data_dir, given_dir):
 
 @pytest.mark.parametrize("examples, level", [([], "INFO"), ([("warning", "disk full")], "WARNING")])
 def test_levels_with_next_to_nothing_to_learn_from(spark, examples, level):
-    model = LevelModel(spark.createDataFrame(examples, "log_level string, message string"))
+    model = LevelModel.learn(spark.createDataFrame(examples, "log_level string, message string"))
     rows = spark.createDataFrame([("",), ("never seen",)], "message string")
     assert bag(model.predict(rows).select("predicted_level")) == {(level,): 2}
 

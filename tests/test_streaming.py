@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.support import assert_matches_sql, bag, expected, failing_once
+from tests.support import Interrupted, assert_matches_sql, bag, expected, failing_once
 from tripline import jobs
 from tripline.operators.patterns import PatternRules
 from tripline.operators.trailing import AlertRule
+from tripline.plans.learning.incidents import IncidentDetector
 from tripline.sources.console import Console
 from tripline.sources.datasets import read_table
 from tripline.sources.filesystem import Folder
@@ -30,10 +34,12 @@ from tripline.streaming.monitor import (
     TrailingMonitor,
     TransitionMonitor,
 )
+from tripline.streaming.ordering import ReorderBuffer
 from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts, burst_updates
 from tripline.streaming.runner import start, start_parquet, to_records
+from tripline.streaming.scores import IncidentScores
 from tripline.streaming.summaries import HourlySummary, WindowCounts
-from tripline.streaming.timeouts import ErrorBursts, PaymentWatch
+from tripline.streaming.timeouts import ErrorBursts, PaymentWatch, SilenceWatch
 
 
 class Feed:
@@ -236,3 +242,54 @@ def test_the_live_monitor_judges_by_the_wall_clock(spark, tmp_path):
     assert tuple(trailing)[:4] == ("trailing", None, 20, 3)
     raised_at = datetime.fromisoformat(f"{trailing.alert_line.split('Timestamp: ')[1]}Z")
     assert now <= raised_at <= datetime.now(timezone.utc)
+
+
+def test_silences(spark, feed, odd_dir):
+    watch = SilenceWatch(spark, feed.output)
+    feed.run(watch.process)
+    assert_matches_sql(watch.read(), "stream_producer_silences", odd_dir)
+
+
+def test_a_silence_is_reported_while_it_lasts(spark, tmp_path):
+    watch, seen = SilenceWatch(spark, str(tmp_path), longer_than_seconds=60), []
+    for number, (producer, second) in enumerate([(1, 0), (None, 60), (None, 61), (1, 70)]):
+        arrival = f"{producer or 'NULL'} + 0L AS producer_id", f"timestamp_seconds({second})"
+        message = spark.range(1).selectExpr(*arrival).toDF("producer_id", "arrived_at")
+        watch.process(message, Step("writer", number))
+        seen.append(list(bag(watch.read().selectExpr("silence_us / 1e6", "isnull(resumed_at)"))))
+    assert seen == [[], [], [(61, True)], [(70, False)]]
+
+
+def test_incident_scores_equal_a_plain_calculation(spark, feed, odd_dir):
+    # The log-odds are those of the records of one minute and the errors of fifteen.
+    scores = IncidentScores(spark, feed.output, IncidentDetector(-2.0, [0.5, *[0.0] * 7, 0.25]))
+    feed.run(scores.process)
+    records, errors = Counter(), Counter()
+    for record in expected("topic_records", odd_dir).to_pylist():
+        minute = record["arrived_at"].replace(second=0, microsecond=0)
+        records[minute] += 1
+        errors[minute] += (record["log_level"] or "").upper() == "ERROR"
+    assert bag(scores.read().drop("score")) == Counter(records.items())
+    for minute, count, score in bag(scores.read()):
+        recent = sum(errors[minute - timedelta(minutes=age)] for age in range(15))
+        log_odds = -2 + 0.5 * math.log1p(count) + 0.25 * math.log1p(recent)
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_a_lagging_partition_changes_no_alert(spark, tmp_path, odd_dir, monkeypatch):
+    messages = pq.read_table(f"{odd_dir}/log_topic.parquet")
+    lag = pc.multiply(messages["topic_partition"], 600_000_000)
+    read_at = pc.add(messages["arrived_at"].cast("int64"), lag)
+    pq.write_table(messages.append_column("read_at", read_at), tmp_path / "log_topic.parquet")
+    feed = Feed(spark, tmp_path, str(tmp_path), order="read_at")
+    monitor = TrailingMonitor(spark, feed.output)
+    buffer = ReorderBuffer(spark, f"{feed.output}/waiting", monitor.process, grace_seconds=1_200)
+    feed.run(buffer.process)
+    assert 0 < buffer.waiting.read().count() < 200
+    monkeypatch.setattr(ErrorWindow, "advance", failing_once(ErrorWindow.advance))
+    with pytest.raises(Interrupted):
+        buffer.flush()
+    buffer.flush()
+    assert buffer.waiting.read().isEmpty()
+    assert_matches_sql(monitor.read(), "trailing_alert_monitor", odd_dir)
+    assert bag(monitor.alert_log.read()) == bag(monitor.read().select("alert_line"))

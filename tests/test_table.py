@@ -8,7 +8,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import Interrupted, failing_once
 from tripline.sources.alert_log import AlertLog
@@ -20,7 +19,7 @@ from tripline.sources.table import ConflictError, Partitioning, Step, Table
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    parity = Partitioning("parity", F.expr("string(id % 2)"))
+    parity = Partitioning("parity", "string(id % 2)")
     return lambda: Table(spark, str(tmp_path), "id bigint", parity)
 
 

@@ -28,6 +28,7 @@ from tripline.plans.diagnosis.context import error_context, payment_failures_aft
 from tripline.plans.diagnosis.incidents import (
     incident_detection_delay,
     incident_impact,
+    incident_signatures,
     unticketed_alert_runs,
 )
 from tripline.plans.diagnosis.outages import correlate_outages, root_cause_ranking
@@ -49,6 +50,7 @@ from tripline.plans.quality.payloads import (
     producer_resends,
     quarantine_bad_records,
 )
+from tripline.plans.quality.stalls import broker_stalls
 from tripline.plans.reports.messages import (
     approx_frequent_messages,
     search_logs,
@@ -85,8 +87,13 @@ from tripline.streaming.patterns import (
     stream_pattern_bursts,
 )
 from tripline.streaming.publish import publish_app_events
+from tripline.streaming.scores import stream_incident_scores
 from tripline.streaming.summaries import stream_hourly_upsert, stream_window_counts
-from tripline.streaming.timeouts import stream_error_bursts, stream_unrecovered_payments
+from tripline.streaming.timeouts import (
+    stream_error_bursts,
+    stream_producer_silences,
+    stream_unrecovered_payments,
+)
 
 __all__ = [
     "ingest_logs",
@@ -167,4 +174,8 @@ __all__ = [
     "unticketed_alert_runs",
     "producer_resends",
     "stack_frame_hotspots",
+    "broker_stalls",
+    "incident_signatures",
+    "stream_producer_silences",
+    "stream_incident_scores",
 ]

@@ -28,5 +28,9 @@ def count_sized_batches(records: DataFrame, batch_size: int, rule: AlertRule) ->
 
 
 def sized_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch alert as seen by a consumer that works off the topic fifty records at a time."""
+    """The batch alert as seen by a consumer that works off the topic fifty records at a time.
+
+    Returns each `batch_no`, from 0 in order of arrival, with its `first_msg_id`, `records`,
+    `error_count` and whether it would `alert`. The topic's own batches play no part.
+    """
     return count_sized_batches(read_records(spark, data_dir), 50, AlertRule())

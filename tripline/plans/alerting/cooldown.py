@@ -60,7 +60,12 @@ def apply_cooldown(alerts: DataFrame, cooldown_seconds: int) -> DataFrame:
 
 
 def alerts_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most one trailing alert per five minutes, each with the number held back after it."""
+    """At most one trailing alert per five minutes, each with the number held back after it.
+
+    Returns `msg_id`, `arrived_at` and `error_count` of the alerts that are sent, and how many were
+    `suppressed` after each. The wait is counted from the last alert sent, whatever happens
+    meanwhile.
+    """
     rule = AlertRule()
     counted = count_trailing_errors(read_records(spark, data_dir), rule.window_seconds)
     return apply_cooldown(counted.where(rule.reached()), cooldown_seconds=300)

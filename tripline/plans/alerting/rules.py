@@ -55,7 +55,11 @@ def evaluate_threshold_rules(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rule_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of every threshold rule, each with its own level, type, window and threshold."""
+    """The alerts of every threshold rule, each with its own level, type, window and threshold.
+
+    A rule is tested at each record that it counts. Returns `rule_id`, `msg_id`, `arrived_at` and
+    `match_count` wherever it fires. Unfinished rules are logged and skipped.
+    """
     rules = read_table(spark, data_dir, "threshold_rules")
     return evaluate_threshold_rules(read_records(spark, data_dir), rules)
 
@@ -83,7 +87,11 @@ def backtest_patterns(logs: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def pattern_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every pattern rule on stored history, to find broken, dead, noisy and redundant ones."""
+    """Try every pattern rule on stored history, to find broken, dead, noisy and redundant ones.
+
+    Returns each `rule_id` with whether it is `usable`, its `matches`, the `error_matches` among
+    them, the `sole_matches` that no other rule shares, `first_ts` and `last_ts`.
+    """
     rules = read_table(spark, data_dir, "pattern_rules")
     return backtest_patterns(read_table(spark, data_dir, "all_logs"), rules)
 
@@ -107,6 +115,10 @@ def find_uncovered(logs: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def uncovered_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of stored error that no pattern rule would catch."""
+    """The kinds of stored error that no pattern rule would catch.
+
+    Returns each such `template` with how many of its `errors` are `uncovered`, an `example` to
+    write a rule for, and the `last_ts` at which one slipped through.
+    """
     rules = read_table(spark, data_dir, "pattern_rules")
     return find_uncovered(read_table(spark, data_dir, "all_logs"), rules)

@@ -32,7 +32,11 @@ def errors_in_window(logs: DataFrame, now: datetime, window_seconds: int) -> Dat
 def recent_errors(
     spark: SparkSession, data_dir: str, now: datetime = utc("2025-06-09 00:00:00")
 ) -> DataFrame:
-    """The stored errors that are inside the five-minute alert window at `now`."""
+    """The stored errors that are inside the five-minute alert window at `now`.
+
+    Returns their four log columns. Errors dated after `now` are listed too, because the trailing
+    alert counts them.
+    """
     logs = read_table(spark, data_dir, "all_logs")
     return errors_in_window(logs, now, AlertRule().window_seconds)
 
@@ -49,7 +53,11 @@ def replay_alerts(logs: DataFrame, rule: AlertRule) -> DataFrame:
 
 
 def replay_stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing alert rule, replayed over stored history."""
+    """The trailing alert rule, replayed over stored history.
+
+    Returns each `log_ts` at which the last five minutes, both ends included, hold ten errors or
+    more, with the `row_count` of that time and the `error_count`.
+    """
     return replay_alerts(read_table(spark, data_dir, "all_logs"), AlertRule())
 
 
@@ -90,7 +98,11 @@ def log_polled_alerts(
 
 
 def polled_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll the stored table every minute; alert on more than ten errors in five minutes."""
+    """Poll the stored table every minute; alert on more than ten errors in five minutes.
+
+    Returns `window_end`, the time of the poll, and the `error_count` of the window that ends just
+    before it. Each alert is also written to an alert log.
+    """
     alert_log = AlertLog(spark, new_workspace(spark))
     return log_polled_alerts(read_table(spark, data_dir, "all_logs"), alert_log, AlertRule())
 
@@ -107,7 +119,11 @@ def explain_alerts(logs: DataFrame, rule: AlertRule, places: int = 3) -> DataFra
 
 
 def alert_top_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three kinds of error message behind each polled alert."""
+    """The three kinds of error message behind each polled alert.
+
+    Returns, for each alert's `window_end` and each `place`, the `template`, its `template_errors`,
+    and the window's whole `error_count`. Ties go to the template that sorts first.
+    """
     return explain_alerts(read_table(spark, data_dir, "all_logs"), AlertRule())
 
 
@@ -131,7 +147,11 @@ def share_alerts(
 
 
 def error_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when errors make up most rows of both the last five minutes and the last hour."""
+    """Alert when errors make up most rows of both the last five minutes and the last hour.
+
+    Unlike a fixed count, a share means the same at any traffic; ten errors are still the minimum.
+    Returns `window_end`, `short_rows`, `short_errors`, `long_rows` and `long_errors`.
+    """
     return share_alerts(read_table(spark, data_dir, "all_logs"), AlertRule())
 
 
@@ -162,5 +182,9 @@ def score_spikes(logs: DataFrame, baseline_minutes: int = 60) -> DataFrame:
 
 
 def error_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each minute's stored errors, per log type, stand out from the hour before."""
+    """How far each minute's stored errors, per log type, stand out from the hour before.
+
+    Returns each `log_type` and `log_minute` that has `errors`, with the `baseline_mean` and
+    `baseline_sd` of the sixty minutes before, and the resulting `score`.
+    """
     return score_spikes(read_table(spark, data_dir, "all_logs"))

@@ -29,7 +29,11 @@ def with_status_lines(records: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def trailing_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute error count at every timed record of the topic."""
+    """The five-minute error count at every timed record of the topic.
+
+    Returns `msg_id`, `arrived_at`, `error_count` and the `status_line` that the monitor would
+    print. A record sees itself and what arrived before it; `msg_id` orders records of one instant.
+    """
     return with_status_lines(read_records(spark, data_dir), AlertRule().window_seconds)
 
 
@@ -62,7 +66,12 @@ def find_episodes(records: DataFrame, rule: AlertRule) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's flood of per-record alerts, collapsed into episodes."""
+    """The topic's flood of per-record alerts, collapsed into episodes.
+
+    Returns each episode's `first_msg_id`, `started_at`, `last_alert_at`, number of `alerts` and
+    `peak_count`. `resolved_at` is the arrival of the calm record that ended it, null while it
+    lasts.
+    """
     return find_episodes(read_records(spark, data_dir), AlertRule())
 
 
@@ -104,7 +113,11 @@ def sweep_settings(
 
 
 def alert_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How noisy the trailing alert would be under twenty combinations of window and threshold."""
+    """How noisy the trailing alert would be under twenty combinations of window and threshold.
+
+    Returns each `window_seconds` and `threshold` with the number of `alerts`, of `episodes` and of
+    `alert_minutes`, which are 0 for a setting that never fires.
+    """
     records = read_records(spark, data_dir)
     return sweep_settings(records, (60, 300, 900, 3_600), (5, 10, 100, 1_000, 10_000))
 
@@ -139,7 +152,11 @@ def compare_alerts(records: DataFrame, rule: AlertRule) -> DataFrame:
 
 
 def batch_versus_trailing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the micro-batch alert and the trailing alert agree and disagree on the topic."""
+    """Where the micro-batch alert and the trailing alert agree and disagree on the topic.
+
+    Returns each `batch_id` with its `batch_errors`, its `trailing_alerts` and a `verdict`: both,
+    batch_only, trailing_only or neither.
+    """
     return compare_alerts(read_records(spark, data_dir), AlertRule())
 
 
@@ -171,5 +188,9 @@ def count_phantom_alerts(records: DataFrame, rule: AlertRule, ahead_seconds: int
 
 
 def phantom_alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each hour's trailing alerts are owed to errors dated in the future."""
+    """How many of each hour's trailing alerts are owed to errors dated in the future.
+
+    Returns each `arrival_hour` with its `alerts`, the `phantom_alerts` that credible errors alone
+    would not have raised, and `peak_phantom_errors`.
+    """
     return count_phantom_alerts(read_records(spark, data_dir), AlertRule())

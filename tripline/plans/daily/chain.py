@@ -93,6 +93,11 @@ def _count_levels(**tables: DataFrame) -> DataFrame:
 def daily_run(
     spark: SparkSession, data_dir: str, now: datetime = utc("2025-06-13 00:30:00")
 ) -> DataFrame:
-    """Run the chain over the application events and a store of the logs; report by log level."""
+    """Run the chain over the application events and a store of the logs; report by log level.
+
+    Returns a balance for each spelling of `log_level`: `rows_before` plus `ingested` equals
+    `deleted` plus `rows_after`. `alerts` tells how many of the ingested records raised the trailing
+    alert.
+    """
     chain = DailyChain(load_store(spark, data_dir), new_workspace(spark))
     return chain.run(stream_table(spark, data_dir, "app_events"), now)

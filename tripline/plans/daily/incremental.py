@@ -79,7 +79,12 @@ class IncrementalRuns:
 
 
 def daily_runs_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work through the topic day by day, on top of a store of the logs; report each run."""
+    """Work through the topic day by day, on top of a store of the logs; report each run.
+
+    Returns `run_at`, the midnight at which a run is due, with the records `ingested`, their
+    `alerts`, the rows `deleted` and the `rows_after`. The error window carries over from one run to
+    the next.
+    """
     runs = IncrementalRuns(load_store(spark, data_dir), new_workspace(spark))
     runs.catch_up(read_table(spark, data_dir, "log_topic"))
     return runs.runs.read()

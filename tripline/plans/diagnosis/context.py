@@ -38,7 +38,11 @@ def onset_context(messages: DataFrame, steps: int = 3) -> DataFrame:
 
 
 def error_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three records that each producer logged just before it began to fail."""
+    """The three records that each producer logged just before it began to fail.
+
+    Returns the first error's `msg_id` and `producer_id` and, for `steps_back` from 1 to 3, the
+    earlier record's `context_msg_id`, `context_level` and `context_message`.
+    """
     return onset_context(read_table(spark, data_dir, "log_topic"))
 
 
@@ -78,5 +82,9 @@ def attach_server_errors(records: DataFrame, within_seconds: int = 300) -> DataF
 
 
 def payment_failures_after_server_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed payment of the topic with the latest server error of the five minutes before."""
+    """Each failed payment of the topic with the latest server error of the five minutes before.
+
+    Returns the failure's `msg_id`, `order_id` and `log_ts`, and the server error's `error_msg_id`,
+    `error_message` and distance `gap_seconds`, or nulls if there was none.
+    """
     return attach_server_errors(read_records(spark, data_dir))

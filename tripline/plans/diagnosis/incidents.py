@@ -9,6 +9,7 @@ from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
 from tripline.functions.times import MICROS, MINUTE, bucket_number, micros_between
 from tripline.operators.joins import join_intervals
+from tripline.operators.ranking import top_places
 from tripline.operators.records import read_records
 from tripline.operators.timeline import Timeline
 from tripline.operators.trailing import AlertRule
@@ -27,18 +28,22 @@ def _closed(incidents: DataFrame) -> DataFrame:
     return incidents.where("closed_at > opened_at").select("incident_id", "opened_at", "closed_at")
 
 
+def _with_lead_up(tickets: DataFrame) -> DataFrame:
+    """Add `since`: the start of the equally long span that ends as the ticket opens."""
+    length = micros_between("opened_at", "closed_at")
+    return tickets.withColumn("since", F.timestamp_micros(F.unix_micros("opened_at") - length))
+
+
 def measure_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per closed ticket: its records, errors and failed orders, and errors in as long before."""
     tickets = _closed(incidents)
-    length = micros_between("opened_at", "closed_at")
-    since = F.timestamp_micros(F.unix_micros("opened_at") - length)
     failed_order = F.when(forms.is_failed(), forms.order_id()).alias("order_id")
     ticks = logs.groupBy("log_ts", failed_order).agg(
         F.count("*").alias("rows"), F.count_if(is_error()).alias("errors")
     )
     during = F.col("log_ts") >= F.col("opened_at")
     impact = (
-        join_intervals(ticks, "log_ts", tickets.withColumn("since", since), "since", "closed_at")
+        join_intervals(ticks, "log_ts", _with_lead_up(tickets), "since", "closed_at")
         .where("log_ts < closed_at")
         .groupBy("incident_id")
         .agg(
@@ -52,11 +57,45 @@ def measure_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors and affected orders during each incident, against the equally long time before."""
+    """Errors and affected orders during each incident, against the equally long time before.
+
+    Stored rows and the topic are taken together. Returns each closed ticket's `incident_id` with
+    its `records`, `errors`, distinct `failed_orders` and `errors_before`.
+    """
     logs = read_pooled_logs(spark, data_dir)
     return measure_impact(logs, read_table(spark, data_dir, "incidents"))
 
 
+def find_signatures(logs: DataFrame, incidents: DataFrame, places: int = 3) -> DataFrame:
+    """Per closed ticket, the error templates that rose most against as long a time before."""
+    errors = logs.where(is_error()).dropna(subset="message")
+    ticks = errors.groupBy("log_ts", forms.template().alias("template")).count()
+    during, count = F.col("log_ts") >= F.col("opened_at"), F.col("count")
+    rising = (
+        join_intervals(ticks, "log_ts", _with_lead_up(_closed(incidents)), "since", "closed_at")
+        .where("log_ts < closed_at")
+        .groupBy("incident_id", "template")
+        .agg(
+            F.sum(F.when(during, count).otherwise(0)).alias("errors"),
+            F.sum(F.when(during, 0).otherwise(count)).alias("errors_before"),
+        )
+        .where("errors > errors_before")
+    )
+    by_rise = [F.col("errors_before") - F.col("errors"), "template"]
+    ranked = top_places(rising, ["incident_id"], by_rise, places)
+    return ranked.select("incident_id", "place", "template", "errors", "errors_before")
+
+
+def incident_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of error that mark each incident, to recognize the next one of its sort.
+
+    Returns, for each closed ticket's `incident_id` and `place` from 1 to 3, the `template` with its
+    `errors` during the ticket and its `errors_before`.
+    """
+    logs = read_pooled_logs(spark, data_dir)
+    return find_signatures(logs, read_table(spark, data_dir, "incidents"))
+
+
 def measure_detection(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per closed ticket: how many polled alerts fell within it, and how soon the first did."""
     tickets = _closed(incidents)
@@ -74,7 +113,11 @@ def measure_detection(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def incident_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which incidents the polled alert rule would have detected, and how quickly."""
+    """Which incidents the polled alert rule would have detected, and how quickly.
+
+    Returns each closed ticket's `incident_id` with the number of `alerts` while it was open,
+    `first_alert_at` and `delay_seconds`. The last two are null for a missed incident.
+    """
     alerts = poll_alerts(read_pooled_logs(spark, data_dir), AlertRule())
     return measure_detection(alerts, read_table(spark, data_dir, "incidents"))
 
@@ -106,6 +149,10 @@ def find_unticketed_runs(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def unticketed_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts that no ticket accounts for: false alarms, or outages that nobody recorded."""
+    """Alerts that no ticket accounts for: false alarms, or outages that nobody recorded.
+
+    Returns each run of consecutive polled alerts, from `first_alert_at` to `last_alert_at`, with
+    the number of `alerts` and the `peak_count`.
+    """
     alerts = poll_alerts(read_pooled_logs(spark, data_dir), AlertRule())
     return find_unticketed_runs(alerts, read_table(spark, data_dir, "incidents"))

@@ -64,7 +64,12 @@ def find_outages(records: DataFrame, gap_seconds: int = 60, min_errors: int = 10
 
 
 def correlate_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's errors, grouped into outages by the producers and templates that they share."""
+    """The topic's errors, grouped into outages by the producers and templates that they share.
+
+    Errors are linked if they share either within a minute. Returns each outage of ten errors or
+    more: `outage_id` (its least `msg_id`), `started_at`, `ended_at`, `errors`, `producers` and
+    `templates`.
+    """
     return find_outages(read_records(spark, data_dir))
 
 
@@ -89,5 +94,9 @@ def rank_causes(records: DataFrame, gap_seconds: int = 60, iterations: int = 20)
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's kinds of error, scored by how often chains of other errors lead back to them."""
+    """The topic's kinds of error, scored by how often chains of other errors lead back to them.
+
+    Returns each `template` that precedes or follows another within a minute, the number of its
+    direct `followers`, and its PageRank `score`. Scores sum to 1.
+    """
     return rank_causes(read_records(spark, data_dir))

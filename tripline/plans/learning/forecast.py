@@ -49,5 +49,9 @@ def forecast_day(
 def forecast_hourly_volume(
     spark: SparkSession, data_dir: str, day_start: datetime = utc("2025-06-08")
 ) -> DataFrame:
-    """Forecast a day's routine volume from the stored days before it, next to what came."""
+    """Forecast a day's routine volume from the stored days before it, next to what came.
+
+    Returns the day's 24 values of `log_hour`, each with the `actual` number of INFO rows and the
+    `forecast`, which never looks at that day.
+    """
     return forecast_day(read_table(spark, data_dir, "all_logs"), day_start)

@@ -1,157 +1,168 @@
-"""Learning from past tickets how incidents look in the logs, and how they announce themselves.
-
-Both models are logistic regressions on one row per minute. A minute's features come only from
-that minute and earlier ones, so its score can be had as soon as it ends.
-"""
+"""Learning from past tickets how incidents look in the logs, and how they announce themselves."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.levels import WARNING, has_level, is_error
-from tripline.functions.messages import without_digits
-from tripline.functions.times import MICROS, MINUTE, bucket_start, instant, shifted, utc
-from tripline.operators.joins import join_intervals, salted_join
+from tripline.functions.times import instant, shifted, utc
+from tripline.operators.joins import salted_join
 from tripline.operators.records import read_records
-from tripline.operators.series import in_blocks
+from tripline.plans.learning.minutes import (
+    COUNTS,
+    MinuteClassifier,
+    count_minute_templates,
+    count_minutes,
+    with_features,
+    with_label,
+)
 from tripline.sources.datasets import read_table
 from tripline.sources.scratch import materialize
 
-_COUNTS = ("records", "warnings", "errors")
-_SPAN_MINUTES = (1, 5, 15)
+LEARN_BEFORE = utc("2025-06-09")
+LEAD_SECONDS = 900
+
 # A template counts as if it had also been seen in this many ordinary minutes.
 _PRIOR_MINUTES = 10
-_LEARN_BEFORE = utc("2025-06-09")
-
-
-def _counts(counted: Column) -> list[Column]:
-    tests = (counted, counted & has_level(WARNING), counted & is_error())
-    return [F.count_if(test).alias(name) for test, name in zip(tests, _COUNTS)]
 
 
-def _count_minutes(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy(bucket_start(time, MINUTE).alias("minute")).agg(*_counts(F.lit(True)))
+def _ticket_spans(incidents: DataFrame) -> DataFrame:
+    return incidents.select("opened_at", "closed_at").toDF("since", "until")
 
 
-def _count_templates(rows: DataFrame, time: str) -> DataFrame:
-    """A row per minute and `template` of any line of a message; records count at their first."""
-    lines = F.posexplode_outer(F.split(without_digits("message"), "\n"))
-    return (
-        rows.select(time, "log_level", lines.alias("line_no", "template"))
-        .groupBy(bucket_start(time, MINUTE).alias("minute"), "template")
-        .agg(*_counts(F.coalesce("line_no", F.lit(0)) == 0))
-    )
-
+def _lead_spans(incidents: DataFrame, lead_seconds: int) -> DataFrame:
+    return incidents.select(shifted("opened_at", -lead_seconds), "opened_at").toDF("since", "until")
 
-def _with_features(minutes: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Add the array `features`: the logarithm of each signal's sum over each recent span."""
 
-    def features(ordered: WindowSpec) -> dict[str, Column]:
-        spans = [ordered.rangeBetween((1 - span) * MINUTE * MICROS, 0) for span in _SPAN_MINUTES]
-        sums = [F.log1p(F.sum(signal).over(span)) for span in spans for signal in signals]
-        return {"features": F.array(*sums)}
+def _before(rows: DataFrame, time: str, cutoff: datetime) -> DataFrame:
+    return rows.where(F.col(time) < instant(cutoff))
 
-    return in_blocks(minutes, "minute", max(_SPAN_MINUTES) * MINUTE, features)
 
+class IncidentDetector(MinuteClassifier):
+    """Tells from recent counts of records, warnings and errors whether an incident is under way."""
 
-def _with_label(minutes: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add `label`: whether the minute starts in one of the `spans`, from `since` until `until`."""
-    minutes = materialize(minutes)
-    covered = (
-        join_intervals(minutes.select("minute"), "minute", spans, "since", "until")
-        .where("minute < until")
-        .groupBy("minute")
-        .agg(F.lit(True).alias("label"))
-    )
-    return minutes.join(covered, "minute", "left").fillna({"label": False})
+    @classmethod
+    def learn(cls, history: DataFrame, incidents: DataFrame, before: datetime) -> IncidentDetector:
+        """Learn from the stored rows and the tickets that are dated `before` that time."""
+        minutes = with_features(count_minutes(_before(history, "log_ts", before), "log_ts"))
+        return cls.fit(with_label(minutes, _ticket_spans(_before(incidents, "opened_at", before))))
 
+    def score_counts(self, minutes: DataFrame) -> DataFrame:
+        """`minute`, `records` and `score` for each row of `count_minutes`."""
+        return with_features(minutes).select("minute", "records", self.probability().alias("score"))
 
-def _fit_score(examples: DataFrame) -> Column:
-    """Learn `label` from `features`; return the probability as an expression on `features`."""
-    examples = materialize(examples.select(F.col("label").cast("double"), "features"))
-    share = examples.agg(F.avg("label")).first()[0] or 0.0
-    if share in (0.0, 1.0):
-        return F.lit(share)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
-    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    # Cutting the weights short hides the order in which partial sums happened to be added.
-    intercept, *weights = (round(float(w), 5) for w in (model.intercept, *model.coefficients))
-    terms = " + ".join(f"features[{index}] * {weight}D" for index, weight in enumerate(weights))
-    return 1 / (1 + F.exp(-(F.expr(terms) + intercept)))
+    def predict(self, records: DataFrame) -> DataFrame:
+        """Score each minute in which `records` arrived."""
+        return self.score_counts(count_minutes(records, "arrived_at"))
 
 
 def score_incident_minutes(
     history: DataFrame, incidents: DataFrame, records: DataFrame, learn_before: datetime
 ) -> DataFrame:
-    """For each minute in which `records` arrived, how likely an incident is under way."""
-    cutoff = instant(learn_before)
-    spans = incidents.selectExpr("opened_at AS since", "closed_at AS until")
-    history = history.where(F.col("log_ts") < cutoff)
-    past = _with_features(_count_minutes(history, "log_ts"), _COUNTS)
-    score = _fit_score(_with_label(past, spans.where(F.col("since") < cutoff)))
-    present = _with_features(_count_minutes(records, "arrived_at"), _COUNTS)
-    return (
-        _with_label(present, spans)
-        .select("minute", "records", "label", score)
-        .toDF("arrival_minute", "records", "in_incident", "score")
+    """Try an `IncidentDetector` on `records`: each minute's score next to what tickets say."""
+    scores = IncidentDetector.learn(history, incidents, learn_before).predict(records)
+    return with_label(scores, _ticket_spans(incidents)).selectExpr(
+        "minute AS arrival_minute", "records", "label AS in_incident", "score"
     )
 
 
 def incident_minute_scores(
-    spark: SparkSession, data_dir: str, learn_before: datetime = _LEARN_BEFORE
+    spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
-    """Learn from stored logs and past tickets, and score every minute of the topic."""
+    """Learn from stored logs and past tickets, and score every minute of the topic.
+
+    Returns each `arrival_minute` with its `records`, the probability `score`, and whether tickets
+    say that it was `in_incident`, to judge the score by.
+    """
     history, incidents = (read_table(spark, data_dir, name) for name in ("all_logs", "incidents"))
     return score_incident_minutes(history, incidents, read_records(spark, data_dir), learn_before)
 
 
 def _learn_omens(counts: DataFrame, spans: DataFrame) -> DataFrame:
     """Each template's `omen`: how much likelier than usual a minute that has it is in a span."""
-    minutes = _with_label(counts.select("minute").distinct(), spans)
+    minutes = with_label(counts.select("minute").distinct(), spans)
     usual = minutes.agg(F.avg(F.col("label").cast("double"))).first()[0] or 1.0
     lift = (F.count_if("label") / usual + _PRIOR_MINUTES) / (F.count("*") + _PRIOR_MINUTES)
     omen = F.pow(F.log(F.greatest(lift, F.lit(1.0))), 2).alias("omen")
     return salted_join(counts, minutes, ["minute"]).groupBy("template").agg(omen).where("omen > 0")
 
 
+def _omen_features(counts: DataFrame, omens: DataFrame) -> DataFrame:
+    """Each minute's features, with its strongest omen as one more signal."""
+    minutes = (
+        counts.join(omens, "template", "left")
+        .groupBy("minute")
+        .agg(*(F.sum(name).alias(name) for name in COUNTS), F.max("omen").alias("omen"))
+    )
+    return with_features(minutes.fillna({"omen": 0}), [*COUNTS, "omen"])
+
+
+@dataclass(frozen=True)
+class EarlyWarning:
+    """Tells from counts and message text whether a ticket is about to open.
+
+    `omens` has a row for each template that tends to precede tickets. It stays a table and is
+    joined, since there is no bound on the number of templates.
+    """
+
+    omens: DataFrame
+    classifier: MinuteClassifier
+
+    @classmethod
+    def learn(
+        cls,
+        history: DataFrame,
+        incidents: DataFrame,
+        before: datetime,
+        lead_seconds: int = LEAD_SECONDS,
+    ) -> EarlyWarning:
+        """Learn from the stored rows and the tickets that are dated `before` that time."""
+        spans = _lead_spans(_before(incidents, "opened_at", before), lead_seconds)
+        counts = materialize(count_minute_templates(_before(history, "log_ts", before), "log_ts"))
+        omens = materialize(_learn_omens(counts, spans))
+        return cls(omens, MinuteClassifier.fit(with_label(_omen_features(counts, omens), spans)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> EarlyWarning:
+        """The model that `save` wrote."""
+        classifier = MinuteClassifier.load(spark, f"{path}/classifier")
+        return cls(spark.read.parquet(f"{path}/omens"), classifier)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.omens.write.parquet(f"{path}/omens")
+        self.classifier.save(spark, f"{path}/classifier")
+
+    def predict(self, records: DataFrame) -> DataFrame:
+        """The `score` of each `minute` in which `records` arrived."""
+        minutes = _omen_features(count_minute_templates(records, "arrived_at"), self.omens)
+        return minutes.select("minute", self.classifier.probability().alias("score"))
+
+
 def warn_of_incidents(
     history: DataFrame,
     incidents: DataFrame,
     records: DataFrame,
     learn_before: datetime,
-    lead_seconds: int = 900,
+    lead_seconds: int = LEAD_SECONDS,
 ) -> DataFrame:
-    """For each minute in which `records` arrived, how likely a ticket is about to open."""
-    cutoff = instant(learn_before)
-    lead_start = shifted("opened_at", -lead_seconds)
-    spans = incidents.select(lead_start, "opened_at").toDF("since", "until")
-    past_spans = spans.where(F.col("until") < cutoff)
-    past = materialize(_count_templates(history.where(F.col("log_ts") < cutoff), "log_ts"))
-    omens = materialize(_learn_omens(past, past_spans))
-
-    def describe(counts: DataFrame) -> DataFrame:
-        minutes = (
-            counts.join(omens, "template", "left")
-            .groupBy("minute")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.max("omen").alias("omen"))
-        )
-        return _with_features(minutes.fillna({"omen": 0}), [*_COUNTS, "omen"])
-
-    score = _fit_score(_with_label(describe(past), past_spans))
-    present = _with_label(describe(_count_templates(records, "arrived_at")), spans)
-    scored = present.select("minute", "label", score)
-    return scored.toDF("arrival_minute", "incident_ahead", "score")
+    """Try an `EarlyWarning` on `records`: each minute's score next to what tickets say."""
+    scores = EarlyWarning.learn(history, incidents, learn_before, lead_seconds).predict(records)
+    return with_label(scores, _lead_spans(incidents, lead_seconds)).selectExpr(
+        "minute AS arrival_minute", "label AS incident_ahead", "score"
+    )
 
 
 def incident_early_warning(
-    spark: SparkSession, data_dir: str, learn_before: datetime = _LEARN_BEFORE
+    spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
-    """Learn which messages precede tickets, and warn up to fifteen minutes ahead on the topic."""
+    """Learn which messages precede tickets, and warn up to fifteen minutes ahead on the topic.
+
+    Returns each `arrival_minute` with the probability `score`, and whether a ticket did open that
+    soon (`incident_ahead`), to judge the score by.
+    """
     history, incidents = (read_table(spark, data_dir, name) for name in ("all_logs", "incidents"))
     return warn_of_incidents(history, incidents, read_records(spark, data_dir), learn_before)

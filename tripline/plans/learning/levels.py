@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +17,14 @@ from tripline.sources.scratch import materialize
 
 # Words are hashed to this many features, which fixes the model's size whatever the vocabulary.
 _FEATURES = 1 << 15
+_LEVELS = [INFO, WARNING, ERROR]
+_PRIOR_WEIGHT = 1e-6
 
 
 def usable_level() -> Column:
     """The level in upper case if it is INFO, WARNING or ERROR, else null."""
     level = F.upper("log_level")
-    return F.when(level.isin(INFO, WARNING, ERROR), level)
+    return F.when(level.isin(_LEVELS), level)
 
 
 def _words() -> Column:
@@ -27,35 +32,56 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(r"\p{L}+"), 0))
 
 
+@dataclass(frozen=True)
 class LevelModel:
     """A naive Bayes classifier on the words of a message. With nothing to learn from, says INFO."""
 
-    def __init__(self, logs: DataFrame):
-        examples = materialize(
-            logs.select(usable_level().alias("level"), "message")
+    pipeline: PipelineModel
+
+    @classmethod
+    def learn(cls, logs: DataFrame) -> LevelModel:
+        """Learn from the rows that have a message and a usable level."""
+        # Equal sets of words become one weighted example. Every level gets one without words.
+        priors = logs.sparkSession.range(len(_LEVELS), numPartitions=1).select(
+            F.col("id").alias("label"),
+            F.array().cast("array<string>").alias("words"),
+            (_PRIOR_WEIGHT / (F.col("id") + 1)).alias("count"),
+        )
+        label = F.array_position(F.lit(_LEVELS), usable_level()) - 1
+        examples = (
+            logs.select(label.alias("label"), "message")
             .dropna()
-            .groupBy("level", _words().alias("words"))
+            .groupBy("label", _words().alias("words"))
             .count()
         )
-        self._levels = sorted(level for (level,) in examples.select("level").distinct().collect())
-        self._hashing = HashingTF(numFeatures=_FEATURES, inputCol="words", outputCol="features")
-        if self._levels:
-            label = F.array_position(F.lit(self._levels), F.col("level")) - 1
-            labelled = self._hashing.transform(examples.withColumn("label", label))
-            bayes = NaiveBayes(weightCol="count", smoothing=0.1).fit(labelled)
-            self._bayes = bayes.setRawPredictionCol("").setProbabilityCol("")
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_level` to rows that have a message."""
-        if not self._levels:
-            return rows.withColumn("predicted_level", F.lit(INFO))
-        scored = self._bayes.transform(self._hashing.transform(rows.withColumn("words", _words())))
-        level = F.get(F.lit(self._levels), F.col("prediction").cast("int"))
-        return scored.select(*rows.columns, level.alias("predicted_level"))
+        stages = [
+            HashingTF(numFeatures=_FEATURES, inputCol="words", outputCol="features"),
+            NaiveBayes(weightCol="count", smoothing=0.1, rawPredictionCol="", probabilityCol=""),
+        ]
+        return cls(Pipeline(stages=stages).fit(materialize(examples.unionByName(priors))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LevelModel:
+        """The model that `save` wrote."""
+        return cls(PipelineModel.read().session(spark).load(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.pipeline.write().session(spark).save(path)
+
+    def predict(self, records: DataFrame) -> DataFrame:
+        """The records that have a message, with their `predicted_level`."""
+        worded = records.dropna(subset="message").withColumn("words", _words())
+        level = F.get(F.lit(_LEVELS), F.col("prediction").cast("int")).alias("predicted_level")
+        return self.pipeline.transform(worded).select(*records.columns, level)
 
 
 def infer_log_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn severity from the stored messages, and suggest a level for each one in the topic."""
-    model = LevelModel(read_table(spark, data_dir, "all_logs"))
-    predicted = model.predict(read_records(spark, data_dir).dropna(subset="message"))
+    """Learn severity from the stored messages, and suggest a level for each one in the topic.
+
+    Returns `msg_id`, the `logged_level` if it is usable, and the `predicted_level`, which depends
+    on the message alone.
+    """
+    model = LevelModel.learn(read_table(spark, data_dir, "all_logs"))
+    predicted = model.predict(read_records(spark, data_dir))
     return predicted.select("msg_id", usable_level().alias("logged_level"), "predicted_level")

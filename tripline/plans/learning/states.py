@@ -40,5 +40,9 @@ def cluster_windows(logs: DataFrame, window_seconds: int = 300, states: int = 5)
 
 
 def cluster_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the five-minute windows of the stored logs into five operating states."""
+    """Sort the five-minute windows of the stored logs into five operating states.
+
+    Returns each `window_start` with its `error_share`, `warning_share`, `payment_share` and
+    `activity_share`, and the `state_id` of its cluster. Every run gives the same states.
+    """
     return cluster_windows(read_table(spark, data_dir, "all_logs"))

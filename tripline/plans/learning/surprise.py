@@ -38,5 +38,9 @@ def score_surprise(history: DataFrame, records: DataFrame, window_seconds: int =
 
 
 def window_surprise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each five minutes of the topic against the stored logs."""
+    """Score each five minutes of the topic against the stored logs.
+
+    Returns each `window_start` with its `messages`, those of a template that is `unseen` in the
+    store, and the `surprise`, which is higher the rarer the templates are.
+    """
     return score_surprise(read_table(spark, data_dir, "all_logs"), read_records(spark, data_dir))

@@ -107,6 +107,10 @@ def assign_templates(logs: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def mine_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn templates from the stored messages, and give every row with a message its own."""
+    """Learn templates from the stored messages, and give every row with a message its own.
+
+    Returns the four log columns with `template_id` and `template`, in which `<*>` marks a variable
+    word.
+    """
     logs = read_table(spark, data_dir, "all_logs")
     return assign_templates(logs, learn_templates(logs))

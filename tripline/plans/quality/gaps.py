@@ -62,7 +62,11 @@ def find_offset_gaps(
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of messages missing from the captured topic, and what redelivery recovers."""
+    """The runs of messages missing from the captured topic, and what redelivery recovers.
+
+    Returns each gap of a `topic_partition`, from `first_missing` to `last_missing`, with the number
+    of offsets `missing` and of those `recovered`.
+    """
     redelivered = read_table(spark, data_dir, "log_redelivery")
     return find_offset_gaps(read_table(spark, data_dir, "log_topic"), redelivered)
 
@@ -83,5 +87,10 @@ def find_silences(messages: DataFrame, longer_than_seconds: int = HOUR) -> DataF
 
 
 def producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producers that sent nothing for over an hour."""
+    """The producers that sent nothing for over an hour.
+
+    Returns `producer_id`, the arrival before the pause (`silent_from`), the one after it
+    (`resumed_at`, null if it still lasts) and its length `silence_us`. A dead producer logs no
+    errors, so no other alert notices it.
+    """
     return find_silences(read_table(spark, data_dir, "log_topic"))

@@ -34,7 +34,11 @@ def classify_lags(records: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def arrival_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each hour's records come too late for the five-minute alert window."""
+    """How many of each hour's records come too late for the five-minute alert window.
+
+    Returns each `arrival_hour` with its `records`, split into `untimed`, `future_dated`, `in_time`
+    and `too_late`, the `missed_errors` among the last, and `max_lag_us`.
+    """
     return classify_lags(read_records(spark, data_dir), AlertRule().window_seconds)
 
 
@@ -51,7 +55,11 @@ def estimate_lag_percentiles(records: DataFrame, accuracy: int = 2_000) -> DataF
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail delay between logging and arrival, hour by hour."""
+    """The median and tail delay between logging and arrival, hour by hour.
+
+    Returns each `arrival_hour` with its timed `records` and the lags `p50_us`, `p95_us` and
+    `p99_us`, from a sketch of bounded size.
+    """
     return estimate_lag_percentiles(read_records(spark, data_dir))
 
 
@@ -81,5 +89,10 @@ def measure_clock_skew(records: DataFrame, tolerance_seconds: int = 60) -> DataF
 
 
 def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which producers have clocks so wrong that their errors miss or outstay the alert window."""
+    """Which producers have clocks so wrong that their errors miss or outstay the alert window.
+
+    Skew is a record's own time minus its arrival. Returns each `producer_id` with `records`,
+    `median_skew_us`, `min_skew_us`, `max_skew_us` and a `clock_state`: fast or slow if the median
+    is over a minute off, else ok.
+    """
     return measure_clock_skew(read_records(spark, data_dir))

@@ -55,7 +55,11 @@ class Quarantine:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Validate the topic, and list the messages that were set aside, each with the reason."""
+    """Validate the topic, and list the messages that were set aside, each with the reason.
+
+    Returns `msg_id`, `producer_id`, `payload_bytes` and the first `reason` that `validate_messages`
+    finds. The messages that pass go to a clean table.
+    """
     quarantine = Quarantine(spark, new_workspace(spark))
     quarantine.screen(read_table(spark, data_dir, "log_topic"), strict)
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long").alias("payload_bytes")
@@ -81,7 +85,11 @@ def count_level_spellings(records: DataFrame) -> DataFrame:
 
 
 def level_spelling_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level spellings in the topic, and which of the two alerts count them."""
+    """The level spellings in the topic, and which of the two alerts count them.
+
+    Returns each `log_level`, null included, with its `records`, its distinct `producers` and its
+    `error_match`: exact, folded, padded or none.
+    """
     return count_level_spellings(read_records(spark, data_dir))
 
 
@@ -104,7 +112,11 @@ def count_payload_keys(messages: DataFrame) -> DataFrame:
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON keys in the topic, including those that the fixed schema silently drops."""
+    """The JSON keys in the topic, including those that the fixed schema silently drops.
+
+    Returns each top-level `key_name` with the `messages` and `producers` that use it,
+    `first_seen_at`, `last_seen_at`, and whether it is `in_schema`.
+    """
     return count_payload_keys(read_table(spark, data_dir, "log_topic"))
 
 
@@ -129,5 +141,9 @@ def count_resends(records: DataFrame) -> DataFrame:
 
 
 def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which producers send payloads again under new ids, and how far that inflates their errors."""
+    """Which producers send payloads again under new ids, and how far that inflates their errors.
+
+    Returns each `producer_id` with its timed `records`, those `resent`, the `resent_errors` among
+    them and the `max_copies` of one payload.
+    """
     return count_resends(read_records(spark, data_dir))

@@ -33,7 +33,11 @@ def rank_error_templates(logs: DataFrame, places: int = 10) -> DataFrame:
 
 
 def top_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten most frequent kinds of stored error, compared with the day before."""
+    """Each day's ten most frequent kinds of stored error, compared with the day before.
+
+    Returns `log_date`, `place`, `template`, `errors` and `previous_errors`, which is 0 for a
+    template that was absent the day before.
+    """
     return rank_error_templates(read_table(spark, data_dir, "all_logs"))
 
 
@@ -54,7 +58,11 @@ def count_stack_frames(logs: DataFrame) -> DataFrame:
 
 
 def stack_frame_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The functions that stored errors are raised in or pass through, from their stack traces."""
+    """The functions that stored errors are raised in or pass through, from their stack traces.
+
+    Returns each `frame` with the `traces` that hold it, those that it tops (`raised_here`),
+    `first_ts` and `last_ts`.
+    """
     return count_stack_frames(read_table(spark, data_dir, "all_logs"))
 
 
@@ -79,7 +87,10 @@ def find_frequent_messages(logs: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few message texts that flood the store: a thousandth of its messages or more."""
+    """The few message texts that flood the store: a thousandth of its messages or more.
+
+    Returns each such `message` with its `occurrences` and the `total_messages` that are not null.
+    """
     return find_frequent_messages(read_table(spark, data_dir, "all_logs"))
 
 
@@ -94,6 +105,9 @@ def search(
 
 
 def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored messages about the ledger or a gateway being unreachable, other than for baskets."""
+    """Stored messages about the ledger or a gateway being unreachable, other than for baskets.
+
+    For other words, call `search`. Words match whole and in any case. Returns the four log columns.
+    """
     required = [("ledger", "gateway"), ("timeout", "refused", "503")]
     return search(read_table(spark, data_dir, "all_logs"), required, excluded=["basket"])

@@ -29,7 +29,11 @@ def roll_up_volume(logs: DataFrame) -> DataFrame:
 
 
 def log_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored volume by day, log type and level, with subtotals and a grand total."""
+    """Stored volume by day, log type and level, with subtotals and a grand total.
+
+    Returns `row_count` and `message_bytes` by `log_date`, `log_type` and `log_level`. `depth` says
+    how many of these keys apply, which tells a subtotal from a key that is null.
+    """
     return roll_up_volume(read_table(spark, data_dir, "all_logs"))
 
 
@@ -59,5 +63,9 @@ def minute_series(logs: DataFrame) -> DataFrame:
 
 
 def error_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free series of volume, warnings and errors per minute behind a dashboard."""
+    """The gap-free series of volume, warnings and errors per minute behind a dashboard.
+
+    Returns every `log_minute` of the dates that have any rows, with `row_count`, `warnings`,
+    `errors` and `error_share`. The share of an empty minute is null.
+    """
     return minute_series(read_table(spark, data_dir, "all_logs"))

@@ -48,5 +48,9 @@ def extract_fields(logs: DataFrame) -> DataFrame:
 
 
 def extract_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored activity and payment messages, turned back into typed columns."""
+    """The stored activity and payment messages, turned back into typed columns.
+
+    Returns `log_ts`, `action`, `user_id`, `product_id`, `order_id`, `amount` and `reason`, null
+    where a message has no such value. A message must fit its form from start to end to give a row.
+    """
     return extract_fields(read_table(spark, data_dir, "all_logs"))

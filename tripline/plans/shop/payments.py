@@ -31,7 +31,11 @@ def summarize_payments(logs: DataFrame) -> DataFrame:
 
 
 def payments_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly payment report, from the stored logs."""
+    """The hourly payment report, from the stored logs.
+
+    Returns each `log_hour`, null for untimed rows, with the attempts `paid` and `failed`, the
+    `paid_amount`, the `failure_rate` and the `top_reason` for failing.
+    """
     return summarize_payments(read_table(spark, data_dir, "all_logs"))
 
 
@@ -59,5 +63,10 @@ def follow_orders(logs: DataFrame) -> DataFrame:
 
 
 def order_payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which failed orders in the stored logs were recovered, which were lost, who paid twice."""
+    """Which failed orders in the stored logs were recovered, which were lost, who paid twice.
+
+    Returns each `order_id` with its `failures`, `successes`, `first_ts`, `paid_at` and `outcome`:
+    unpaid, paid_twice, recovered or paid. Successes at one and the same time are taken as one
+    payment.
+    """
     return follow_orders(read_table(spark, data_dir, "all_logs"))

@@ -50,7 +50,11 @@ def count_funnel(logs: DataFrame) -> DataFrame:
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view, cart and purchase funnel of each product in the stored logs."""
+    """The view, cart and purchase funnel of each product in the stored logs.
+
+    Returns each `product_id` with its distinct `viewers`, the `carters` among them who then added
+    it to the cart, and the `buyers` among those who then purchased it.
+    """
     return count_funnel(read_table(spark, data_dir, "all_logs"))
 
 
@@ -74,7 +78,11 @@ def build_sessions(logs: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shoppers' sessions in the stored logs; half an hour of quiet ends one."""
+    """Shoppers' sessions in the stored logs; half an hour of quiet ends one.
+
+    Returns each session's `user_id`, `started_at` and `ended_at`, its `views`, `carts` and
+    `purchases`, and the number of distinct `products` touched.
+    """
     return build_sessions(read_table(spark, data_dir, "all_logs"))
 
 
@@ -110,7 +118,11 @@ class ReachSummaries(Table):
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users and products in the stored logs, per day and overall."""
+    """Estimated distinct users and products in the stored logs, per day and overall.
+
+    Returns each `period`, a date or 'all', with its exact `actions` and its estimated `users` and
+    `products`. The estimates come from stored daily sketches, not from the logs.
+    """
     summaries = ReachSummaries(spark, new_workspace(spark))
     summaries.add(read_table(spark, data_dir, "all_logs"))
     return summaries.estimates()

@@ -31,7 +31,11 @@ def repair_timestamps(archive: DataFrame) -> DataFrame:
 
 
 def repair_archive_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the archive's timestamps, recovering spellings that strict parsing would lose."""
+    """Type the archive's timestamps, recovering spellings that strict parsing would lose.
+
+    Returns each `file_name` and `line_no` once, with `log_ts` and a `status`. Unpadded fields, a T,
+    a fraction and a zone are `repaired`; a time that does not exist is `invalid` and stays null.
+    """
     return repair_timestamps(read_table(spark, data_dir, "log_archive"))
 
 
@@ -66,6 +70,10 @@ def rejected_lines(spark: SparkSession, path: str) -> Table:
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive into a store of the logs, and list the records that gained copies."""
+    """Load the archive into a store of the logs, and list the records that gained copies.
+
+    Returns the four log columns of each such record, how often it was `stored_before`, and how many
+    copies were `added` to match the archive.
+    """
     store, rejected = load_store(spark, data_dir), rejected_lines(spark, new_workspace(spark))
     return backfill(store, read_table(spark, data_dir, "log_archive"), rejected)

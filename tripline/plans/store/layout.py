@@ -31,7 +31,11 @@ def describe_days(store: LogStore) -> DataFrame:
 
 
 def compact_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored logs into a few files per day, and return the manifest."""
+    """Rewrite the stored logs into a few files per day, and return the manifest.
+
+    The manifest has a row per `log_date`, null for untimed rows: `row_count`, `message_bytes`,
+    `first_ts`, `last_ts` and `file_count`.
+    """
     store = LogStore(spark, new_workspace(spark))
     store.append(store.gathered(read_table(spark, data_dir, "all_logs")))
     return describe_days(store)
@@ -49,7 +53,11 @@ class WireExport(Table):
 
 
 def export_wire_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored logs as JSON files, and read them back with the wire schema."""
+    """Export the stored logs as JSON files, and read them back with the wire schema.
+
+    Returns a row per exported line: `ts_text`, `log_level`, `log_type` and `message`. Nothing but
+    fractions of a second is lost on the way.
+    """
     export = WireExport(spark, new_workspace(spark))
     export.replace_with(read_table(spark, data_dir, "all_logs"))
     return export.read().withColumnRenamed("timestamp", "ts_text")

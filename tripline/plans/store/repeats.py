@@ -56,7 +56,11 @@ class KeyedStore(Table):
 
 
 def merge_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records, with the lost ones recovered from redeliveries and none doubled."""
+    """The topic's records, with the lost ones recovered from redeliveries and none doubled.
+
+    Returns each `msg_id` once, with the four log columns, whether only a redelivery had it
+    (`recovered`), and the number of its `redeliveries`.
+    """
     store = KeyedStore(spark, new_workspace(spark))
     store.load(read_table(spark, data_dir, "log_topic"))
     store.merge_redeliveries(read_table(spark, data_dir, "log_redelivery"))
@@ -81,5 +85,9 @@ def count_repeats(logs: DataFrame) -> DataFrame:
 
 
 def repeated_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which restarts may have appended rows twice. Nothing is deleted."""
+    """The hours in which restarts may have appended rows twice. Nothing is deleted.
+
+    Returns each `log_hour` that has equal rows, with its `row_count`, its `distinct_rows`, the
+    `max_copies` of one row, and the `surplus_errors` that the copies add.
+    """
     return count_repeats(read_table(spark, data_dir, "all_logs"))

@@ -49,10 +49,23 @@ def expire(
     _delete(store, store.current(), now - retention, step)
 
 
+def drop_old_days(table: Table, now: datetime, retention: timedelta) -> None:
+    """Expire any table that is laid out by date, such as alerts, by whole days. No row is read."""
+    if not table.partitioning or not table.partitioning.name.endswith("date"):
+        raise ValueError("only a table that is laid out by date can be expired")
+    affected, mixed = _split_folders(table.current(), now - retention)
+    if expired := sorted(set(affected) - set(mixed)):
+        table.swap(expired, None)
+
+
 def retention_cleanup(
     spark: SparkSession, data_dir: str, now: datetime = utc("2025-06-09 06:00:00")
 ) -> DataFrame:
-    """What a store of the logs holds once the rows older than one day are deleted."""
+    """What a store of the logs holds once the rows older than one day are deleted.
+
+    A row exactly one day older than `now` survives, and so does every row without a time. Returns
+    the four log columns of the survivors.
+    """
     store = load_store(spark, data_dir)
     expire(store, now)
     return store.logs()
@@ -103,7 +116,11 @@ def expire_into_history(
 def summarize_then_expire(
     spark: SparkSession, data_dir: str, now: datetime = utc("2025-06-09 00:30:00")
 ) -> DataFrame:
-    """The hourly history that two daily cleanups leave of the rows they delete."""
+    """The hourly history that two daily cleanups leave of the rows they delete.
+
+    The cleanups run a day before `now` and at `now`. Returns `row_count` and `message_bytes` by
+    `log_hour`, `log_level` and `log_type`, so that trends can be followed beyond retention.
+    """
     store, history = load_store(spark, data_dir), ExpiryHistory(spark, new_workspace(spark))
     for cleanup_at in (now - timedelta(days=1), now):
         expire_into_history(store, history, cleanup_at)
@@ -122,6 +139,10 @@ def thin_records(records: DataFrame, keep_one_in: int = 10) -> DataFrame:
 
 
 def thin_routine_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a weighted tenth of the topic's INFO records, and all of its other records."""
+    """Store a weighted tenth of the topic's INFO records, and all of its other records.
+
+    Returns `msg_id`, the four log columns and the `weight`, 10 or 1, by which to multiply a kept
+    record in counts.
+    """
     table = Table(spark, new_workspace(spark), f"msg_id bigint, {LOG_SCHEMA}, weight int")
     return table.append(thin_records(read_records(spark, data_dir)))

@@ -1,9 +1,15 @@
-"""The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`.
+
+In place of `all_logs.parquet`, the folder may hold a live log store named `all_logs`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripline.sources.filesystem import Folder
+from tripline.sources.table import open_table
+
 MESSAGE_SCHEMA = (
     "msg_id bigint, topic_partition bigint, msg_offset bigint, arrived_at timestamp, "
     "batch_id bigint, producer_id bigint, payload binary"
@@ -33,6 +39,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`."""
+    if name == "all_logs" and not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        return open_table(spark, f"{data_dir}/{name}").read().select(*LOG_COLUMNS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

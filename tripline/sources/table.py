@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripline.functions.times import DAY, utc_date
+from tripline.functions.times import DAY
 from tripline.sources.filesystem import Folder
 from tripline.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ UNTIMED = "untimed"
 
 # Every so many commits list all folders, so that opening a table reads no more files than this.
 _FULL_COMMIT_EVERY = 100
+_LAYOUT = "layout"
 
 
 class Step(NamedTuple):
@@ -38,15 +39,21 @@ class Step(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """Lays rows out in folders `<name>=<label>`. The label is derived from the row, never null."""
+    """Lays rows out in folders `<name>=<label>`. A SQL expression gives the label, never null."""
 
     name: str
-    label: Column
+    expression: str
+
+    @property
+    def label(self) -> Column:
+        """The label of a row."""
+        return F.expr(self.expression)
 
 
 def by_date(time: str, name: str = "date") -> Partitioning:
     """One partition per UTC date of the column `time`, and one for rows where it is null."""
-    return Partitioning(name, F.coalesce(utc_date(time).cast("string"), F.lit(UNTIMED)))
+    date = f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))"
+    return Partitioning(name, f"coalesce(string({date}), '{UNTIMED}')")
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -103,6 +110,12 @@ class Table:
         self._options = dict(options or {})
         self._newest: Commit | None = None
         self._own_folders: set[str] = set()
+        self._layout = {
+            "schema": schema,
+            "partitioning": partitioning,
+            "file_format": file_format,
+            "options": self._options,
+        }
 
     def current(self) -> Commit:
         """The newest version."""
@@ -222,7 +235,7 @@ class Table:
         if not self.partitioning:
             return rows.hint("rebalance")
         name = self.partitioning.name
-        return rows.withColumn(*self.partitioning).hint("rebalance", name).drop(name)
+        return self._labelled(rows).hint("rebalance", name).drop(name)
 
     def reclaimable(self, abandoned_after_seconds: float = 7 * DAY) -> list[str]:
         """The folders that the table has dropped, and those of writes that never finished."""
@@ -240,11 +253,14 @@ class Table:
             self._home.remove_own(name)
             self._own_folders.remove(name)
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partitioning.name, self.partitioning.label)
+
     def _write(self, rows: DataFrame, prefix: str = "data/") -> dict[str, str]:
         """Write rows to a new place; return the folders made, with their labels."""
         place, rows = f"{prefix}{uuid4().hex}", rows.to(self.schema)
         if self.partitioning:
-            writer = rows.withColumn(*self.partitioning).write.partitionBy(self.partitioning.name)
+            writer = self._labelled(rows).write.partitionBy(self.partitioning.name)
         else:
             writer = rows.write
         writer.format(self._format).options(**self._options).save(self._home / place)
@@ -272,6 +288,8 @@ class Table:
         while not (base := self.current()).includes(step):
             if not base.folders.keys() >= set(dropped):
                 raise ConflictError(f"{self._home.path} was rewritten by another job")
+            if _LAYOUT not in base.notes:
+                change["notes"][_LAYOUT] = json.dumps(self._layout)
             commit = base.after(change)
             content = change if commit.version % _FULL_COMMIT_EVERY else change | asdict(commit)
             if self._home.create_text(_commit_file(commit.version), json.dumps(content)):
@@ -282,5 +300,15 @@ class Table:
         return json.loads(self._home.read_text(_commit_file(version)))
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Any table that has been written to, with the schema and layout that it has recorded."""
+    noted = Table(spark, path, "unknown string").current().notes.get(_LAYOUT)
+    if noted is None:
+        raise FileNotFoundError(f"{path} holds no table")
+    layout = json.loads(noted)
+    partitioning = layout.pop("partitioning")
+    return Table(spark, path, partitioning=partitioning and Partitioning(*partitioning), **layout)
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"

@@ -1,11 +1,14 @@
 """The log topic, on a Kafka broker or as a folder of Parquet message files.
 
 An address is `kafka://<host:port>[,<host:port>...]/<topic>` or a path. Both give the same message
-columns, so nothing downstream knows the difference. Kafka needs Spark's connector package.
+columns, so nothing downstream knows the difference. Kafka needs Spark's connector package, whose
+options may follow the address, as in `?kafka.security.protocol=SSL&minPartitions=400`.
 """
 
 from __future__ import annotations
 
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,31 +20,27 @@ _PRODUCER_HEADER = "producer_id"
 _MAX_PARTITIONS = 1 << 16
 
 
-def _split_address(address: str) -> tuple[str, str]:
-    brokers, _, topic = address.removeprefix(_KAFKA).partition("/")
-    if not brokers or not topic:
-        raise ValueError(f"expected kafka://<brokers>/<topic>, got {address!r}")
-    return brokers, topic
+def _split_address(address: str) -> tuple[dict[str, str], str]:
+    """The connection options and the topic of a Kafka address."""
+    _, brokers, path, query, _ = urlsplit(address)
+    if not brokers or not path.strip("/"):
+        raise ValueError("expected an address of the form kafka://<brokers>/<topic>")
+    return {"kafka.bootstrap.servers": brokers, **dict(parse_qsl(query))}, path.strip("/")
 
 
 def kafka_source_options(address: str, batch_limit: int | None = None) -> dict[str, str]:
-    """Reader options that start at the topic's earliest message."""
-    brokers, topic = _split_address(address)
-    options = {
-        "kafka.bootstrap.servers": brokers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "includeHeaders": "true",
-    }
+    """Reader options that start at the topic's earliest message, unless the address says else."""
+    connection, topic = _split_address(address)
+    options = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
     if batch_limit:
         options["maxOffsetsPerTrigger"] = str(batch_limit)
-    return options
+    return options | connection
 
 
 def kafka_sink_options(address: str) -> dict[str, str]:
     """Writer options for the topic."""
-    brokers, topic = _split_address(address)
-    return {"kafka.bootstrap.servers": brokers, "topic": topic}
+    connection, topic = _split_address(address)
+    return {"topic": topic, **connection}
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming jobs. Cutting, stopping or resuming a stream never changes what a job writes.
 
 Most jobs are objects with a `process(records, step)` method, which `runner.start` calls for each
-micro-batch. Jobs that depend on order expect micro-batches to come in order of arrival, as they do
-from a topic; the order within a micro-batch does not matter.
+micro-batch. Jobs that depend on order expect micro-batches to come in order of arrival, which
+`ordering.ReorderBuffer` can restore; the order within a micro-batch does not matter.
 """

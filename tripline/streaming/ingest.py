@@ -17,7 +17,12 @@ from tripline.streaming.runner import Processor, drain, drain_to_parquet, stream
 
 
 def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into an empty log store: one row per message, however late or broken."""
+    """Stream the topic into an empty log store: one row per message, however late or broken.
+
+    Returns the store: `log_level`, `log_type`, `message` and `log_ts`. Text is kept as it was sent.
+    A payload that is not one JSON object gives four nulls, so the row count always equals the
+    topic's.
+    """
     store = LogStore(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), store.append)
     return store.logs()
@@ -48,7 +53,7 @@ class BatchAlerts:
     ):
         self._rule, self._console = rule, console
         schema = "batch_id bigint, stored_rows bigint, error_count bigint"
-        thousands = Partitioning("thousand", F.expr("string(batch_id div 1000)"))
+        thousands = Partitioning("thousand", "string(batch_id div 1000)")
         self._counts = Table(spark, path, schema, thousands)
 
     def process(self, records: DataFrame, step: Step) -> None:
@@ -81,7 +86,12 @@ def store_and_alert(store: LogStore, alerts: BatchAlerts) -> Processor:
 
 
 def ingest_with_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every record of the topic, and alert on each batch with at least ten ERROR records."""
+    """Store every record of the topic, and alert on each batch with at least ten ERROR records.
+
+    Returns a row for every `batch_id`, calm ones too: its `stored_rows`, its `error_count` (the
+    exact spelling ERROR only), its `status_line`, and an `alert_line` or null. Batches are judged
+    each on its own.
+    """
     store, alerts = LogStore(spark, new_workspace(spark)), BatchAlerts(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), store_and_alert(store, alerts))
     return alerts.read()
@@ -93,7 +103,11 @@ def error_feed(records: DataFrame) -> DataFrame:
 
 
 def error_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the ERROR records off the topic into a table of their own."""
+    """Split the ERROR records off the topic into a table of their own.
+
+    Only that exact spelling is taken, as in the batch alert. Returns `msg_id`, `log_type`,
+    `message` and `log_ts`, which may be null.
+    """
     return drain_to_parquet(error_feed(stream_records(spark, data_dir)))
 
 
@@ -118,7 +132,11 @@ class FirstDeliveries(Table):
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each redelivered message on once. Equal payloads under different ids all stay."""
+    """Pass each redelivered message on once. Equal payloads under different ids all stay.
+
+    Returns `msg_id`, `arrived_at` and the four log columns. A copy is recognized however long after
+    the first it comes.
+    """
     deliveries = FirstDeliveries(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir, "log_redelivery"), deliveries.process)
     return deliveries.read()

@@ -119,7 +119,12 @@ class TrailingMonitor:
 
 
 def trailing_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic; alert on each record while ten errors lie in the last five minutes."""
+    """Stream the topic; alert on each record while ten errors lie in the last five minutes.
+
+    Returns `msg_id`, `arrived_at`, `error_count` and `alert_line` for each alerting record,
+    whatever its own level; the same lines go to the alert log. There is no cooldown. Records
+    without a valid time are passed over.
+    """
     monitor = TrailingMonitor(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), monitor.process)
     return monitor.read()
@@ -147,7 +152,11 @@ class ProducerMonitor:
 
 
 def stream_producer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through one trailing alert per producer."""
+    """Stream the topic through one trailing alert per producer.
+
+    Returns `msg_id`, `producer_id`, `arrived_at` and `error_count` of each record at which its own
+    producer has ten errors in the last five minutes.
+    """
     monitor = ProducerMonitor(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), monitor.process)
     return monitor.read()
@@ -192,7 +201,11 @@ class TransitionMonitor:
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic; notify only when the trailing alert starts firing or resolves."""
+    """Stream the topic; notify only when the trailing alert starts firing or resolves.
+
+    It fires at ten errors and resolves below five. Returns `msg_id`, `arrived_at` and `error_count`
+    of each record that turns it, with the `new_state`.
+    """
     monitor = TransitionMonitor(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), monitor.process)
     return monitor.read()

@@ -32,7 +32,12 @@ class PatternAlerts(Table):
 
 
 def pattern_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through the pattern rules into an alert table."""
+    """Stream the topic through the pattern rules into an alert table.
+
+    Returns an alert for each record and each rule whose expression occurs in its message: `msg_id`,
+    `rule_id`, `log_level`, `message` and `log_ts`. A rule that does not compile is logged and
+    raises nothing.
+    """
     rules = PatternRules(read_table(spark, data_dir, "pattern_rules"))
     alerts = PatternAlerts(spark, new_workspace(spark), rules)
     drain(stream_records(spark, data_dir), alerts.process)
@@ -83,7 +88,11 @@ class BurstAlerts(Table):
 
 
 def stream_pattern_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic; alert when one rule matches ten arriving records within five minutes."""
+    """Stream the topic; alert when one rule matches ten arriving records within five minutes.
+
+    Windows end at every minute of arrival time. Returns `rule_id`, `window_end` and the number of
+    `matches`.
+    """
     rules = PatternRules(read_table(spark, data_dir, "pattern_rules"))
     alerts = BurstAlerts(spark, new_workspace(spark))
     drain(burst_updates(stream_records(spark, data_dir), rules), alerts.process)
@@ -119,7 +128,11 @@ class NewTemplates:
 
 
 def stream_new_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic; announce each kind of error that the stored logs have never seen."""
+    """Stream the topic; announce each kind of error that the stored logs have never seen.
+
+    Returns each new `template` with `msg_id`, `arrived_at`, `producer_id` and the whole `message`
+    of the first error that had it.
+    """
     watcher = NewTemplates(spark, new_workspace(spark))
     watcher.learn(read_table(spark, data_dir, "all_logs"))
     drain(stream_records(spark, data_dir), watcher.process)

@@ -30,7 +30,11 @@ def start_echo(
 
 
 def publish_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the application events to a message folder, and decode what arrived there."""
+    """Publish the application events to a message folder, and decode what arrived there.
+
+    Returns, for each event of a known kind, its `event_id`, the JSON `payload`, and the fields read
+    back from it: `ts_text`, `log_level`, `log_type` and `message`.
+    """
     topic, events = new_workspace(spark), stream_table(spark, data_dir, "app_events")
     start_publishing(events, topic, new_workspace(spark)).awaitTermination()
     return parse_messages(spark.read.schema(MESSAGE_SCHEMA).parquet(topic)).select(

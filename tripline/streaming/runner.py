@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -16,6 +18,8 @@ from tripline.sources.table import Step
 
 Processor = Callable[[DataFrame, Step], object]
 
+_log = logging.getLogger(__name__)
+
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Parsed messages without the raw text, which a micro-batch could not prune by itself."""
@@ -56,8 +60,10 @@ def start(
     writer = folder.read_text("writer")
 
     def process_batch(batch: DataFrame, number: int) -> None:
+        began = time.monotonic()
         with scratch_scope(spark):
             process(batch, Step(writer, number))
+        _log.info("micro-batch %d of %s took %.1f s", number, progress, time.monotonic() - began)
 
     sink = stream.writeStream.outputMode("update").foreachBatch(process_batch)
     return launch(sink, progress, trigger_seconds)

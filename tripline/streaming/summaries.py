@@ -53,7 +53,11 @@ class WindowCounts:
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into five-minute counts per log type, setting late records aside."""
+    """Stream the topic into five-minute counts per log type, setting late records aside.
+
+    Returns `window_start`, `log_type`, `records` and `errors`. Windows follow the records' own
+    time; a record is late if it is over five minutes old on arrival.
+    """
     windows = WindowCounts(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), windows.process)
     return windows.read()
@@ -91,7 +95,11 @@ class HourlySummary(Table):
 
 
 def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the stored logs by hour, and keep that summary current from the topic."""
+    """Summarize the stored logs by hour, and keep that summary current from the topic.
+
+    Returns `row_count` and `errors` by `log_hour` and `log_type`, with the `streamed_rows` that the
+    topic contributed. No record is too late to be counted.
+    """
     summary = HourlySummary(spark, new_workspace(spark))
     summary.learn(read_table(spark, data_dir, "all_logs"))
     drain(stream_records(spark, data_dir), summary.process)

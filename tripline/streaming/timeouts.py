@@ -1,4 +1,4 @@
-"""Alerts that wait for time to pass: payments that are not recovered, and bursts that die down.
+"""Alerts that wait for time to pass: unrecovered payments, ended bursts and silent producers.
 
 Each job keeps one table with two partitions. `settled` is its output and only grows; `open` is its
 state and is replaced by every micro-batch. One write and one commit change both. When the input
@@ -9,14 +9,15 @@ The clock is the latest arrival, less `grace_seconds` for partitions of the topi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
-from tripline.functions.times import MINUTE, bucket_number, shifted
+from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_number, micros_between, shifted
 from tripline.operators.joins import salted_join
 from tripline.operators.sessions import to_spans, with_session_start
+from tripline.sources.datasets import stream_table
 from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.table import Partitioning, Step, Table
 from tripline.streaming.runner import drain, stream_records
@@ -25,7 +26,7 @@ OPEN, SETTLED = "open", "settled"
 
 
 def _two_part_table(spark: SparkSession, path: str, schema: str) -> Table:
-    status = Partitioning("status", F.when(F.col("is_settled"), SETTLED).otherwise(OPEN))
+    status = Partitioning("status", f"if(is_settled, '{SETTLED}', '{OPEN}')")
     return Table(spark, path, f"{schema}, is_settled boolean", status)
 
 
@@ -106,7 +107,11 @@ class PaymentWatch:
 
 
 def stream_unrecovered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic; report the failed payments not made good within fifteen minutes."""
+    """Stream the topic; report the failed payments not made good within fifteen minutes.
+
+    Returns the failure's `msg_id`, `order_id`, `arrived_at` and `reason`. Failures that are still
+    waiting at the end of the input are included.
+    """
     watch = PaymentWatch(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), watch.process)
     return watch.read()
@@ -158,7 +163,66 @@ class ErrorBursts:
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic; report each producer's bursts of at least ten errors."""
+    """Stream the topic; report each producer's bursts of at least ten errors.
+
+    Over five minutes without an error end a burst. Returns `producer_id`, `started_at`, `ended_at`
+    and `errors`, also for bursts that may still grow.
+    """
     bursts = ErrorBursts(spark, new_workspace(spark))
     drain(stream_records(spark, data_dir), bursts.process)
     return bursts.read()
+
+
+class SilenceWatch:
+    """Producers that send nothing for over `longer_than_seconds`, while others go on sending.
+
+    Every producer has one open row, from its latest message to the topic's latest. Its next
+    message settles that row if the pause was long, and drops it otherwise.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, longer_than_seconds: int = HOUR):
+        schema = (
+            "producer_id bigint, silent_from timestamp, resumed_at timestamp, silence_us bigint"
+        )
+        self.table = _two_part_table(spark, path, schema)
+        self._seconds = longer_than_seconds
+        self._is_long = F.col("silence_us") > longer_than_seconds * MICROS
+
+    def process(self, messages: DataFrame, step: Step) -> None:
+        """End or lengthen the open silences by a micro-batch. No payload is needed."""
+        if self.table.has(step):
+            return
+        fresh = to_spans(messages, ["producer_id"], "arrived_at", self._seconds).drop("bucket")
+        fresh = materialize(fresh.withColumn("clock", F.col("last_at")))
+        in_order = Window.partitionBy("producer_id").orderBy("first_at", "last_at")
+        earlier_clock = F.timestamp_micros(F.unix_micros("silent_from") + F.col("silence_us"))
+
+        def advance(still_open: DataFrame) -> DataFrame:
+            heard = still_open.select("producer_id", "silent_from", "silent_from", earlier_clock)
+            spans = fresh.union(heard)
+            until = F.coalesce("resumed_at", spans.agg(F.max("clock")).scalar())
+            return (
+                spans.dropna(subset="producer_id")
+                .withColumn("silent_from", F.max("last_at").over(in_order))
+                .withColumn("resumed_at", F.lead("first_at").over(in_order))
+                .withColumn("silence_us", micros_between("silent_from", until))
+                .withColumn("is_settled", F.col("resumed_at").isNotNull())
+                .where(self._is_long | ~F.col("is_settled"))
+            )
+
+        self.table.rewrite(advance, [OPEN], step)
+
+    def read(self) -> DataFrame:
+        """The long silences so far. Those that still last have no `resumed_at`."""
+        return self.table.read().where(self._is_long).drop("is_settled")
+
+
+def stream_producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic; report a producer as soon as it has sent nothing for over an hour.
+
+    Returns the same columns as `producer_silences`, and in the end the same rows.
+    """
+    watch = SilenceWatch(spark, new_workspace(spark))
+    heartbeats = stream_table(spark, data_dir, "log_topic").select("producer_id", "arrived_at")
+    drain(heartbeats, watch.process)
+    return watch.read()
