@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, rows_of
 from tripline.functions import messages
+from tripline.functions.levels import has_exact_level, is_error
 from tripline.functions.lines import window_alert_line, window_status_line
 from tripline.functions.times import (
     bucket_start,
@@ -18,7 +19,7 @@ from tripline.functions.times import (
     utc,
     utc_date,
 )
-from tripline.functions.wire import encode_record
+from tripline.functions.wire import encode_record, may_be_error, may_be_payment
 from tripline.operators.records import parse_messages
 from tripline.sources.datasets import LOG_COLUMNS, read_table
 
@@ -69,6 +70,27 @@ def test_every_payload_gives_one_record(session):
     assert bag(parsed) == {(payload, *record): 1 for payload, record in PAYLOADS.items()}
 
 
+def test_raw_tests_let_every_spelling_through(spark):
+    payloads = [
+        *PAYLOADS,
+        b"{'log_level':'ERROR'}",
+        b'{"log_level": "\\u0045RROR"}',
+        b'{"message": "\xf0", "log_level": "ERROR"}',
+        b'{"message": "\xe2\x82","log_level":"eRRor"}',
+        b'{"message": "Payment failed\\u0020for order 1, reason: none"}',
+        b"{'message': 'Successful payment for order 1, amount $1.00'}",
+    ]
+    raw = spark.createDataFrame([(payload,) for payload in payloads], "payload binary")
+    for raw_test, wanted, count in [
+        (may_be_error(any_case=False), has_exact_level("ERROR"), 3),
+        (may_be_error(), is_error(), 5),
+        (may_be_payment(), messages.is_paid() | messages.is_failed(), 2),
+    ]:
+        found = bag(parse_messages(raw, only=raw_test).where(wanted))
+        assert found == bag(parse_messages(raw).where(wanted)) and len(found) == count
+        assert not raw.where(~raw_test).isEmpty()
+
+
 def test_filters_do_not_parse_again(spark, given_dir):
     records = parse_messages(read_table(spark, given_dir, "log_topic"))
     wanted = records.where("log_level = 'ERROR' AND log_ts IS NOT NULL AND msg_id > 5")

@@ -55,6 +55,13 @@ def test_a_cutoff_at_midnight_rewrites_nothing(store, logs):
     assert bag(store.logs()) == bag(kept)
 
 
+def test_a_read_from_some_time_on_skips_the_earlier_days(store, logs):
+    recent = store.logs_since(utc("2025-06-08 06:00:00"))
+    assert bag(recent) == bag(logs.where("log_ts >= TIMESTAMP '2025-06-08 06:00:00Z'"))
+    days = {Path(file).parent.name for file in recent.inputFiles()}
+    assert days == {"log_date=2025-06-08", "log_date=2025-06-09"}
+
+
 def test_rows_dated_beyond_the_calendar_stay(spark, store):
     store.append(spark.sql("SELECT TIMESTAMP '+12025-01-01 12:00:00Z' AS log_ts"))
     expire(store, utc("2030-01-01"))

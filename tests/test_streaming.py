@@ -49,7 +49,8 @@ class Feed:
         self._topic, self.progress = folder / "topic", str(folder / "progress")
         self.output = str(folder / "output")
         self._topic.mkdir()
-        self.records = to_records(read_topic(spark, str(self._topic), batch_limit=1))
+        self.messages = read_topic(spark, str(self._topic), batch_limit=1)
+        self.records = to_records(self.messages)
         messages = pq.read_table(f"{data_dir}/{table}.parquet")
         if order:
             messages = messages.sort_by([(order, "ascending"), ("msg_id", "ascending")])
@@ -217,7 +218,7 @@ def test_pattern_alerts(spark, feed, rules, odd_dir):
 
 
 def test_error_feed(spark, feed, odd_dir):
-    errors = error_feed(feed.records)
+    errors = error_feed(feed.messages)
     feed.run_with_a_stop(lambda: start_parquet(errors, feed.output, feed.progress))
     assert_matches_sql(spark.read.parquet(feed.output), "error_log_feed", odd_dir)
 

@@ -43,10 +43,11 @@ def show(spark: SparkSession, args: Namespace) -> None:
     deliver(open_table(spark, args.folder).read().where(args.where), args)
 
 
-@command("--store", "--any-of", "--none-of", "--save")
+@command("--store", "--any-of", "--none-of", "--since", "--save")
 def search(spark: SparkSession, args: Namespace) -> None:
     """Find stored messages by their words."""
-    deliver(messages.search(LogStore(spark, args.store).logs(), args.any_of, args.none_of), args)
+    logs = LogStore(spark, args.store).logs_since(args.since)
+    deliver(messages.search(logs, args.any_of, args.none_of), args)
 
 
 @command("kind", "--store", "--tickets", "--now", "--model")

@@ -76,6 +76,7 @@ OPTIONS = {
     "--bursts": dict(action="store_true", help="alert on many matches within the window only"),
     # Times
     "--now": dict(type=utc, help="ISO time, UTC unless it has an offset; by default the present"),
+    "--since": dict(type=utc, help="ISO time; earlier days of the store are not read"),
     "--as-of": dict(type=utc, help="ISO time, for a job that has a now or a learning cutoff"),
     "--retention": dict(type=float, default=24, metavar="HOURS", help="default: %(default)s"),
     # Databases

@@ -108,7 +108,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 @command(*STREAM, "--output")
 def errors(spark: SparkSession, args: Namespace) -> None:
     """Append the ERROR records to a table of their own."""
-    feed = error_feed(_records(spark, args))
+    feed = error_feed(_messages(spark, args))
     start_parquet(feed, args.output, args.progress, args.follow).awaitTermination()
 
 

@@ -47,8 +47,9 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 @command("--store", "--output", *RULE, "--poll", "--now")
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Run the polls of the store that are due, and log their alerts."""
-    logs, alert_log = LogStore(spark, args.store).logs(), AlertLog(spark, args.output)
-    log_polled_alerts(logs, alert_log, rule_of(args), args.poll, now_of(args))
+    alert_log, rule = AlertLog(spark, args.output), rule_of(args)
+    logs = LogStore(spark, args.store).logs_since(unpolled_since(alert_log, rule))
+    log_polled_alerts(logs, alert_log, rule, args.poll, now_of(args))
 
 
 @command(*DATABASE, "--output", *RULE, "--poll", "--now")

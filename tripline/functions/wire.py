@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripline.functions.levels import ERROR
+from tripline.functions.messages import FAILED, PAID
 from tripline.functions.times import format_wire_time
 
 # The keys of a wire record, in the order in which they are written.
@@ -23,6 +25,31 @@ def encode_record() -> Column:
     return F.to_json(F.struct(*wire_fields()), WRITE_NULLS).cast("binary")
 
 
+def may_begin(words: str, any_case: bool = False) -> Column:
+    """A cheap test on the raw `payload` that holds whenever a field's text begins with `words`.
+
+    Parsing JSON is most of what reading the topic costs, so jobs that want few records test the
+    bytes first, as in Sparser (Palkar and others, 2018). Letters and spaces stand for themselves in
+    JSON unless they are written as Unicode escapes, so payloads with those always pass.
+    """
+    if not (words.isascii() and words.replace(" ", "").isalpha()):
+        raise ValueError(f"expected ASCII letters and spaces, got {words!r}")
+    text = F.col("payload").cast("string")
+    searched, words = (F.upper(text), words.upper()) if any_case else (text, words)
+    return searched.contains(f'"{words}') | searched.contains(f"'{words}") | text.contains("\\u")
+
+
+def may_be_error(any_case: bool = True) -> Column:
+    """The raw test that every record of level ERROR passes."""
+    return may_begin(ERROR, any_case)
+
+
+def may_be_payment() -> Column:
+    """The raw test that every message about a paid or failed order passes."""
+    paid, failed = (may_begin(wording.split("{}")[0]) for wording in (PAID, FAILED))
+    return paid | failed
+
+
 def frame_json(payload: Column, as_type: str) -> Column:
     """Parse a payload as `as_type` inside a frame; `unframe_json` takes the value out.
 

@@ -13,12 +13,14 @@ from tripline.functions.wire import WIRE_SCHEMA, encode_record, frame_json, unfr
 from tripline.sources.datasets import read_table
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, only: Column | None = None) -> DataFrame:
     """Add `ts_text`, `log_level`, `log_type`, `message` and `log_ts`, read from `payload`.
 
     No message is dropped and none raises: a broken payload gives null fields, and a timestamp
-    that is not valid gives a null `log_ts`.
+    that is not valid gives a null `log_ts`. A payload that fails the test `only`, such as
+    `may_be_error`, is not worth parsing to the caller, and gives null fields too.
     """
+    payload = F.col("payload") if only is None else F.when(only, F.col("payload"))
     record = F.col("record")
     fields = F.struct(
         record["timestamp"].alias("ts_text"),
@@ -27,15 +29,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     # Filters cannot be pushed through a generator, which would parse the JSON once more for each.
     return (
-        messages.withColumn("record", frame_json(F.col("payload"), f"struct<{WIRE_SCHEMA}>"))
+        messages.withColumn("record", frame_json(payload, f"struct<{WIRE_SCHEMA}>"))
         .withColumn("record", unframe_json(record))
         .select(*messages.columns, F.inline(F.array(fields)))
     )
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
     """The parsed messages of a data folder's captured topic."""
-    return parse_messages(read_table(spark, data_dir, "log_topic"))
+    return parse_messages(read_table(spark, data_dir, "log_topic"), only)
 
 
 def _renderings() -> dict[str, tuple[str, str, Column]]:

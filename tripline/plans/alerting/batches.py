@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.levels import ERROR, has_exact_level
+from tripline.functions.wire import may_be_error
 from tripline.operators.records import read_records
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.operators.trailing import AlertRule
@@ -33,4 +34,5 @@ def sized_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each `batch_no`, from 0 in order of arrival, with its `first_msg_id`, `records`,
     `error_count` and whether it would `alert`. The topic's own batches play no part.
     """
-    return count_sized_batches(read_records(spark, data_dir), 50, AlertRule())
+    records = read_records(spark, data_dir, only=may_be_error(any_case=False))
+    return count_sized_batches(records, 50, AlertRule())

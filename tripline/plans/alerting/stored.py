@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from tripline.functions.levels import is_error
 from tripline.functions.lines import window_alert_line
 from tripline.functions.messages import template
-from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_start, epoch_micros, instant, utc
+from tripline.functions.times import (
+    EPOCH,
+    HOUR,
+    MICROS,
+    MINUTE,
+    bucket_start,
+    epoch_micros,
+    instant,
+    shifted,
+    utc,
+)
 from tripline.operators.ranking import top_places
 from tripline.operators.series import lookback_sums, polled_sums
 from tripline.operators.trailing import AlertRule
@@ -74,6 +84,14 @@ def poll_alerts(logs: DataFrame, rule: AlertRule, poll_seconds: int = MINUTE) ->
     return counted.where(F.col("error_count") > rule.threshold)
 
 
+def unpolled_since(alert_log: AlertLog, rule: AlertRule) -> datetime | None:
+    """The time before which no row matters to a poll that is still due; none before the first."""
+    last_second = alert_log.last_step(_POLLER)
+    if last_second is None:
+        return None
+    return EPOCH + timedelta(seconds=last_second - rule.window_seconds)
+
+
 def log_polled_alerts(
     logs: DataFrame,
     alert_log: AlertLog,
@@ -85,12 +103,12 @@ def log_polled_alerts(
 
     Only the rows that these polls can see are read, and no poll is logged twice.
     """
-    since, until_second = alert_log.last_step(_POLLER), epoch_micros(until) // MICROS
+    since, until_second = unpolled_since(alert_log, rule), epoch_micros(until) // MICROS
     is_due = F.unix_seconds("window_end") <= until_second
     logs = logs.where(F.col("log_ts") < instant(until))
     if since is not None:
-        is_due &= F.unix_seconds("window_end") > since
-        logs = logs.where(F.col("log_ts") > F.timestamp_seconds(F.lit(since - rule.window_seconds)))
+        is_due &= F.col("window_end") > shifted(instant(since), rule.window_seconds)
+        logs = logs.where(F.col("log_ts") > instant(since))
     alerts = checkpoint(poll_alerts(logs, rule, poll_seconds).where(is_due))
     lines = alerts.select(window_alert_line(rule.window_seconds, "window_end"))
     alert_log.append(lines, Step(_POLLER, until_second))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import epoch_micros, from_epoch_micros, instant, utc, utc_date
+from tripline.operators.timeline import ARRIVAL_ORDER
 from tripline.operators.trailing import AlertRule
 from tripline.plans.store.retention import expire, is_expired
 from tripline.sources.datasets import read_table
-from tripline.sources.scratch import cached, new_workspace, scratch_scope
+from tripline.sources.scratch import materialize, new_workspace, scratch_scope
 from tripline.sources.store import RETENTION, LogStore, load_store
 from tripline.sources.table import Step, Table
 from tripline.streaming.monitor import TrailingMonitor
@@ -64,7 +65,9 @@ class IncrementalRuns:
         if (previous := self.store.current().steps.get(last_step.writer)) is not None:
             is_new &= F.col("arrived_at") >= instant(from_epoch_micros(previous))
         fresh = messages.where(is_new)
-        with scratch_scope(self.store.spark), cached(to_records(fresh)) as records:
+        with scratch_scope(self.store.spark):
+            columns = [*ARRIVAL_ORDER, *self.store.schema.names]
+            records = materialize(to_records(fresh).select(columns))
             self.store.append(records, step)
             self.monitor.process(records, step)
         expired, rows = is_expired(run_at - self._retention), F.count("*")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
 from tripline.functions.times import MICROS, MINUTE, bucket_number, micros_between
+from tripline.functions.wire import may_be_error
 from tripline.operators.joins import join_intervals
 from tripline.operators.ranking import top_places
 from tripline.operators.records import read_records
@@ -18,9 +19,9 @@ from tripline.sources.datasets import LOG_COLUMNS, read_table
 from tripline.sources.scratch import materialize
 
 
-def read_pooled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pooled_logs(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
     """A data folder's stored rows together with the records of its topic."""
-    records = read_records(spark, data_dir).select(*LOG_COLUMNS)
+    records = read_records(spark, data_dir, only).select(*LOG_COLUMNS)
     return read_table(spark, data_dir, "all_logs").unionByName(records)
 
 
@@ -92,7 +93,7 @@ def incident_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns, for each closed ticket's `incident_id` and `place` from 1 to 3, the `template` with its
     `errors` during the ticket and its `errors_before`.
     """
-    logs = read_pooled_logs(spark, data_dir)
+    logs = read_pooled_logs(spark, data_dir, only=may_be_error())
     return find_signatures(logs, read_table(spark, data_dir, "incidents"))
 
 
@@ -118,7 +119,7 @@ def incident_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each closed ticket's `incident_id` with the number of `alerts` while it was open,
     `first_alert_at` and `delay_seconds`. The last two are null for a missed incident.
     """
-    alerts = poll_alerts(read_pooled_logs(spark, data_dir), AlertRule())
+    alerts = poll_alerts(read_pooled_logs(spark, data_dir, only=may_be_error()), AlertRule())
     return measure_detection(alerts, read_table(spark, data_dir, "incidents"))
 
 
@@ -154,5 +155,5 @@ def unticketed_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each run of consecutive polled alerts, from `first_alert_at` to `last_alert_at`, with
     the number of `alerts` and the `peak_count`.
     """
-    alerts = poll_alerts(read_pooled_logs(spark, data_dir), AlertRule())
+    alerts = poll_alerts(read_pooled_logs(spark, data_dir, only=may_be_error()), AlertRule())
     return find_unticketed_runs(alerts, read_table(spark, data_dir, "incidents"))

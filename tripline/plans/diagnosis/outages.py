@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripline.functions.levels import is_error
 from tripline.functions.messages import template
 from tripline.functions.times import MICROS, micros_between
+from tripline.functions.wire import may_be_error
 from tripline.operators.graphs import connected_components, page_rank
 from tripline.operators.joins import HotKeys, salted_join
 from tripline.operators.records import read_records
@@ -70,7 +71,7 @@ def correlate_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     more: `outage_id` (its least `msg_id`), `started_at`, `ended_at`, `errors`, `producers` and
     `templates`.
     """
-    return find_outages(read_records(spark, data_dir))
+    return find_outages(read_records(spark, data_dir, only=may_be_error()))
 
 
 def rank_causes(records: DataFrame, gap_seconds: int = 60, iterations: int = 20) -> DataFrame:
@@ -99,4 +100,4 @@ def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each `template` that precedes or follows another within a minute, the number of its
     direct `followers`, and its PageRank `score`. Scores sum to 1.
     """
-    return rank_causes(read_records(spark, data_dir))
+    return rank_causes(read_records(spark, data_dir, only=may_be_error()))

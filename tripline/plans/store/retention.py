@@ -13,8 +13,8 @@ from tripline.functions.times import HOUR, bucket_start, instant, utc
 from tripline.operators.records import read_records
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA
 from tripline.sources.scratch import new_workspace
-from tripline.sources.store import RETENTION, LogStore, day_label, load_store
-from tripline.sources.table import UNTIMED, Commit, Step, Table, by_date
+from tripline.sources.store import RETENTION, LogStore, day_label, is_earlier_day, load_store
+from tripline.sources.table import Commit, Step, Table, by_date
 
 _SUMMARIZER = "summarize"
 
@@ -25,18 +25,17 @@ def is_expired(cutoff: datetime) -> Column:
 
 
 def _split_folders(version: Commit, cutoff: datetime) -> tuple[list[str], list[str]]:
-    """The folders that may hold expired rows, and those among them that may hold others too."""
-    last_day = day_label(cutoff - timedelta(microseconds=1))
-    # Dates sort as text, except those after the year 9999, which begin with a plus sign.
-    dated = {day for day in version.folders.values() if not day.startswith((UNTIMED, "+"))}
-    days = {day for day in dated if day <= last_day}
-    return version.folders_of(days), version.folders_of(days & {day_label(cutoff)})
+    """The folders whose rows have all expired, and those of the day that `cutoff` divides."""
+    day = day_label(cutoff)
+    earlier = {label for label in version.folders.values() if is_earlier_day(label, day)}
+    is_midnight = day_label(cutoff - timedelta(microseconds=1)) != day
+    return version.folders_of(earlier), [] if is_midnight else version.folders_of([day])
 
 
 def _delete(store: LogStore, version: Commit, cutoff: datetime, step: Step | None = None) -> None:
-    affected, mixed = _split_folders(version, cutoff)
+    expired, mixed = _split_folders(version, cutoff)
     kept = store.scan(mixed).where(F.col("log_ts") >= instant(cutoff)) if mixed else None
-    store.swap(affected, kept, step)
+    store.swap(expired + mixed, kept, step)
 
 
 def expire(
@@ -53,8 +52,8 @@ def drop_old_days(table: Table, now: datetime, retention: timedelta) -> None:
     """Expire any table that is laid out by date, such as alerts, by whole days. No row is read."""
     if not table.partitioning or not table.partitioning.name.endswith("date"):
         raise ValueError("only a table that is laid out by date can be expired")
-    affected, mixed = _split_folders(table.current(), now - retention)
-    if expired := sorted(set(affected) - set(mixed)):
+    expired, _ = _split_folders(table.current(), now - retention)
+    if expired:
         table.swap(expired, None)
 
 
@@ -100,9 +99,9 @@ def expire_into_history(
     delete_counted()
     version, cutoff = store.current(), now - retention
     keys = ["log_hour", "log_level", "log_type"]
-    affected, _ = _split_folders(version, cutoff)
+    expired, mixed = _split_folders(version, cutoff)
     counts = (
-        store.scan(affected)
+        store.scan(expired + mixed)
         .where(F.col("log_ts") < instant(cutoff))
         .withColumn("log_hour", bucket_start("log_ts", HOUR))
         .groupBy(*keys)

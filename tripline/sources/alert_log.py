@@ -27,8 +27,8 @@ class AlertLog:
 
     def last_step(self, writer: str) -> int | None:
         """The number of the writer's latest step, if it has had one."""
-        parts = (name.partition("-") for name in self._home.names())
-        return max((int(number) for name, _, number in parts if name == writer), default=None)
+        latest = self._home.last_match(f"{writer}-*")
+        return None if latest is None else int(latest.removeprefix(f"{writer}-"))
 
     def read(self) -> DataFrame:
         """Every line, as `alert_line`."""

@@ -66,13 +66,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keeping their partitions and order. Suits small results."""
     _scratch_root(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during the block. A lost part is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tripline.functions.levels import ERROR, has_exact_level
 from tripline.functions.lines import batch_alert_line, batch_status_line
+from tripline.functions.wire import may_be_error
+from tripline.operators.records import parse_messages
 from tripline.operators.trailing import AlertRule
 from tripline.sources.console import Console
-from tripline.sources.datasets import LOG_SCHEMA
+from tripline.sources.datasets import LOG_SCHEMA, stream_table
 from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.store import LogStore
 from tripline.sources.table import Partitioning, Step, Table, by_date
@@ -97,8 +99,9 @@ def ingest_with_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read()
 
 
-def error_feed(records: DataFrame) -> DataFrame:
-    """The records whose level is exactly ERROR, timed or not."""
+def error_feed(messages: DataFrame) -> DataFrame:
+    """The records of the messages whose level is exactly ERROR, timed or not."""
+    records = parse_messages(messages.where(may_be_error(any_case=False)))
     return records.where(has_exact_level(ERROR)).select("msg_id", "log_type", "message", "log_ts")
 
 
@@ -108,7 +111,7 @@ def error_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Only that exact spelling is taken, as in the batch alert. Returns `msg_id`, `log_type`,
     `message` and `log_ts`, which may be null.
     """
-    return drain_to_parquet(error_feed(stream_records(spark, data_dir)))
+    return drain_to_parquet(error_feed(stream_table(spark, data_dir, "log_topic")))
 
 
 class FirstDeliveries(Table):

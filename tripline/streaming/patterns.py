@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripline.functions.levels import is_error
 from tripline.functions.messages import template
 from tripline.functions.times import DAY, MINUTE
+from tripline.functions.wire import may_be_error
 from tripline.operators.patterns import PatternRules
 from tripline.operators.ranking import top_places
 from tripline.operators.timeline import ARRIVAL_ORDER
@@ -135,5 +136,5 @@ def stream_new_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     watcher = NewTemplates(spark, new_workspace(spark))
     watcher.learn(read_table(spark, data_dir, "all_logs"))
-    drain(stream_records(spark, data_dir), watcher.process)
+    drain(stream_records(spark, data_dir, only=may_be_error()), watcher.process)
     return watcher.read()

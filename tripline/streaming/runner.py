@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripline.operators.records import parse_messages
@@ -21,14 +21,16 @@ Processor = Callable[[DataFrame, Step], object]
 _log = logging.getLogger(__name__)
 
 
-def to_records(messages: DataFrame) -> DataFrame:
+def to_records(messages: DataFrame, only: Column | None = None) -> DataFrame:
     """Parsed messages without the raw text, which a micro-batch could not prune by itself."""
-    return parse_messages(messages).drop("payload", "ts_text")
+    return parse_messages(messages, only).drop("payload", "ts_text")
 
 
-def stream_records(spark: SparkSession, data_dir: str, table: str = "log_topic") -> DataFrame:
+def stream_records(
+    spark: SparkSession, data_dir: str, table: str = "log_topic", only: Column | None = None
+) -> DataFrame:
     """The records of one of a data folder's message tables, as a stream."""
-    return to_records(stream_table(spark, data_dir, table))
+    return to_records(stream_table(spark, data_dir, table), only)
 
 
 def launch(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
 from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_number, micros_between, shifted
+from tripline.functions.wire import may_be_error, may_be_payment
 from tripline.operators.joins import salted_join
 from tripline.operators.sessions import to_spans, with_session_start
 from tripline.sources.datasets import stream_table
@@ -113,7 +114,7 @@ def stream_unrecovered_payments(spark: SparkSession, data_dir: str) -> DataFrame
     waiting at the end of the input are included.
     """
     watch = PaymentWatch(spark, new_workspace(spark))
-    drain(stream_records(spark, data_dir), watch.process)
+    drain(stream_records(spark, data_dir, only=may_be_payment()), watch.process)
     return watch.read()
 
 
@@ -169,7 +170,7 @@ def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     and `errors`, also for bursts that may still grow.
     """
     bursts = ErrorBursts(spark, new_workspace(spark))
-    drain(stream_records(spark, data_dir), bursts.process)
+    drain(stream_records(spark, data_dir, only=may_be_error()), bursts.process)
     return bursts.read()
 
 
