@@ -150,3 +150,13 @@ def test_jobs_describe_themselves(run, tmp_path):
     assert run("@{here}/arguments")[0].startswith("alert_episodes: ")
     with pytest.raises(SystemExit, match="no job missing"):
         run("jobs missing")
+
+
+def test_a_stream_frees_only_the_expired_files_that_it_wrote(spark, run, tmp_path):
+    run("load --logs {data}/all_logs.parquet --store {here}/store")
+    inherited = set(tmp_path.glob("store/data/*/log_date=*"))
+    run(f"process {FROM_TOPIC} --store {{here}}/store --output {{here}}/batches --keep 24")
+    store = LogStore(spark, str(tmp_path / "store"))
+    assert set(store.current().folders.values()) == {"untimed"}
+    left = set(tmp_path.glob("store/data/*/log_date=*"))
+    assert left > inherited and {folder.name for folder in left - inherited} == {"log_date=untimed"}

@@ -70,6 +70,20 @@ def test_retention_keeps_the_boundary_the_future_and_untimed_rows(spark, databas
     assert recent.count() == 1 and "GreaterThan(log_ts" in plan_of(recent)
 
 
+def test_a_table_that_another_program_fills_is_read_and_expired(spark, database, records):
+    logs, cutoff = records.select(*LOG_COLUMNS), utc("2025-06-11")
+    theirs = logs.withColumnRenamed("log_ts", "timestamp")
+    theirs.write.jdbc(database.url, "theirs", properties=dict(database.options))
+    table = DatabaseLogTable(spark, database, "theirs", time_column="timestamp")
+    table.delete_before(cutoff)
+    kept = logs.where(F.isnull("log_ts") | (F.col("log_ts") >= instant(cutoff)))
+    assert bag(table.logs()) == bag(kept) and "numPartitions=8" in plan_of(table.logs())
+    with pytest.raises(ValueError, match="slot"):
+        table.append(records, Step("stream", 0))
+    with pytest.raises(ValueError, match="plain names"):
+        DatabaseLogTable(spark, database, "theirs; --")
+
+
 def test_the_session_names_the_database_and_secrets_are_not_shown(spark):
     session = spark.newSession()
     session.conf.set("spark.tripline.jdbc.url", "jdbc:postgresql://db.invalid/logs")

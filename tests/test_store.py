@@ -68,14 +68,17 @@ def test_rows_dated_beyond_the_calendar_stay(spark, store):
     assert store.logs().dropna(subset="log_ts").count() == 1
 
 
+@pytest.mark.parametrize("is_compacted", [False, True])
 def test_history_counts_each_row_once_across_a_stop(
-    spark, store, logs, odd_dir, tmp_path, monkeypatch
+    spark, store, logs, odd_dir, tmp_path, monkeypatch, is_compacted
 ):
     history = ExpiryHistory(spark, str(tmp_path))
     monkeypatch.setattr(store, "swap", failing_once(store.swap))
     with pytest.raises(Interrupted):
         expire_into_history(store, history, utc("2025-06-08 00:30:00"))
     store.append(logs)
+    if is_compacted:
+        store.compact()
     for _ in range(2):
         expire_into_history(store, history, utc("2025-06-09 00:30:00"))
     halves = {name: F.expr(f"{name} div 2") for name in ("row_count", "message_bytes")}

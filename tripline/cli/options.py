@@ -79,11 +79,13 @@ OPTIONS = {
     "--since": dict(type=utc, help="ISO time; earlier days of the store are not read"),
     "--as-of": dict(type=utc, help="ISO time, for a job that has a now or a learning cutoff"),
     "--retention": dict(type=float, default=24, metavar="HOURS", help="default: %(default)s"),
+    "--keep": dict(type=float, metavar="HOURS", help="drop days of the store once this old"),
     # Databases
     "--url": dict(required=True, help=f"JDBC address; the password is in ${PASSWORD_VARIABLE}"),
     "--jdbc": dict(action="append", default=[], metavar="OPTION=VALUE", help="such as user=logs"),
     "--connections": dict(type=int, default=Database.connections, help="most at a time"),
     "--table": dict(default="all_logs", help="default: %(default)s"),
+    "--time-column": dict(default="log_ts", help="default: %(default)s"),
     # Filters
     "--any-of": dict(action="append", nargs="+", default=[], metavar="WORD", help="repeatable"),
     "--none-of": dict(nargs="+", default=[], metavar="WORD"),
@@ -92,7 +94,7 @@ OPTIONS = {
 STREAM = ("--source", "--progress", "--follow", "--batch-limit")
 RULE = ("--threshold", "--window")
 AGE = ("--now", "--retention")
-DATABASE = ("--url", "--jdbc", "--connections", "--table")
+DATABASE = ("--url", "--jdbc", "--connections", "--table", "--time-column")
 
 
 class Command(NamedTuple):
@@ -135,7 +137,8 @@ def database_table_of(spark: SparkSession, args: Namespace) -> DatabaseLogTable:
     options = dict(option.split("=", 1) for option in args.jdbc)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    return DatabaseLogTable(spark, Database(args.url, options, args.connections), args.table)
+    database = Database(args.url, options, args.connections)
+    return DatabaseLogTable(spark, database, args.table, args.time_column)
 
 
 def read_like(spark: SparkSession, path: str, table: str) -> DataFrame:

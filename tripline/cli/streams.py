@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from tripline.sources.datasets import EVENT_SCHEMA, stream_files
 from tripline.sources.store import LogStore
 from tripline.sources.table import Step
 from tripline.sources.topics import read_topic
-from tripline.streaming.ingest import BatchAlerts, error_feed, store_and_alert
+from tripline.streaming.ingest import BatchAlerts, error_feed, store_and_alert, with_rolling_expiry
 from tripline.streaming.live import LiveMonitor
 from tripline.streaming.monitor import ProducerMonitor, TrailingMonitor, TransitionMonitor
 from tripline.streaming.ordering import ReorderBuffer
@@ -48,6 +49,12 @@ def _consume(stream: DataFrame, args: Namespace, processor: Processor) -> None:
     start(stream, processor, args.progress, args.follow).awaitTermination()
 
 
+def _fill(store: LogStore, args: Namespace, processor: Processor) -> None:
+    if args.keep is not None:
+        processor = with_rolling_expiry(processor, store, timedelta(hours=args.keep))
+    _consume(_records(store.spark, args), args, processor)
+
+
 def _consume_in_order(spark: SparkSession, args: Namespace, processor: Processor) -> None:
     if args.grace is None:
         _consume(_records(spark, args), args, processor)
@@ -75,17 +82,19 @@ def capture(spark: SparkSession, args: Namespace) -> None:
     start_parquet(messages, args.output, args.progress, args.follow).awaitTermination()
 
 
-@command(*STREAM, "--store")
+@command(*STREAM, "--store", "--keep")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append every record of the topic to the log store."""
-    _consume(_records(spark, args), args, LogStore(spark, args.store).append)
+    store = LogStore(spark, args.store)
+    _fill(store, args, store.append)
 
 
-@command(*STREAM, "--store", "--output", "--threshold", "--console")
+@command(*STREAM, "--store", "--keep", "--output", "--threshold", "--console")
 def process(spark: SparkSession, args: Namespace) -> None:
     """Ingest and raise batch alerts; ends if either fails."""
     alerts = BatchAlerts(spark, args.output, AlertRule(args.threshold), console_of(args))
-    _consume(_records(spark, args), args, store_and_alert(LogStore(spark, args.store), alerts))
+    store = LogStore(spark, args.store)
+    _fill(store, args, store_and_alert(store, alerts))
 
 
 @command(*STREAM, *DATABASE)

@@ -18,7 +18,7 @@ from tripline.cli.options import (
     retention_of,
     rule_of,
 )
-from tripline.plans.alerting.stored import log_polled_alerts
+from tripline.plans.alerting.stored import log_polled_alerts, unpolled_since
 from tripline.plans.daily.chain import DailyChain
 from tripline.plans.daily.incremental import IncrementalRuns
 from tripline.plans.store import archive, layout, retention

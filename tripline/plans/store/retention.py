@@ -67,6 +67,7 @@ def retention_cleanup(
     """
     store = load_store(spark, data_dir)
     expire(store, now)
+    store.discard_superseded()
     return store.logs()
 
 
@@ -81,35 +82,38 @@ class ExpiryHistory(Table):
         super().__init__(spark, path, schema, by_date("log_hour"))
 
 
+def _expired_rows(store: LogStore, version: Commit, cutoff: datetime, weight: int) -> DataFrame:
+    expired, mixed = _split_folders(version, cutoff)
+    rows = store.scan(expired + mixed).where(F.col("log_ts") < instant(cutoff))
+    return rows.withColumns({"log_hour": bucket_start("log_ts", HOUR), "weight": F.lit(weight)})
+
+
 def expire_into_history(
     store: LogStore, history: ExpiryHistory, now: datetime, retention: timedelta = RETENTION
 ) -> None:
     """Add the expired rows to the history's counts, then delete exactly those rows.
 
-    The history notes which version of the store it counted, and up to when. A run that stopped
-    before deleting is completed first, so that no row is counted twice or deleted uncounted.
+    The history notes which version of the store it counted, and up to when. If a run stops before
+    deleting, the next one takes those counts back as it adds its own. So no row is counted twice
+    or deleted uncounted, even if the store was appended to or compacted in between.
     """
-
-    def delete_counted() -> None:
-        counted = history.current()
-        step = Step(_SUMMARIZER, counted.steps.get(_SUMMARIZER, 0))
-        if counted.version and not store.has(step):
-            _delete(store, store.at(step.number), utc(counted.notes["cutoff"]), step)
-
-    delete_counted()
-    version, cutoff = store.current(), now - retention
-    keys = ["log_hour", "log_level", "log_type"]
-    expired, mixed = _split_folders(version, cutoff)
-    counts = (
-        store.scan(expired + mixed)
-        .where(F.col("log_ts") < instant(cutoff))
-        .withColumn("log_hour", bucket_start("log_ts", HOUR))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.sum(message_bytes()).alias("message_bytes"))
+    version, counted, cutoff = store.current(), history.current(), utc(now.isoformat()) - retention
+    last_run = Step(_SUMMARIZER, counted.steps.get(_SUMMARIZER, 0))
+    if last_run.number == 0 or version.includes(last_run):
+        rows = _expired_rows(store, version, cutoff, 1)
+    else:
+        old_version, old_cutoff = store.at(counted.notes["version"]), utc(counted.notes["cutoff"])
+        cutoff = max(cutoff, old_cutoff)
+        rows = _expired_rows(store, version, cutoff, 1)
+        rows = rows.union(_expired_rows(store, old_version, old_cutoff, -1))
+    keys, weight = ["log_hour", "log_level", "log_type"], F.col("weight")
+    counts = rows.groupBy(*keys).agg(
+        F.sum(weight).alias("row_count"), F.sum(weight * message_bytes()).alias("message_bytes")
     )
-    step = Step(_SUMMARIZER, version.version)
-    history.add_counts(counts, keys, step, {"cutoff": cutoff.isoformat()})
-    delete_counted()
+    run = Step(_SUMMARIZER, max(last_run.number, version.steps.get(_SUMMARIZER, 0)) + 1)
+    notes = {"version": version.version, "cutoff": cutoff.isoformat()}
+    history.add_counts(counts, keys, run, notes)
+    _delete(store, version, cutoff, run)
 
 
 def summarize_then_expire(
@@ -123,6 +127,7 @@ def summarize_then_expire(
     store, history = load_store(spark, data_dir), ExpiryHistory(spark, new_workspace(spark))
     for cleanup_at in (now - timedelta(days=1), now):
         expire_into_history(store, history, cleanup_at)
+    store.discard_superseded()
     return history.read()
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,46 +56,88 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true", indexed=False)
 
+    def execute(self, spark: SparkSession, sql: str, *values: object) -> list | None:
+        """Run one statement; return the first row of its result, if it has one.
+
+        Double quotes in `sql` become the database's own way of quoting names.
+        """
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as link:
+            quote = link.getMetaData().getIdentifierQuoteString()
+            with closing(link.prepareStatement(sql.replace('"', quote))) as statement:
+                for place, value in enumerate(values, 1):
+                    statement.setObject(place, value)
+                if not statement.execute() or not (result := statement.getResultSet()).next():
+                    return None
+                width = result.getMetaData().getColumnCount()
+                return [result.getObject(place) for place in range(1, width + 1)]
+
 
 class DatabaseLogTable:
-    """The log rows in the table `name`, which is created if it is absent.
+    """The log rows in the table `name`, which keeps `log_ts` in its column `time_column`.
 
     A JDBC append is not atomic, and a task may run twice. So each step reserves a range of numbers
     in the ledger `<name>_loads`, and scatters its rows over that range in the extra column `slot`.
     The range finds the step's rows, to count or to delete them, and lets reads run in parallel.
-    One stream at a time may append.
+    One stream at a time may append. A table without `slot`, which another program fills, can still
+    be read and expired.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str = "all_logs"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str = "all_logs",
+        time_column: str = "log_ts",
+    ):
+        if not all(part.isidentifier() for part in (*name.split("."), time_column)):
+            raise ValueError(f"expected plain names, got {name!r} and {time_column!r}")
         self._spark, self._database = spark, database
-        self._name, self._ledger = name, f"{name}_loads"
-        self._create(name, f"{LOG_SCHEMA}, slot bigint")
-        self._create(self._ledger, _LEDGER_SCHEMA, createTableColumnTypes="writer VARCHAR(100)")
+        self._name, self._ledger, self._time = name, f"{name}_loads", time_column
+        self._execute = partial(database.execute, spark)
+        self._is_created = False
+
+    def create(self) -> None:
+        """Create the table, its index and its ledger, as far as they are absent."""
+        if self._is_created:
+            return
+        rows = empty_rows(self._spark, StructType.fromDDL(f"{LOG_SCHEMA}, slot bigint"))
+        self._save(rows.withColumnRenamed("log_ts", self._time), self._name, "ignore")
+        if not self._has_slots():
+            raise ValueError(f'to append to {self._name}, first add the column "slot" BIGINT')
+        loads = empty_rows(self._spark, StructType.fromDDL(_LEDGER_SCHEMA))
+        self._save(loads, self._ledger, "ignore", createTableColumnTypes="writer VARCHAR(100)")
         if self._end_slot() is None:
-            if database.indexed:
-                self._execute(f'CREATE INDEX {name.replace(".", "_")}_slot ON {name} ("slot")')
+            if self._database.indexed:
+                index = f"{self._name.replace('.', '_')}_slot"
+                self._execute(f'CREATE INDEX {index} ON {self._name} ("slot")')
             self._execute(f"INSERT INTO {self._ledger} VALUES ('setup', 0, 0, 0, 1)")
+        self._is_created = True
 
     def append(self, records: DataFrame, step: Step) -> None:
         """Add records, which need a `msg_id`, exactly once however often the step is repeated."""
+        self.create()
         of_step = 'WHERE "writer" = ? AND "step" = ?'
         in_range = f'FROM {self._name} WHERE "slot" >= ? AND "slot" < ?'
-        begun = self._execute(
+        earlier_attempt = self._execute(
             f'SELECT "first_slot", "end_slot", "finished" FROM {self._ledger} {of_step}', *step
         )
-        if begun and begun[2]:
-            return
-        rows = materialize(records.select(*LOG_COLUMNS, "msg_id"))
-        size = rows.count()
-        if begun:
-            self._execute(f"DELETE {in_range}", *begun[:2])
+        if earlier_attempt:
+            first, end, is_finished = earlier_attempt
+            if is_finished:
+                return
+            self._execute(f"DELETE {in_range}", first, end)
             self._execute(f"DELETE FROM {self._ledger} {of_step}", *step)
-        first = self._end_slot()
+
+        rows = materialize(records.select(*LOG_COLUMNS, "msg_id"))
+        size, first = rows.count(), self._end_slot()
         end = first + size
         self._execute(f"INSERT INTO {self._ledger} VALUES (?, ?, ?, ?, 0)", *step, first, end)
         slot = F.pmod(F.xxhash64("msg_id"), max(size, 1)) + first
         for _ in range(_WRITE_ATTEMPTS):
-            self._write(rows.select(*LOG_COLUMNS, slot.alias("slot")), self._name, "append")
+            self._write(rows.select(*LOG_COLUMNS, slot.alias("slot")))
             if self._execute(f"SELECT COUNT(*) {in_range}", first, end) == [size]:
                 self._execute(f'UPDATE {self._ledger} SET "finished" = 1 {of_step}', *step)
                 return
@@ -106,43 +149,34 @@ class DatabaseLogTable:
         seconds, micros = divmod(epoch_micros(cutoff), MICROS)
         timestamp = self._spark._jvm.java.sql.Timestamp(seconds * 1_000)
         timestamp.setNanos(micros * 1_000)
-        self._execute(f'DELETE FROM {self._name} WHERE "log_ts" < ?', timestamp)
+        self._execute(f'DELETE FROM {self._name} WHERE "{self._time}" < ?', timestamp)
 
     def logs(self) -> DataFrame:
         """The table's rows. Filters on `log_ts` run in the database, those on text in Spark."""
+        column = "slot" if self._has_slots() else self._time
+        low, high = self._execute(f'SELECT MIN("{column}"), MAX("{column}") FROM {self._name}')
+        ranges = {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
+        rows = self._load() if low is None else self._load(**ranges)
         # A database may ignore case or padding. Filters on a function of a column stay in Spark.
         texts = (F.concat(name, F.lit("")).alias(name) for name in LOG_COLUMNS[:-1])
-        return self._spark.read.jdbc(
-            self._database.url,
-            self._name,
-            column="slot",
-            lowerBound=0,
-            upperBound=self._end_slot(),
-            numPartitions=self._database.connections,
-            properties={"fetchsize": "10000", **self._database.options},
-        ).select(*texts, "log_ts")
+        return rows.select(*texts, F.col(self._time).alias("log_ts"))
+
+    def _has_slots(self) -> bool:
+        return "slot" in self._load().columns
 
     def _end_slot(self) -> int | None:
         return self._execute(f'SELECT MAX("end_slot") FROM {self._ledger}')[0]
 
-    def _create(self, name: str, schema: str, **options: str) -> None:
-        self._write(empty_rows(self._spark, StructType.fromDDL(schema)), name, "ignore", **options)
+    def _write(self, rows: DataFrame) -> None:
+        self._save(rows.withColumnRenamed("log_ts", self._time), self._name, "append")
 
-    def _write(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
-        options = {"numPartitions": str(self._database.connections), **options}
-        rows.write.jdbc(self._database.url, name, mode, {**options, **self._database.options})
+    def _save(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
+        rows.write.jdbc(self._database.url, name, mode, self._options(options))
 
-    def _execute(self, sql: str, *values: object) -> list | None:
-        """Run one statement; return the first row of its result, if it has one."""
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self._database.options))
-        with closing(java.sql.DriverManager.getConnection(self._database.url, properties)) as link:
-            quote = link.getMetaData().getIdentifierQuoteString()
-            with closing(link.prepareStatement(sql.replace('"', quote))) as statement:
-                for place, value in enumerate(values, 1):
-                    statement.setObject(place, value)
-                if not statement.execute() or not (result := statement.getResultSet()).next():
-                    return None
-                width = result.getMetaData().getColumnCount()
-                return [result.getObject(place) for place in range(1, width + 1)]
+    def _load(self, **options: str) -> DataFrame:
+        url, properties = self._database.url, self._options(options)
+        return self._spark.read.jdbc(url, self._name, properties=properties)
+
+    def _options(self, options: Mapping[str, str]) -> dict[str, str]:
+        defaults = {"numPartitions": str(self._database.connections), "fetchsize": "10000"}
+        return {**defaults, **options, **self._database.options}

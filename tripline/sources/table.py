@@ -248,7 +248,10 @@ class Table:
         return [self._home / name for name in dropped + abandoned if self._home.exists(name)]
 
     def discard_superseded(self) -> None:
-        """Remove the folders that this object wrote and later replaced. For private state only."""
+        """Remove the folders that this very object wrote and the table no longer uses.
+
+        A DataFrame that was read from them earlier can no longer be computed.
+        """
         for name in self._own_folders - self.current().folders.keys():
             self._home.remove_own(name)
             self._own_folders.remove(name)

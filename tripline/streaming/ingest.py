@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tripline.functions.lines import batch_alert_line, batch_status_line
 from tripline.functions.wire import may_be_error
 from tripline.operators.records import parse_messages
 from tripline.operators.trailing import AlertRule
+from tripline.plans.store.retention import drop_old_days
 from tripline.sources.console import Console
 from tripline.sources.datasets import LOG_SCHEMA, stream_table
 from tripline.sources.scratch import materialize, new_workspace
@@ -30,6 +33,20 @@ def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.logs()
 
 
+def with_rolling_expiry(process: Processor, store: LogStore, retention: timedelta) -> Processor:
+    """`process`, followed by dropping the store's days that have expired by the wall clock.
+
+    The files that this stream itself wrote for those days are removed, which frees their space.
+    """
+
+    def process_and_expire(records: DataFrame, step: Step) -> None:
+        process(records, step)
+        drop_old_days(store, datetime.now(timezone.utc), retention)
+        store.discard_superseded()
+
+    return process_and_expire
+
+
 def count_batches(records: DataFrame) -> DataFrame:
     """`stored_rows` and `error_count` for each `batch_id`, also for batches without errors."""
     return records.groupBy("batch_id").agg(
