@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag
-from tripline.operators.patterns import PatternRules
+from tripline.operators.patterns import PatternRules, check_pattern_rules, required_texts
 from tripline.plans.alerting.rules import usable_threshold_rules
 from tripline.sources.datasets import SCHEMAS, read_table
 
@@ -31,6 +34,37 @@ def test_rules_match_like_regular_expressions(spark, per_pass):
     )
 
 
+@pytest.mark.parametrize(
+    "pattern, texts",
+    [
+        ("[Cc]ard gateway", ["ard gateway"]),
+        (r"^No route to \d+(\.\d+){3}|lookup failed", ["No route to ", "lookup failed"]),
+        ("timeouts?", ["timeout"]),
+        ("(?i)timeout", [""]),
+    ],
+)
+def test_the_plain_text_of_a_pattern_is_found(pattern, texts):
+    assert required_texts(pattern) == texts
+
+
+def test_no_match_of_a_random_pattern_lacks_its_plain_text(spark):
+    random = Random(0)
+    pieces = r"a a ab b b ] [ [^ [ab] ( (?: (?i) (?! ) ) | ? * + {0} {2} } . ^ $ \] \b \x61 \Q \E"
+    patterns = {"".join(random.choices(pieces.split(), k=1 + n % 7)) for n in range(20_000)}
+    messages = ["".join(text) for size in range(4) for text in product("abA]", repeat=size)]
+    rules = spark.createDataFrame([(pattern,) for pattern in patterns], "rule_pattern string")
+    matches = bag(
+        check_pattern_rules(rules)
+        .where("usable")
+        .select("rule_pattern", F.explode(F.lit(messages)).alias("message"))
+        .where("message RLIKE rule_pattern")
+    )
+    assert len(matches) > 50_000
+    required = {pattern: required_texts(pattern) for pattern in patterns}
+    for pattern, message in matches:
+        assert any(text in message for text in required[pattern]), (pattern, message)
+
+
 def test_unusable_pattern_rules_are_reported_and_match_nothing(spark, caplog):
     rules = spark.createDataFrame([("draft", None), ("typo", "a(")], SCHEMAS["pattern_rules"])
     rows = spark.createDataFrame([("a(",)], "message string")

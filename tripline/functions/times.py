@@ -37,9 +37,14 @@ def from_epoch_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def at_micros(micros: int | None) -> Column:
+    """A timestamp literal, from microseconds since 1970."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+    return at_micros(epoch_micros(moment))
 
 
 def shifted(time: Column | str, seconds: Column | int) -> Column:

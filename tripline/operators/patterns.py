@@ -10,7 +10,7 @@ import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from tripline.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
-# An optional ^, then plain characters, the last of which no quantifier makes optional.
-_PLAIN_START = re.compile(r"(\^?)([^\\^$.|?*+()\[\]{}]+)(?![?*{])")
+
+_SIMPLE_ESCAPE = re.compile(r"\\(?:[^0-9A-Za-z]|[AbBdDfnrsStwWzZ])")
+_SIMPLE_CLASS = re.compile(r"\[\^?+[^\[\]]+\]")
+_UNUSUAL = re.compile(r"[\[\]]|\(\?(?!:)")
+_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
+_NOT_PLAIN = re.compile(r"(?s).(?:[?*]|\{[^}]*\})+|\{[^}]*\}|[.^$+?*]")
 
 
 def check_pattern_rules(rules: DataFrame) -> DataFrame:
@@ -28,20 +32,27 @@ def check_pattern_rules(rules: DataFrame) -> DataFrame:
     return rules.withColumn("usable", compiled.isNotNull())
 
 
+def required_texts(pattern: str) -> list[str]:
+    """Plain texts of which every match of a usable `pattern` contains at least one.
+
+    Whatever is not plain text is blanked out, and each alternative gives its longest remainder.
+    A pattern with flags or rarer syntax gives the empty text, which requires nothing.
+    """
+    blanked = _SIMPLE_ESCAPE.sub(".", pattern)
+    if "\\" in blanked or _UNUSUAL.search(blanked := _SIMPLE_CLASS.sub(".", blanked)):
+        return [""]
+    while _INNERMOST_GROUP.search(blanked):
+        blanked = _INNERMOST_GROUP.sub(".", blanked)
+    return [max(_NOT_PLAIN.split(branch), key=len) for branch in blanked.split("|")]
+
+
 def finds(pattern: str) -> Column:
     """Whether `pattern` occurs in the message.
 
-    Most patterns begin with plain text. Looking for that first spares nearly all messages the
-    regular expression.
+    Looking for its plain text first spares nearly all messages the regular expression.
     """
     message = F.col("message")
-    plain = None if "|" in pattern else _PLAIN_START.match(pattern)
-    tests = []
-    if plain:
-        tests.append(message.startswith(plain[2]) if plain[1] else message.contains(plain[2]))
-    if not plain or plain.end() < len(pattern):
-        tests.append(message.rlike(pattern))
-    return reduce(and_, tests)
+    return reduce(or_, map(message.contains, required_texts(pattern))) & message.rlike(pattern)
 
 
 def _compile(rules: Sequence[Row]) -> Column:

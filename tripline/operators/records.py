@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,18 @@ def _renderings() -> dict[str, tuple[str, str, Column]]:
 def render_events(events: DataFrame) -> DataFrame:
     """The log record of each event of a known kind; `message` is null if it lacks a value."""
     renderings, kind = _renderings(), F.col("event_kind")
-    fields = [
-        F.coalesce(*(F.when(kind == name, values[place]) for name, values in renderings.items()))
-        for place in range(3)
-    ]
-    return (
-        events.where(kind.isin(*renderings))
-        .select("event_id", "occurred_at", *fields, bucket_start("occurred_at", 1))
-        .toDF("event_id", "occurred_at", "log_level", "log_type", "message", "log_ts")
+    levels, log_types, messages = zip(*renderings.values())
+
+    def by_kind(values: Sequence[Column | str]) -> Column:
+        return F.coalesce(*(F.when(kind == name, value) for name, value in zip(renderings, values)))
+
+    return events.where(kind.isin(*renderings)).select(
+        "event_id",
+        "occurred_at",
+        by_kind(levels).alias("log_level"),
+        by_kind(log_types).alias("log_type"),
+        by_kind(messages).alias("message"),
+        bucket_start("occurred_at", 1).alias("log_ts"),
     )
 
 

@@ -17,6 +17,11 @@ from tripline.functions.times import MICROS, bucket_number, bucket_start, shifte
 _REACHES_PER_BLOCK = 24
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[int | None, int | None]:
+    """The least and greatest value of the column `time`, in microseconds since 1970."""
+    return tuple(rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
+
+
 def polled_sums(
     rows: DataFrame,
     time: str,

@@ -2,62 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import HOUR, MICROS, micros_between
 from tripline.operators.sessions import to_spans
+from tripline.operators.timeline import Timeline
 from tripline.sources.datasets import read_table
 from tripline.sources.scratch import materialize
 
+_WORD_BITS = 64
 
-def _stretches(captured: DataFrame, redelivered: DataFrame, block_bits: int) -> DataFrame:
-    """Within each block, what lies between one captured offset, `below`, and the next, `above`.
 
-    A stretch that begins or ends at the block's border lacks that bound. Only gaps are kept, and
-    the stretches `at_border`, which start at or before the block's first offset or at its last.
+def _bitmaps(captured: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """For the 64 offsets from each `base`, a bit each for being `captured` and `redelivered`."""
+    base = F.col("msg_offset").bitwiseAND(-_WORD_BITS).alias("base")
+    bit = F.expr(f"shiftleft(1L, int(msg_offset & {_WORD_BITS - 1}))")
+    return (
+        captured.select("topic_partition", base, bit, F.lit(0))
+        .union(redelivered.select("topic_partition", base, F.lit(0), bit))
+        .toDF("topic_partition", "base", "captured", "redelivered")
+        .groupBy("topic_partition", "base")
+        .agg(F.bit_or("captured").alias("captured"), F.bit_or("redelivered").alias("redelivered"))
+    )
+
+
+def _marks(bitmaps: DataFrame) -> DataFrame:
+    """The offsets that matter: `step` is -1 where a gap opens and 1 just after it closes.
+
+    Offsets that only a redelivery holds are `recovered`. Each bitmap is read as if it stood alone;
+    where a run of offsets goes on in the next, the steps of the two cancel.
     """
-    position = ("topic_partition", "msg_offset")
-    in_block = Window.partitionBy("topic_partition", "block")
-    by_stretch = in_block.orderBy("below")
+    place = F.col("place")
+
+    def bit(bitmap: str, at: Column) -> Column:
+        return F.when(at.between(0, _WORD_BITS - 1), F.getbit(bitmap, at)).otherwise(0)
+
+    step = bit("captured", place) - bit("captured", place - 1)
+    recovered = bit("redelivered", place) * (1 - bit("captured", place))
+    matters = "step != 0 OR recovered = 1"
     return (
-        captured.select(*position, F.col("msg_offset").alias("captured"))
-        .unionByName(redelivered.select(*position).distinct(), allowMissingColumns=True)
-        .withColumn("block", F.shiftright("msg_offset", block_bits))
-        .withColumn("below", F.max("captured").over(in_block.orderBy("msg_offset")))
-        .groupBy("topic_partition", "block", "below")
-        .agg(F.expr("count_if(msg_offset IS DISTINCT FROM below)").alias("recovered"))
-        .withColumn("above", F.lead("below").over(by_stretch))
-        .withColumn("at_border", F.isnull("above") | F.lag("below").over(by_stretch).isNull())
-        .where("at_border OR above > below + 1")
+        bitmaps.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS))))
+        .withColumns({"msg_offset": F.try_add("base", place), "step": step, "recovered": recovered})
+        .where(matters)
+        .dropna(subset="msg_offset")
+        .groupBy("topic_partition", "msg_offset")
+        .agg(F.sum("step").alias("step"), F.sum("recovered").alias("recovered"))
+        .where(matters)
     )
 
 
-def find_offset_gaps(
-    captured: DataFrame, redelivered: DataFrame, block_bits: int = 16
-) -> DataFrame:
+def find_offset_gaps(captured: DataFrame, redelivered: DataFrame) -> DataFrame:
     """Runs of offsets missing inside each partition, and how many of them were redelivered.
 
-    A partition is sorted in blocks of 2 ** `block_bits` offsets. Gaps that cross a border are put
-    together afterwards, from at most three rows per block.
+    Offsets are packed into bitmaps before the shuffle, and only the ends of gaps are ever sorted.
     """
-    stretches = materialize(_stretches(captured, redelivered, block_bits))
-    inner = stretches.where("above > below + 1")
-    across = Window.partitionBy("topic_partition")
-    outer = (
-        stretches.where("at_border")
-        .withColumn("below", F.max("below").over(across.orderBy("block", "below")))
-        .groupBy("topic_partition", "below")
-        .agg(F.sum("recovered").alias("recovered"), F.bool_or(F.isnull("above")).alias("crosses"))
-        .withColumn("above", F.lead("below").over(across.orderBy("below")))
-        .where("crosses AND above > below + 1")
-    )
-    return inner.unionByName(outer, allowMissingColumns=True).selectExpr(
-        "topic_partition",
-        "below + 1 AS first_missing",
-        "above - 1 AS last_missing",
-        "above - below - 1 AS missing",
-        "recovered",
+    marks = materialize(_marks(_bitmaps(captured, redelivered)))
+    offset, step = F.col("msg_offset"), F.col("step")
+    first, last = F.max(F.when(step < 0, offset)), F.max(F.when(step > 0, offset - 1))
+    return (
+        Timeline(marks, ["topic_partition"], ["msg_offset"])
+        .running_sums(marks.withColumn("gap", (step < 0).cast("int")), ["gap"])
+        .groupBy("topic_partition", "gap")
+        .agg(
+            first.alias("first_missing"),
+            last.alias("last_missing"),
+            (last - first + 1).alias("missing"),
+            F.sum("recovered").alias("recovered"),
+        )
+        # What lies before a partition's first message, or after its last, has only one end.
+        .dropna(subset="missing")
+        .drop("gap")
     )
 
 

@@ -39,7 +39,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`."""
-    if name == "all_logs" and not Folder(spark, data_dir).exists(f"{name}.parquet"):
+    if name == "all_logs" and Folder(spark, data_dir).exists(name):
         return open_table(spark, f"{data_dir}/{name}").read().select(*LOG_COLUMNS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
@@ -52,7 +52,7 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
+    if Folder(spark, path).is_file():
         # The file source takes a single file only when it is named by a glob.
         name = f"{{{name}}}"
     return reader.parquet(f"{parent}{slash}{name}")

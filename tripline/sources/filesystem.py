@@ -29,6 +29,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._locate(name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether there is a file, and not a folder, of that name."""
+        return self.exists(name) and self._files.getFileStatus(self._locate(name)).isFile()
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder, sorted, without those that Spark treats as hidden."""
         if not self.exists(name):

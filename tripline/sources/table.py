@@ -4,13 +4,14 @@ Plain Parquet folders cannot delete rows, and a job that dies half way leaves ha
 Here Spark writes each change to a new folder below `data/`, and a small JSON file in `_commits/`
 then tells which folders the table has gained and lost. Readers see a change whole or not at all.
 
-Files are never overwritten, and a change never removes any: `Table.reclaimable` lists the folders
-that the table no longer uses, for the storage's own clean-up.
+Files are never overwritten, and those of an earlier run are never removed: `Table.reclaimable`
+lists the folders that the table no longer uses, for the storage's own clean-up.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripline.functions.times import DAY
+from tripline.functions.times import DAY, HOUR
 from tripline.sources.filesystem import Folder
 from tripline.sources.scratch import materialize
 
@@ -110,6 +111,7 @@ class Table:
         self._options = dict(options or {})
         self._newest: Commit | None = None
         self._own_folders: set[str] = set()
+        self._unused_since: dict[str, float] = {}
         self._layout = {
             "schema": schema,
             "partitioning": partitioning,
@@ -184,10 +186,15 @@ class Table:
         step: Step | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace the rows of the given partitions, or all rows, by `change` applied to them."""
+        """Replace the rows of the given partitions, or all rows, by `change` applied to them.
+
+        A stream may do this for every micro-batch, so it clears away its own earlier output as it
+        goes, after giving readers an hour to finish.
+        """
         if not self.has(step):
             folders = self.current().folders_of(labels)
             self.swap(folders, change(self.scan(folders)), step, notes)
+            self.discard_superseded(after_seconds=HOUR)
 
     def merge(
         self,
@@ -247,14 +254,17 @@ class Table:
         abandoned = [n for n in others if self._home.age_seconds(n) > abandoned_after_seconds]
         return [self._home / name for name in dropped + abandoned if self._home.exists(name)]
 
-    def discard_superseded(self) -> None:
-        """Remove the folders that this very object wrote and the table no longer uses.
+    def discard_superseded(self, after_seconds: float = 0) -> None:
+        """Remove the folders that this very object wrote, once unused for `after_seconds`.
 
-        A DataFrame that was read from them earlier can no longer be computed.
+        A DataFrame that was read from them earlier can then no longer be computed.
         """
-        for name in self._own_folders - self.current().folders.keys():
-            self._home.remove_own(name)
-            self._own_folders.remove(name)
+        now, in_use = time.monotonic(), self.current().folders
+        for name in self._own_folders - in_use.keys():
+            if now - self._unused_since.setdefault(name, now) >= after_seconds:
+                self._home.remove_own(name)
+                self._own_folders.remove(name)
+                del self._unused_since[name]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.label)

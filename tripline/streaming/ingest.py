@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tripline.functions.levels import ERROR, has_exact_level
 from tripline.functions.lines import batch_alert_line, batch_status_line
+from tripline.functions.times import at_micros
 from tripline.functions.wire import may_be_error
 from tripline.operators.records import parse_messages
+from tripline.operators.series import time_span
 from tripline.operators.trailing import AlertRule
 from tripline.plans.store.retention import drop_old_days
 from tripline.sources.console import Console
@@ -134,8 +136,8 @@ def error_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 class FirstDeliveries(Table):
     """Each message of an at-least-once stream once, in whatever order its copies come.
 
-    Copies share `arrived_at`, so a micro-batch is checked only against the stored days that it
-    touches. That needs no watermark, after which a copy would slip through, and no state store.
+    Copies share `arrived_at`, so a micro-batch is checked only against what is stored for its own
+    span of time. That needs no watermark, after which a copy would slip through.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -147,7 +149,9 @@ class FirstDeliveries(Table):
         fresh = records.to(self.schema).distinct()
         if self.current().folders:
             fresh = materialize(fresh)
-            fresh = fresh.join(self.read(self.labels_of(fresh)), "msg_id", "anti")
+            first, last = time_span(fresh, "arrived_at")
+            is_nearby = F.col("arrived_at").between(at_micros(first), at_micros(last))
+            fresh = fresh.join(self.read(self.labels_of(fresh)).where(is_nearby), "msg_id", "anti")
         self.append(fresh, step)
 
 

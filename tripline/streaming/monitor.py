@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.lines import window_alert_line, window_status_line
-from tripline.functions.times import MICROS
+from tripline.functions.times import MICROS, at_micros
+from tripline.operators.series import time_span
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.operators.trailing import AlertRule, error_arrivals, live_counts, pending_expiries
 from tripline.sources.alert_log import AlertLog
@@ -58,8 +59,7 @@ class ErrorWindow(Table):
 
     def advance(self, batch: Evaluation, step: Step, notes: dict | None = None) -> None:
         """Add the micro-batch's errors, and forget those that expired before its last arrival."""
-        times = F.unix_micros("arrived_at")
-        first, last = batch.arrivals.agg(F.min(times), F.max(times)).first()
+        first, last = time_span(batch.arrivals, "arrived_at")
         if last is None:
             return
         clock = self.current().notes.get("clock", first)
@@ -70,7 +70,7 @@ class ErrorWindow(Table):
         def still_counting(carried: DataFrame) -> DataFrame:
             return (
                 carried.unionByName(pending_expiries(batch.arrivals, self._keys))
-                .where(F.col("expires_at") >= F.timestamp_micros(F.lit(clock)))
+                .where(F.col("expires_at") >= at_micros(clock))
                 .groupBy(*self._keys, "expires_at")
                 .agg(F.sum("error_count").alias("error_count"))
             )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import MICROS
+from tripline.functions.times import at_micros, shifted
+from tripline.operators.series import time_span
 from tripline.sources.datasets import LOG_SCHEMA
 from tripline.sources.scratch import materialize, scratch_scope
 from tripline.sources.table import Step, Table
@@ -37,9 +38,8 @@ class ReorderBuffer:
         if self.waiting.current().notes.get("flushing"):
             self.flush()
         pooled = materialize(self.waiting.read().union(records.to(self.waiting.schema)))
-        arrival = F.unix_micros("arrived_at")
-        latest = pooled.agg(F.max(arrival)).first()[0] or 0
-        is_due = arrival < latest - self._grace_seconds * MICROS
+        _, latest = time_span(pooled, "arrived_at")
+        is_due = F.col("arrived_at") < shifted(at_micros(latest), -self._grace_seconds)
         self._downstream(pooled.where(is_due), step)
         self.waiting.swap(self.waiting.current().folders, pooled.where(~is_due), step)
         self.waiting.discard_superseded()

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import DAY, MINUTE, bucket_start, from_epoch_micros, instant, shifted
+from tripline.functions.times import DAY, MINUTE, at_micros, bucket_start, shifted
+from tripline.operators.series import time_span
 from tripline.plans.learning.incidents import LEARN_BEFORE, IncidentDetector
 from tripline.plans.learning.minutes import SPAN_MINUTES, count_minutes
 from tripline.sources.datasets import read_table
@@ -35,11 +36,11 @@ class IncidentScores:
         if self.scores.has(step):
             return
         fresh = materialize(count_minutes(records, "arrived_at"))
-        (first_day,) = fresh.agg(F.unix_micros(bucket_start(F.min("minute"), DAY))).first()
-        if first_day is None:
+        first, _ = time_span(fresh, "minute")
+        if first is None:
             return
         self.counts.add_counts(fresh, ["minute"], step)
-        since, minute = instant(from_epoch_micros(first_day)), F.col("minute")
+        since, minute = bucket_start(at_micros(first), DAY), F.col("minute")
         in_reach = self.counts.read().where(minute >= shifted(since, -max(SPAN_MINUTES) * MINUTE))
         scores = self._detector.score_counts(in_reach).where(minute >= since)
         scores = scores.withColumnRenamed("minute", "arrival_minute")
