@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import Interrupted, failing_once
+from tripline.sources import table as tables
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.console import Console
 from tripline.sources.filesystem import Folder
@@ -105,6 +106,27 @@ def test_only_folders_of_this_run_are_ever_discarded(spark, open_table):
     assert table.reclaimable() == inherited and ids(table.read()) == [0]
 
 
+def test_a_rewrite_frees_its_own_earlier_output_after_an_hour(spark, open_table, monkeypatch):
+    table, clock = open_table(), SimpleNamespace(monotonic=lambda: 0)
+    monkeypatch.setattr(tables, "time", clock)
+    table.append(spark.range(1))
+    first = table.locations()
+    table.rewrite(lambda rows: rows)
+    second = table.locations()
+    assert table.reclaimable() == first
+    clock.monotonic = lambda: 3_600
+    table.rewrite(lambda rows: rows)
+    assert table.reclaimable() == second and ids(table.read()) == [0]
+
+
+def test_a_table_is_opened_by_its_path_alone(spark, open_table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        tables.open_table(spark, str(tmp_path))
+    open_table().append(spark.range(2))
+    tables.open_table(spark, str(tmp_path)).append(spark.range(2, 4))
+    assert ids(open_table().read(["1"])) == [1, 3]
+
+
 def test_the_alert_log_shows_each_step_once(spark, tmp_path, monkeypatch):
     lines, alert_log = spark.range(2).selectExpr("'same line'"), AlertLog(spark, str(tmp_path))
     assert alert_log.read().isEmpty()

@@ -75,34 +75,55 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_episodes(read_records(spark, data_dir), AlertRule())
 
 
-def sweep_settings(
+def _count_level_changes(
     records: DataFrame, windows: Sequence[int], thresholds: Sequence[int]
 ) -> DataFrame:
-    """Alerts, episodes and alerting minutes for each window and threshold, all from one sort."""
+    """Count each `minute`'s records by their `levels` and those of the record `before`.
+
+    A record's levels are, for each window, the highest threshold that its count reaches, or -1.
+    They take few values, so this is small, yet it tells all about every setting.
+    """
     counts = {f"count_{seconds}": f"expires_{seconds}" for seconds in windows}
-    expiries = [expiry(is_error(), s).alias(name) for s, name in zip(windows, counts.values())]
+    expiries = [expiry(is_error(), seconds).alias(f"expires_{seconds}") for seconds in windows]
     arrivals = materialize(records.dropna(subset="log_ts").select(*ARRIVAL_ORDER, *expiries))
     timeline = Timeline(arrivals)
-    counted = live_counts(arrivals, timeline, counts).withColumn("counts", F.struct(*counts))
-    settings = [(s, name, t) for s, name in zip(windows, counts) for t in thresholds]
-
-    def tally(seconds: int, name: str, threshold: int) -> Column:
-        alerting = f"{name} >= {threshold}"
-        was_calm = f"(preceding[0].{name} >= {threshold}) IS NOT TRUE"
-        return F.expr(
-            f"struct({seconds} AS window_seconds, {threshold} AS threshold,"
-            f" count_if({alerting}) AS alerts, count_if({alerting} AND {was_calm}) AS episodes)"
-        )
 
-    by_minute = (
-        timeline.preceding(counted, "counts")
-        .groupBy(bucket_number("arrived_at", MINUTE))
-        .agg(F.array(*(tally(*setting) for setting in settings)).alias("tallies"))
-        .select(F.inline("tallies"))
+    def level(count: str) -> Column:
+        reached = (F.when(F.col(count) >= threshold, threshold) for threshold in thresholds)
+        return F.greatest(F.lit(-1), *reached)
+
+    counted = live_counts(arrivals, timeline, counts)
+    minute = bucket_number("arrived_at", MINUTE).alias("minute")
+    return (
+        timeline.preceding(counted.withColumn("levels", F.array(*map(level, counts))), "levels")
+        .groupBy(minute, "levels", F.get("preceding", 0).alias("before"))
+        .count()
     )
-    zeros = ", ".join(f"({seconds}, {threshold}, 0, 0)" for seconds, _, threshold in settings)
+
+
+def sweep_settings(
+    records: DataFrame, windows: Sequence[int], thresholds: Sequence[int]
+) -> DataFrame:
+    """Alerts, episodes and alerting minutes for each window and threshold, all from one sort."""
+    changes = _count_level_changes(records, windows, thresholds)
+    # One row that counts nothing gives every setting its result even on an empty topic.
+    nothing = records.sparkSession.sql("SELECT 0 AS count")
+
+    def is_alerting(levels: str) -> Column:
+        return F.coalesce(F.get(levels, "window_no"), F.lit(-1)) >= F.col("threshold")
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        by_minute.union(records.sparkSession.sql(f"VALUES {zeros}"))
+        changes.unionByName(nothing, allowMissingColumns=True)
+        .select("*", F.posexplode(F.lit(list(windows))).alias("window_no", "window_seconds"))
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy("window_seconds", "threshold", "minute")
+        .agg(
+            records_where(is_alerting("levels")).alias("alerts"),
+            records_where(is_alerting("levels") & ~is_alerting("before")).alias("episodes"),
+        )
         .groupBy("window_seconds", "threshold")
         .agg(
             F.sum("alerts").alias("alerts"),
