@@ -30,7 +30,7 @@ def test_salting_spreads_the_hot_key_and_changes_nothing_else(tables, how):
 @pytest.mark.parametrize("max_bytes, is_broadcast", [(1_000_000, True), (100, False)])
 def test_only_a_small_table_is_broadcast(tables, max_bytes, is_broadcast):
     rows, lookup = tables
-    joined = join_small_table(rows, lookup, ["key"], max_bytes)
+    joined = join_small_table(rows, lookup, ["key"], max_bytes=max_bytes)
     assert bag(joined) == bag(rows.join(lookup, "key"))
     assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import HotKeys, salted_join
-from tripline.sources.scratch import materialize
+from tripline.sources.scratch import materialize, materialize_counted
 
 _ITERATIONS_PER_WRITE = 5
+_CHUNK_EDGES = 500_000
 
 
 def follow_chain(links: DataFrame, start: int) -> DataFrame:
@@ -40,13 +42,11 @@ def follow_chain(links: DataFrame, start: int) -> DataFrame:
     return reached.distinct()
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` of a partition with the `root` of lowest `rank` that it reaches within it."""
+def _local_roots(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Each `node` of a chunk of edges with the `root` of lowest `rank` that it reaches in it."""
 
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := [batch for batch in batches if batch.num_rows]):
-            return
-        a, b, rank_a, rank_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+    def contract(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in chunk.columns)
         ranks, first, ends = np.unique([rank_a, rank_b], return_index=True, return_inverse=True)
         nodes, root = np.concatenate([a, b])[first], np.arange(len(ranks))
         ends = ends.reshape(2, -1)
@@ -56,39 +56,49 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
                 root = higher
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+        return pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else ()), batch])
+            while len(waiting) >= chunk_edges:
+                yield contract(waiting[:chunk_edges])
+                waiting = waiting[chunk_edges:]
+        if waiting:
+            yield contract(waiting)
 
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
     return ranked.mapInArrow(find_roots, "node bigint, root bigint, rank bigint")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataFrame:
     """Give each `node` that the undirected edges `a`-`b` tie to another a `component`.
 
     A component is named after one of its nodes. This is randomised contraction (Boegeholz, Brand
     and Todor, 2020): in each iteration every node merges into the lowest-ranked one near it, which
     shrinks the graph by a constant factor however long its paths are. Near means connected within
-    one partition, so edges that are partitioned with their neighbours need fewer iterations.
+    a chunk of at most `chunk_edges` distinct edges, which is all that a task holds at a time. The
+    iteration whose edges fit one chunk is the last.
     """
-    edges, merges = edges.select("a", "b").where("a != b"), []
+    merges = []
     for iteration in count():
-        roots = materialize(_local_roots(edges, iteration))
-        merge = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
-        merges.append(merge)
-        edges = materialize(
-            salted_join(roots, merge.toDF("root", "a"), ["root"])
-            .join(merge.toDF("node", "b"), "node")
-            .where("a != b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
+        edges, size = materialize_counted(
+            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        if edges.isEmpty():
+        chunks = edges.coalesce(max(ceil(size / chunk_edges), 1))
+        roots = materialize(_local_roots(chunks, iteration, chunk_edges))
+        if size <= chunk_edges:
             break
-    components = merges.pop()
+        merge = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
+        merges.append(merge)
+        edges = salted_join(roots, merge.toDF("root", "a"), ["root"])
+        edges = edges.join(merge.toDF("node", "b"), "node")
+    components = roots.selectExpr("node", "root AS component")
     for merge in reversed(merges):
         renamed = salted_join(merge, components.toDF("component", "final"), ["component"], "left")
         components = renamed.selectExpr("node", "coalesce(final, component) AS component")
-    return components
+    return materialize(components) if merges else components
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

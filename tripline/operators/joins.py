@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tripline.sources.scratch import materialize
 
 ROWS_PER_SALT_SETTING = "spark.tripline.join.rowsPerSalt"
+MAX_BROADCAST_BYTES = 32 << 20
 
 _ROWS_PER_SALT = 100_000
 _SAMPLES_PER_SALT = 20
 _MAX_HOT_KEYS = 50_000
 # More salts than any shuffle has partitions would only copy the other side for nothing.
 _MAX_SALTS = 100_000
-_MAX_BROADCAST_BYTES = 32 << 20
 # Grids of time, as the bits of a second that a cell spans: from about an hour to 2,000 years.
 _GRIDS = (12, 18, 24, 30, 36)
 
@@ -73,18 +73,22 @@ def salted_join(
 
 
 def join_small_table(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], max_bytes: int = _MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner-join a table that is normally tiny, such as rules or tickets.
+    """An inner or left join with a table that is normally tiny, such as rules or tickets.
 
     Its size is measured, as JSON text. Up to `max_bytes` it is broadcast, else `rows` are salted.
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_bytes:
-        return rows.join(F.broadcast(table), list(on))
+        return rows.join(F.broadcast(table), list(on), how)
     # Numbers tell equal rows apart, so that they get different salts. Once written, they are fixed.
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    return salted_join(numbered, table, on).drop("_row")
+    return salted_join(numbered, table, on, how).drop("_row")
 
 
 def join_intervals(

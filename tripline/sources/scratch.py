@@ -7,16 +7,19 @@ that unset, and then gets a temporary folder.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.sources.filesystem import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _roots: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -27,7 +30,7 @@ def _scratch_root(spark: SparkSession) -> str:
     if context.applicationId not in _roots:
         shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not shared:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             temporary = Folder(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}")
             shared = temporary.create_temporary("tripline")
@@ -43,25 +46,53 @@ def new_workspace(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, as endless streams must."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized inside the block when it ends, as endless streams must.
+
+    Gives a function that materializes a result which is to outlast the block.
+    """
     root, name = Folder(spark, _scratch_root(spark)), uuid4().hex
+    outside = new_workspace(spark)
     token = _scope.set(root / name)
     try:
-        yield
+        yield lambda rows: _write_and_read(rows, f"{outside}/{uuid4().hex}")
     finally:
         _scope.reset(token)
         root.remove_own(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet. Suits large results that are scanned several times."""
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to `path`, and have Spark free the shuffles behind them at once."""
     spark = rows.sparkSession
-    path = new_workspace(spark)
-    rows.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into Parquet. Suits large results that are scanned several times."""
+    return _write_and_read(rows, new_workspace(rows.sparkSession))
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, with the values of `aggregates` taken from the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(f"_{place}") for place, aggregate in enumerate(aggregates))
+    written = materialize(rows.observe(observation, *named))
+    return written, [observation.get[f"_{place}"] for place in range(len(aggregates))]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows."""
+    written, (size,) = materialize_measured(rows, F.count("*"))
+    return written, size
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keeping their partitions and order. Suits small results."""
     _scratch_root(rows.sparkSession)
