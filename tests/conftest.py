@@ -30,10 +30,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def given_dir() -> str:
-    """The generated shop logs."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    """The generated tables."""
+    return _generated("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """The generated tables at a tenth of that size."""
+    return _generated("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The generated tables at ten times that size, for what needs many labels."""
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")

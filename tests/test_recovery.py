@@ -3,27 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrameReader
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, dying_half_way
 from tripline import jobs
 
 
-def dying_half_way(rows):
-    """`rows`, except that each task's first attempt fails after handing on some of them."""
-
-    def pass_on(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch[: len(batch) // 2]
-                raise RuntimeError("a failure that the test has arranged")
-            # A repeated task need not see its rows in the same order.
-            yield batch.take(list(reversed(range(len(batch)))))
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 @pytest.mark.parametrize(
     "job",
     ["trailing_error_counts", "retention_cleanup", "merge_redelivered_messages", "user_sessions"],
