@@ -1,9 +1,12 @@
 """Minimum-covariance-determinant estimates of many groups at once, from all their rows.
 
-This is the concentration of Rousseeuw and Van Driessen (1999): keep the rows nearest to the present
-estimate, estimate again from those, and repeat, which lowers the determinant. To find the nearest
-rows without sorting a group, their moments are summed per narrow shell of distance, a plain
-aggregation however large the group is. The shell in which the cut falls counts in proportion.
+This is the algorithm of Rousseeuw and Van Driessen (1999). A concentration step keeps the rows
+nearest to the present estimate and estimates again from those, which lowers the determinant. Many
+random starts are tried on a few rows of each group, and the best is concentrated on all its rows.
+
+To find the nearest rows without sorting a group, their moments are summed per narrow shell of
+distance, a plain aggregation however large the group is. The shell in which the cut falls counts in
+proportion.
 
 Estimates stay in a table and are joined to the rows, so the number of groups is not limited either.
 """
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import exp, lgamma, log
+from math import ceil, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tripline.llm.arrays import bounds_of, lists_of, struct_of
 from tripline.operators.joins import MAX_BROADCAST_BYTES, HotKeys
+from tripline.operators.ranking import top_places
 from tripline.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _ESTIMATE = (
@@ -28,7 +32,8 @@ _ESTIMATE = (
 )
 # Shells are this many to a factor of e in squared distance, within the given powers of e.
 _SHELLS_PER_UNIT, _INNERMOST, _OUTERMOST = 16, -4, 12
-_SETTLED = 0.01
+_SETTLED = 0.02
+_START_ROWS, _STARTS, _STEPS_PER_START = 500, 60, 8
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -46,18 +51,45 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
     return high
 
 
-def _sum_of(terms) -> str:
-    return " + ".join(terms)
-
-
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of the column `vector` under the column `estimate`."""
     offsets = [f"(vector[{i}] - estimate.center[{i}])" for i in range(dimensions)]
     whitened = (
-        _sum_of(f"estimate.whitener[{i * dimensions + j}] * {offsets[j]}" for j in range(i + 1))
+        " + ".join(f"estimate.whitener[{i * dimensions + j}] * {offsets[j]}" for j in range(i + 1))
         for i in range(dimensions)
     )
-    return F.expr(_sum_of(f"pow({term}, 2)" for term in whitened))
+    return F.expr(" + ".join(f"pow({term}, 2)" for term in whitened))
+
+
+def _widening(share: float, dimensions: int) -> float:
+    """The factor from the covariance of the innermost `share` of normal data to that of all."""
+    return share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
+
+
+def _as_estimates(sizes: np.ndarray, centers: np.ndarray, covariances: np.ndarray) -> pa.Array:
+    groups, dimensions = centers.shape
+    whiteners = np.linalg.inv(np.linalg.cholesky(covariances))
+    return struct_of(
+        size=sizes.astype(np.float64),
+        center=lists_of(centers.ravel(), np.full(groups, dimensions)),
+        whitener=lists_of(whiteners.ravel(), np.full(groups, dimensions**2)),
+        log_determinant=np.linalg.slogdet(covariances)[1],
+    )
+
+
+def _best_start(sample: np.ndarray, share: float, widening: float, ridge: np.ndarray) -> tuple:
+    """The center and covariance of least determinant that small random subsets lead to."""
+    size, dimensions = sample.shape
+    subsets = np.random.default_rng(0).integers(size, size=(_STARTS, dimensions + 1))
+    kept = ceil(share * size)
+    for _ in range(_STEPS_PER_START):
+        centers = sample[subsets].mean(axis=1, keepdims=True)
+        spread, offsets = sample[subsets] - centers, sample - centers
+        covariances = widening * spread.transpose(0, 2, 1) @ spread / subsets.shape[1] + ridge
+        distances = (offsets @ np.linalg.inv(covariances) * offsets).sum(axis=2)
+        subsets = np.argpartition(distances, kept - 1)[:, :kept]
+    best = np.linalg.slogdet(covariances)[1].argmin()
+    return centers[best, 0], covariances[best]
 
 
 @dataclass(frozen=True)
@@ -70,49 +102,44 @@ class RobustCovariance:
 
     least_spreads: Sequence[float]
     support: float = 0.75
-    max_steps: int = 8
+    max_steps: int = 10
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """The `estimate` of each `grp` of `rows`, which have a `vector` and are cheap to scan.
 
-        Concentration starts from the mean and from the median. The better outcome is then fitted
-        again to all rows within its 97.5% ellipsoid. Each is scaled to be right for normal data.
+        Once no determinant falls any more, each group is fitted again to all rows within its 97.5%
+        ellipsoid. Further columns, such as an id, let rows with equal vectors be drawn apart.
         """
         dimensions = len(self.least_spreads)
-        estimates, count = materialize_counted(self._starts(rows))
+        distance = squared_distance(dimensions)
+        power = F.least(F.log(F.greatest(distance, F.lit(exp(_INNERMOST)))), F.lit(_OUTERMOST))
+        change = F.expr("max(abs(before - estimate.log_determinant))")
+        estimates, count = materialize_counted(self._start(rows))
         attach = self._joiner(rows, count)
         for _ in range(self.max_steps):
-            shells = attach(estimates).withColumn("shell", self._shell())
-            gain = F.expr("max(coalesce(before - estimate.log_determinant, 1))")
-            estimates, (best_gain,) = materialize_measured(self._refit(shells, self.support), gain)
-            if (best_gain or 0) < _SETTLED:
+            shells = attach(estimates).withColumn("shell", F.floor(power * _SHELLS_PER_UNIT))
+            estimates, (most,) = materialize_measured(self._refit(shells, self.support), change)
+            if (most or 0) < _SETTLED:
                 break
-        best = F.min_by("estimate", F.struct("estimate.log_determinant", "start"))
-        chosen = estimates.groupBy("grp").agg(F.lit(0).alias("start"), best.alias("estimate"))
-        outside = squared_distance(dimensions) > chi_square_quantile(0.975, dimensions)
-        shells = attach(chosen).withColumn("shell", outside.cast("long"))
-        return materialize(self._refit(shells, 0.975, first_shell=True).select("grp", "estimate"))
-
-    def _starts(self, rows: DataFrame) -> DataFrame:
-        """Two estimates per group that take the dimensions as independent."""
-        axes = range(len(self.least_spreads))
-
-        def independent(center: str, spread: str) -> str:
-            whitener = (
-                f"1 / hypot({spread.format(i)}, {least}D)" if i == j else "0D"
-                for i, least in enumerate(self.least_spreads)
-                for j in axes
-            )
-            centers = ", ".join(center.format(i) for i in axes)
-            fields = f"count(*), array({centers}), array({', '.join(whitener)}), NULL"
-            return f"CAST(struct({fields}) AS {_ESTIMATE})"
-
-        # Rounding bounds the distinct values, and so the memory, of these exact quartiles.
-        quartiles = "percentile(rint(100 * vector[{0}]) / 100, array(0.25D, 0.5D, 0.75D))"
-        by_median = independent(f"{quartiles}[1]", f"({quartiles}[2] - {quartiles}[0]) / 1.349D")
-        by_mean = independent("avg(vector[{0}])", "stddev_pop(vector[{0}])")
-        both = rows.groupBy("grp").agg(F.expr(f"array({by_median}, {by_mean})").alias("both"))
-        return both.select("grp", F.posexplode("both").alias("start", "estimate"))
+        outside = distance > chi_square_quantile(0.975, dimensions)
+        shells = attach(estimates).withColumn("shell", outside.cast("long"))
+        return materialize(self._refit(shells, 0.975, first_shell=True).drop("before"))
+
+    def _start(self, rows: DataFrame) -> DataFrame:
+        """A first estimate per group, from the rows that come first by hash."""
+        share, ridge = self.support, np.diag(np.square(self.least_spreads))
+        widening = _widening(share, len(ridge))
+
+        def search(groups: pa.Array) -> pa.Array:
+            samples = (rows.values.flatten().to_numpy().reshape(-1, len(ridge)) for rows in groups)
+            centers, covariances = zip(*(_best_start(x, share, widening, ridge) for x in samples))
+            sizes = groups.value_lengths().to_numpy()
+            return _as_estimates(sizes, np.array(centers), np.array(covariances))
+
+        drawn = rows.select("grp", "vector", F.xxhash64(*rows.columns).alias("draw"))
+        sample = F.sort_array(F.collect_list("vector")).alias("sample")
+        samples = top_places(drawn, ["grp"], ["draw"], _START_ROWS).groupBy("grp").agg(sample)
+        return samples.select("grp", F.arrow_udf(search, _ESTIMATE)("sample").alias("estimate"))
 
     def _joiner(self, rows: DataFrame, estimates: int) -> Callable[[DataFrame], DataFrame]:
         """How to join that many estimates to `rows`: by broadcast if they fit, else with salt."""
@@ -121,18 +148,12 @@ class RobustCovariance:
         hot_groups = HotKeys(rows, ["grp"])
         return lambda table: hot_groups.join(rows, table)
 
-    def _shell(self) -> Column:
-        distance = F.greatest(squared_distance(len(self.least_spreads)), F.lit(exp(_INNERMOST)))
-        return F.floor(F.least(F.log(distance), F.lit(_OUTERMOST)) * _SHELLS_PER_UNIT)
-
     def _refit(self, shells: DataFrame, share: float, first_shell: bool = False) -> DataFrame:
         """New estimates from the innermost `share` of each group, or from its first shell."""
-        dimensions = len(self.least_spreads)
-        upper = np.triu_indices(dimensions + 1)
+        dimensions, ridge = len(self.least_spreads), np.diag(np.square(self.least_spreads))
+        upper, widening = np.triu_indices(dimensions + 1), _widening(share, dimensions)
         terms = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
         moments = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))
-        widening = share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
-        ridge = np.diag(np.square(self.least_spreads))
 
         def estimate(groups: pa.Array) -> pa.Array:
             shell_counts = groups.value_lengths().to_numpy()
@@ -145,25 +166,18 @@ class RobustCovariance:
             kept = np.add.reduceat(sums * np.clip(room / counts, 0, 1)[:, None], firsts)
             means = np.empty((len(kept), dimensions + 1, dimensions + 1))
             means[:, upper[0], upper[1]] = means[:, upper[1], upper[0]] = kept / kept[:, :1]
-            center = means[:, 0, 1:]
-            covariance = means[:, 1:, 1:] - center[:, :, None] * center[:, None, :]
-            covariance = widening * covariance + ridge
-            whitener = np.linalg.inv(np.linalg.cholesky(covariance))
-            return struct_of(
-                size=sizes,
-                center=lists_of(center.ravel(), np.full(len(kept), dimensions)),
-                whitener=lists_of(whitener.ravel(), np.full(len(kept), dimensions**2)),
-                log_determinant=np.linalg.slogdet(covariance)[1],
-            )
+            centers = means[:, 0, 1:]
+            covariances = means[:, 1:, 1:] - centers[:, :, None] * centers[:, None, :]
+            return _as_estimates(sizes, centers, widening * covariances + ridge)
 
         inside_out = F.sort_array(F.collect_list(F.struct("shell", "moments")))["moments"]
         return (
-            shells.groupBy("grp", "start", "shell")
+            shells.groupBy("grp", "shell")
             .agg(
                 F.expr(f"array({moments})").alias("moments"),
                 F.max("estimate.log_determinant").alias("before"),
             )
-            .groupBy("grp", "start")
+            .groupBy("grp")
             .agg(inside_out.alias("shells"), F.max("before").alias("before"))
             .withColumn("estimate", F.arrow_udf(estimate, _ESTIMATE)("shells"))
             .drop("shells")
