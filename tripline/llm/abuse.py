@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripline.llm.arrays import bounds_of, owners_of
+from tripline.llm.arrays import bounds_of, owners_of, run_heads
 from tripline.llm.lexicon import NO_MATCH, Trie
 from tripline.llm.texts import NOT_ASCII_PUNCTUATION, Texts, byte_class
 
 CONTEXT_WORDS = 4
-# A word is a term if this many toxic documents have it, and few others.
-MIN_TOXIC_DOCUMENTS = 2
+# A stem is the first few letters of a word and a hyphen. It stands for all words that begin so.
+STEM_MARK = "-"
+
+_STEM_CHARS = (4, 5, 6, 7)
+# About one word in a thousand is abusive. Evidence has to outweigh those odds.
+_EVIDENCE_BAR = 7.0
+# How much a find with no, one and two errors counts, until labels show otherwise.
+_CERTAINTY = np.array([1.0, 0.9, 0.5])
 
 # Words that speak of a term, and words that address someone: English, German, French, Spanish.
 _REPORTING_WORDS = (
@@ -26,10 +32,11 @@ _REPORTING_WORDS = (
 ).split()
 _ADDRESSING_WORDS = "you your yourself du dich dein deine tu toi vous tú usted eres".split()
 # The log odds that a term is meant as abuse, and what each sign near it adds to them.
-_PLAIN, _QUOTED, _REPORTED, _ADDRESSED = 2.5, -4.0, -2.5, 1.5
+_PLAIN, _QUOTED, _REPORTED, _ADDRESSED = 2.5, -4.0, -3.0, 2.0
 
+# Each alternative begins with a plain byte, which lets the search skip ahead.
 _QUOTATION = re.compile(
-    r'"[^"\n]{1,400}"|(?:“|„|«)[^\n]{1,400}?(?:”|“|»)|\n>[^\n]*'.encode(),
+    r'"[^"\n]{1,400}"|“.{1,400}?”|„.{1,400}?“|«.{1,400}?»|\n>.*'.encode(),
 )
 _WIDE_PUNCTUATION = {2: re.compile(rb"\xC2[\x80-\xBF]"), 3: re.compile(rb"\xE2\x80[\x80-\xBF]")}
 _DISGUISE = byte_class(rb"[@$!*]")
@@ -79,13 +86,25 @@ class Wording:
         )
         return 1 / (1 + np.exp(-log_odds))
 
-    def document_counts(self, toxic: np.ndarray) -> pa.RecordBatch:
-        """Each `word`, with the number of `toxic` and of `clean` texts that have it."""
-        pairs = np.sort((self.numbers.astype(np.int64) << 32) + owners_of(self.words.counts))
-        numbers, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-        in_toxic = np.bincount(numbers[toxic[owners] == 1], minlength=len(self.vocabulary))
-        in_clean = np.bincount(numbers, minlength=len(self.vocabulary)) - in_toxic
-        return pa.record_batch({"word": self.vocabulary, "toxic": in_toxic, "clean": in_clean})
+    def document_counts(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each `word` and each stem, with the number of `toxic` and `clean` texts that have it."""
+        numbers, owners = self.numbers, owners_of(self.words.counts)
+        for forms in _with_stems(self.vocabulary):
+            encoded = forms.dictionary_encode(null_encoding="encode")
+            pairs = np.sort((encoded.indices.to_numpy().astype(np.int64)[numbers] << 32) + owners)
+            pairs, size = pairs[run_heads(pairs)], len(encoded.dictionary)
+            in_toxic = np.bincount(pairs[toxic[pairs & 0xFFFFFFFF] == 1] >> 32, minlength=size)
+            in_clean = np.bincount(pairs >> 32, minlength=size) - in_toxic
+            counts = {"word": encoded.dictionary, "toxic": in_toxic, "clean": in_clean}
+            yield pa.record_batch(counts).drop_null()
+
+
+def _with_stems(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems of each length; null where a word is shorter."""
+    yield words
+    for chars in _STEM_CHARS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, chars), STEM_MARK, "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(words), chars), stems, None)
 
 
 def misspelling_distances(trie: Trie, words: pa.Array) -> np.ndarray:
@@ -96,54 +115,67 @@ def misspelling_distances(trie: Trie, words: pa.Array) -> np.ndarray:
 
 
 def evidence(toxic, clean, toxic_share: float):
-    """The log odds that a word with these document counts is a term rather than any word.
+    """The log odds that a word with these document counts is abusive, for arrays or columns.
 
-    Works on numbers, arrays and Spark columns. A term is taken to be in toxic documents 19 times in
-    20, and any other word as often as documents are toxic.
+    An abusive word is taken to be in toxic documents 19 times in 20, and any other as often as
+    documents are toxic.
     """
     for_it, against_it = np.log([0.95 / toxic_share, 0.05 / (1 - toxic_share)]).tolist()
-    return toxic * for_it + clean * against_it
+    return toxic * for_it + clean * against_it - _EVIDENCE_BAR
+
+
+def is_abusive(toxic, clean, is_stem, toxic_share: float):
+    """Whether document counts make a word a term. A stem has to be all but absent elsewhere."""
+    return (evidence(toxic, clean, toxic_share) >= 0) & (~is_stem | (toxic >= 19 * clean))
 
 
 class Lexicon:
-    """Abusive terms, and the words like them that labelled documents show to be harmless."""
+    """Abusive terms and stems, and the words like them that labels show to be harmless.
 
-    def __init__(
-        self, trie: Trie, counts: pa.Table, given: Iterable[str], toxic_share: float, bar: float
-    ):
-        """`counts` has the `toxic` and `clean` documents of each term, and of each `word` near one."""
-        self._trie, self._toxic_share, self._bar = trie, toxic_share, bar
+    `counts` has the `toxic` and `clean` documents of each such `word`. The `given` terms need none.
+    """
+
+    def __init__(self, trie: Trie, counts: pa.Table, given: Iterable[str], toxic_share: float):
+        self._trie, self._toxic_share = trie, toxic_share
         self._given = pa.array(sorted(given), pa.string())
         self._words = counts["word"].combine_chunks()
+        # The last place stands for all words that are not listed.
         self._toxic, self._clean = (np.append(counts[x].to_numpy(), 0) for x in ("toxic", "clean"))
 
     def features(self, column: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Seven numbers per text, from its terms as spelled, with one error, and with two.
+        """Seven numbers per text, from all its finds, those with one error and those with two.
 
         Three are the logarithms of the counts used as abuse, three the roots of their shares of the
         text, and the last is the logarithm of the count that is only mentioned. A text that the
         counts were taken from comes with its label, and is judged as if it had been left out.
         """
         wording = Wording(column)
-        entries = pc.index_in(wording.vocabulary, self._words).fill_null(-1).to_numpy()
+        hits, owners, errors = self._find(wording, own_labels)
+        chances, used = wording.abuse_chances(hits), np.zeros((len(column), NO_MATCH))
+        np.add.at(used, (owners, errors), chances)
+        used[:, 0] = used @ _CERTAINTY
+        shares = used / (wording.words.counts[:, None] + 10)
+        mentioned = np.bincount(owners, (chances < 0.5) * _CERTAINTY[errors], len(column))
+        return np.column_stack([np.log1p(used), 10 * np.sqrt(shares), np.log1p(mentioned)])
+
+    def _find(self, wording: Wording, own_labels: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The place, the text and the number of errors of each word that is, or is like, a term."""
+        forms = _with_stems(wording.vocabulary)
+        entries = np.stack([pc.index_in(x, self._words).fill_null(-1).to_numpy() for x in forms])
         is_given = pc.is_in(wording.vocabulary, self._given).to_numpy(zero_copy_only=False)
         distances = misspelling_distances(self._trie, wording.vocabulary)
-        could_count = (self._toxic[entries] > self._clean[entries] - 2) & (entries >= 0)
-        unknown_misspelling = (entries < 0) & (distances < NO_MATCH)
-        hits = np.flatnonzero((is_given | could_count | unknown_misspelling)[wording.numbers])
+        is_near = (entries >= 0).any(axis=0) | (distances < NO_MATCH)
+        in_doubt = self._clean[entries[0]] <= self._toxic[entries[0]] + 1
+        hits = np.flatnonzero((is_given | is_near & in_doubt)[wording.numbers])
 
         numbers, owners = wording.numbers[hits], wording.texts.owners(wording.words.starts[hits])
-        toxic, clean = self._toxic[entries[numbers]], self._clean[entries[numbers]]
+        entries = entries[:, numbers]
+        toxic, clean = self._toxic[entries], self._clean[entries]
         if own_labels is not None:
-            counted, own = entries[numbers] >= 0, own_labels[owners]
-            toxic, clean = toxic - counted * own, clean - counted * (1 - own)
-        is_term = evidence(toxic, clean, self._toxic_share) >= self._bar
-        is_term = is_given[numbers] | is_term & (toxic >= MIN_TOXIC_DOCUMENTS)
-        errors = np.where(is_term, 0, np.where(clean > toxic, NO_MATCH, distances[numbers]))
-        hits, owners, errors = (values[errors < NO_MATCH] for values in (hits, owners, errors))
-
-        chances, used = wording.abuse_chances(hits), np.zeros((len(column), NO_MATCH))
-        np.add.at(used, (owners, errors), chances)
-        shares = used / (wording.words.counts[:, None] + 10)
-        mentioned = np.bincount(owners, 1 - chances, len(column))
-        return np.column_stack([np.log1p(used), 10 * np.sqrt(shares), np.log1p(mentioned)])
+            toxic -= (entries >= 0) * own_labels[owners]
+            clean -= (entries >= 0) * (1 - own_labels[owners])
+        is_stem = np.arange(len(entries))[:, None] > 0
+        is_term = is_abusive(toxic, clean, is_stem, self._toxic_share).any(axis=0)
+        cases = [is_given[numbers], clean[0] > toxic[0], is_term]
+        errors = np.select(cases, [0, NO_MATCH, 0], distances[numbers])
+        return tuple(values[errors < NO_MATCH] for values in (hits, owners, errors))

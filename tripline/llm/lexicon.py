@@ -58,7 +58,7 @@ class Trie:
     def nearest_other(self, code_points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The edit distance from each word to the nearest term but itself, or `NO_MATCH`.
 
-        The words are given end to end. A term is near within the word's `allowed_errors`.
+        The words are given end to end. A term is near within the `allowed_errors` of both.
         """
         distances, starts = np.full(len(lengths), NO_MATCH, np.int8), bounds_of(lengths)
         errors = allowed_errors(lengths) * (lengths <= len(self._levels) + MAX_ERRORS)
@@ -86,7 +86,7 @@ class Trie:
         best = np.full(len(lengths), NO_MATCH, np.int8)
         words, nodes = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
         states = [np.full(len(words), (2 << e) - 1, np.uint32) for e in range(limit + 1)]
-        for level in self._levels:
+        for depth, level in enumerate(self._levels, 1):
             children = level.children[nodes]
             words, nodes = words.repeat(children), ranges(level.first_child[nodes], children)
             matching = masks[words * len(self._alphabet) + level.letters[nodes]]
@@ -97,8 +97,9 @@ class Trie:
             alive = np.flatnonzero(states[-1])
             words, nodes, states = words[alive], nodes[alive], [state[alive] for state in states]
             ends = np.flatnonzero(level.ends_term[nodes])
-            errors = sum((state[ends] & whole[words[ends]] == 0).astype(np.int8) for state in states)
-            near = (errors > 0) & (errors <= limit)
+            accepting = whole[words[ends]]
+            errors = sum((state[ends] & accepting == 0).astype(np.int8) for state in states)
+            near = (errors > 0) & (errors <= min(limit, allowed_errors(depth)))
             np.minimum.at(best, words[ends[near]], errors[near])
             if not len(words):
                 break

@@ -214,3 +214,21 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     later = _classify(docs, likeness).where("doc_id != component_id").select("doc_id", "version")
     same_row = [F.col("doc_id") == F.col(doc_id), F.xxhash64("text") == F.col(version)]
     return docs.join(later.toDF(doc_id, version), same_row, "anti")
+
+
+def unlike_any_earlier(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The distinct values of `doc_id` that share no band with a smaller one.
+
+    Nothing is verified, so a few unrelated documents go too. This is for thinning a sample.
+    """
+    bands = batch_function(likeness.sketch, _SKETCH)("text").bands
+    return (
+        docs.select("doc_id", bands.alias("bands"))
+        .selectExpr("doc_id", "size(bands) AS bands", "explode(bands) AS band")
+        .groupBy("band")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands"))
+        .groupBy("doc_id", "bands")
+        .count()
+        .where("count = bands")
+        .select("doc_id")
+    )

@@ -1,6 +1,6 @@
 """Scoring texts for toxicity by the abusive terms in them, however those are spelled.
 
-The lexicon is the words that toxic documents have and clean ones lack, and any terms given.
+The lexicon is the words and stems that toxic documents have and clean ones lack, and any terms given.
 Levenshtein automata find their misspellings, the words around each find tell quotation from abuse,
 and a logistic regression turns the weighed finds into a score.
 """
@@ -16,23 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.abuse import (
-    MIN_TOXIC_DOCUMENTS,
+    STEM_MARK,
     Lexicon,
     Wording,
     evidence,
+    is_abusive,
     misspelling_distances,
 )
 from tripline.llm.arrays import lists_of
 from tripline.llm.columns import with_fields
 from tripline.llm.lexicon import MAX_TERM_CHARS, NO_MATCH, Trie
+from tripline.llm.near_copies import Likeness, unlike_any_earlier
 from tripline.llm.texts import batch_function, text_portions
 from tripline.sources.scratch import materialize, materialize_measured, scratch_scope
 
 _BATCH_BYTES = 4 << 20
-# About one word in a thousand is abusive. Evidence has to outweigh those odds.
-_EVIDENCE_BAR = 7.0
 # The weights of the features and the intercept before any label is seen, and their variance.
-_PRIOR = np.array([2.0, 1.5, 0.5, 1.0, 1.0, 0.3, 0.0, -3.0])
+_PRIOR = np.array([2.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, -3.0])
 _PRIOR_VARIANCE = 4.0
 
 
@@ -69,33 +69,34 @@ def _learn_lexicon(
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"], _BATCH_BYTES):
-                yield Wording(batch["text"][part]).document_counts(batch["toxic"][part].to_numpy())
+                wording = Wording(batch["text"][part])
+                yield from wording.document_counts(batch["toxic"][part].to_numpy())
 
     counts = materialize(
         examples.mapInArrow(count_words, "word string, toxic bigint, clean bigint")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    strength = evidence(F.col("toxic"), F.col("clean"), toxic_share)
+    toxic, clean, is_stem = F.col("toxic"), F.col("clean"), F.col("word").endswith(STEM_MARK)
     terms = (
-        counts.where((strength >= _EVIDENCE_BAR) & (F.length("word") <= MAX_TERM_CHARS))
-        .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("toxic") > F.col("clean")))
-        .orderBy(F.desc(strength), "word")
+        counts.where(is_abusive(toxic, clean, is_stem, toxic_share))
+        .where(F.length("word") <= MAX_TERM_CHARS)
+        .orderBy(F.desc(evidence(toxic, clean, toxic_share)), "word")
         .limit(max_terms)
         .toArrow()
     )
-    trie = Trie([*given, *terms["word"].to_pylist()])
+    trie = Trie([*given, *(x for x in terms["word"].to_pylist() if not x.endswith(STEM_MARK))])
 
     def is_near(words: pa.Array) -> pa.Array:
         return pa.array(misspelling_distances(trie, words) < NO_MATCH)
 
     neighbours = (
-        counts.where(F.arrow_udf(is_near, "boolean")("word"))
+        counts.where(~is_stem & F.arrow_udf(is_near, "boolean")("word"))
         .orderBy(F.desc("clean"), "word")
         .limit(20 * max_terms)
         .toArrow()
     )
-    return Lexicon(trie, pa.concat_tables([terms, neighbours]), given, toxic_share, _EVIDENCE_BAR)
+    return Lexicon(trie, pa.concat_tables([terms, neighbours]), given, toxic_share)
 
 
 @dataclass(frozen=True)
@@ -116,9 +117,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the `text` of up to `max_rows` documents, drawn by hash among the labelled.
 
-        `labels` has `doc_id` and `toxic`, 0 or 1. Nulls are left out, and a document with both labels
-        is toxic. Of texts that share an id, one is used. `terms` are abusive whatever the labels say;
-        without any labels, they are scored by built-in weights.
+        `labels` has `doc_id` and `toxic`, 0 or 1. Nulls are left out, and a document with both
+        labels is toxic. Of texts that share an id one is used, and so of near copies, whose every
+        word would otherwise look like a term. `terms` are abusive whatever the labels say; without
+        any labels, they are scored by built-in weights.
         """
         chosen = (
             labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -130,13 +132,16 @@ class ToxicityModel:
         given = Wording(pa.array(list(terms), pa.string())).vocabulary.to_pylist()
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         with scratch_scope(docs.sparkSession):
-            examples, (size, toxic) = materialize_measured(
+            labelled = materialize(
                 docs.select("doc_id", "text")
                 .join(F.broadcast(chosen), "doc_id")
                 .repartition(tasks, "doc_id")
-                .dropDuplicates(["doc_id"]),
-                F.count("*"),
-                F.sum("toxic"),
+                .groupBy("doc_id", "toxic")
+                .agg(F.max("text").alias("text"))
+            )
+            originals = F.broadcast(unlike_any_earlier(labelled, Likeness()))
+            examples, (size, toxic) = materialize_measured(
+                labelled.join(originals, "doc_id", "semi"), F.count("*"), F.sum("toxic")
             )
             toxic_share = min(((toxic or 0) + 1) / (size + 2), 0.5)
             lexicon = _learn_lexicon(examples, toxic_share, given, max_terms)
