@@ -51,7 +51,8 @@ def outages_of(data_dir: str, gap_seconds: int, min_errors: int) -> Counter:
     return outages
 
 
-def test_components_of_a_long_path_a_star_and_a_tangle(spark):
+@pytest.mark.parametrize("chunk_edges", [150, 10_000])
+def test_components_of_a_long_path_a_star_and_a_tangle(spark, chunk_edges):
     random = Random(0)
     path = list(pairwise(range(500)))
     star = [(1_000, leaf) for leaf in range(1_001, 1_300)]
@@ -59,7 +60,7 @@ def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     edges = [(a, b) for a, b in path + star + tangle + star if a != b]
     found = defaultdict(set)
     scattered = spark.createDataFrame(edges, "a long, b long").repartition(8, "a", "b")
-    for node, component in connected_components(scattered).collect():
+    for node, component in connected_components(scattered, chunk_edges).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(set().union(*edges), edges)
     assert all(component in nodes for component, nodes in found.items())

@@ -77,3 +77,9 @@ def test_unusable_threshold_rules_are_reported(spark, odd_dir, caplog):
     assert {rule.rule_id for rule in usable.collect()} == {"errors", "payments", "blank"}
     for name in ("no level", "no window", "off"):
         assert f"rule {name} is unusable" in caplog.text
+
+
+def test_any_number_of_unusable_rules_is_reported(spark, caplog):
+    columns = "string(id) rule_id", "'ERROR' log_level", "300 window_seconds", "0 threshold"
+    assert usable_threshold_rules(spark.range(101).selectExpr(*columns)).isEmpty()
+    assert caplog.text.count("is unusable") == 101

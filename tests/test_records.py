@@ -47,6 +47,9 @@ PAYLOADS = {
     b'{"log_level": "ERROR", "message": "raw\t}': NOTHING,
     b'{"log_level": "ERROR", "message": NaN}': NOTHING,
     b'{"log_level": "ERROR"} trailing': NOTHING,
+    b'{"log_level": "ERROR"},null]}': NOTHING,
+    b'{"log_level": "ERROR"},{"message": ""}],"more":[1': NOTHING,
+    b'null],"items":[{"log_level": "ERROR"}': NOTHING,
     b'{"log_level": "ERROR"}, {"log_level": "INFO"}': NOTHING,
 }
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import MINUTE, format_precise_time
 
-# The wording of the four kinds of line; {} marks a value.
+# The wording of each kind of line; {} marks a value.
 BATCH_STATUS = "Batch ID: {}, ERROR count: {}"
 BATCH_ALERT = "ALERT! {} ERROR logs detected!"
 WINDOW_STATUS = "Total ERROR logs in the last {} minutes: {}"
 WINDOW_ALERT = "ALERT! {} ERROR logs detected in the last {} minutes. Timestamp: {}"
+PRODUCED = "Produced:"
 
 
 def fill(wording: str, *values: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ WIRE_KEYS = ("timestamp", "log_level", "log_type", "message")
 WIRE_SCHEMA = ", ".join(f"{key} string" for key in WIRE_KEYS)
 WRITE_NULLS = {"ignoreNullFields": "false"}
 
+_SECRET = f"k{secrets.token_hex(6)}"
+
 
 def wire_fields() -> list[Column]:
     """The wire record of a row with `log_ts`, `log_level`, `log_type` and `message`."""
@@ -55,14 +59,17 @@ def frame_json(payload: Column, as_type: str) -> Column:
 
     On its own, `from_json` ignores whatever follows the first value and salvages the fields ahead
     of some syntax errors. As the first item of a two-item list, a payload must be exactly one
-    well-formed value for the list to come out whole.
+    well-formed value for the list to come out whole. The list's name and its second item are a
+    secret, so no payload can close the frame itself or open another.
     """
-    framed = F.concat(F.lit('{"items":['), payload.cast("string"), F.lit(",null]}"))
+    opening, closing = f'{{"{_SECRET}":[', f',{{"message":"{_SECRET}"}}]}}'
+    framed = F.concat(F.lit(opening), payload.cast("string"), F.lit(closing))
     options = {"columnNameOfCorruptRecord": "fault", "allowNonNumericNumbers": "false"}
-    return F.from_json(framed, f"items array<{as_type}>, fault string", options)
+    return F.from_json(framed, f"{_SECRET} array<{as_type}>, fault string", options)
 
 
 def unframe_json(frame: Column) -> Column:
     """The value in a result of `frame_json`; null unless the payload was one JSON object."""
-    whole = frame["fault"].isNull() & (F.size(frame["items"]) == 2)
-    return F.when(whole, F.get(frame["items"], 0))
+    items = frame[_SECRET]
+    whole = frame["fault"].isNull() & (F.get(items, 1)["message"] == _SECRET)
+    return F.when(whole, F.get(items, 0))

@@ -11,35 +11,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.joins import HotKeys, salted_join
-from tripline.sources.scratch import materialize, materialize_counted
+from tripline.operators.joins import HotKeys, rows_per_task, salted_join
+from tripline.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _ITERATIONS_PER_WRITE = 5
 _CHUNK_EDGES = 500_000
 
 
-def follow_chain(links: DataFrame, start: int) -> DataFrame:
+def _walk(links: DataFrame, start: int) -> DataFrame:
+    """`follow_chain` for links that fit one chunk."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        following, way = {}, [start]
+        for batch in batches:
+            following.update(zip(batch["node"].to_pylist(), batch["next"].to_pylist()))
+        while way[-1] in following:
+            way.append(following[way[-1]])
+        yield pa.record_batch({"node": way})
+
+    return links.repartition(1).mapInArrow(walk, "node bigint")
+
+
+def follow_chain(links: DataFrame, start: int, chunk_edges: int | None = None) -> DataFrame:
     """Every `node` on the way from `start` along `links`, which give each `node` its `next`.
 
     The links must not form a cycle. On the way up, each level jumps twice as far as the last and
-    keeps only the nodes that a jump lands on. On the way down, each level fills in the midpoints.
-    A chain of length n takes log2(n) levels.
+    keeps only the nodes that a jump lands on. A level of at most `chunk_edges` links is walked in
+    one task. On the way down, each level fills in the midpoints. A chain of length n takes log2(n)
+    levels at most.
     """
-    origin = links.sparkSession.range(start, start + 1, numPartitions=1).toDF("node")
+    spark = links.sparkSession
+    origin = spark.range(start, start + 1, numPartitions=1).toDF("node")
+    figures = F.count("*"), F.max(F.when(F.col("node") == start, F.col("next")))
     jumps, levels, farthest = links.select("node", "next"), [], None
-    while (landing := jumps.where(F.col("node") == start).first()) != farthest:
+    size, landing = jumps.agg(*figures).first()
+    while landing != farthest and size > (chunk_edges or rows_per_task(spark)):
         levels.append(jumps)
         farthest = landing
-        jumps = materialize(
+        jumps, (size, landing) = materialize_measured(
             jumps.join(origin.union(jumps.select("next")).distinct(), "node", "semi")
             .join(jumps.toDF("next", "beyond"), "next", "left")
-            .selectExpr("node", "coalesce(beyond, next) AS next")
+            .selectExpr("node", "coalesce(beyond, next) AS next"),
+            *figures,
         )
-    reached = origin
+    reached = origin if landing == farthest else _walk(jumps, start)
     for jumps in reversed(levels):
         taken = jumps.join(reached, "node", "semi")
         reached = taken.select(F.explode(F.array("node", "next")).alias("node"))
-    return reached.distinct()
+    return reached.distinct() if levels else reached
 
 
 def _local_roots(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.sources.scratch import materialize
@@ -21,6 +21,11 @@ _MAX_SALTS = 100_000
 _GRIDS = (12, 18, 24, 30, 36)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a single task may get."""
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
+
+
 class HotKeys:
     """The keys of `rows` that are too common for one task, each with the salts that it needs.
 
@@ -31,7 +36,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._on = list(on)
         spark = rows.sparkSession
-        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
+        rows_per_salt = rows_per_task(spark)
         fraction = min(1.0, _SAMPLES_PER_SALT / rows_per_salt)
         salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(_MAX_SALTS))
         hot = (
@@ -97,7 +102,7 @@ def join_intervals(
     """Pair rows with the intervals, normally few, that hold their `time`; both ends included.
 
     An interval is listed under the few cells that it touches on a grid that suits its length. A
-    row looks up its own cell on every grid, which makes this an equi-join.
+    row looks up its own cell on every grid in use, which makes this an equi-join.
     """
 
     def cell(column: str) -> Column:
@@ -110,7 +115,8 @@ def join_intervals(
         .withColumn("_grid", grid)
         .withColumn("_cell", F.explode(F.sequence(cell(since), cell(until))))
     )
-    probes = rows.withColumn("_grid", F.explode(F.lit(list(_GRIDS))))
+    (in_use,) = listed.agg(F.collect_set("_grid")).first()
+    probes = rows.withColumn("_grid", F.explode(F.lit(in_use or [_GRIDS[0]])))
     return (
         join_small_table(probes.withColumn("_cell", cell(time)), listed, ["_grid", "_cell"])
         .where(F.col(time).between(F.col(since), F.col(until)))

@@ -72,7 +72,7 @@ class PatternRules:
     """The rules of a table of `rule_id` and `rule_pattern`. Unusable ones are logged and skipped.
 
     One plan holds at most `per_pass` rules. A larger table is matched in further passes over
-    written results, each of which fetches only its own rules.
+    written results, each of which fetches only its own rules. Streams match per micro-batch.
     """
 
     def __init__(self, rules: DataFrame, per_pass: int = 2_000):
@@ -89,8 +89,6 @@ class PatternRules:
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add `rule_ids`, the array of rules that match the message; empty for a null message."""
-        if self._rest is not None and rows.isStreaming:
-            raise ValueError(f"match over {self._per_pass} rules per micro-batch, not on a stream")
         rules, tagged = self, self._tag_once(rows)
         while rules._rest is not None:
             rules = PatternRules(rules._rest, self._per_pass)

@@ -1,7 +1,8 @@
--- Each distinct payload of the topic and its redeliveries that holds one JSON object, with the
+-- Each distinct payload of the message tables that holds one JSON object, with the
 -- object's keys and values, last first.
 WITH payloads AS (
     SELECT payload FROM log_topic UNION SELECT payload FROM log_redelivery
+    UNION SELECT payload FROM log_reads
 ), decoded AS (
     SELECT payload,
            decode(regexp_replace(payload::VARCHAR, '\\x(C[01]|F[5-9A-F])', '\\xEF\\xBF\\xBD', 'g')::BLOB,

@@ -12,7 +12,7 @@ run again puts every row in the same slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -32,7 +32,8 @@ class Timeline:
 
     The order columns are integers or timestamps; nulls sort first. The methods take any DataFrame
     with these columns, so the cuts can be taken from a cheaper one that is distributed alike.
-    Unless it is given, the number of `slices` follows from the number of rows and of cores.
+    Unless it is given, the number of `slices` follows from the number of cores and of rows.
+    Their `size` saves counting them.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class Timeline:
         keys: Sequence[str] = (),
         order: Sequence[str] = ARRIVAL_ORDER,
         slices: int | None = None,
+        size: int | None = None,
     ):
         self.keys, self.order = list(keys), list(order)
         types = dict(rows.dtypes)
@@ -50,11 +52,13 @@ class Timeline:
             position.append(F.unix_micros(name) if is_time else F.col(name).cast("long"))
         parts = {f"p{index}": part for index, part in enumerate(position)}
         self._position = F.struct(*(part.alias(name) for name, part in parts.items()))
-        size = max(rows.count(), 1)
+        size = max(rows.count() if size is None else size, 1)
         self._slices = slices or _slice_count(size, rows.sparkSession)
-        samples = min(self._slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, size)
-        sample = rows.sample(samples / size, seed=0)
-        self._cuts = _quantiles(sample.select(self._position.alias("position")), self._slices)
+        self._cuts = F.lit(None)
+        if self._slices > 1:
+            samples = min(self._slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, size)
+            sample = rows.sample(samples / size, seed=0)
+            self._cuts = _quantiles(sample.select(self._position.alias("position")), self._slices)
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -94,15 +98,31 @@ class Timeline:
 
     def running_sums(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of `columns`, never null, by its sum over the key's rows up to this one."""
+        return self._running(rows, columns, F.sum, lambda a, b: a + F.coalesce(b, F.lit(0)))
+
+    def running_maxima(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace each of `columns` by its greatest value in the key's rows up to this one."""
+        return self._running(rows, columns, F.max, F.greatest)
+
+    def _running(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        aggregate: Callable[[str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """Aggregate within each slice, and `combine` that with what earlier ones carry in."""
+        so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sliced, local = self._in_slices(rows), {c: aggregate(c).over(so_far) for c in columns}
+        if self._slices == 1:
+            return sliced.withColumns(local)
         by_slice = self._with_slice(rows).groupBy(_SLICE, *self.keys)
-        totals = by_slice.agg(*(F.sum(c).alias(c) for c in columns))
-        before = [F.sum(c).over(self._earlier_slices).alias(f"_before_{c}") for c in columns]
+        totals = by_slice.agg(*(aggregate(c).alias(c) for c in columns))
+        before = [aggregate(c).over(self._earlier_slices).alias(f"_before_{c}") for c in columns]
         # Only the key that straddles a slice's lower border has anything to carry into it.
         carried = totals.select(_SLICE, *self.keys, *before).dropna(subset=f"_before_{columns[0]}")
-        so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {c: F.sum(c).over(so_far) + F.coalesce(f"_before_{c}", F.lit(0)) for c in columns}
-        sliced = self._in_slices(rows)
-        return self._attach(sliced, carried).withColumns(sums).select(*sliced.columns)
+        results = {c: combine(local[c], F.col(f"_before_{c}")) for c in columns}
+        return self._attach(sliced, carried).withColumns(results).select(*sliced.columns)
 
     def preceding(self, rows: DataFrame, value: str, steps: int = 1) -> DataFrame:
         """Add `preceding`: the column `value` of the key's `steps` previous rows, nearest first.

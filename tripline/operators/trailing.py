@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripline.functions.levels import is_error
 from tripline.functions.times import shifted
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
-from tripline.sources.scratch import materialize
+from tripline.sources.scratch import materialize, materialize_counted
 
 ERROR_COUNT = {"error_count": "expires_at"}
 
@@ -44,13 +44,15 @@ def expiry(counted: Column, window_seconds: Column | int) -> Column:
     return F.when(counted & (last >= F.col("arrived_at")), last)
 
 
-def error_arrivals(records: DataFrame, window_seconds: int, keep: Sequence[str] = ()) -> DataFrame:
-    """The timed records, cut down to their order, the columns in `keep` and `expires_at`.
-
-    The result is materialized, so that payloads are parsed once however often it is scanned.
-    """
+def with_expiry(records: DataFrame, window_seconds: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The timed records, cut down to their order, the columns in `keep` and `expires_at`."""
     expires_at = expiry(is_error(), window_seconds).alias("expires_at")
-    return materialize(records.dropna(subset="log_ts").select(*ARRIVAL_ORDER, *keep, expires_at))
+    return records.dropna(subset="log_ts").select(*ARRIVAL_ORDER, *keep, expires_at)
+
+
+def error_arrivals(records: DataFrame, window_seconds: int, keep: Sequence[str] = ()) -> DataFrame:
+    """`with_expiry`, materialized so that payloads are parsed once however often it is scanned."""
+    return materialize(with_expiry(records, window_seconds, keep))
 
 
 def pending_expiries(
@@ -99,6 +101,6 @@ def count_trailing_errors(
     records: DataFrame, window_seconds: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """`msg_id`, `arrived_at`, the keys and the trailing `error_count` of each timed record."""
-    arrivals = error_arrivals(records, window_seconds, keys)
-    counted = live_counts(arrivals, Timeline(arrivals, keys))
+    arrivals, size = materialize_counted(with_expiry(records, window_seconds, keys))
+    counted = live_counts(arrivals, Timeline(arrivals, keys, size=size))
     return counted.select("msg_id", *keys, "arrived_at", "error_count")

@@ -18,13 +18,12 @@ from tripline.sources.datasets import read_table
 from tripline.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
-_MAX_REPORTED = 100
 
 
 def usable_threshold_rules(rules: DataFrame) -> DataFrame:
-    """The rules with a level, a positive window and a positive threshold; others are logged."""
+    """The rules with a level, a positive window and a positive threshold. All others are logged."""
     usable = F.expr("(log_level IS NOT NULL AND window_seconds > 0 AND threshold > 0) IS TRUE")
-    for rule in rules.where(~usable).take(_MAX_REPORTED):
+    for rule in rules.where(~usable).toLocalIterator():
         _log.warning("threshold rule %s is unusable: %s", rule.rule_id, rule.asDict())
     return rules.where(usable)
 

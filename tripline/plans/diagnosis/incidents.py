@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
-from tripline.functions.times import MICROS, MINUTE, bucket_number, micros_between
+from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_number, micros_between, shifted
 from tripline.functions.wire import may_be_error
 from tripline.operators.joins import join_intervals
 from tripline.operators.ranking import top_places
@@ -123,9 +123,17 @@ def incident_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_detection(alerts, read_table(spark, data_dir, "incidents"))
 
 
-def find_unticketed_runs(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The runs of polled alerts, one per minute, of which none falls within a closed ticket."""
+def find_unticketed_runs(
+    alerts: DataFrame, incidents: DataFrame, open_seconds: int = HOUR
+) -> DataFrame:
+    """The runs of polled alerts, one per minute, of which none falls within a ticket.
+
+    A ticket without a closing time covers `open_seconds` from its opening. It has to end somewhere,
+    or one that was forgotten would account for every later outage.
+    """
     alerts = materialize(alerts)
+    until = F.coalesce("closed_at", shifted("opened_at", open_seconds))
+    incidents = incidents.withColumn("closed_at", until)
     ticketed = (
         join_intervals(alerts, "window_end", _closed(incidents), "opened_at", "closed_at")
         .groupBy("window_end")

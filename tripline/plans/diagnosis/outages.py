@@ -47,7 +47,7 @@ def find_outages(records: DataFrame, gap_seconds: int = 60, min_errors: int = 10
         .withColumn("b", F.coalesce("template_run", "a"))
         .select("a", "b", *keys, "msg_id", "first_at", "last_at", "errors")
     )
-    components = connected_components(tied.repartitionByRange("first_at", "msg_id"))
+    components = connected_components(tied)
     return (
         salted_join(tied, components.withColumnRenamed("node", "a"), ["a"], "left")
         .groupBy(F.coalesce("component", "a").alias("outage"))

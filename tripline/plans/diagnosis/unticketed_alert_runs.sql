@@ -1,8 +1,8 @@
--- The runs of polled alerts of which none falls within a closed ticket.
+-- The runs of polled alerts of which none falls within a ticket. An open one covers an hour.
 WITH marked AS (
     SELECT *, window_end > lag(window_end) OVER (ORDER BY window_end) + INTERVAL 1 MINUTE AS after_pause,
-           EXISTS (FROM incidents
-                   WHERE closed_at > opened_at AND window_end BETWEEN opened_at AND closed_at) AS ticketed
+           EXISTS (FROM (SELECT *, coalesce(closed_at, opened_at + INTERVAL 1 HOUR) AS until FROM incidents)
+                   WHERE until > opened_at AND window_end BETWEEN opened_at AND until) AS ticketed
     FROM ${pooled_alerts}
 )
 SELECT min(window_end) AS first_alert_at, max(window_end) AS last_alert_at, count(*) AS alerts,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.levels import INFO, has_level
@@ -14,30 +14,33 @@ from tripline.sources.datasets import read_table
 _HOURS = DAY // HOUR
 
 
-def forecast_day(
-    logs: DataFrame, day_start: datetime, history_days: int = 28, daily_decay: float = 0.95
-) -> DataFrame:
+def forecast_day(logs: DataFrame, day_start: datetime, daily_decay: float = 0.95) -> DataFrame:
     """The `forecast` and `actual` number of INFO rows in each of the 24 hours from `day_start`.
 
-    An hour's forecast is the weighted mean of the same hour on earlier days. A day weighs as much
-    as its median hour, and less the older it is. So the days before logging began, which hold only
+    An hour's forecast is the weighted mean of the same hour on all earlier days. A day weighs as
+    much as it has rows, and less the older it is. So the days before logging began, which hold only
     a few rows with stray dates, do not pull the forecast down.
     """
     start, time = instant(day_start), F.col("log_ts")
-    since, until = (instant(day_start + timedelta(days=days)) for days in (-history_days, 1))
     hour = F.floor((F.unix_seconds(time) - F.unix_seconds(start)) / HOUR).alias("hour")
-    routine = logs.where((time >= since) & (time < until) & has_level(INFO))
-    every_hour = logs.sparkSession.range(-history_days * _HOURS, _HOURS, numPartitions=1)
-    day = F.floor(F.col("hour") / _HOURS)
-    median_hour = F.median("rows").over(Window.partitionBy(day))
-    weight = F.when(day < 0, median_hour * F.pow(daily_decay, -day))
+    routine = logs.where((time < instant(day_start + timedelta(days=1))) & has_level(INFO))
+    day_itself = logs.sparkSession.range(1, numPartitions=1).withColumn("count", F.lit(0))
+    day, by_hour = F.col("day"), F.struct(F.pmod("hour", _HOURS), "count")
     return (
-        routine.select(hour, F.lit(1).alias("rows"))
-        .union(every_hour.withColumn("rows", F.lit(0)))
+        routine.groupBy(hour)
+        .count()
+        .union(day_itself)
         .groupBy("hour")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("weight", weight)
-        .groupBy(shifted(start, F.pmod("hour", _HOURS) * HOUR).alias("log_hour"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy(F.floor(F.col("hour") / _HOURS).alias("day"))
+        .agg(
+            F.map_from_entries(F.collect_list(by_hour)).alias("counts"),
+            F.sum("count").alias("total"),
+        )
+        .withColumn("weight", F.when(day < 0, F.col("total") * F.pow(daily_decay, -day)))
+        .withColumn("hour", F.expr(f"explode(sequence(0L, {_HOURS - 1}))"))
+        .withColumn("rows", F.expr("coalesce(counts[hour], 0)"))
+        .groupBy(shifted(start, F.col("hour") * HOUR).alias("log_hour"))
         .agg(
             F.sum(F.when(day == 0, F.col("rows"))).alias("actual"),
             F.expr("round(try_divide(sum(rows * weight), sum(weight)), 3)").alias("forecast"),

@@ -8,6 +8,7 @@ SELECT stalled_at, resumed_at, count(log_ts) AS held_up,
        count(*) FILTER (upper(log_level) = 'ERROR' AND arrived_at > log_ts + INTERVAL 300 SECOND)
            AS missed_errors
 FROM stalls
-LEFT JOIN (FROM ${topic_records} WHERE arrived_at >= log_ts)
+LEFT JOIN ${topic_records}
     ON log_ts > stalled_at AND log_ts < resumed_at
+   AND arrived_at BETWEEN resumed_at AND resumed_at + INTERVAL 120 SECOND
 GROUP BY stalled_at, resumed_at

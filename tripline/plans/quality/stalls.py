@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.levels import is_error
-from tripline.functions.times import MICROS, micros_between
+from tripline.functions.times import MICROS, micros_between, shifted
 from tripline.operators.joins import join_intervals
 from tripline.operators.records import parse_messages
 from tripline.operators.sessions import to_spans
@@ -28,23 +28,21 @@ def find_stalls(messages: DataFrame, longer_than_seconds: int) -> DataFrame:
 
 
 def measure_stalls(
-    messages: DataFrame, rule: AlertRule, longer_than_seconds: int = 120
+    messages: DataFrame, rule: AlertRule, longer_than_seconds: int = 120, drain_seconds: int = 120
 ) -> DataFrame:
-    """Each stall with the records that it `held_up`, and the errors that it made too late."""
+    """Each stall with the records that it `held_up`, and the errors that it made too late.
+
+    Its backlog is what arrives within `drain_seconds` of its end. Only that is parsed.
+    """
     stalls = materialize(find_stalls(messages, longer_than_seconds))
-    lag = micros_between("log_ts", "arrived_at")
-    is_missed = is_error() & (lag > rule.window_seconds * MICROS)
-    seconds = (
-        parse_messages(messages)
-        .where(lag >= 0)
-        .groupBy("log_ts")
-        .agg(F.count("*").alias("held_up"), F.count_if(is_missed).alias("missed_errors"))
-    )
+    draining = stalls.withColumn("drained_at", shifted("resumed_at", drain_seconds))
+    arrivals = messages.select("arrived_at", "payload")
+    is_missed = is_error() & (micros_between("log_ts", "arrived_at") > rule.window_seconds * MICROS)
     backlogs = (
-        join_intervals(seconds, "log_ts", stalls, "stalled_at", "resumed_at")
+        parse_messages(join_intervals(arrivals, "arrived_at", draining, "resumed_at", "drained_at"))
         .where("stalled_at < log_ts AND log_ts < resumed_at")
         .groupBy("stalled_at")
-        .agg(F.sum("held_up").alias("held_up"), F.sum("missed_errors").alias("missed_errors"))
+        .agg(F.count("*").alias("held_up"), F.count_if(is_missed).alias("missed_errors"))
     )
     return stalls.join(backlogs, "stalled_at", "left").fillna(0)
 
@@ -53,6 +51,7 @@ def broker_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the whole topic stood still, and how many errors the trailing alert missed for it.
 
     Returns each pause of over two minutes, from `stalled_at` to `resumed_at`, with the records
-    logged during it and delivered later (`held_up`), and the `missed_errors` among them.
+    logged during it and delivered within two minutes of its end (`held_up`), and the
+    `missed_errors` among them.
     """
     return measure_stalls(read_table(spark, data_dir, "log_topic"), AlertRule())
