@@ -177,7 +177,14 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     spans += [(9, 9), (60, 30), (5, None), (17_000, 2e11)]
     patterns = ["timeout", "timeout", "^Disk [0-9]", "(?i)gateway", r"\n  at ", "ledgers?|503"]
     patterns += ["nothing", "(", None]
+
+    def read(message: tuple) -> tuple:
+        """Polls are 30 s apart. Partitions trail by 0, 120 and 240 s, and a few reads stall."""
+        wait = timedelta(seconds=120 * message[1] + 450 * (message[0] % 41 == 0))
+        return *message, message[3] + wait + (TOPIC_START - message[3]) % timedelta(seconds=30)
+
     return {
+        "log_reads": [read(message) for message in messages[:2_200]],
         "log_topic": messages[:2_200],
         "log_redelivery": random.choices(messages[2_000:], k=400) + [messages[-1]] * 200,
         "all_logs": logs,

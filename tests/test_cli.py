@@ -7,17 +7,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, expected
+from tests.support import assert_matches_sql, bag, expected, rows_of
 from tripline import jobs
 from tripline.cli import main
 from tripline.operators.trailing import AlertRule
 from tripline.plans.alerting.stored import poll_alerts
 from tripline.sources.alert_log import AlertLog
+from tripline.sources.datasets import LOG_COLUMNS
 from tripline.sources.jdbc import Database, DatabaseLogTable
 from tripline.sources.store import LogStore
+from tripline.sources.table import UNTIMED, open_table
 from tripline.streaming.database import summarize_logs
 from tripline.streaming.monitor import ProducerMonitor, TrailingMonitor, TransitionMonitor
-from tripline.streaming.patterns import BurstAlerts
+from tripline.streaming.patterns import NewTemplates
 from tripline.streaming.timeouts import ErrorBursts
 
 FROM_TOPIC = "--source {data}/log_topic.parquet --progress {here}/progress"
@@ -34,11 +36,47 @@ def run(spark, tmp_path, odd_dir, capsys):
     return run_command
 
 
+def days_on_disk(store: Path) -> set[str]:
+    return {file.parents[1].name.partition("=")[2] for file in store.glob("log_date=*/*/*.parquet")}
+
+
+def test_expiring_another_runs_store_reports_the_space_left(spark, run, tmp_path, odd_dir):
+    run("load --logs {data}/all_logs.parquet --store {here}")
+    (report,) = run("expire --store {here} --now 2025-06-09T06:00")
+    plain = spark.read.parquet(str(tmp_path)).select(*LOG_COLUMNS)
+    assert_matches_sql(plain, "retention_cleanup", odd_dir)
+    assert days_on_disk(tmp_path) == {"2025-06-08", "2025-06-09", UNTIMED}
+    size, folder = report.split("\t")
+    assert int(size) >= sum(file.stat().st_size for file in Path(folder).rglob("*.parquet")) > 0
+
+
+def test_commands_that_need_the_order_of_arrival(spark, run, tmp_path, odd_dir):
+    run("load --logs {data}/all_logs.parquet --store {here}/store")
+    run(f"watch new-templates {FROM_TOPIC} --output {{here}}/new --learn-from {{here}}/store")
+    announced = NewTemplates(spark, str(tmp_path / "new")).read()
+    assert_matches_sql(announced, "stream_new_templates", odd_dir)
+    printed = run(
+        "monitor-reads --source {data}/log_reads.parquet --progress {here}/p --output {here}/reads"
+        " --console"
+    )
+    outcomes = expected("lagging_partition_alerts", odd_dir)["outcome"].to_pylist()
+    assert sum(line.startswith("ALERT!") for line in printed) == outcomes.count("alert") > 100
+    run("tidy {here}/reads/alerts {here}/reads/late --now 2030-01-01")
+    assert open_table(spark, str(tmp_path / "reads" / "late")).read().isEmpty()
+
+
+def test_the_transcript_is_printed_whole(run, odd_dir):
+    inputs = "--captured {data}/log_topic.parquet --events {data}/app_events.parquet"
+    lines = sorted(rows_of(expected("console_transcript", odd_dir)))
+    wanted = [" ".join(filter(None, line[2:])) for line in lines]
+    assert run(f"transcript {inputs} --output {{here}} --console") == wanted
+
+
 def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     payloads = expected("publish_app_events", odd_dir)["payload"].to_pylist()
     publish = "publish --events {data}/app_events.parquet --destination {here}/topic"
     publish += " --progress {here}/p1"
-    assert run(f"{publish} --console")[0] in payloads
+    assert sorted(run(f"{publish} --console")) == sorted(f"Produced: {text}" for text in payloads)
     run(publish)
     printed = run(
         "process --source {here}/topic --progress {here}/p2 --store {here}/store"
@@ -58,11 +96,12 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
     assert "Ledger timeout" in found and "Crash" not in found
 
     run("expire --store {here}/store --now 2025-06-12T02:00:00 --retention 2")
-    assert set(store.current().folders.values()) == {"2025-06-12"}
+    assert days_on_disk(tmp_path / "store") == {"2025-06-12"}
     run("expire --store {here}/store --history {here}/history")
     assert store.logs().isEmpty()
-    folders = run("reclaimable {here}/store")
-    assert sorted(map(Path, folders)) == sorted(tmp_path.glob("store/data/*/log_date=*"))
+    folders = [Path(line.split("\t")[1]) for line in run("reclaimable {here}/store")]
+    listed = {file for folder in folders for file in folder.rglob("*.parquet")}
+    assert listed == set(tmp_path.glob("store/**/*.parquet"))
     run("backfill --store {here}/store --archive {data}/log_archive.parquet --output {here}/bad")
     assert not store.logs().isEmpty()
 
@@ -76,7 +115,7 @@ def test_from_events_to_an_expired_store(spark, run, tmp_path, odd_dir):
         ("monitor-transitions", TransitionMonitor, "stream_alert_transitions"),
         (
             "monitor-patterns --bursts --rules {data}/pattern_rules.parquet",
-            BurstAlerts,
+            lambda spark, path: open_table(spark, f"{path}/alerts"),
             "stream_pattern_bursts",
         ),
         ("watch error-bursts", ErrorBursts, "stream_error_bursts"),
@@ -154,9 +193,8 @@ def test_jobs_describe_themselves(run, tmp_path):
 
 def test_a_stream_frees_only_the_expired_files_that_it_wrote(spark, run, tmp_path):
     run("load --logs {data}/all_logs.parquet --store {here}/store")
-    inherited = set(tmp_path.glob("store/data/*/log_date=*"))
+    inherited = {file.name for file in tmp_path.glob("store/**/*.parquet")}
     run(f"process {FROM_TOPIC} --store {{here}}/store --output {{here}}/batches --keep 24")
-    store = LogStore(spark, str(tmp_path / "store"))
-    assert set(store.current().folders.values()) == {"untimed"}
-    left = set(tmp_path.glob("store/data/*/log_date=*"))
-    assert left > inherited and {folder.name for folder in left - inherited} == {"log_date=untimed"}
+    assert days_on_disk(tmp_path / "store") == {UNTIMED}
+    assert inherited < {file.name for file in tmp_path.glob("store/**/*.parquet")}
+    assert inherited > {file.name for file in tmp_path.glob("store/_retired/**/*.parquet")}

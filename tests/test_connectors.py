@@ -10,24 +10,41 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Interrupted, bag, plan_of
+from tests.support import Interrupted, bag, failing_once, plan_of
 from tripline.functions.times import instant, utc
 from tripline.operators.records import read_records
 from tripline.sources import topics
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_SCHEMA
-from tripline.sources.jdbc import Database, DatabaseLogTable
+from tripline.sources.jdbc import Connection, Database, DatabaseLogTable
 from tripline.sources.table import Step
 
 KAFKA_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
     "timestampType int, headers array<struct<key string, value binary>>"
 )
+# Answers to addresses of its own name, and hands them on to embedded Derby.
+STUB_CONNECTOR = """
+import java.sql.*;
+import java.util.Properties;
+public class Stub implements Driver {
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:Stub:"); }
+    public Connection connect(String url, Properties info) throws SQLException {
+        if (!acceptsURL(url)) return null;
+        return DriverManager.getConnection(url.replaceFirst("Stub", "derby"), info);
+    }
+    public DriverPropertyInfo[] getPropertyInfo(String url, Properties info) { return null; }
+    public int getMajorVersion() { return 1; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
 
 
 @pytest.fixture(scope="module")
 def database(spark):
     credentials = {"user": "tester", "password": "none"}
-    return replace(Database.embedded(spark), options=credentials, indexed=True)
+    return replace(Database.embedded(spark), options=credentials, connections=8)
 
 
 @pytest.fixture
@@ -70,7 +87,7 @@ def test_retention_keeps_the_boundary_the_future_and_untimed_rows(spark, databas
     assert recent.count() == 1 and "GreaterThan(log_ts" in plan_of(recent)
 
 
-def test_a_table_that_another_program_fills_is_read_and_expired(spark, database, records):
+def test_another_programs_table_is_read_expired_and_appended_to(spark, database, records):
     logs, cutoff = records.select(*LOG_COLUMNS), utc("2025-06-11")
     theirs = logs.withColumnRenamed("log_ts", "timestamp")
     theirs.write.jdbc(database.url, "theirs", properties=dict(database.options))
@@ -78,12 +95,55 @@ def test_a_table_that_another_program_fills_is_read_and_expired(spark, database,
     table.delete_before(cutoff)
     kept = logs.where(F.isnull("log_ts") | (F.col("log_ts") >= instant(cutoff)))
     assert bag(table.logs()) == bag(kept) and "numPartitions=8" in plan_of(table.logs())
-    with pytest.raises(ValueError, match="slot"):
+    for _ in range(2):
         table.append(records, Step("stream", 0))
+    stored = spark.read.jdbc(database.url, "theirs", properties=dict(database.options))
+    assert stored.columns == theirs.columns and bag(stored) == bag(kept.union(logs))
+    with database.connect(spark) as connection:
+        assert connection.is_indexed("theirs", "timestamp")
     with pytest.raises(ValueError, match="plain names"):
         DatabaseLogTable(spark, database, "theirs; --")
 
 
+def test_a_transaction_that_fails_leaves_no_row(spark, database, records, monkeypatch):
+    table, update = DatabaseLogTable(spark, database, "unfinished"), Connection.update
+    note_step = failing_once(update)
+
+    def troubled_update(connection, sql, *values):
+        is_note = sql.startswith("INSERT INTO unfinished_steps")
+        return (note_step if is_note else update)(connection, sql, *values)
+
+    monkeypatch.setattr(Connection, "update", troubled_update)
+    with pytest.raises(Interrupted):
+        table.append(records, Step("stream", 0))
+    assert table.figures() == (0, 0, None)
+    table.append(records, Step("stream", 0))
+    assert table.figures().rows == records.count()
+
+
+@pytest.mark.parametrize("name", ["Named", "Unnamed"])
+def test_a_cleanup_finds_a_connector_that_came_in_a_jar(spark, records, tmp_path, name):
+    database = Database.embedded(spark)
+    DatabaseLogTable(spark, database).load(records)
+    # As with --jars, only the thread's class loader knows the class.
+    java, thread = spark._jvm.java, spark._jvm.Thread.currentThread()
+    (tmp_path / "META-INF" / "services").mkdir(parents=True)
+    (tmp_path / "META-INF" / "services" / "java.sql.Driver").write_text(name)
+    usual = thread.getContextClassLoader()
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(STUB_CONNECTOR.replace("Stub", name))
+    folders = spark.sparkContext._gateway.new_array(java.net.URL, 1)
+    folders[0] = java.io.File(str(tmp_path)).toURI().toURL()
+    thread.setContextClassLoader(java.net.URLClassLoader(folders, compiler.getClassLoader()))
+    try:
+        url = database.url.replace("derby", name, 1)
+        stub = Database(url, {"driver": name} if name == "Named" else {})
+        deleted = DatabaseLogTable(spark, stub).delete_before(utc("2030-01-01"))
+    finally:
+        thread.setContextClassLoader(usual)
+    assert deleted == records.dropna(subset="log_ts").count()
+
+
 def test_the_session_names_the_database_and_secrets_are_not_shown(spark):
     session = spark.newSession()
     session.conf.set("spark.tripline.jdbc.url", "jdbc:postgresql://db.invalid/logs")

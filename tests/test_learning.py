@@ -97,6 +97,27 @@ def test_forecast(spark, data_dir, given_dir):
         assert error <= 0.7 * sum(abs(actual - constant) for _, actual, _ in rows)
 
 
+def test_the_forecast_follows_office_hours_and_uses_all_earlier_days(spark):
+    # Two rows in each hour from 8 to 18, on five days that lie over a month back.
+    day = utc("2025-06-08")
+    times = [day + timedelta(days=-age, hours=h) for age in range(40, 45) for h in range(8, 18)]
+    rows = [("INFO", time) for time in [*times, *times, utc("1970-01-01")]]
+    logs = spark.createDataFrame(rows, "log_level string, log_ts timestamp")
+    forecasts = [forecast for _, _, forecast in sorted(bag(forecast_day(logs, day)))]
+    assert forecasts == [0] * 8 + [2] * 10 + [0] * 6
+
+
+def test_causes(spark, given_dir, odd_dir):
+    tickets = read_table(spark, given_dir, "incidents")
+    is_new = F.col("opened_at") >= instant(utc("2025-06-09"))
+    known = {cause for (cause,) in bag(tickets.where(~is_new).select("cause"))} - {None}
+    found = list(bag(jobs.suggest_incident_causes(spark, given_dir)).elements())
+    assert Counter(row[:2] for row in found) == bag(tickets.where(is_new)["incident_id", "cause"])
+    assert {suggested for *_, suggested in found} <= known
+    assert np.mean([cause == suggested for _, cause, suggested in found if cause in known]) >= 0.8
+    assert {row[2] for row in bag(jobs.suggest_incident_causes(spark, odd_dir))} == {None}
+
+
 def test_operating_states(spark, data_dir):
     windows = jobs.cluster_traffic_windows(spark, data_dir)
     assert_matches_sql(windows.drop("state_id"), "window_shares", data_dir)

@@ -48,9 +48,9 @@ def test_an_interrupted_cleanup_is_finished_by_the_next(store, logs, odd_dir, mo
 
 
 def test_a_cutoff_at_midnight_rewrites_nothing(store, logs):
-    before = set(store.locations())
+    before = set(store.folders())
     expire(store, utc("2025-06-08 05:00:00+02:00"), timedelta(hours=3))
-    assert set(store.locations()) < before
+    assert set(store.folders()) < before
     kept = logs.where("(log_ts < TIMESTAMP '2025-06-08 00:00:00Z') IS NOT TRUE")
     assert bag(store.logs()) == bag(kept)
 
@@ -58,7 +58,7 @@ def test_a_cutoff_at_midnight_rewrites_nothing(store, logs):
 def test_a_read_from_some_time_on_skips_the_earlier_days(store, logs):
     recent = store.logs_since(utc("2025-06-08 06:00:00"))
     assert bag(recent) == bag(logs.where("log_ts >= TIMESTAMP '2025-06-08 06:00:00Z'"))
-    days = {Path(file).parent.name for file in recent.inputFiles()}
+    days = {Path(file).parents[1].name for file in recent.inputFiles()}
     assert days == {"log_date=2025-06-08", "log_date=2025-06-09"}
 
 
@@ -68,12 +68,14 @@ def test_rows_dated_beyond_the_calendar_stay(spark, store):
     assert store.logs().dropna(subset="log_ts").count() == 1
 
 
+@pytest.mark.parametrize("has_deleted", [False, True])
 @pytest.mark.parametrize("is_compacted", [False, True])
 def test_history_counts_each_row_once_across_a_stop(
-    spark, store, logs, odd_dir, tmp_path, monkeypatch, is_compacted
+    spark, store, logs, odd_dir, tmp_path, monkeypatch, is_compacted, has_deleted
 ):
     history = ExpiryHistory(spark, str(tmp_path))
-    monkeypatch.setattr(store, "swap", failing_once(store.swap))
+    owner, name = (history, "add_counts") if has_deleted else (store, "swap")
+    monkeypatch.setattr(owner, name, failing_once(getattr(owner, name)))
     with pytest.raises(Interrupted):
         expire_into_history(store, history, utc("2025-06-08 00:30:00"))
     store.append(logs)
@@ -90,12 +92,12 @@ def test_history_counts_each_row_once_across_a_stop(
 def test_compaction_keeps_the_rows_in_fewer_files(store, logs):
     store.append(logs.repartition(3))
     store.compact()
-    compacted = store.current()
+    compacted = store.folders()
     store.compact()
-    assert store.current() == compacted
+    assert store.folders() == compacted
     assert bag(store.logs()) == bag(logs.union(logs))
     assert set(bag(describe_days(store).select("file_count"))) == {(1,)}
-    assert Path(store.locations()[0]).name == "log_date=1970-01-01"
+    assert Path(store.folders()[0]).parent.name == "log_date=1970-01-01"
 
 
 def test_the_manifest_describes_each_day(spark, data_dir):
@@ -107,7 +109,7 @@ def test_a_repeated_export_replaces_the_earlier_one(spark, logs, tmp_path):
     for rows in (logs.limit(5), logs):
         export = WireExport(spark, str(tmp_path))
         export.replace_with(rows)
-    (folder,) = export.locations()
+    (folder,) = (tmp_path / name for name in export.folders())
     lines = b"".join(file.read_bytes() for file in Path(folder).glob("*.json")).splitlines()
     assert len(lines) == logs.count() == export.read().count()
     keys = {tuple(json.loads(line)) for line in lines}
@@ -146,7 +148,7 @@ def test_quarantine_keeps_every_message_and_the_original_bytes(spark, odd_dir, t
     with pytest.raises(RejectedMessageError):
         quarantine.screen(messages, strict=True)
     quarantine.screen(messages)
-    clean, rejected = quarantine.clean.read(), quarantine.rejected.read()
+    clean, rejected = quarantine.clean(), quarantine.rejected()
     both = clean.select("msg_id").union(rejected.select("msg_id"))
     assert bag(both) == bag(messages.select("msg_id"))
     assert bag(rejected.select("msg_id", "payload")) < bag(messages.select("msg_id", "payload"))

@@ -8,20 +8,25 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 from pathlib import Path
+from time import sleep
+from types import SimpleNamespace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import Interrupted, assert_matches_sql, bag, expected, failing_once
+from tests.support import Interrupted, assert_matches_sql, bag, expected, failing_once, rows_of
 from tripline import jobs
+from tripline.operators.joins import ROWS_PER_SALT_SETTING
 from tripline.operators.patterns import PatternRules
+from tripline.operators.records import parse_messages, read_records
 from tripline.operators.trailing import AlertRule
 from tripline.plans.learning.incidents import IncidentDetector
 from tripline.sources.console import Console
-from tripline.sources.datasets import read_table
+from tripline.sources.datasets import SCHEMAS, read_table, stream_files
 from tripline.sources.filesystem import Folder
 from tripline.sources.store import LogStore
 from tripline.sources.table import Step
@@ -34,8 +39,8 @@ from tripline.streaming.monitor import (
     TrailingMonitor,
     TransitionMonitor,
 )
-from tripline.streaming.ordering import ReorderBuffer
-from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts, burst_updates
+from tripline.streaming.ordering import ReadOrderBuffer, ReorderBuffer
+from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts
 from tripline.streaming.runner import start, start_parquet, to_records
 from tripline.streaming.scores import IncidentScores
 from tripline.streaming.summaries import HourlySummary, WindowCounts
@@ -43,13 +48,13 @@ from tripline.streaming.timeouts import ErrorBursts, PaymentWatch, SilenceWatch
 
 
 class Feed:
-    """A topic folder that receives a table of messages in three parts, in arrival order."""
+    """A topic folder that receives messages in three parts, sorted by `order` if given."""
 
     def __init__(self, spark, folder: Path, data_dir: str, table="log_topic", order="arrived_at"):
         self._topic, self.progress = folder / "topic", str(folder / "progress")
         self.output = str(folder / "output")
         self._topic.mkdir()
-        self.messages = read_topic(spark, str(self._topic), batch_limit=1)
+        self.messages = stream_files(spark, str(self._topic), SCHEMAS[table], files_per_batch=1)
         self.records = to_records(self.messages)
         messages = pq.read_table(f"{data_dir}/{table}.parquet")
         if order:
@@ -82,6 +87,12 @@ def feed(spark, tmp_path, odd_dir):
     return Feed(spark, tmp_path, odd_dir)
 
 
+@pytest.fixture(params=["arrived_at", "topic_partition", None])
+def cut_feed(request, spark, tmp_path, odd_dir):
+    """The topic cut by time, by partition and at random."""
+    return Feed(spark, tmp_path, odd_dir, order=request.param)
+
+
 @pytest.fixture
 def rules(spark, odd_dir):
     return PatternRules(read_table(spark, odd_dir, "pattern_rules"))
@@ -159,19 +170,87 @@ def test_a_batch_without_timed_records_keeps_the_window(spark, tmp_path, capsys)
         "ALERT! 2 ERROR logs detected in the last 2 minutes. Timestamp: 2025-06-10 22:30:00",
         "Total ERROR logs in the last 2 minutes: 2",
     ]
-    assert len(Folder(spark, str(tmp_path)).names("window/data")) == 1
+    assert len(Folder(spark, str(tmp_path)).names("window")) == 1
 
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(PaymentWatch, "stream_unrecovered_payments"), (ErrorBursts, "stream_error_bursts")],
+    [
+        (PaymentWatch, "stream_unrecovered_payments"),
+        (ErrorBursts, "stream_error_bursts"),
+        (SilenceWatch, "stream_producer_silences"),
+    ],
 )
-def test_jobs_that_wait(spark, feed, odd_dir, job, sql):
-    watcher = job(spark, feed.output, grace_seconds=0)
-    feed.run(watcher.process)
+def test_jobs_that_wait_take_any_cut(spark, cut_feed, odd_dir, job, sql):
+    cut_feed.run(lambda *batch: job(spark, cut_feed.output).process(*batch))
+    watcher = job(spark, cut_feed.output)
     assert_matches_sql(watcher.read(), sql, odd_dir)
-    assert 0 < watcher.table.read(["open"]).count() < 30
-    assert bag(watcher.read(False)) <= bag(watcher.read())
+    if job is PaymentWatch:
+        assert Counter() < bag(watcher.read(include_waiting=False)) < bag(watcher.read())
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (TrailingMonitor, "trailing_alert_monitor"),
+        (ProducerMonitor, "stream_producer_alerts"),
+        (TransitionMonitor, "stream_alert_transitions"),
+        (NewTemplates, "stream_new_templates"),
+    ],
+)
+@pytest.mark.parametrize("order", ["topic_partition", None])
+def test_ordered_jobs_take_any_cut_behind_the_buffer(spark, tmp_path, odd_dir, order, job, sql):
+    feed = Feed(spark, tmp_path, odd_dir, order=order)
+    watcher = job(spark, feed.output)
+    if job is NewTemplates:
+        watcher.learn(read_table(spark, odd_dir, "all_logs"))
+    feed.run(lambda *batch: ReorderBuffer(spark, feed.output, watcher).process(*batch))
+    ReorderBuffer(spark, feed.output, watcher).flush()
+    assert_matches_sql(watcher.read(), sql, odd_dir)
+
+
+def test_the_buffer_follows_the_slowest_partition_and_sets_stragglers_aside(spark, tmp_path):
+    seen = []
+    job = SimpleNamespace(
+        columns="log_level string",
+        process=lambda records, _: seen.append(sorted(row.msg_id for row in records.collect())),
+    )
+    buffer = ReorderBuffer(spark, str(tmp_path), job, grace_seconds=100, partitions=2)
+    # A message arrives at the second of its id, on the partition of its parity.
+    for number, ids in enumerate([[2, 8, 20], [5, 11], [13], [3, 200]]):
+        messages = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+        columns = "bigint(id) msg_id", "id % 2L topic_partition", "timestamp_seconds(id) arrived_at"
+        buffer.process(messages.selectExpr(*columns, "binary('x') payload"), Step("a", number))
+    buffer.flush()
+    assert seen == [[2, 5, 8], [11], [13, 20], [200]]
+    assert bag(buffer.late.read().select("msg_id", "payload")) == {(3, b"x"): 1}
+
+
+def test_lateness_by_read_order_does_not_depend_on_the_cut(spark, tmp_path, odd_dir):
+    feed = Feed(spark, tmp_path, odd_dir, "log_reads", order="read_at")
+    monitor = TrailingMonitor(spark, feed.output)
+    buffer = ReadOrderBuffer(spark, feed.output, monitor)
+    feed.run(buffer.process, parse_messages(feed.messages))
+    assert not monitor.read().isEmpty()
+    buffer.flush()
+    wanted = expected("lagging_partition_alerts", odd_dir).select(["msg_id", "error_count"])
+    late = buffer.late.read().selectExpr("msg_id", "NULL")
+    assert bag(monitor.read()["msg_id", "error_count"].union(late)) == Counter(rows_of(wanted))
+
+
+def test_small_inputs_take_few_spark_jobs(spark, tmp_path, odd_dir):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set(ROWS_PER_SALT_SETTING, "100000")
+    monitor, records = TrailingMonitor(session, str(tmp_path)), read_records(session, odd_dir)
+    monitor.process(records.where("batch_id < 994"), Step("a", 0))
+    context.setJobGroup("micro-batch", "")
+    monitor.process(records.where("batch_id >= 994"), Step("a", 1))
+    context.setJobGroup("cooldown", "")
+    assert_matches_sql(jobs.alerts_with_cooldown(session, odd_dir), "alerts_with_cooldown", odd_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_matches_sql(monitor.read(), "trailing_alert_monitor", odd_dir)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("micro-batch")) <= 10
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("cooldown")) <= 40
 
 
 @pytest.mark.parametrize(
@@ -205,12 +284,24 @@ def test_redeliveries_in_any_order(spark, tmp_path, odd_dir):
     assert_matches_sql(deliveries.read(), "stream_drop_redeliveries", odd_dir)
 
 
-def test_pattern_bursts(spark, feed, rules, odd_dir):
-    alerts = BurstAlerts(spark, feed.output)
-    feed.run(alerts.process, burst_updates(feed.records, rules))
+def test_pattern_bursts(spark, cut_feed, odd_dir):
+    rules = PatternRules(read_table(spark, odd_dir, "pattern_rules"), per_pass=5)
+    alerts = BurstAlerts(spark, cut_feed.output, rules)
+    cut_feed.run(alerts.process)
     assert_matches_sql(alerts.read(), "stream_pattern_bursts", odd_dir)
 
 
+def test_a_match_counts_days_late_and_among_thousands_of_rules(spark, tmp_path):
+    names = spark.range(2_001).selectExpr("format_string('<%04d>', id) AS rule_id")
+    rules = PatternRules(names.withColumn("rule_pattern", F.col("rule_id")))
+    alerts = BurstAlerts(spark, str(tmp_path), rules, AlertRule(2, 60))
+    for number, days in enumerate([[0, 9], [0]]):
+        records = spark.range(1).select(F.explode(F.lit(days)).alias("day"))
+        columns = "timestamp_seconds(86400 * day) AS arrived_at", "'<2000>' AS message"
+        alerts.process(records.selectExpr(*columns), Step("a", number))
+    assert bag(alerts.read().drop("window_end")) == {("<2000>", 2): 1}
+
+
 def test_pattern_alerts(spark, feed, rules, odd_dir):
     alerts = PatternAlerts(spark, feed.output, rules)
     feed.run(alerts.process)
@@ -245,10 +336,27 @@ def test_the_live_monitor_judges_by_the_wall_clock(spark, tmp_path):
     assert now <= raised_at <= datetime.now(timezone.utc)
 
 
-def test_silences(spark, feed, odd_dir):
-    watch = SilenceWatch(spark, feed.output)
-    feed.run(watch.process)
-    assert_matches_sql(watch.read(), "stream_producer_silences", odd_dir)
+def test_a_live_alert_stops_as_the_wall_clock_moves_on(spark, tmp_path):
+    topic, window = tmp_path / "topic", timedelta(seconds=10)
+    topic.mkdir()
+    monitor = LiveMonitor(spark, str(tmp_path / "output"), AlertRule(2, window.seconds))
+    records = to_records(read_topic(spark, str(topic)))
+    query = monitor.start(records, str(tmp_path / "progress"), trigger_seconds=0.1)
+
+    def send(*msg_ids: int) -> datetime:
+        now = datetime.now(timezone.utc)
+        rows = [(n, 0, 0, now, 0, 1, samples.payload("ERROR", None, None, now)) for n in msg_ids]
+        pq.write_table(samples.to_arrow("log_topic", rows), topic / ".draft")
+        (topic / ".draft").rename(topic / f"{msg_ids[0]}.parquet")
+        query.processAllAvailable()
+        return now
+
+    query.processAllAvailable()
+    expired_at = send(1, 2) + window
+    sleep(max((expired_at - datetime.now(timezone.utc)).total_seconds(), 0) + 0.2)
+    send(3)
+    query.stop()
+    assert bag(monitor.trailing.read().select("msg_id", "error_count")) == {(2, 2): 1}
 
 
 def test_a_silence_is_reported_while_it_lasts(spark, tmp_path):
@@ -284,13 +392,13 @@ def test_a_lagging_partition_changes_no_alert(spark, tmp_path, odd_dir, monkeypa
     pq.write_table(messages.append_column("read_at", read_at), tmp_path / "log_topic.parquet")
     feed = Feed(spark, tmp_path, str(tmp_path), order="read_at")
     monitor = TrailingMonitor(spark, feed.output)
-    buffer = ReorderBuffer(spark, f"{feed.output}/waiting", monitor.process, grace_seconds=1_200)
+    buffer = ReorderBuffer(spark, feed.output, monitor, grace_seconds=1_200)
     feed.run(buffer.process)
     assert 0 < buffer.waiting.read().count() < 200
     monkeypatch.setattr(ErrorWindow, "advance", failing_once(ErrorWindow.advance))
     with pytest.raises(Interrupted):
         buffer.flush()
     buffer.flush()
-    assert buffer.waiting.read().isEmpty()
+    assert buffer.waiting.read().isEmpty() and buffer.late.read().isEmpty()
     assert_matches_sql(monitor.read(), "trailing_alert_monitor", odd_dir)
     assert bag(monitor.alert_log.read()) == bag(monitor.read().select("alert_line"))

@@ -7,15 +7,17 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Interrupted, failing_once
+from tests.support import Interrupted, failing_once, plan_of
 from tripline.sources import table as tables
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.console import Console
 from tripline.sources.filesystem import Folder
 from tripline.sources.scratch import materialize, new_workspace, scratch_scope
-from tripline.sources.table import ConflictError, Partitioning, Step, Table
+from tripline.sources.state import State
+from tripline.sources.table import Partitioning, Step, Table
 
 
 @pytest.fixture
@@ -34,7 +36,15 @@ def test_a_repeated_step_adds_nothing(spark, open_table):
     assert ids(open_table().read()) == [0, 0, 0, 1, 1, 1]
 
 
-def test_a_write_that_fails_before_its_commit_is_invisible(spark, open_table, monkeypatch):
+def test_a_table_is_a_plain_parquet_folder(spark, open_table, tmp_path):
+    open_table().append(spark.range(6), Step("a", 0))
+    open_table().rewrite(lambda rows: rows.where("id > 1"), ["1"])
+    odd = spark.read.parquet(str(tmp_path)).where("parity = 1").select("id")
+    assert ids(odd) == [3, 5] and "PartitionFilters: [isnotnull(parity" in plan_of(odd)
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == [0, 2, 3, 4, 5]
+
+
+def test_a_write_that_fails_before_its_marker_is_invisible(spark, open_table, monkeypatch):
     open_table().append(spark.range(2))
     monkeypatch.setattr(Folder, "rename", failing_once(Folder.rename))
     with pytest.raises(Interrupted):
@@ -44,14 +54,22 @@ def test_a_write_that_fails_before_its_commit_is_invisible(spark, open_table, mo
     assert len(open_table().reclaimable(abandoned_after_seconds=0)) == 1
 
 
-def test_a_rewrite_touches_only_its_partitions_and_removes_no_file(spark, open_table):
+@pytest.mark.parametrize("move", range(2, 7))
+def test_a_change_that_stops_at_any_move_is_finished(spark, open_table, monkeypatch, move):
+    open_table().append(spark.range(2), Step("a", 0))
+    monkeypatch.setattr(Folder, "rename", failing_once(Folder.rename, on_call=move))
+    with pytest.raises(Interrupted):
+        open_table().rewrite(lambda rows: rows.union(rows), step=Step("a", 1))
+    assert ids(open_table().read()) == [0, 0, 1, 1] and open_table().has(Step("a", 1))
+
+
+def test_a_rewrite_touches_only_its_partitions(spark, open_table):
     table = open_table()
     table.append(spark.range(6))
-    (even, odd), earlier = table.locations(), table.read()
+    even, odd = table.folders()
     table.rewrite(lambda rows: rows.where("id > 1"), ["1"])
     assert ids(table.read()) == [0, 2, 3, 4, 5]
-    assert even in table.locations() and table.reclaimable() == [odd]
-    assert ids(earlier) == [0, 1, 2, 3, 4, 5]
+    assert even in table.folders() and odd not in table.folders()
 
 
 def test_rows_appended_during_a_rewrite_survive(spark, open_table):
@@ -65,58 +83,38 @@ def test_rows_appended_during_a_rewrite_survive(spark, open_table):
     assert ids(open_table().read()) == [0, 10, 11]
 
 
-def test_of_two_overlapping_rewrites_one_fails(spark, open_table):
-    open_table().append(spark.range(4))
-
-    def change(rows):
-        open_table().rewrite(lambda same: same.where("id = 3"))
-        return rows
-
-    with pytest.raises(ConflictError):
-        open_table().rewrite(change)
-    assert ids(open_table().read()) == [3]
-
-
 def test_concurrent_appends_all_land(spark, open_table):
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(lambda id: open_table().append(spark.range(id, id + 1, 1, 1)), range(6)))
     assert ids(open_table().read()) == list(range(6))
 
 
-def test_every_version_of_a_long_history_can_be_opened(spark, open_table):
-    table, versions = open_table(), []
-    for number in range(205):
-        if number % 50 == 49:
-            table.append(spark.range(2))
-        else:
-            table.swap(table.current().folders_of(["1"]), None, Step("a", number), {"last": number})
-        versions.append(table.current())
-    assert open_table().current() == versions[-1]
-    assert all(open_table().at(n) == versions[n - 1] for n in (1, 99, 100, 101, 199, 200))
-    assert len(table.reclaimable()) == 4 and ids(table.read()) == [0] * 4
+def test_an_empty_append_adds_no_folder(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(5).where("id < 0"), Step("a", 0))
+    assert table.has(Step("a", 0)) and not table.folders() and table.read().isEmpty()
 
 
-def test_only_folders_of_this_run_are_ever_discarded(spark, open_table):
+def test_only_folders_of_this_run_are_ever_removed(spark, open_table, tmp_path):
     open_table().append(spark.range(1))
+    (inherited,) = (file.name for file in tmp_path.rglob("*.parquet"))
     table = open_table()
-    inherited = table.locations()
     for _ in range(2):
         table.rewrite(lambda rows: rows)
-        table.discard_superseded()
-    assert table.reclaimable() == inherited and ids(table.read()) == [0]
+    ((folder, size),) = table.reclaimable().items()
+    assert [file.name for file in Path(folder).rglob("*.parquet")] == [inherited] and size > 0
+    assert ids(table.read()) == [0] and len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
-def test_a_rewrite_frees_its_own_earlier_output_after_an_hour(spark, open_table, monkeypatch):
-    table, clock = open_table(), SimpleNamespace(monotonic=lambda: 0)
-    monkeypatch.setattr(tables, "time", clock)
-    table.append(spark.range(1))
-    first = table.locations()
-    table.rewrite(lambda rows: rows)
-    second = table.locations()
-    assert table.reclaimable() == first
-    clock.monotonic = lambda: 3_600
-    table.rewrite(lambda rows: rows)
-    assert table.reclaimable() == second and ids(table.read()) == [0]
+def test_state_keeps_its_last_rows_and_the_latest_notes(spark, tmp_path):
+    state = State(spark, str(tmp_path))
+    assert state.rows() is None and not state.has(Step("a", 0))
+    state.save(Step("a", 0), spark.range(3), clock=1, firing=True)
+    state.save(Step("b", 5), spark.range(1), clock=2)
+    reopened = State(spark, str(tmp_path))
+    assert ids(reopened.rows()) == [0] and reopened.notes() == {"clock": 2, "firing": True}
+    assert reopened.has(Step("a", 0)) and not reopened.has(Step("a", 1))
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_table_is_opened_by_its_path_alone(spark, open_table, tmp_path):
@@ -139,8 +137,13 @@ def test_the_alert_log_shows_each_step_once(spark, tmp_path, monkeypatch):
     assert alert_log.last_step("writer") == 1 and alert_log.last_step("other") is None
 
 
+def test_the_console_prints_a_whole_backlog_in_order(spark, capsys):
+    Console().show(spark.range(5_000).selectExpr("NULL", "string(id)"))
+    assert capsys.readouterr().out.split() == list(map(str, range(5_000)))
+
+
 def test_the_console_says_when_it_leaves_lines_out(spark, capsys):
-    Console(max_lines=2).show(spark.range(3).selectExpr("NULL", "string(id)"))
+    Console(max_rows=2).show(spark.range(3).selectExpr("NULL", "string(id)"))
     assert capsys.readouterr().out == "0\n1\n(only the first 2 rows are shown)\n"
 
 

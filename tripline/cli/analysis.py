@@ -9,9 +9,20 @@ from inspect import getdoc, signature
 from pyspark.sql import SparkSession
 
 from tripline import jobs
-from tripline.cli.options import MODELS, command, deliver, now_of, read_like
+from tripline.cli.options import (
+    CONSOLE,
+    MODELS,
+    RULE,
+    command,
+    console_of,
+    deliver,
+    now_of,
+    read_like,
+    rule_of,
+)
 from tripline.plans.learning.levels import LevelModel
 from tripline.plans.reports import messages
+from tripline.plans.reports.transcript import Transcript
 from tripline.sources.store import LogStore
 from tripline.sources.table import open_table
 from tripline.streaming.runner import to_records
@@ -39,7 +50,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 @command("folder", "--where", "--save")
 def show(spark: SparkSession, args: Namespace) -> None:
-    """Read any table that a command wrote, or copy it to plain Parquet."""
+    """Read any table that a command wrote, or copy some of its rows."""
     deliver(open_table(spark, args.folder).read().where(args.where), args)
 
 
@@ -50,6 +61,15 @@ def search(spark: SparkSession, args: Namespace) -> None:
     deliver(messages.search(logs, args.any_of, args.none_of), args)
 
 
+@command("--captured", "--events", "--output", *RULE, *CONSOLE)
+def transcript(spark: SparkSession, args: Namespace) -> None:
+    """Keep every line that the alerter, the processor and the publisher print for their inputs."""
+    lines, topic = Transcript(spark, args.output), read_like(spark, args.captured, "log_topic")
+    lines.record(topic, read_like(spark, args.events, "app_events"), rule_of(args))
+    if console := console_of(args):
+        lines.show(console)
+
+
 @command("kind", "--store", "--tickets", "--now", "--model")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Learn a model from the log store, and save it to a new folder."""

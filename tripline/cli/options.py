@@ -43,6 +43,7 @@ OPTIONS = {
     "watcher": dict(choices=WATCHERS),
     "kind": dict(choices=MODELS),
     "folder": dict(help="folder of the log store, or of any other table that a command wrote"),
+    "folders": dict(nargs="+", metavar="folder", help="tables that are laid out by date"),
     # Inputs
     "--source": dict(required=True, help=_ADDRESS),
     "--captured": dict(required=True, help="Parquet file or folder of messages"),
@@ -62,11 +63,13 @@ OPTIONS = {
     "--output": dict(required=True, help="folder for the results"),
     "--save": dict(help="new folder for the result as Parquet; else its first rows are shown"),
     "--console": dict(action="store_true", help="also print what is produced"),
+    "--console-rows": dict(type=int, help="print no more rows than this of each micro-batch"),
     # Streams
     "--progress": dict(required=True, help="folder in which the stream keeps its position"),
     "--follow": dict(type=float, metavar="SECONDS", help="never end; look for input this often"),
     "--batch-limit": dict(type=int, help="most Kafka messages, or files, in a micro-batch"),
-    "--grace": dict(type=int, metavar="SECONDS", help="wait this long for lagging partitions"),
+    "--grace": dict(type=int, metavar="SECONDS", help="wait no longer for lagging partitions"),
+    "--partitions": dict(type=int, help="of the topic; go on as soon as all have caught up"),
     "--strict": dict(action="store_true", help="fail on the first rejected message"),
     # Alert rules
     "--threshold": dict(type=int, default=AlertRule.threshold, help="default: %(default)s"),
@@ -86,15 +89,18 @@ OPTIONS = {
     "--connections": dict(type=int, default=Database.connections, help="most at a time"),
     "--table": dict(default="all_logs", help="default: %(default)s"),
     "--time-column": dict(default="log_ts", help="default: %(default)s"),
+    "--no-index": dict(action="store_true", help="do not add an index on the time column"),
     # Filters
     "--any-of": dict(action="append", nargs="+", default=[], metavar="WORD", help="repeatable"),
     "--none-of": dict(nargs="+", default=[], metavar="WORD"),
     "--where": dict(default="true", metavar="SQL", help="condition on the rows"),
 }
 STREAM = ("--source", "--progress", "--follow", "--batch-limit")
+ORDER = ("--grace", "--partitions")
+CONSOLE = ("--console", "--console-rows")
 RULE = ("--threshold", "--window")
 AGE = ("--now", "--retention")
-DATABASE = ("--url", "--jdbc", "--connections", "--table", "--time-column")
+DATABASE = ("--url", "--jdbc", "--connections", "--table", "--time-column", "--no-index")
 
 
 class Command(NamedTuple):
@@ -122,7 +128,7 @@ def rule_of(args: Namespace) -> AlertRule:
 
 
 def console_of(args: Namespace) -> Console | None:
-    return Console() if args.console else None
+    return Console(args.console_rows) if args.console else None
 
 
 def now_of(args: Namespace) -> datetime:
@@ -137,7 +143,7 @@ def database_table_of(spark: SparkSession, args: Namespace) -> DatabaseLogTable:
     options = dict(option.split("=", 1) for option in args.jdbc)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    database = Database(args.url, options, args.connections)
+    database = Database(args.url, options, args.connections, indexed=not args.no_index)
     return DatabaseLogTable(spark, database, args.table, args.time_column)
 
 

@@ -8,7 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.cli.options import (
+    CONSOLE,
     DATABASE,
+    ORDER,
     RULE,
     STREAM,
     WATCHERS,
@@ -19,19 +21,19 @@ from tripline.cli.options import (
     rule_of,
 )
 from tripline.operators.patterns import PatternRules
+from tripline.operators.records import parse_messages
 from tripline.operators.trailing import AlertRule
 from tripline.plans.learning.incidents import IncidentDetector
 from tripline.plans.quality.payloads import Quarantine
-from tripline.sources.console import Console
-from tripline.sources.datasets import EVENT_SCHEMA, stream_files
+from tripline.sources.datasets import EVENT_SCHEMA, SCHEMAS, stream_files
 from tripline.sources.store import LogStore
 from tripline.sources.table import Step
 from tripline.sources.topics import read_topic
 from tripline.streaming.ingest import BatchAlerts, error_feed, store_and_alert, with_rolling_expiry
 from tripline.streaming.live import LiveMonitor
 from tripline.streaming.monitor import ProducerMonitor, TrailingMonitor, TransitionMonitor
-from tripline.streaming.ordering import ReorderBuffer
-from tripline.streaming.patterns import BurstAlerts, PatternAlerts, burst_updates
+from tripline.streaming.ordering import GRACE_SECONDS, OrderedJob, ReadOrderBuffer, ReorderBuffer
+from tripline.streaming.patterns import BurstAlerts, NewTemplates, PatternAlerts
 from tripline.streaming.publish import start_echo, start_publishing
 from tripline.streaming.runner import Processor, start, start_parquet, to_records
 from tripline.streaming.scores import IncidentScores
@@ -55,22 +57,22 @@ def _fill(store: LogStore, args: Namespace, processor: Processor) -> None:
     _consume(_records(store.spark, args), args, processor)
 
 
-def _consume_in_order(spark: SparkSession, args: Namespace, processor: Processor) -> None:
-    if args.grace is None:
-        _consume(_records(spark, args), args, processor)
-    else:
-        buffer = ReorderBuffer(spark, f"{args.output}/waiting", processor, args.grace)
-        _consume(_records(spark, args), args, buffer.process)
-        buffer.flush()
+def _consume_in_order(spark: SparkSession, args: Namespace, job: OrderedJob) -> None:
+    """An endless stream needs a limit to its waiting. One that ends can wait for all its input."""
+    is_unlimited = args.grace is None and not args.partitions
+    grace = GRACE_SECONDS if is_unlimited and args.follow is not None else args.grace
+    buffer = ReorderBuffer(spark, args.output, job, grace, args.partitions)
+    _consume(parse_messages(_messages(spark, args)), args, buffer.process)
+    buffer.flush()
 
 
-@command("--events", "--destination", "--progress", "--follow", "--console")
+@command("--events", "--destination", "--progress", "--follow", *CONSOLE)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish application events to the log topic."""
     events = stream_files(spark, args.events, EVENT_SCHEMA)
     queries = [start_publishing(events, args.destination, f"{args.progress}/topic", args.follow)]
-    if args.console:
-        queries.append(start_echo(events, Console(), f"{args.progress}/console", args.follow))
+    if console := console_of(args):
+        queries.append(start_echo(events, console, f"{args.progress}/console", args.follow))
     for query in queries:
         query.awaitTermination()
 
@@ -89,7 +91,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _fill(store, args, store.append)
 
 
-@command(*STREAM, "--store", "--keep", "--output", "--threshold", "--console")
+@command(*STREAM, "--store", "--keep", "--output", "--threshold", *CONSOLE)
 def process(spark: SparkSession, args: Namespace) -> None:
     """Ingest and raise batch alerts; ends if either fails."""
     alerts = BatchAlerts(spark, args.output, AlertRule(args.threshold), console_of(args))
@@ -121,31 +123,42 @@ def errors(spark: SparkSession, args: Namespace) -> None:
     start_parquet(feed, args.output, args.progress, args.follow).awaitTermination()
 
 
-@command(*STREAM, "--output", *RULE, "--grace", "--console")
+@command(*STREAM, "--output", *RULE, *ORDER, *CONSOLE)
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Raise the trailing alert, by the broker's clock."""
     trailing = TrailingMonitor(spark, args.output, rule_of(args), console_of(args))
-    _consume_in_order(spark, args, trailing.process)
+    _consume_in_order(spark, args, trailing)
+
 
+@command(*STREAM, "--output", *RULE, "--grace", *CONSOLE)
+def monitor_reads(spark: SparkSession, args: Namespace) -> None:
+    """Raise the trailing alert on message files that tell, in `read_at`, when each was read."""
+    trailing = TrailingMonitor(spark, args.output, rule_of(args), console_of(args))
+    grace = GRACE_SECONDS if args.grace is None else args.grace
+    buffer = ReadOrderBuffer(spark, args.output, trailing, grace)
+    reads = stream_files(spark, args.source, SCHEMAS["log_reads"], args.batch_limit, whole=True)
+    _consume(parse_messages(reads), args, buffer.process)
+    buffer.flush()
 
-@command(*STREAM, "--output", *RULE, "--console")
+
+@command(*STREAM, "--output", *RULE, *CONSOLE)
 def monitor_live(spark: SparkSession, args: Namespace) -> None:
     """Raise the batch alert and the trailing alert, by the wall clock."""
     live = LiveMonitor(spark, args.output, rule_of(args), console_of(args))
     live.start(_records(spark, args), args.progress, args.follow).awaitTermination()
 
 
-@command(*STREAM, "--output", *RULE, "--grace")
+@command(*STREAM, "--output", *RULE, *ORDER)
 def monitor_producers(spark: SparkSession, args: Namespace) -> None:
     """Raise the trailing alert for each producer apart."""
-    _consume_in_order(spark, args, ProducerMonitor(spark, args.output, rule_of(args)).process)
+    _consume_in_order(spark, args, ProducerMonitor(spark, args.output, rule_of(args)))
 
 
-@command(*STREAM, "--output", *RULE, "--resolve-below", "--grace")
+@command(*STREAM, "--output", *RULE, "--resolve-below", *ORDER)
 def monitor_transitions(spark: SparkSession, args: Namespace) -> None:
     """Notify when the trailing alert starts firing or resolves."""
     transitions = TransitionMonitor(spark, args.output, rule_of(args), args.resolve_below)
-    _consume_in_order(spark, args, transitions.process)
+    _consume_in_order(spark, args, transitions)
 
 
 @command(*STREAM, "--rules", "--output", "--bursts", *RULE)
@@ -154,8 +167,7 @@ def monitor_patterns(spark: SparkSession, args: Namespace) -> None:
     records = _records(spark, args)
     rules = PatternRules(read_like(spark, args.rules, "pattern_rules"))
     if args.bursts:
-        updates = burst_updates(records, rules, rule_of(args))
-        _consume(updates, args, BurstAlerts(spark, args.output).process)
+        _consume(records, args, BurstAlerts(spark, args.output, rules, rule_of(args)).process)
     else:
         _consume(records, args, PatternAlerts(spark, args.output, rules).process)
 
@@ -167,7 +179,7 @@ def monitor_incidents(spark: SparkSession, args: Namespace) -> None:
     _consume(_records(spark, args), args, scores.process)
 
 
-@command("watcher", *STREAM, "--output", "--learn-from")
+@command("watcher", *STREAM, "--output", "--learn-from", *ORDER)
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the other streaming tables current."""
     watcher = WATCHERS[args.watcher](spark, args.output)
@@ -175,4 +187,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         if not hasattr(watcher, "learn"):
             raise SystemExit(f"{args.watcher} does not learn from a store")
         watcher.learn(LogStore(spark, args.learn_from).logs())
-    _consume(_records(spark, args), args, watcher.process)
+    if isinstance(watcher, NewTemplates):
+        _consume_in_order(spark, args, watcher)
+    else:
+        _consume(_records(spark, args), args, watcher.process)

@@ -25,7 +25,12 @@ from tripline.plans.store import archive, layout, retention
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.datasets import EVENT_SCHEMA, stream_files
 from tripline.sources.store import LogStore
-from tripline.sources.table import open_table
+from tripline.sources.table import Table, open_table
+
+
+def _report_space(table: Table) -> None:
+    for folder, size in table.reclaimable().items():
+        print(f"{size}\t{folder}")
 
 
 @command("--events", "--store", "--output", "--topic", *RULE, *AGE, "--save")
@@ -61,38 +66,52 @@ def poll_database(spark: SparkSession, args: Namespace) -> None:
 
 @command("--store", *AGE, "--history")
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Delete old rows from the log store."""
+    """Delete old rows from the log store, and print the folders that still take up space."""
     store = LogStore(spark, args.store)
     if args.history:
         history = retention.ExpiryHistory(spark, args.history)
         retention.expire_into_history(store, history, now_of(args), retention_of(args))
     else:
         retention.expire(store, now_of(args), retention_of(args))
+    _report_space(store)
 
 
 @command(*DATABASE, *AGE)
 def expire_database(spark: SparkSession, args: Namespace) -> None:
     """Delete old rows from a database table."""
-    database_table_of(spark, args).delete_before(now_of(args) - retention_of(args))
+    deleted = database_table_of(spark, args).delete_before(now_of(args) - retention_of(args))
+    print(f"{deleted} rows deleted")
 
 
 @command("folder", *AGE)
 def expire_days(spark: SparkSession, args: Namespace) -> None:
     """Drop the days that have wholly expired from a table of alerts, counts or scores."""
-    retention.drop_old_days(open_table(spark, args.folder), now_of(args), retention_of(args))
+    table = open_table(spark, args.folder)
+    retention.drop_old_days(table, now_of(args), retention_of(args))
+    _report_space(table)
 
 
 @command("folder")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files into a few large ones. A stream may go on appending."""
-    open_table(spark, args.folder).compact()
+    table = open_table(spark, args.folder)
+    table.compact()
+    _report_space(table)
+
+
+@command("folders", *AGE)
+def tidy(spark: SparkSession, args: Namespace) -> None:
+    """Expire the old rows of alert tables, and compact the others."""
+    tables = [open_table(spark, folder) for folder in args.folders]
+    retention.tidy(tables, now_of(args), retention_of(args))
+    for table in tables:
+        _report_space(table)
 
 
 @command("folder")
 def reclaimable(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table no longer uses."""
-    for folder in open_table(spark, args.folder).reclaimable():
-        print(folder)
+    """List the bytes and the path of each folder that a table no longer uses."""
+    _report_space(open_table(spark, args.folder))
 
 
 @command("--logs", "--store")
@@ -107,7 +126,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
     """Export the log store as JSON lines, and print where they are."""
     files = layout.WireExport(spark, args.output)
     files.replace_with(LogStore(spark, args.store).logs())
-    print(*files.locations(), sep="\n")
+    print(*(f"{args.output}/{folder}" for folder in files.folders()), sep="\n")
 
 
 @command("--store", "--archive", "--output")

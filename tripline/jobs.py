@@ -1,181 +1,110 @@
 """Every job that runs on a data folder: a function of `(spark, data_dir)` giving a DataFrame."""
 
-from tripline.plans.alerting.batches import sized_batch_alerts
-from tripline.plans.alerting.cooldown import alerts_with_cooldown
-from tripline.plans.alerting.rules import (
-    pattern_rule_backtest,
-    rule_threshold_alerts,
-    uncovered_error_templates,
-)
-from tripline.plans.alerting.stored import (
-    alert_top_messages,
-    error_share_alerts,
-    error_spike_scores,
-    polled_error_alerts,
-    recent_errors,
-    replay_stored_alerts,
-)
-from tripline.plans.alerting.trailing import (
-    alert_episodes,
-    alert_setting_sweep,
-    batch_versus_trailing_alerts,
-    phantom_alerts_by_hour,
-    trailing_error_counts,
-)
-from tripline.plans.daily.chain import daily_run
-from tripline.plans.daily.incremental import daily_runs_resumed
-from tripline.plans.diagnosis.context import error_context, payment_failures_after_server_errors
-from tripline.plans.diagnosis.incidents import (
-    incident_detection_delay,
-    incident_impact,
-    incident_signatures,
-    unticketed_alert_runs,
-)
-from tripline.plans.diagnosis.outages import correlate_outages, root_cause_ranking
-from tripline.plans.learning.forecast import forecast_hourly_volume
-from tripline.plans.learning.incidents import incident_early_warning, incident_minute_scores
-from tripline.plans.learning.levels import infer_log_levels
-from tripline.plans.learning.states import cluster_traffic_windows
-from tripline.plans.learning.surprise import window_surprise_scores
-from tripline.plans.learning.templates import mine_message_templates
-from tripline.plans.quality.gaps import offset_gaps, producer_silences
-from tripline.plans.quality.lag import (
-    approx_lag_percentiles,
-    arrival_lag_by_hour,
-    producer_clock_skew,
-)
-from tripline.plans.quality.payloads import (
-    level_spelling_census,
-    payload_key_drift,
-    producer_resends,
-    quarantine_bad_records,
-)
-from tripline.plans.quality.stalls import broker_stalls
-from tripline.plans.reports.messages import (
-    approx_frequent_messages,
-    search_logs,
-    stack_frame_hotspots,
-    top_error_templates,
-)
-from tripline.plans.reports.volume import error_rate_by_minute, log_volume_rollup
-from tripline.plans.shop.fields import extract_message_fields
-from tripline.plans.shop.payments import order_payment_outcomes, payments_by_hour
-from tripline.plans.shop.shoppers import approx_active_users, product_funnel, user_sessions
-from tripline.plans.store.archive import backfill_from_archive, repair_archive_timestamps
-from tripline.plans.store.layout import compact_store_by_day, export_wire_files
-from tripline.plans.store.repeats import merge_redelivered_messages, repeated_stored_rows
-from tripline.plans.store.retention import (
-    retention_cleanup,
-    summarize_then_expire,
-    thin_routine_logs,
-)
-from tripline.streaming.database import ingest_to_database
-from tripline.streaming.ingest import (
-    error_log_feed,
-    ingest_logs,
-    ingest_with_batch_alerts,
-    stream_drop_redeliveries,
-)
-from tripline.streaming.monitor import (
-    stream_alert_transitions,
-    stream_producer_alerts,
-    trailing_alert_monitor,
-)
-from tripline.streaming.patterns import (
-    pattern_alert_monitor,
-    stream_new_templates,
-    stream_pattern_bursts,
-)
-from tripline.streaming.publish import publish_app_events
-from tripline.streaming.scores import stream_incident_scores
-from tripline.streaming.summaries import stream_hourly_upsert, stream_window_counts
-from tripline.streaming.timeouts import (
-    stream_error_bursts,
-    stream_producer_silences,
-    stream_unrecovered_payments,
-)
+from importlib import import_module
 
-__all__ = [
-    "ingest_logs",
-    "ingest_with_batch_alerts",
-    "trailing_alert_monitor",
-    "retention_cleanup",
-    "publish_app_events",
-    "daily_run",
-    "daily_runs_resumed",
-    "ingest_to_database",
-    "polled_error_alerts",
-    "pattern_alert_monitor",
-    "error_log_feed",
-    "sized_batch_alerts",
-    "recent_errors",
-    "trailing_error_counts",
-    "replay_stored_alerts",
-    "export_wire_files",
-    "quarantine_bad_records",
-    "level_spelling_census",
-    "repair_archive_timestamps",
-    "extract_message_fields",
-    "search_logs",
-    "merge_redelivered_messages",
-    "backfill_from_archive",
-    "compact_store_by_day",
-    "summarize_then_expire",
-    "repeated_stored_rows",
-    "arrival_lag_by_hour",
-    "offset_gaps",
-    "producer_silences",
-    "producer_clock_skew",
-    "payload_key_drift",
-    "alert_episodes",
-    "alerts_with_cooldown",
-    "rule_threshold_alerts",
-    "alert_setting_sweep",
-    "batch_versus_trailing_alerts",
-    "alert_top_messages",
-    "error_share_alerts",
-    "error_spike_scores",
-    "pattern_rule_backtest",
-    "uncovered_error_templates",
-    "log_volume_rollup",
-    "error_rate_by_minute",
-    "top_error_templates",
-    "payments_by_hour",
-    "order_payment_outcomes",
-    "product_funnel",
-    "user_sessions",
-    "payment_failures_after_server_errors",
-    "error_context",
-    "incident_impact",
-    "incident_detection_delay",
-    "stream_window_counts",
-    "stream_hourly_upsert",
-    "stream_producer_alerts",
-    "stream_alert_transitions",
-    "stream_pattern_bursts",
-    "stream_drop_redeliveries",
-    "stream_unrecovered_payments",
-    "stream_new_templates",
-    "stream_error_bursts",
-    "approx_active_users",
-    "approx_lag_percentiles",
-    "approx_frequent_messages",
-    "thin_routine_logs",
-    "correlate_outages",
-    "root_cause_ranking",
-    "infer_log_levels",
-    "incident_minute_scores",
-    "incident_early_warning",
-    "forecast_hourly_volume",
-    "cluster_traffic_windows",
-    "window_surprise_scores",
-    "mine_message_templates",
-    "phantom_alerts_by_hour",
-    "unticketed_alert_runs",
-    "producer_resends",
-    "stack_frame_hotspots",
-    "broker_stalls",
-    "incident_signatures",
-    "stream_producer_silences",
-    "stream_incident_scores",
-]
+_JOBS_BY_MODULE = {
+    "plans.alerting.batches": ["sized_batch_alerts"],
+    "plans.alerting.cooldown": ["alerts_with_cooldown"],
+    "plans.alerting.rules": [
+        "pattern_rule_backtest",
+        "rule_threshold_alerts",
+        "uncovered_error_templates",
+    ],
+    "plans.alerting.stored": [
+        "alert_top_messages",
+        "error_share_alerts",
+        "error_spike_scores",
+        "polled_error_alerts",
+        "recent_errors",
+        "replay_stored_alerts",
+    ],
+    "plans.alerting.trailing": [
+        "alert_episodes",
+        "alert_setting_sweep",
+        "batch_versus_trailing_alerts",
+        "phantom_alerts_by_hour",
+        "trailing_error_counts",
+    ],
+    "plans.daily.chain": ["daily_run"],
+    "plans.daily.incremental": ["daily_runs_resumed"],
+    "plans.diagnosis.context": ["error_context", "payment_failures_after_server_errors"],
+    "plans.diagnosis.incidents": [
+        "incident_detection_delay",
+        "incident_impact",
+        "incident_signatures",
+        "unticketed_alert_runs",
+    ],
+    "plans.diagnosis.outages": ["correlate_outages", "root_cause_ranking"],
+    "plans.learning.causes": ["suggest_incident_causes"],
+    "plans.learning.forecast": ["forecast_hourly_volume"],
+    "plans.learning.incidents": ["incident_early_warning", "incident_minute_scores"],
+    "plans.learning.levels": ["infer_log_levels"],
+    "plans.learning.states": ["cluster_traffic_windows"],
+    "plans.learning.surprise": ["window_surprise_scores"],
+    "plans.learning.templates": ["mine_message_templates"],
+    "plans.quality.consumer": ["consumer_lag_episodes"],
+    "plans.quality.gaps": ["offset_gaps", "producer_silences"],
+    "plans.quality.lag": ["approx_lag_percentiles", "arrival_lag_by_hour", "producer_clock_skew"],
+    "plans.quality.payloads": [
+        "level_spelling_census",
+        "payload_key_drift",
+        "producer_resends",
+        "quarantine_bad_records",
+    ],
+    "plans.quality.stalls": ["broker_stalls"],
+    "plans.reports.messages": [
+        "approx_frequent_messages",
+        "search_logs",
+        "stack_frame_hotspots",
+        "top_error_templates",
+    ],
+    "plans.reports.transcript": ["console_transcript"],
+    "plans.reports.volume": ["error_rate_by_minute", "log_volume_rollup"],
+    "plans.shop.fields": ["extract_message_fields"],
+    "plans.shop.payments": ["order_payment_outcomes", "payments_by_hour"],
+    "plans.shop.shoppers": ["approx_active_users", "product_funnel", "user_sessions"],
+    "plans.store.archive": ["backfill_from_archive", "repair_archive_timestamps"],
+    "plans.store.layout": ["compact_store_by_day", "export_wire_files"],
+    "plans.store.repeats": ["merge_redelivered_messages", "repeated_stored_rows"],
+    "plans.store.retention": ["retention_cleanup", "summarize_then_expire", "thin_routine_logs"],
+    "streaming.alert_upkeep": ["compact_alert_tables"],
+    "streaming.database": [
+        "append_to_existing_database",
+        "expire_database_rows",
+        "ingest_to_database",
+    ],
+    "streaming.ingest": [
+        "error_log_feed",
+        "ingest_logs",
+        "ingest_with_batch_alerts",
+        "stream_drop_redeliveries",
+    ],
+    "streaming.monitor": [
+        "lagging_partition_alerts",
+        "stream_alert_transitions",
+        "stream_producer_alerts",
+        "trailing_alert_monitor",
+    ],
+    "streaming.patterns": [
+        "pattern_alert_monitor",
+        "stream_new_templates",
+        "stream_pattern_bursts",
+    ],
+    "streaming.publish": ["publish_app_events"],
+    "streaming.scores": ["stream_incident_scores"],
+    "streaming.summaries": ["stream_hourly_upsert", "stream_window_counts"],
+    "streaming.timeouts": [
+        "stream_error_bursts",
+        "stream_producer_silences",
+        "stream_unrecovered_payments",
+    ],
+}
+_MODULE_OF = {job: module for module, jobs in _JOBS_BY_MODULE.items() for job in jobs}
+
+__all__ = list(_MODULE_OF)
+
+
+def __getattr__(name: str):
+    if name not in _MODULE_OF:
+        raise AttributeError(f"there is no job {name}")
+    return getattr(import_module(f"tripline.{_MODULE_OF[name]}"), name)

@@ -6,21 +6,22 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import utc
 from tripline.operators.trailing import AlertRule
-from tripline.plans.store.retention import expire
+from tripline.plans.store.retention import expire, is_expired
 from tripline.sources.datasets import stream_table
-from tripline.sources.scratch import new_workspace
+from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.store import RETENTION, LogStore, load_store
+from tripline.sources.table import Step
 from tripline.sources.topics import read_topic
 from tripline.streaming.monitor import TrailingMonitor
+from tripline.streaming.ordering import ReorderBuffer
 from tripline.streaming.publish import start_publishing
-from tripline.streaming.runner import Processor, start, to_records
+from tripline.streaming.runner import start, to_records
 
 _log = logging.getLogger(__name__)
 
@@ -43,36 +44,41 @@ class DailyChain:
     ):
         self.store = store
         self.monitor = TrailingMonitor(store.spark, home, rule)
+        self._buffer = ReorderBuffer(store.spark, home, self.monitor)
         self._home, self._topic = home, topic or f"{home}/topic"
         self._retention, self._retry_after_seconds = retention, retry_after_seconds
 
     def run(self, events: DataFrame, now: datetime) -> DataFrame:
         """Take a stream of events through the chain; return what happened to each log level."""
         store, alerts = self.store, self.monitor.alerts
-        before, earlier_alerts = store.read(), alerts.current().folders
+        earlier_loads, earlier_alerts = set(store.folders()), set(alerts.folders())
         self._attempt("publish", lambda: self._publish(events))
-        self._attempt("ingest", lambda: self._consume("ingest", store.append))
-        filled = store.read()
-        self._attempt("alert", lambda: self._consume("alert", self.monitor.process))
-        self._attempt("expire", lambda: expire(store, now, self._retention))
-        raised = alerts.scan(alerts.current().folders.keys() - earlier_alerts.keys())
-        after = store.read()
-        counts = _count_levels(rows_before=before, filled=filled, alerts=raised, rows_after=after)
-        return counts.selectExpr(
-            "log_level",
-            "rows_before",
-            "filled - rows_before AS ingested",
-            "alerts",
-            "filled - rows_after AS deleted",
-            "rows_after",
+        self._attempt("ingest", self._ingest)
+        self._attempt("alert", self._buffer.flush)
+        report = materialize(
+            _balance(
+                before=store.scan(earlier_loads),
+                ingested=store.scan(set(store.folders()) - earlier_loads),
+                alerts=alerts.scan(set(alerts.folders()) - earlier_alerts),
+                cutoff=now - self._retention,
+            )
         )
+        self._attempt("expire", lambda: expire(store, now, self._retention))
+        return report
 
     def _publish(self, events: DataFrame) -> None:
         start_publishing(events, self._topic, f"{self._home}/progress/publish").awaitTermination()
 
-    def _consume(self, stage: str, process: Processor) -> None:
+    def _ingest(self) -> None:
+        """Parse each message once, store it, and leave its few columns that alerting needs."""
+
+        def store_and_hold(records: DataFrame, step: Step) -> None:
+            records = materialize(records)
+            self.store.append(records, step)
+            self._buffer.process(records, step)
+
         records = to_records(read_topic(self.store.spark, self._topic))
-        start(records, process, f"{self._home}/progress/{stage}").awaitTermination()
+        start(records, store_and_hold, f"{self._home}/progress/ingest").awaitTermination()
 
     def _attempt(self, stage: str, work: Callable[[], None]) -> None:
         try:
@@ -83,11 +89,19 @@ class DailyChain:
             work()
 
 
-def _count_levels(**tables: DataFrame) -> DataFrame:
-    """Per `log_level`, the number of rows in each table, in a column of that table's name."""
-    tagged = [rows.select("log_level", F.lit(name).alias("table")) for name, rows in tables.items()]
-    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
-    return reduce(DataFrame.union, tagged).groupBy("log_level").agg(*counts)
+def _balance(
+    before: DataFrame, ingested: DataFrame, alerts: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Per `log_level`, where the store's rows came from and where they go, in one scan."""
+    fate = F.when(is_expired(cutoff), "deleted").otherwise("rows_after").alias("fate")
+    rows = (
+        before.select("log_level", F.lit("rows_before").alias("origin"), fate)
+        .union(ingested.select("log_level", F.lit("ingested"), fate))
+        .union(alerts.selectExpr("log_level", "'alerts'", "NULL"))
+    )
+    figures = ("rows_before", "ingested", "alerts", "deleted", "rows_after")
+    counts = (F.expr(f"count_if('{name}' IN (origin, fate)) AS {name}") for name in figures)
+    return rows.groupBy("log_level").agg(*counts)
 
 
 def daily_run(

@@ -12,7 +12,7 @@ from tripline.operators.timeline import ARRIVAL_ORDER
 from tripline.operators.trailing import AlertRule
 from tripline.plans.store.retention import expire, is_expired
 from tripline.sources.datasets import read_table
-from tripline.sources.scratch import materialize, new_workspace, scratch_scope
+from tripline.sources.scratch import materialize_counted, new_workspace, scratch_scope
 from tripline.sources.store import RETENTION, LogStore, load_store
 from tripline.sources.table import Step, Table
 from tripline.streaming.monitor import TrailingMonitor
@@ -46,7 +46,7 @@ class IncrementalRuns:
 
         `messages` must be complete up to `run_at`: the next run starts there.
         """
-        if (begun := self.store.current().steps.get(_WRITER)) is not None:
+        if (begun := self.store.last_step(_WRITER)) is not None:
             self._complete(messages, begun)
         self._complete(messages, epoch_micros(run_at))
 
@@ -61,22 +61,27 @@ class IncrementalRuns:
         if self.store.has(last_step):
             return
         run_at = from_epoch_micros(number)
+        previous = self.store.last_step(last_step.writer)
+        since = None if previous is None else from_epoch_micros(previous)
         is_new = F.col("arrived_at") < instant(run_at)
-        if (previous := self.store.current().steps.get(last_step.writer)) is not None:
-            is_new &= F.col("arrived_at") >= instant(from_epoch_micros(previous))
-        fresh = messages.where(is_new)
+        if since:
+            is_new &= F.col("arrived_at") >= instant(since)
         with scratch_scope(self.store.spark):
-            columns = [*ARRIVAL_ORDER, *self.store.schema.names]
-            records = materialize(to_records(fresh).select(columns))
+            fresh = to_records(messages.where(is_new))
+            records, size = materialize_counted(
+                fresh.select(*ARRIVAL_ORDER, *self.store.schema.names)
+            )
             self.store.append(records, step)
             self.monitor.process(records, step)
-        expired, rows = is_expired(run_at - self._retention), F.count("*")
-        sizes = F.count_if(expired).alias("deleted"), F.count_if(~expired).alias("rows_after")
+        alerts, expired = self.monitor.alerts, is_expired(run_at - self._retention)
+        raised = alerts.read(since and alerts.days_from(since)).where(is_new)
         figures = {
             "run_at": instant(run_at),
-            "ingested": fresh.agg(rows).scalar(),
-            "alerts": self.monitor.alerts.read().where(is_new).agg(rows).scalar(),
+            "ingested": F.lit(size),
+            "alerts": raised.agg(F.count("*")).scalar(),
         }
+        # The store holds only what the last run kept and this one added. One column of it is read.
+        sizes = F.count_if(expired).alias("deleted"), F.count_if(~expired).alias("rows_after")
         self.runs.append(self.store.read().agg(*sizes).withColumns(figures), step)
         expire(self.store, run_at, self._retention, last_step)
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripline.functions.levels import ERROR, has_exact_level, is_error
 from tripline.functions.wire import WIRE_KEYS, frame_json, unframe_json
 from tripline.operators.records import parse_messages, read_records
+from tripline.operators.trailing import AlertRule, expiry
 from tripline.sources.datasets import LOG_SCHEMA, read_table
-from tripline.sources.scratch import new_workspace
-from tripline.sources.table import Step, Table
+from tripline.sources.scratch import materialize, new_workspace
+from tripline.sources.table import Partitioning, Step, Table
 
 
 class RejectedMessageError(ValueError):
@@ -30,28 +31,33 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).withColumn("reason", reason)
 
 
-class Quarantine:
-    """Two tables in a folder: `clean` records, and `rejected` messages with their own bytes."""
+class Quarantine(Table):
+    """Two tables that one pass writes: the folders `outcome=clean` and `outcome=rejected`."""
 
     def __init__(self, spark: SparkSession, path: str):
         envelope = "msg_id bigint, producer_id bigint, arrived_at timestamp"
-        self.clean = Table(spark, f"{path}/clean", f"{envelope}, {LOG_SCHEMA}")
-        self.rejected = Table(
-            spark, f"{path}/rejected", f"{envelope}, reason string, payload binary"
-        )
+        schema = f"{envelope}, {LOG_SCHEMA}, reason string, payload binary"
+        by_outcome = Partitioning("outcome", "if(reason IS NULL, 'clean', 'rejected')")
+        super().__init__(spark, path, schema, by_outcome)
 
     def screen(self, messages: DataFrame, strict: bool = False, step: Step | None = None) -> None:
-        """Sort messages into the two tables. If `strict`, write nothing unless all are fine.
-
-        Each table takes its own scan, which costs about as much as caching the input would.
-        """
+        """Sort messages into the two tables. If `strict`, write nothing unless all are fine."""
+        is_rejected = F.isnotnull("reason")
         validated = validate_messages(messages)
-        rejected = validated.where("reason IS NOT NULL")
-        if strict and (bad := rejected.select("msg_id", "reason").first()):
-            raise RejectedMessageError(f"message {bad.msg_id} is rejected: {bad.reason}")
-        if not strict:
-            self.rejected.append(rejected, step)
-        self.clean.append(validated.where("reason IS NULL"), step)
+        validated = validated.withColumn("payload", F.when(is_rejected, F.col("payload")))
+        if strict:
+            validated = materialize(validated)
+            if bad := validated.where(is_rejected).select("msg_id", "reason").first():
+                raise RejectedMessageError(f"message {bad.msg_id} is rejected: {bad.reason}")
+        self.append(validated, step)
+
+    def clean(self) -> DataFrame:
+        """The records that passed."""
+        return self.read(["clean"]).drop("reason", "payload")
+
+    def rejected(self) -> DataFrame:
+        """The other messages, each with the `reason` and its own bytes."""
+        return self.read(["rejected"])
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -63,7 +69,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, strict: bool = Fa
     quarantine = Quarantine(spark, new_workspace(spark))
     quarantine.screen(read_table(spark, data_dir, "log_topic"), strict)
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long").alias("payload_bytes")
-    return quarantine.rejected.read().select("msg_id", "producer_id", "reason", size)
+    return quarantine.rejected().select("msg_id", "producer_id", "reason", size)
 
 
 def count_level_spellings(records: DataFrame) -> DataFrame:
@@ -120,22 +126,26 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_payload_keys(read_table(spark, data_dir, "log_topic"))
 
 
-def count_resends(records: DataFrame) -> DataFrame:
-    """Per producer, the timed records whose payload it had sent before, byte for byte.
+def count_resends(records: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
+    """Per producer, the messages whose payload it had sent before, byte for byte.
 
     Payloads are compared by their SHA-256 digest, which is a fraction of their size to shuffle.
+    Copies carry the same time, so those that arrive soon enough to count include the first.
     """
-    copies, digest = F.col("count"), F.unhex(F.sha2("payload", 256))
+    digest = F.unhex(F.sha2("payload", 256))
     return (
-        records.dropna(subset="log_ts")
-        .groupBy("producer_id", digest, is_error().alias("is_error"))
-        .count()
+        records.dropna(subset="payload")
+        .groupBy("producer_id", digest)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count(expiry(is_error(), rule.window_seconds)).alias("counted"),
+        )
         .groupBy("producer_id")
         .agg(
-            F.sum(copies).alias("records"),
-            F.sum(copies - 1).alias("resent"),
-            F.sum(F.when(F.col("is_error"), copies - 1).otherwise(0)).alias("resent_errors"),
-            F.max(copies).alias("max_copies"),
+            F.expr("sum(copies) AS records"),
+            F.expr("sum(copies - 1) AS resent"),
+            F.expr("sum(greatest(counted - 1, 0)) AS resent_errors"),
+            F.expr("max(copies) AS max_copies"),
         )
     )
 
@@ -143,7 +153,7 @@ def count_resends(records: DataFrame) -> DataFrame:
 def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which producers send payloads again under new ids, and how far that inflates their errors.
 
-    Returns each `producer_id` with its timed `records`, those `resent`, the `resent_errors` among
-    them and the `max_copies` of one payload.
+    Returns each `producer_id` with its `records` that have a payload, timed or not, those `resent`,
+    the `resent_errors` that enter the alert window, and the `max_copies` of one payload.
     """
     return count_resends(read_records(spark, data_dir))

@@ -42,14 +42,14 @@ def compact_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class WireExport(Table):
-    """JSON-lines files in the wire format. `locations` names the folder of the latest export."""
+    """JSON-lines files in the wire format, in one subfolder that each export replaces."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, WIRE_SCHEMA, file_format="json", options=WRITE_NULLS)
 
     def replace_with(self, logs: DataFrame) -> None:
         """Export `logs`, one line per row, in place of the previous export."""
-        self.swap(self.current().folders, logs.select(*wire_fields()))
+        self.swap(self.folders(), logs.select(*wire_fields()))
 
 
 def export_wire_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ class KeyedStore(Table):
     def merge_redeliveries(self, messages: DataFrame) -> None:
         """Insert the unknown messages, and set each message's count of `redeliveries`.
 
-        Only the days that hold any of them are rewritten. Counts are set, not added, and the
-        change is atomic, so merging the same messages again changes nothing.
+        Only the days that hold any of them are rewritten. Counts are set, not added, so
+        merging the same messages again changes nothing.
         """
         counts = materialize(messages.groupBy("msg_id").count())
         known = materialize(self.read().select("msg_id", "arrived_at").join(counts, "msg_id"))

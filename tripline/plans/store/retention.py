@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,12 @@ from tripline.functions.times import HOUR, bucket_start, instant, utc
 from tripline.operators.records import read_records
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA
 from tripline.sources.scratch import new_workspace
-from tripline.sources.store import RETENTION, LogStore, day_label, is_earlier_day, load_store
-from tripline.sources.table import Commit, Step, Table, by_date
+from tripline.sources.state import State
+from tripline.sources.store import RETENTION, LogStore, load_store
+from tripline.sources.table import Step, Table, by_date, day_label, is_earlier_day
 
 _SUMMARIZER = "summarize"
+_HISTORY_KEYS = ("log_hour", "log_level", "log_type")
 
 
 def is_expired(cutoff: datetime) -> Column:
@@ -24,39 +27,47 @@ def is_expired(cutoff: datetime) -> Column:
     return F.coalesce(F.col("log_ts") < instant(cutoff), F.lit(False))
 
 
-def _split_folders(version: Commit, cutoff: datetime) -> tuple[list[str], list[str]]:
+def _split_folders(table: Table, cutoff: datetime) -> tuple[list[str], list[str]]:
     """The folders whose rows have all expired, and those of the day that `cutoff` divides."""
+    if not table.partitioning or not table.partitioning.time:
+        raise ValueError("only a table that is laid out by date can be expired")
     day = day_label(cutoff)
-    earlier = {label for label in version.folders.values() if is_earlier_day(label, day)}
+    earlier = [label for label in table.labels() if is_earlier_day(label, day)]
     is_midnight = day_label(cutoff - timedelta(microseconds=1)) != day
-    return version.folders_of(earlier), [] if is_midnight else version.folders_of([day])
+    return table.folders(earlier), [] if is_midnight else table.folders([day])
 
 
-def _delete(store: LogStore, version: Commit, cutoff: datetime, step: Step | None = None) -> None:
-    expired, mixed = _split_folders(version, cutoff)
-    kept = store.scan(mixed).where(F.col("log_ts") >= instant(cutoff)) if mixed else None
-    store.swap(expired + mixed, kept, step)
+def _delete(
+    table: Table, expired: list[str], mixed: list[str], cutoff: datetime, step: Step | None
+) -> None:
+    kept = table.scan(mixed).where(F.col(table.partitioning.time) >= instant(cutoff))
+    table.swap(expired + mixed, kept if mixed else None, step)
 
 
 def expire(
-    store: LogStore, now: datetime, retention: timedelta = RETENTION, step: Step | None = None
+    table: Table, now: datetime, retention: timedelta = RETENTION, step: Step | None = None
 ) -> None:
-    """Delete the rows older than `now - retention`, in one atomic change.
+    """Take the rows older than `now - retention` out of any table that is laid out by date.
 
-    Earlier days are dropped without being read; only the day of the cutoff is rewritten.
+    Earlier days leave without being read; only the day of the cutoff is rewritten.
     """
-    _delete(store, store.current(), now - retention, step)
+    _delete(table, *_split_folders(table, now - retention), now - retention, step)
 
 
 def drop_old_days(table: Table, now: datetime, retention: timedelta) -> None:
-    """Expire any table that is laid out by date, such as alerts, by whole days. No row is read."""
-    if not table.partitioning or not table.partitioning.name.endswith("date"):
-        raise ValueError("only a table that is laid out by date can be expired")
-    expired, _ = _split_folders(table.current(), now - retention)
+    """Like `expire`, by whole days. No row is read."""
+    expired, _ = _split_folders(table, now - retention)
     if expired:
         table.swap(expired, None)
 
 
+def tidy(tables: Iterable[Table], now: datetime, retention: timedelta = RETENTION) -> None:
+    """Expire each table, and gather what is left into few files. Streams may go on appending."""
+    for table in tables:
+        expire(table, now, retention)
+        table.compact()
+
+
 def retention_cleanup(
     spark: SparkSession, data_dir: str, now: datetime = utc("2025-06-09 06:00:00")
 ) -> DataFrame:
@@ -67,7 +78,6 @@ def retention_cleanup(
     """
     store = load_store(spark, data_dir)
     expire(store, now)
-    store.discard_superseded()
     return store.logs()
 
 
@@ -80,40 +90,37 @@ class ExpiryHistory(Table):
             "message_bytes bigint"
         )
         super().__init__(spark, path, schema, by_date("log_hour"))
+        self.unposted = State(spark, f"{path}/_unposted")
 
-
-def _expired_rows(store: LogStore, version: Commit, cutoff: datetime, weight: int) -> DataFrame:
-    expired, mixed = _split_folders(version, cutoff)
-    rows = store.scan(expired + mixed).where(F.col("log_ts") < instant(cutoff))
-    return rows.withColumns({"log_hour": bucket_start("log_ts", HOUR), "weight": F.lit(weight)})
+    def post(self, store: LogStore) -> int:
+        """Add the counts of the store's last cleanup, unless they are here; return its number."""
+        run = Step(_SUMMARIZER, store.last_step(_SUMMARIZER) or 0)
+        if self.unposted.notes().get("run") == run.number:
+            self.add_counts(self.unposted.rows(), _HISTORY_KEYS, run)
+        return run.number
 
 
 def expire_into_history(
     store: LogStore, history: ExpiryHistory, now: datetime, retention: timedelta = RETENTION
 ) -> None:
-    """Add the expired rows to the history's counts, then delete exactly those rows.
+    """Delete the expired rows, and add exactly those to the history's counts.
 
-    The history notes which version of the store it counted, and up to when. If a run stops before
-    deleting, the next one takes those counts back as it adds its own. So no row is counted twice
-    or deleted uncounted, even if the store was appended to or compacted in between.
+    The counts are saved before the deletion and posted after it. The next run posts those of a run
+    that stopped in between, and discards those of one that never deleted. So no row is counted
+    twice or deleted uncounted, even if the store was appended to or compacted meanwhile.
     """
-    version, counted, cutoff = store.current(), history.current(), utc(now.isoformat()) - retention
-    last_run = Step(_SUMMARIZER, counted.steps.get(_SUMMARIZER, 0))
-    if last_run.number == 0 or version.includes(last_run):
-        rows = _expired_rows(store, version, cutoff, 1)
-    else:
-        old_version, old_cutoff = store.at(counted.notes["version"]), utc(counted.notes["cutoff"])
-        cutoff = max(cutoff, old_cutoff)
-        rows = _expired_rows(store, version, cutoff, 1)
-        rows = rows.union(_expired_rows(store, old_version, old_cutoff, -1))
-    keys, weight = ["log_hour", "log_level", "log_type"], F.col("weight")
-    counts = rows.groupBy(*keys).agg(
-        F.sum(weight).alias("row_count"), F.sum(weight * message_bytes()).alias("message_bytes")
+    run, cutoff = Step(_SUMMARIZER, history.post(store) + 1), now - retention
+    expired, mixed = _split_folders(store, cutoff)
+    counts = (
+        store.scan(expired + mixed)
+        .where(F.col("log_ts") < instant(cutoff))
+        .withColumn("log_hour", bucket_start("log_ts", HOUR))
+        .groupBy(*_HISTORY_KEYS)
+        .agg(F.count("*").alias("row_count"), F.sum(message_bytes()).alias("message_bytes"))
     )
-    run = Step(_SUMMARIZER, max(last_run.number, version.steps.get(_SUMMARIZER, 0)) + 1)
-    notes = {"version": version.version, "cutoff": cutoff.isoformat()}
-    history.add_counts(counts, keys, run, notes)
-    _delete(store, version, cutoff, run)
+    history.unposted.save(None, counts, run=run.number)
+    _delete(store, expired, mixed, cutoff, run)
+    history.post(store)
 
 
 def summarize_then_expire(
@@ -127,7 +134,6 @@ def summarize_then_expire(
     store, history = load_store(spark, data_dir), ExpiryHistory(spark, new_workspace(spark))
     for cleanup_at in (now - timedelta(days=1), now):
         expire_into_history(store, history, cleanup_at)
-    store.discard_superseded()
     return history.read()
 
 

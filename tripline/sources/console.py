@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,16 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Console:
-    """Prints up to `max_lines` lines at a time. The tables and logs hold the complete output."""
+    """Prints every line, or the first `max_rows` rows of each call if a user asks for that."""
 
-    max_lines: int = 100
+    max_rows: int | None = None
 
     def show(self, lines: DataFrame) -> None:
-        """Print the non-null text values of the first rows, one value per line."""
-        rows = lines.take(self.max_lines + 1)
-        for row in rows[: self.max_lines]:
-            print(*(text for text in row if text is not None), sep="\n", flush=True)
-        if len(rows) > self.max_lines:
-            print(f"(only the first {self.max_lines} rows are shown)", flush=True)
+        """Print the non-null text values, one per line. Rows are fetched a partition at a time."""
+        if self.max_rows is not None:
+            lines = lines.limit(self.max_rows + 1)
+        for number, row in enumerate(lines.toLocalIterator()):
+            if number == self.max_rows:
+                row = [f"(only the first {self.max_rows} rows are shown)"]
+            sys.stdout.writelines(f"{text}\n" for text in row if text is not None)
+        sys.stdout.flush()

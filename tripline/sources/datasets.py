@@ -23,6 +23,7 @@ EVENT_SCHEMA = (
 SCHEMAS = {
     "log_topic": MESSAGE_SCHEMA,
     "log_redelivery": MESSAGE_SCHEMA,
+    "log_reads": f"{MESSAGE_SCHEMA}, read_at timestamp",
     "all_logs": LOG_SCHEMA,
     "log_archive": (
         "file_name string, line_no bigint, ts_text string, log_level string, log_type string, "
@@ -36,6 +37,9 @@ SCHEMAS = {
     ),
 }
 
+# Enough to keep a large cluster busy, and little enough to repeat after a failure.
+_BATCH_BYTES = 512 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`."""
@@ -45,12 +49,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str = MESSAGE_SCHEMA,
+    files_per_batch: int | None = None,
+    whole: bool = False,
 ) -> DataFrame:
-    """A Parquet file, or a growing folder of them, as a stream that starts at the oldest file."""
+    """A Parquet file, or a growing folder of them, as a stream that starts at the oldest file.
+
+    A backlog is cut into micro-batches of `files_per_batch`, or else by size unless `whole`.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not whole:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     if Folder(spark, path).is_file():
         # The file source takes a single file only when it is named by a glob.

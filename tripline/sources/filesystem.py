@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import threading
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _RENAME_LOCK = threading.Lock()
@@ -50,6 +53,10 @@ class Folder:
         changed_ms = self._files.getFileStatus(self._locate(name)).getModificationTime()
         return time.time() - changed_ms / 1_000
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._locate(name))
@@ -58,15 +65,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole; false, and no change, if the name is taken."""
-        parent, slash, _ = name.rpartition("/")
-        draft = f"{parent}{slash}.draft-{uuid4().hex}"
-        stream = self._files.create(self._locate(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._files.create(self._locate(name), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole; false, and no change, if the name is taken."""
+        parent, slash, _ = name.rpartition("/")
+        draft = f"{parent}{slash}.draft-{uuid4().hex}"
+        self.write_text(draft, text)
         created = self.rename(draft, name)
         if not created:
             self.remove_own(draft)
@@ -82,6 +93,26 @@ class Folder:
             raise OSError(f"could not rename {self / old} to {self / new}")
         return renamed
 
+    def move(self, old: str, new: str) -> None:
+        """Move an entry, making the folders above its new place. Does nothing if it has gone."""
+        if self.exists(old):
+            self.create_folder(new.rpartition("/")[0])
+            with self.unless_gone(old):
+                self.rename(old, new)
+
+    def create_folder(self, name: str) -> None:
+        """Make a subfolder and those above it, as far as they are absent."""
+        self._files.mkdirs(self._locate(name))
+
+    @contextmanager
+    def unless_gone(self, name: str) -> Iterator[None]:
+        """Let a block fail quietly if that is because another job has just moved the entry."""
+        try:
+            yield
+        except (OSError, Py4JJavaError):
+            if self.exists(name):
+                raise
+
     def remove_own(self, name: str) -> None:
         """Remove an entry that the caller created in this run, under a name it chose at random."""
         self._files.delete(self._locate(name), True)
@@ -89,6 +120,6 @@ class Folder:
     def create_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends; return its path."""
         name = f"{label}-{uuid4().hex}"
-        self._files.mkdirs(self._locate(name))
+        self.create_folder(name)
         self._files.deleteOnExit(self._locate(name))
         return self / name

@@ -1,36 +1,99 @@
 """A log table in a relational database, reached over JDBC.
 
-Rows travel between the executors and the database. The job itself sends only bookkeeping and
-`DELETE` statements.
+Rows travel between the executors and the database. The job itself sends only statements that work
+inside the database.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripline.functions.times import MICROS, epoch_micros
+from tripline.functions.times import MICROS, epoch_micros, from_epoch_micros
 from tripline.sources.datasets import LOG_COLUMNS, LOG_SCHEMA
-from tripline.sources.scratch import materialize, new_workspace
+from tripline.sources.scratch import materialize_measured, new_workspace
 from tripline.sources.table import Step, empty_rows
 
 SETTINGS_PREFIX = "spark.tripline.jdbc."
 
-_LEDGER_SCHEMA = "writer string, step bigint, first_slot bigint, end_slot bigint, finished int"
 _WRITE_ATTEMPTS = 3
+_WRITER_TYPE = "writer VARCHAR(100)"
+_DELETE_SPAN = timedelta(hours=6)
+# A database in scratch space ends with the application, so it need not wait for the disk.
+_EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "4000"}
+
+
+class Connection:
+    """Runs statements. Double quotes in them become the database's own way of quoting names."""
+
+    def __init__(self, spark: SparkSession, link):
+        self._timestamp, self._link = spark._jvm.java.sql.Timestamp, link
+        self._quote = link.getMetaData().getIdentifierQuoteString()
+
+    def _prepare(self, sql: str, values: tuple):
+        statement = self._link.prepareStatement(sql.replace('"', self._quote))
+        for place, value in enumerate(values, 1):
+            if isinstance(value, datetime):
+                seconds, micros = divmod(epoch_micros(value), MICROS)
+                value = self._timestamp(seconds * 1_000)
+                value.setNanos(micros * 1_000)
+            statement.setObject(place, value)
+        return closing(statement)
+
+    def update(self, sql: str, *values: object) -> int:
+        """Run a statement; return the number of rows that it changed."""
+        with self._prepare(sql, values) as statement:
+            return statement.executeUpdate()
+
+    def value(self, sql: str, *values: object) -> int | datetime | None:
+        """The number or time that an aggregate query gives."""
+        with self._prepare(sql, values) as statement:
+            result = statement.executeQuery()
+            found = result.getObject(1) if result.next() else None
+            if found is None or isinstance(found, int):
+                return found
+            time = result.getTimestamp(1)
+            return from_epoch_micros(time.getTime() // 1_000 * MICROS + time.getNanos() // 1_000)
+
+    def is_indexed(self, table: str, column: str) -> bool:
+        """Whether an index of the table begins with the column."""
+        about = self._link.getMetaData()
+        table = table.upper() if about.storesUpperCaseIdentifiers() else table
+        table = table.lower() if about.storesLowerCaseIdentifiers() else table
+        schema, _, name = table.rpartition(".")
+        with closing(about.getIndexInfo(None, schema or None, name, False, True)) as index:
+            while index.next():
+                is_first = index.getInt("ORDINAL_POSITION") == 1
+                if is_first and index.getString("COLUMN_NAME") == column:
+                    return True
+        return False
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Make the statements of a block take effect together, or not at all."""
+        self._link.setAutoCommit(False)
+        try:
+            yield
+            self._link.commit()
+        finally:
+            self._link.rollback()
+            self._link.setAutoCommit(True)
 
 
 @dataclass(frozen=True)
 class Database:
-    """An address, with options of Spark's JDBC source such as `user` and `password`."""
+    """An address, with options of Spark's JDBC source such as `user`, `password` and `driver`.
+
+    Unless `indexed` is false, a log table that has no index on its time is given one.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -53,36 +116,48 @@ class Database:
         scheme, _, folder, *_ = urlparse(new_workspace(spark), "file")
         if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
             raise RuntimeError(f"an embedded database needs local mode: set {SETTINGS_PREFIX}url")
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        return cls(f"jdbc:derby:{folder};create=true", indexed=False)
+        settings = _EMBEDDED_SETTINGS | {"derby.stream.error.file": f"{folder}.log"}
+        for setting in settings.items():
+            spark._jvm.System.getProperties().putIfAbsent(*setting)
+        return cls(f"jdbc:derby:{folder};create=true", connections=2)
 
-    def execute(self, spark: SparkSession, sql: str, *values: object) -> list | None:
-        """Run one statement; return the first row of its result, if it has one.
+    def properties(self, spark: SparkSession) -> dict[str, str]:
+        """The options for Spark. If they name no class, the jars given at launch are searched."""
+        options = {"numPartitions": str(self.connections), "fetchsize": "10000", **self.options}
+        if "driver" not in options:
+            java = spark._jvm.java
+            offered = java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver"))
+            for driver in spark._jvm.org.apache.commons.collections4.IterableUtils.toList(offered):
+                if driver.acceptsURL(self.url):
+                    options.setdefault("driver", driver.getClass().getName())
+        return options
 
-        Double quotes in `sql` become the database's own way of quoting names.
-        """
-        java = spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.options))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as link:
-            quote = link.getMetaData().getIdentifierQuoteString()
-            with closing(link.prepareStatement(sql.replace('"', quote))) as statement:
-                for place, value in enumerate(values, 1):
-                    statement.setObject(place, value)
-                if not statement.execute() or not (result := statement.getResultSet()).next():
-                    return None
-                width = result.getMetaData().getColumnCount()
-                return [result.getObject(place) for place in range(1, width + 1)]
+    @contextmanager
+    def connect(self, spark: SparkSession) -> Iterator[Connection]:
+        """A connection made as Spark makes its own, so that the same jars and options apply."""
+        sql = spark._jvm.org.apache.spark.sql
+        properties = spark._jvm.PythonUtils.toScalaMap(self.properties(spark))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
+        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        with closing(factory.apply(-1)) as link:
+            yield Connection(spark, link)
+
+
+class TableFigures(NamedTuple):
+    """The size of a log table, its rows without a time, and its least time."""
+
+    rows: int
+    untimed: int
+    oldest: datetime | None
 
 
 class DatabaseLogTable:
-    """The log rows in the table `name`, which keeps `log_ts` in its column `time_column`.
+    """The four log columns in the table `name`, which keeps `log_ts` in its column `time_column`.
 
-    A JDBC append is not atomic, and a task may run twice. So each step reserves a range of numbers
-    in the ledger `<name>_loads`, and scatters its rows over that range in the extra column `slot`.
-    The range finds the step's rows, to count or to delete them, and lets reads run in parallel.
-    One stream at a time may append. A table without `slot`, which another program fills, can still
-    be read and expired.
+    Parallel inserts are not atomic, and a task may run twice. So a step's rows go to the table
+    `<name>_stage` first. Once they are all there, one transaction copies them over and notes the
+    step in `<name>_steps`. The log table itself needs no key and no further column, and other
+    programs may write to it. One stream at a time may append through this class.
     """
 
     def __init__(
@@ -94,89 +169,120 @@ class DatabaseLogTable:
     ):
         if not all(part.isidentifier() for part in (*name.split("."), time_column)):
             raise ValueError(f"expected plain names, got {name!r} and {time_column!r}")
-        self._spark, self._database = spark, database
-        self._name, self._ledger, self._time = name, f"{name}_loads", time_column
-        self._execute = partial(database.execute, spark)
+        self._spark, self._database, self._time = spark, database, time_column
+        self._name, self._stage, self._ledger = name, f"{name}_stage", f"{name}_steps"
         self._is_created = False
 
+    def load(self, history: DataFrame) -> None:
+        """Create the log table alone, with these rows. It must not exist."""
+        self._save(history.select(*LOG_COLUMNS), self._name, "errorifexists")
+
     def create(self) -> None:
-        """Create the table, its index and its ledger, as far as they are absent."""
+        """Create the tables and the index, as far as they are absent."""
         if self._is_created:
             return
-        rows = empty_rows(self._spark, StructType.fromDDL(f"{LOG_SCHEMA}, slot bigint"))
-        self._save(rows.withColumnRenamed("log_ts", self._time), self._name, "ignore")
-        if not self._has_slots():
-            raise ValueError(f'to append to {self._name}, first add the column "slot" BIGINT')
-        loads = empty_rows(self._spark, StructType.fromDDL(_LEDGER_SCHEMA))
-        self._save(loads, self._ledger, "ignore", createTableColumnTypes="writer VARCHAR(100)")
-        if self._end_slot() is None:
-            if self._database.indexed:
-                index = f"{self._name.replace('.', '_')}_slot"
-                self._execute(f'CREATE INDEX {index} ON {self._name} ("slot")')
-            self._execute(f"INSERT INTO {self._ledger} VALUES ('setup', 0, 0, 0, 1)")
+        for name, schema, options in [
+            (self._name, LOG_SCHEMA, {}),
+            (self._stage, f"{LOG_SCHEMA}, part int", {}),
+            (self._ledger, "writer string, step bigint", {"createTableColumnTypes": _WRITER_TYPE}),
+        ]:
+            rows = empty_rows(self._spark, StructType.fromDDL(schema))
+            self._save(rows, name, "ignore", **options)
+        with self._database.connect(self._spark) as connection:
+            self._index(connection)
         self._is_created = True
 
     def append(self, records: DataFrame, step: Step) -> None:
-        """Add records, which need a `msg_id`, exactly once however often the step is repeated."""
+        """Add records exactly once, however often the step is repeated."""
         self.create()
-        of_step = 'WHERE "writer" = ? AND "step" = ?'
-        in_range = f'FROM {self._name} WHERE "slot" >= ? AND "slot" < ?'
-        earlier_attempt = self._execute(
-            f'SELECT "first_slot", "end_slot", "finished" FROM {self._ledger} {of_step}', *step
-        )
-        if earlier_attempt:
-            first, end, is_finished = earlier_attempt
-            if is_finished:
+        columns = ", ".join(f'"{name}"' for name in (*LOG_COLUMNS[:-1], self._time))
+        of_writer = f'FROM {self._ledger} WHERE "writer" = ?'
+        with self._database.connect(self._spark) as connection:
+            if connection.value(f'SELECT COUNT(*) {of_writer} AND "step" >= ?', *step):
                 return
-            self._execute(f"DELETE {in_range}", first, end)
-            self._execute(f"DELETE FROM {self._ledger} {of_step}", *step)
-
-        rows = materialize(records.select(*LOG_COLUMNS, "msg_id"))
-        size, first = rows.count(), self._end_slot()
-        end = first + size
-        self._execute(f"INSERT INTO {self._ledger} VALUES (?, ?, ?, ?, 0)", *step, first, end)
-        slot = F.pmod(F.xxhash64("msg_id"), max(size, 1)) + first
-        for _ in range(_WRITE_ATTEMPTS):
-            self._write(rows.select(*LOG_COLUMNS, slot.alias("slot")))
-            if self._execute(f"SELECT COUNT(*) {in_range}", first, end) == [size]:
-                self._execute(f'UPDATE {self._ledger} SET "finished" = 1 {of_step}', *step)
-                return
-            self._execute(f"DELETE {in_range}", first, end)
-        raise RuntimeError(f"{self._name} never held exactly the {size} rows of {step}")
+            self._fill_stage(connection, records)
+            with connection.transaction():
+                connection.update(
+                    f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {self._stage}"
+                )
+                connection.update(f"DELETE {of_writer}", step.writer)
+                connection.update(f"INSERT INTO {self._ledger} VALUES (?, ?)", *step)
+            connection.update(f"TRUNCATE TABLE {self._stage}")
+
+    def delete_before(self, cutoff: datetime) -> int:
+        """Have the database delete the timed rows older than `cutoff`; return how many.
 
-    def delete_before(self, cutoff: datetime) -> None:
-        """Have the database delete the rows older than `cutoff`. Untimed rows stay."""
-        seconds, micros = divmod(epoch_micros(cutoff), MICROS)
-        timestamp = self._spark._jvm.java.sql.Timestamp(seconds * 1_000)
-        timestamp.setNanos(micros * 1_000)
-        self._execute(f'DELETE FROM {self._name} WHERE "{self._time}" < ?', timestamp)
+        With an index, they go oldest first, a few hours per transaction, so that no lock is held
+        for long and an interrupted cleanup keeps its progress.
+        """
+        older, deleted = f'FROM {self._name} WHERE "{self._time}" < ?', 0
+        with self._database.connect(self._spark) as connection:
+            if not self._index(connection):
+                return connection.update(f"DELETE {older}", cutoff)
+            while oldest := connection.value(f'SELECT MIN("{self._time}") {older}', cutoff):
+                until = min(oldest + _DELETE_SPAN, cutoff, key=epoch_micros)
+                deleted += connection.update(f"DELETE {older}", until)
+        return deleted
+
+    def figures(self) -> TableFigures:
+        """What the database says of the table."""
+        with self._database.connect(self._spark) as connection:
+            rows, timed, oldest = (
+                connection.value(f"SELECT {aggregate} FROM {self._name}")
+                for aggregate in ("COUNT(*)", f'COUNT("{self._time}")', f'MIN("{self._time}")')
+            )
+        return TableFigures(rows, rows - timed, oldest)
 
     def logs(self) -> DataFrame:
         """The table's rows. Filters on `log_ts` run in the database, those on text in Spark."""
-        column = "slot" if self._has_slots() else self._time
-        low, high = self._execute(f'SELECT MIN("{column}"), MAX("{column}") FROM {self._name}')
-        ranges = {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
-        rows = self._load() if low is None else self._load(**ranges)
+        # Ranges are cut between the busy days. A few rows dated 1970 would leave most ranges empty.
+        dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._database.url)
+        day = f"CAST({dialect.quoteIdentifier(self._time)} AS DATE)"
+        days = f"(SELECT {day} AS d, COUNT(*) AS n FROM {self._name} GROUP BY {day}) days"
+        edge = "date_from_unix_date(int(percentile(unix_date(d), {}, bigint(n))))"
+        low, high = self._load(days).selectExpr(edge.format(0.02), edge.format(0.98)).first()
+        bounds = low and {"lowerBound": str(low), "upperBound": str(high + timedelta(days=1))}
+        rows = self._load(self._name, **({"partitionColumn": self._time, **bounds} if low else {}))
         # A database may ignore case or padding. Filters on a function of a column stay in Spark.
         texts = (F.concat(name, F.lit("")).alias(name) for name in LOG_COLUMNS[:-1])
         return rows.select(*texts, F.col(self._time).alias("log_ts"))
 
-    def _has_slots(self) -> bool:
-        return "slot" in self._load().columns
+    def _index(self, connection: Connection) -> bool:
+        """Index the time if that is allowed; return whether it is indexed now."""
+        if connection.is_indexed(self._name, self._time):
+            return True
+        if self._database.indexed:
+            index = f"{self._name.replace('.', '_')}_by_time"
+            connection.update(f'CREATE INDEX {index} ON {self._name} ("{self._time}")')
+        return self._database.indexed
 
-    def _end_slot(self) -> int | None:
-        return self._execute(f'SELECT MAX("end_slot") FROM {self._ledger}')[0]
+    def _fill_stage(self, connection: Connection, records: DataFrame) -> None:
+        """Stage each record once. A part is one task, and is written again if that ran twice."""
+        parts = range(self._database.connections)
+        part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), len(parts))
+        rows, sizes = materialize_measured(
+            records.select(*LOG_COLUMNS, part.cast("int").alias("part")),
+            *(F.count_if(F.col("part") == number) for number in parts),
+        )
+        connection.update(f"TRUNCATE TABLE {self._stage}")
+        of_part, wrong = f'FROM {self._stage} WHERE "part" = ?', list(parts)
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(rows.where(F.col("part").isin(wrong)).repartitionById(len(parts), "part"))
+            if connection.value(f"SELECT COUNT(*) FROM {self._stage}") == sum(sizes):
+                return
+            staged = [connection.value(f"SELECT COUNT(*) {of_part}", number) for number in parts]
+            wrong = [number for number in parts if staged[number] != sizes[number]]
+            for number in wrong:
+                connection.update(f"DELETE {of_part}", number)
+        raise RuntimeError(f"{self._stage} never held exactly the {sum(sizes)} rows of a step")
 
     def _write(self, rows: DataFrame) -> None:
-        self._save(rows.withColumnRenamed("log_ts", self._time), self._name, "append")
+        self._save(rows, self._stage, "append")
 
     def _save(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
-        rows.write.jdbc(self._database.url, name, mode, self._options(options))
-
-    def _load(self, **options: str) -> DataFrame:
-        url, properties = self._database.url, self._options(options)
-        return self._spark.read.jdbc(url, self._name, properties=properties)
+        rows, url = rows.withColumnRenamed("log_ts", self._time), self._database.url
+        rows.write.jdbc(url, name, mode, options | self._database.properties(self._spark))
 
-    def _options(self, options: Mapping[str, str]) -> dict[str, str]:
-        defaults = {"numPartitions": str(self._database.connections), "fetchsize": "10000"}
-        return {**defaults, **options, **self._database.options}
+    def _load(self, name: str, **options: str) -> DataFrame:
+        properties = options | self._database.properties(self._spark)
+        return self._spark.read.jdbc(self._database.url, name, properties=properties)

@@ -1,35 +1,35 @@
-"""Output tables that change atomically and ignore a repeated write.
+"""Output tables: plain Parquet folders that a repeated or interrupted job does not corrupt.
 
-Plain Parquet folders cannot delete rows, and a job that dies half way leaves half its output.
-Here Spark writes each change to a new folder below `data/`, and a small JSON file in `_commits/`
-then tells which folders the table has gained and lost. Readers see a change whole or not at all.
+Rows lie in `<table>/<partition>=<label>/load=<id>/`, where any tool can read them. Spark writes
+each change to a hidden folder, and it is then moved into place. If a job stops while moving, a
+marker stays in `_pending`, and whoever uses the table next finishes the move. There are no versions
+and no locks: a stream may append while upkeep runs, but only one job at a time may replace rows.
 
-Files are never overwritten, and those of an earlier run are never removed: `Table.reclaimable`
-lists the folders that the table no longer uses, for the storage's own clean-up.
+A run removes only folders that it wrote itself. Others that leave the table are set aside in
+`_retired`, and `Table.reclaimable` reports them.
 """
 
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from datetime import datetime
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripline.functions.times import DAY, HOUR
+from tripline.functions.times import DAY, epoch_micros, from_epoch_micros
 from tripline.sources.filesystem import Folder
 from tripline.sources.scratch import materialize
 
-UNTIMED = "untimed"
+# The label that Spark and Hive read as null.
+UNTIMED = "__HIVE_DEFAULT_PARTITION__"
 
-# Every so many commits list all folders, so that opening a table reads no more files than this.
-_FULL_COMMIT_EVERY = 100
-_LAYOUT = "layout"
+_LAYOUT, _MARKER = "_layout.json", "_change.json"
+_LOAD, _COMPACTED = "load=", "compacted-"
 
 
 class Step(NamedTuple):
@@ -44,6 +44,7 @@ class Partitioning(NamedTuple):
 
     name: str
     expression: str
+    time: str | None = None
 
     @property
     def label(self) -> Column:
@@ -54,41 +55,23 @@ class Partitioning(NamedTuple):
 def by_date(time: str, name: str = "date") -> Partitioning:
     """One partition per UTC date of the column `time`, and one for rows where it is null."""
     date = f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))"
-    return Partitioning(name, f"coalesce(string({date}), '{UNTIMED}')")
+    return Partitioning(name, f"coalesce(string({date}), '{UNTIMED}')", time)
 
 
-def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-@dataclass(frozen=True)
-class Commit:
-    """A version of a table: its folders with their labels, the steps done, and writers' notes."""
-
-    version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    steps: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+def day_label(moment: datetime) -> str:
+    """The label of the partition that holds `moment`."""
+    return from_epoch_micros(epoch_micros(moment)).date().isoformat()
 
-    def after(self, change: Mapping[str, Any]) -> Commit:
-        """The next version, given the content of its file."""
-        dropped = set(change["dropped"])
-        kept = {name: label for name, label in self.folders.items() if name not in dropped}
-        steps, notes = self.steps | change["steps"], self.notes | change["notes"]
-        return Commit(self.version + 1, kept | change["folders"], steps, notes)
 
-    def includes(self, step: Step | None) -> bool:
-        """Whether this version already holds the output of `step`."""
-        return step is not None and self.steps.get(step.writer, step.number - 1) >= step.number
+def is_earlier_day(label: str, day: str) -> bool:
+    """Whether a partition's `label` is a date before `day`."""
+    # Dates sort as text, except those after the year 9999, which begin with a plus sign.
+    return label < day and not label.startswith((UNTIMED, "+"))
 
-    def folders_of(self, labels: Collection[str] | None = None) -> list[str]:
-        """The folders of the given partitions, or all of them."""
-        return [name for name, label in self.folders.items() if labels is None or label in labels]
 
-
-class ConflictError(RuntimeError):
-    """Another job replaced the rows that this one set out to replace. Running again is safe."""
+def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Table:
@@ -103,225 +86,201 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
-        self.spark = spark
+        self.spark, self.path, self.partitioning = spark, path, partitioning
         self.schema = StructType.fromDDL(schema)
-        self.partitioning = partitioning
         self._home = Folder(spark, path)
-        self._format = file_format
-        self._options = dict(options or {})
-        self._newest: Commit | None = None
+        self._format, self._options = file_format, dict(options or {})
+        self._layout = json.dumps([schema, partitioning, file_format, self._options])
         self._own_folders: set[str] = set()
-        self._unused_since: dict[str, float] = {}
-        self._layout = {
-            "schema": schema,
-            "partitioning": partitioning,
-            "file_format": file_format,
-            "options": self._options,
-        }
-
-    def current(self) -> Commit:
-        """The newest version."""
-        if self._newest is None:
-            last = self._home.last_match("_commits/*.json") or "0.json"
-            self._newest = self.at(int(last.removesuffix(".json")))
-        while self._home.exists(_commit_file(self._newest.version + 1)):
-            self._newest = self._newest.after(self._read_change(self._newest.version + 1))
-        return self._newest
-
-    def at(self, version: int) -> Commit:
-        """An earlier version; version 0 is the empty table."""
-        commit = Commit(max(version - version % _FULL_COMMIT_EVERY - 1, 0))
-        while commit.version < version:
-            commit = commit.after(self._read_change(commit.version + 1))
-        return commit
+
+    def last_step(self, writer: str) -> int | None:
+        """The number of the writer's latest step that the table holds, if any."""
+        self._finish_changes()
+        return self._last_step(writer)
 
     def has(self, step: Step | None) -> bool:
         """Whether the table already holds the output of `step`."""
-        return self.current().includes(step)
+        last = step and self.last_step(step.writer)
+        return last is not None and last >= step.number
+
+    def labels(self) -> list[str]:
+        """The partitions that have a folder, which may have been emptied."""
+        self._finish_changes()
+        prefix = f"{self.partitioning.name}="
+        return [name[len(prefix) :] for name in self._home.names() if name.startswith(prefix)]
+
+    def days_from(self, moment: datetime) -> list[str]:
+        """Of a table laid out by date, the partitions of that day or later."""
+        days = (label for label in self.labels() if label != UNTIMED)
+        return [day for day in days if not is_earlier_day(day, day_label(moment))]
+
+    def labels_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` belong to: no more than the folders that they would make."""
+        return {label for (label,) in rows.select(self.partitioning.label).distinct().collect()}
+
+    def folders(self, labels: Collection[str] | None = None) -> list[str]:
+        """The loads of the given partitions, or all of them, relative to the table."""
+        self._finish_changes()
+        parents = [""]
+        if self.partitioning:
+            labels = self.labels() if labels is None else sorted(labels)
+            parents = [f"{self.partitioning.name}={label}/" for label in labels]
+        found = ((parent, name) for parent in parents for name in self._home.names(parent))
+        return [parent + name for parent, name in found if name.startswith(_LOAD)]
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows, as they are now."""
-        return self.scan(self.current().folders_of(labels))
+        """The rows of the given partitions, or all rows. Valid until any of them is replaced."""
+        self._finish_changes()
+        if labels is None:
+            return self.scan([""] if self._home.names() else [])
+        present = set(labels).intersection(self.labels())
+        return self.scan([f"{self.partitioning.name}={label}" for label in present])
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
             return empty_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).format(self._format).options(**self._options)
-        return reader.load([self._home / name for name in folders])
-
-    def locations(self) -> list[str]:
-        """The full paths of the current folders, for tools that read the files directly."""
-        return [self._home / name for name in self.current().folders]
-
-    def labels_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to."""
-        return {label for (label,) in rows.select(self.partitioning.label).distinct().collect()}
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self._options)
+        rows = reader.load([self._home / name for name in folders], self._format)
+        return rows.select(self.schema.names)
 
-    def append(
-        self, rows: DataFrame, step: Step | None = None, notes: Mapping[str, Any] | None = None
-    ) -> DataFrame:
+    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Add rows, unless `step` is done. Returns them, read from the new files if possible."""
-        if self.has(step):
-            return rows.to(self.schema)
-        added = self._write(rows)
-        self._commit((), added, step, notes)
-        return self.scan(added)
+        return rows.to(self.schema) if self.has(step) else self.scan(self._change((), rows, step))
 
     def swap(
-        self,
-        folders: Collection[str],
-        rows: DataFrame | None,
-        step: Step | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, folders: Collection[str], rows: DataFrame | None, step: Step | None = None
     ) -> None:
-        """Drop `folders` and add `rows` in one change, unless `step` is done."""
+        """Put `rows` in the place of some `folders`, unless `step` is done."""
         if not self.has(step):
-            self._commit(folders, {} if rows is None else self._write(rows), step, notes)
+            self._change(folders, rows, step)
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         labels: Collection[str] | None = None,
         step: Step | None = None,
-        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace the rows of the given partitions, or all rows, by `change` applied to them.
-
-        A stream may do this for every micro-batch, so it clears away its own earlier output as it
-        goes, after giving readers an hour to finish.
-        """
+        """Replace the rows of the given partitions, or all rows, by `change` applied to them."""
         if not self.has(step):
-            folders = self.current().folders_of(labels)
-            self.swap(folders, change(self.scan(folders)), step, notes)
-            self.discard_superseded(after_seconds=HOUR)
+            folders = self.folders(labels)
+            self._change(folders, change(self.scan(folders)), step)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         step: Step | None = None,
-        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Upsert: only the partitions that `rows` touch become `combine(stored, rows)`."""
         if self.has(step):
             return
         labels = None
-        if self.partitioning and self.current().folders:
+        if self.partitioning and self.labels():
             rows = materialize(rows)
             labels = self.labels_of(rows)
-        if labels == set():
-            self.swap((), None, step, notes)
-        else:
-            self.rewrite(lambda stored: combine(stored, rows), labels, step, notes)
+        self.rewrite(lambda stored: combine(stored, rows), labels, step)
 
-    def add_counts(
-        self,
-        counts: DataFrame,
-        keys: Sequence[str],
-        step: Step,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
+    def add_counts(self, counts: DataFrame, keys: Sequence[str], step: Step) -> None:
         """Upsert by `keys`, adding every other column to what is stored."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
 
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*keys).agg(*sums)
 
-        self.merge(counts, add, step, notes)
+        self.merge(counts, add, step)
 
     def compact(self) -> None:
         """Gather the partitions written to since their last compaction. Appending may go on."""
-        version, compacted = self.current(), "data/compacted-"
-        stale = {label for name, label in version.folders.items() if not name.startswith(compacted)}
-        if folders := version.folders_of(stale):
-            self._commit(folders, self._write(self.gathered(self.scan(folders)), compacted))
+        loads = [folder.rpartition(_LOAD) for folder in self.folders()]
+        stale = {parent for parent, _, load in loads if not load.startswith(_COMPACTED)}
+        if folders := ["".join(load) for load in loads if load[0] in stale]:
+            self._change(folders, self.gathered(self.scan(folders)), None, _COMPACTED)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that one task writes a small partition, and many write a large one."""
         if not self.partitioning:
             return rows.hint("rebalance")
         name = self.partitioning.name
-        return self._labelled(rows).hint("rebalance", name).drop(name)
-
-    def reclaimable(self, abandoned_after_seconds: float = 7 * DAY) -> list[str]:
-        """The folders that the table has dropped, and those of writes that never finished."""
-        newest = self.current()
-        changes = map(self._read_change, range(1, newest.version + 1))
-        dropped = [name for change in changes for name in change["dropped"]]
-        committed = {name.split("/")[1] for name in (*dropped, *newest.folders)}
-        others = (f"data/{name}" for name in self._home.names("data") if name not in committed)
-        abandoned = [n for n in others if self._home.age_seconds(n) > abandoned_after_seconds]
-        return [self._home / name for name in dropped + abandoned if self._home.exists(name)]
-
-    def discard_superseded(self, after_seconds: float = 0) -> None:
-        """Remove the folders that this very object wrote, once unused for `after_seconds`.
-
-        A DataFrame that was read from them earlier can then no longer be computed.
-        """
-        now, in_use = time.monotonic(), self.current().folders
-        for name in self._own_folders - in_use.keys():
-            if now - self._unused_since.setdefault(name, now) >= after_seconds:
-                self._home.remove_own(name)
-                self._own_folders.remove(name)
-                del self._unused_since[name]
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partitioning.name, self.partitioning.label)
-
-    def _write(self, rows: DataFrame, prefix: str = "data/") -> dict[str, str]:
-        """Write rows to a new place; return the folders made, with their labels."""
-        place, rows = f"{prefix}{uuid4().hex}", rows.to(self.schema)
-        if self.partitioning:
-            writer = self._labelled(rows).write.partitionBy(self.partitioning.name)
-        else:
-            writer = rows.write
-        writer.format(self._format).options(**self._options).save(self._home / place)
+        return rows.withColumn(name, self.partitioning.label).hint("rebalance", name).drop(name)
+
+    def reclaimable(self, abandoned_after_seconds: float = 7 * DAY) -> dict[str, int]:
+        """The bytes in each folder that was set aside, or that a write never finished."""
+        home = self._home
+        drafts = (f"_drafts/{name}" for name in home.names("_drafts"))
+        unused = [name for name in drafts if home.age_seconds(name) >= abandoned_after_seconds]
+        unused += [f"_retired/{name}" for name in home.names("_retired")]
+        return {home / name: home.size(name) for name in unused}
+
+    def _change(
+        self,
+        replaced: Collection[str],
+        rows: DataFrame | None,
+        step: Step | None,
+        kind: str = "new-",
+    ) -> list[str]:
+        """Write a change beside the table and move it in; return the folders that it adds."""
+        load = f"{kind}{uuid4().hex}"
+        added = [] if rows is None else self._write(rows.to(self.schema), load)
+        if not self._home.exists(_LAYOUT):
+            self._home.create_text(_LAYOUT, self._layout)
+        moves = json.dumps([list(replaced), added, step])
+        self._home.write_text(f"_drafts/{load}/{_MARKER}", moves)
+        self._own_folders.update(added, [f"_pending/{load}"])
+        self._home.move(f"_drafts/{load}", f"_pending/{load}")
+        self._finish_changes()
+        return added
+
+    def _write(self, rows: DataFrame, load: str) -> list[str]:
+        """Write a draft; return where its partitions belong. No rows give no folder."""
+        draft = f"_drafts/{load}/rows"
         if self.partitioning:
-            made = {f"{place}/{name}": name.partition("=")[2] for name in self._home.names(place)}
+            name = self.partitioning.name
+            labelled = rows.withColumn(name, self.partitioning.label)
+            labelled.write.save(self._home / draft, self._format, partitionBy=name, **self._options)
+            return [f"{partition}/{_LOAD}{load}" for partition in self._home.names(draft)]
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.save(self._home / draft, self._format, **self._options)
+        return [f"{_LOAD}{load}"] if written.get["rows"] else []
+
+    def _finish_changes(self) -> None:
+        """Carry out the moves that markers ask for. Each is skipped if it has been made."""
+        for load in self._home.names("_pending"):
+            pending = f"_pending/{load}"
+            with self._home.unless_gone(f"{pending}/{_MARKER}"):
+                replaced, added, step = json.loads(self._home.read_text(f"{pending}/{_MARKER}"))
+                for folder in replaced:
+                    self._retire(folder, load)
+                for folder in added:
+                    self._home.move(f"{pending}/rows/{folder.rpartition('/')[0]}", folder)
+                if step:
+                    self._mark_done(Step(*step))
+            self._retire(pending, load)
+
+    def _retire(self, folder: str, load: str) -> None:
+        if folder in self._own_folders:
+            self._home.remove_own(folder)
+            self._own_folders.remove(folder)
         else:
-            made = {place: ""}
-        self._own_folders.update(made)
-        return made
+            self._home.move(folder, f"_retired/{load}/{folder}")
 
-    def _commit(
-        self,
-        dropped: Collection[str],
-        added: Mapping[str, str],
-        step: Step | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Record a change on top of the newest version, again if another writer gets in first."""
-        change = {
-            "dropped": list(dropped),
-            "folders": dict(added),
-            "steps": dict([step] if step else []),
-            "notes": dict(notes or {}),
-        }
-        while not (base := self.current()).includes(step):
-            if not base.folders.keys() >= set(dropped):
-                raise ConflictError(f"{self._home.path} was rewritten by another job")
-            if _LAYOUT not in base.notes:
-                change["notes"][_LAYOUT] = json.dumps(self._layout)
-            commit = base.after(change)
-            content = change if commit.version % _FULL_COMMIT_EVERY else change | asdict(commit)
-            if self._home.create_text(_commit_file(commit.version), json.dumps(content)):
-                self._newest = commit
-                return
-
-    def _read_change(self, version: int) -> dict[str, Any]:
-        return json.loads(self._home.read_text(_commit_file(version)))
+    def _last_step(self, writer: str) -> int | None:
+        return max(map(int, self._home.names(f"_steps/{writer}")), default=None)
+
+    def _mark_done(self, step: Step) -> None:
+        """A writer has one empty folder, which is named after its latest step."""
+        last, folder = self._last_step(step.writer), f"_steps/{step.writer}"
+        if last is None:
+            self._home.create_folder(f"{folder}/{step.number}")
+        elif last < step.number:
+            self._home.move(f"{folder}/{last}", f"{folder}/{step.number}")
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
-    """Any table that has been written to, with the schema and layout that it has recorded."""
-    noted = Table(spark, path, "unknown string").current().notes.get(_LAYOUT)
-    if noted is None:
+    """Any table that has been written to, with the columns and layout that it was given."""
+    home = Folder(spark, path)
+    if not home.exists(_LAYOUT):
         raise FileNotFoundError(f"{path} holds no table")
-    layout = json.loads(noted)
-    partitioning = layout.pop("partitioning")
-    return Table(spark, path, partitioning=partitioning and Partitioning(*partitioning), **layout)
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    schema, partitioning, *storage = json.loads(home.read_text(_LAYOUT))
+    return Table(spark, path, schema, partitioning and Partitioning(*partitioning), *storage)

@@ -44,7 +44,6 @@ def with_rolling_expiry(process: Processor, store: LogStore, retention: timedelt
     def process_and_expire(records: DataFrame, step: Step) -> None:
         process(records, step)
         drop_old_days(store, datetime.now(timezone.utc), retention)
-        store.discard_superseded()
 
     return process_and_expire
 
@@ -147,7 +146,7 @@ class FirstDeliveries(Table):
     def process(self, records: DataFrame, step: Step) -> None:
         """Append the messages of a micro-batch that were not delivered before."""
         fresh = records.to(self.schema).distinct()
-        if self.current().folders:
+        if self.labels():
             fresh = materialize(fresh)
             first, last = time_span(fresh, "arrived_at")
             is_nearby = F.col("arrived_at").between(at_micros(first), at_micros(last))

@@ -2,12 +2,11 @@
 
 Spark's keyed state would send every record of the overall alert through one key, in one task.
 Instead each micro-batch runs the parallel batch operator, opened with the errors that earlier
-micro-batches left inside the window.
+micro-batches left inside the window. A `ReorderBuffer` in front brings them in arrival order.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,67 +15,71 @@ from pyspark.sql import functions as F
 
 from tripline.functions.lines import window_alert_line, window_status_line
 from tripline.functions.times import MICROS, at_micros
-from tripline.operators.series import time_span
+from tripline.operators.joins import rows_per_task
+from tripline.operators.records import parse_messages
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
-from tripline.operators.trailing import AlertRule, error_arrivals, live_counts, pending_expiries
+from tripline.operators.trailing import AlertRule, live_counts, pending_expiries, with_expiry
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.console import Console
-from tripline.sources.scratch import new_workspace
+from tripline.sources.datasets import SCHEMAS, stream_files
+from tripline.sources.scratch import materialize_measured, new_workspace
+from tripline.sources.state import State
 from tripline.sources.table import Step, Table, by_date
+from tripline.streaming.ordering import ReadOrderBuffer, drain_in_order
 from tripline.streaming.runner import drain, stream_records
 
 FIRING, RESOLVED = "firing", "resolved"
 
-_log = logging.getLogger(__name__)
+_LEVEL_AND_TIME = "log_level string, log_ts timestamp"
 
 
 class Evaluation(NamedTuple):
-    """A micro-batch's timed records, their ordering, and their trailing counts."""
+    """A micro-batch's timed records, their ordering, their trailing counts and the last arrival."""
 
     arrivals: DataFrame
     timeline: Timeline
     counts: DataFrame
+    last_micros: int | None
 
 
-class ErrorWindow(Table):
+class ErrorWindow(State):
     """The errors that still count, as one row per key and second of expiry.
 
     A monitor advances it last of all, so a repeated micro-batch meets the same window again.
     """
 
     def __init__(self, spark: SparkSession, path: str, seconds: int, keys: Sequence[str] = ()):
-        columns = [*(f"{key} bigint" for key in keys), "expires_at timestamp", "error_count bigint"]
-        super().__init__(spark, path, ", ".join(columns))
+        super().__init__(spark, path)
         self._seconds, self._keys = seconds, keys
 
     def evaluate(self, records: DataFrame, keep: Sequence[str] = ()) -> Evaluation:
         """Give each timed record its `error_count`, keeping the columns named."""
-        arrivals = error_arrivals(records, self._seconds, [*self._keys, *keep])
-        timeline = Timeline(arrivals, self._keys)
-        carried = self.read() if self.current().folders else None
-        counts = live_counts(arrivals, timeline, carried=carried)
-        return Evaluation(arrivals, timeline, counts)
-
-    def advance(self, batch: Evaluation, step: Step, notes: dict | None = None) -> None:
+        time = F.unix_micros("arrived_at")
+        arrivals, (size, first, last) = materialize_measured(
+            with_expiry(records, self._seconds, [*self._keys, *keep]),
+            F.count("*"),
+            F.min(time),
+            F.max(time),
+        )
+        if size and (behind := self.notes().get("clock", first) - first) > 0:
+            raise ValueError(f"records are {behind / MICROS:g} s out of order: use a ReorderBuffer")
+        slices = 1 if size <= rows_per_task(records.sparkSession) else None
+        timeline = Timeline(arrivals, self._keys, slices=slices, size=size)
+        counts = live_counts(arrivals, timeline, carried=self.rows())
+        return Evaluation(arrivals, timeline, counts, last)
+
+    def advance(self, batch: Evaluation, step: Step, **notes: object) -> None:
         """Add the micro-batch's errors, and forget those that expired before its last arrival."""
-        first, last = time_span(batch.arrivals, "arrived_at")
-        if last is None:
+        if batch.last_micros is None:
             return
-        clock = self.current().notes.get("clock", first)
-        if first < clock:
-            _log.warning("batch %d is %g s out of order", step.number, (clock - first) / MICROS)
-        clock = max(clock, last)
-
-        def still_counting(carried: DataFrame) -> DataFrame:
-            return (
-                carried.unionByName(pending_expiries(batch.arrivals, self._keys))
-                .where(F.col("expires_at") >= at_micros(clock))
-                .groupBy(*self._keys, "expires_at")
-                .agg(F.sum("error_count").alias("error_count"))
-            )
-
-        self.rewrite(still_counting, step=step, notes={"clock": clock, **(notes or {})})
-        self.discard_superseded()
+        errors, carried = pending_expiries(batch.arrivals, self._keys), self.rows()
+        still_counting = (
+            (errors if carried is None else errors.unionByName(carried))
+            .where(F.col("expires_at") >= at_micros(batch.last_micros))
+            .groupBy(*self._keys, "expires_at")
+            .agg(F.sum("error_count").alias("error_count"))
+        )
+        self.save(step, still_counting, clock=batch.last_micros, **notes)
 
 
 class TrailingMonitor:
@@ -85,6 +88,8 @@ class TrailingMonitor:
     Its folder holds the table `alerts`, the text files `alert_log`, and its `window`.
     """
 
+    columns = _LEVEL_AND_TIME
+
     def __init__(
         self,
         spark: SparkSession,
@@ -92,7 +97,10 @@ class TrailingMonitor:
         rule: AlertRule = AlertRule(),
         console: Console | None = None,
     ):
-        schema = "msg_id bigint, arrived_at timestamp, log_level string, error_count bigint"
+        schema = (
+            "msg_id bigint, topic_partition bigint, arrived_at timestamp, log_level string, "
+            "error_count bigint"
+        )
         self.alerts = Table(spark, f"{path}/alerts", schema, by_date("arrived_at"))
         self.alert_log = AlertLog(spark, f"{path}/alert_log")
         self._window = ErrorWindow(spark, f"{path}/window", rule.window_seconds)
@@ -103,9 +111,10 @@ class TrailingMonitor:
         """Evaluate a micro-batch and write its alerts."""
         if self._window.has(step):
             return
-        batch = self._window.evaluate(records, keep=["log_level"])
+        keep = [name for name in ("topic_partition", "log_level") if name in records.columns]
+        batch = self._window.evaluate(records, keep)
         alerts = self.alerts.append(batch.counts.where(self._rule.reached()), step)
-        if not alerts.isEmpty():
+        if alerts.inputFiles():
             self.alert_log.append(alerts.select(self._line), step)
         if self._console:
             alert = F.when(self._rule.reached(), self._line)
@@ -126,13 +135,33 @@ def trailing_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     without a valid time are passed over.
     """
     monitor = TrailingMonitor(spark, new_workspace(spark))
-    drain(stream_records(spark, data_dir), monitor.process)
+    drain_in_order(stream_records(spark, data_dir), monitor)
     return monitor.read()
 
 
+def lagging_partition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trailing alert on the topic as a consumer read it, with its partitions out of step.
+
+    A message that is read after one which arrived over two minutes later is set aside, and neither
+    counts nor alerts. All others are judged in arrival order. Returns `msg_id`, `topic_partition`
+    and `arrived_at`, with the `outcome` `late`, or `alert` and the `error_count`.
+    """
+    monitor = TrailingMonitor(spark, new_workspace(spark))
+    buffer = ReadOrderBuffer(spark, new_workspace(spark), monitor)
+    # The table's files need not be in read order, so they are taken as one micro-batch.
+    reads = stream_files(spark, f"{data_dir}/log_reads.parquet", SCHEMAS["log_reads"], whole=True)
+    drain(parse_messages(reads), buffer.process)
+    buffer.flush()
+    message = ["msg_id", "topic_partition", "arrived_at"]
+    alerts = monitor.alerts.read().selectExpr(*message, "'alert' AS outcome", "error_count")
+    return alerts.union(buffer.late.read().selectExpr(*message, "'late'", "NULL"))
+
+
 class ProducerMonitor:
     """The trailing alert for each producer apart, so that an alert names the failing instance."""
 
+    columns = f"producer_id bigint, {_LEVEL_AND_TIME}"
+
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = AlertRule()):
         schema = "msg_id bigint, producer_id bigint, arrived_at timestamp, error_count bigint"
         self.alerts = Table(spark, f"{path}/alerts", schema, by_date("arrived_at"))
@@ -158,7 +187,7 @@ def stream_producer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     producer has ten errors in the last five minutes.
     """
     monitor = ProducerMonitor(spark, new_workspace(spark))
-    drain(stream_records(spark, data_dir), monitor.process)
+    drain_in_order(stream_records(spark, data_dir), monitor)
     return monitor.read()
 
 
@@ -168,6 +197,8 @@ class TransitionMonitor:
     Counts in between change nothing, which keeps the alert from flapping around its threshold.
     """
 
+    columns = _LEVEL_AND_TIME
+
     def __init__(
         self, spark: SparkSession, path: str, rule: AlertRule = AlertRule(), resolve_below: int = 5
     ):
@@ -182,7 +213,7 @@ class TransitionMonitor:
         """Evaluate a micro-batch and write the records at which the state changes."""
         if self._window.has(step):
             return
-        was_firing = self._window.current().notes.get(FIRING, False)
+        was_firing = self._window.notes().get(FIRING, False)
         batch = self._window.evaluate(records)
         decisive = batch.counts.withColumn("fires", self._rule.reached()).where(
             F.col("fires") | (F.col("error_count") < self._resolve_below)
@@ -193,7 +224,7 @@ class TransitionMonitor:
             .withColumn("new_state", F.when(F.col("fires"), FIRING).otherwise(RESOLVED))
         )
         flipped = self.notifications.append(changes, step).count() % 2 == 1
-        self._window.advance(batch, step, {FIRING: was_firing != flipped})
+        self._window.advance(batch, step, firing=was_firing != flipped)
 
     def read(self) -> DataFrame:
         """Every change of state so far."""
@@ -207,5 +238,5 @@ def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     of each record that turns it, with the `new_state`.
     """
     monitor = TransitionMonitor(spark, new_workspace(spark))
-    drain(stream_records(spark, data_dir), monitor.process)
+    drain_in_order(stream_records(spark, data_dir), monitor)
     return monitor.read()

@@ -7,49 +7,170 @@ on order get exact results by seeing each record a little later, once the others
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import Any, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import at_micros, shifted
-from tripline.operators.series import time_span
-from tripline.sources.datasets import LOG_SCHEMA
-from tripline.sources.scratch import materialize, scratch_scope
-from tripline.sources.table import Step, Table
-from tripline.streaming.runner import Processor
+from tripline.functions.times import MICROS
+from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
+from tripline.sources.datasets import LOG_SCHEMA, MESSAGE_SCHEMA
+from tripline.sources.scratch import materialize_measured, new_workspace, scratch_scope
+from tripline.sources.state import State
+from tripline.sources.table import Step, Table, by_date
+from tripline.streaming.runner import drain
+
+GRACE_SECONDS = 120
+
+# A position in arrival order is a list of the microsecond and the id. This is before all of either.
+_NEVER = -(2**63)
+_START = [_NEVER, _NEVER]
+
+_log = logging.getLogger(__name__)
+
+
+class OrderedJob(Protocol):
+    """A job that has to see records in arrival order. `columns` are those it needs besides."""
+
+    columns: str
+
+    def process(self, records: DataFrame, step: Step) -> None: ...
+
+
+def _position() -> Column:
+    return F.array(F.unix_micros("arrived_at"), "msg_id")
+
+
+def _is_before(position: list[int]) -> Column:
+    micros, time = position[0], F.unix_micros("arrived_at")
+    return (time < micros) | (time == micros) & (F.col("msg_id") < position[1])
 
 
 class ReorderBuffer:
-    """Passes records on to `downstream` once one has arrived over `grace_seconds` after them.
+    """Holds records in the table `waiting`, and passes them on to a job in arrival order.
+
+    A record is due once each of the topic's `partitions` has delivered a later one, or once any
+    record has arrived over `grace_seconds` after it. With neither given, all wait for `flush`,
+    which is exact however a backlog is cut. A record that comes after later ones were passed on
+    goes to the table `late` instead.
 
-    The others wait in a table at `path`. It changes only after `downstream` has finished, so a
-    repeated micro-batch releases the same records again. A record that lags by more than the grace
-    is passed on at once, out of order: none is ever dropped.
+    The position moves only after the job has finished, so a repeated micro-batch releases the same
+    records again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, downstream: Processor, grace_seconds: int):
-        schema = f"msg_id bigint, arrived_at timestamp, producer_id bigint, {LOG_SCHEMA}"
-        self.waiting = Table(spark, path, schema)
-        self._downstream, self._grace_seconds = downstream, grace_seconds
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        job: OrderedJob,
+        grace_seconds: int | None = None,
+        partitions: int | None = None,
+    ):
+        whole = f"{MESSAGE_SCHEMA}, {LOG_SCHEMA}"
+        needed = f"msg_id bigint, arrived_at timestamp, topic_partition bigint, {job.columns}"
+        self.late = Table(spark, f"{path}/late", whole, by_date("arrived_at"))
+        self.waiting = Table(spark, f"{path}/waiting", f"{needed}, late struct<{whole}>")
+        self._state = State(spark, f"{path}/position")
+        self._job, self._grace_seconds, self._partitions = job, grace_seconds, partitions
 
     def process(self, records: DataFrame, step: Step) -> None:
-        """Take in a micro-batch, and release the records whose grace has run out."""
-        if self.waiting.has(step):
+        """Take in a micro-batch, and pass on the records that have become due."""
+        if self._state.has(step):
             return
-        if self.waiting.current().notes.get("flushing"):
+        if self._state.notes().get("flushing"):
             self.flush()
-        pooled = materialize(self.waiting.read().union(records.to(self.waiting.schema)))
-        _, latest = time_span(pooled, "arrived_at")
-        is_due = F.col("arrived_at") < shifted(at_micros(latest), -self._grace_seconds)
-        self._downstream(pooled.where(is_due), step)
-        self.waiting.swap(self.waiting.current().folders, pooled.where(~is_due), step)
-        self.waiting.discard_superseded()
+        notes = {"released": _START, "latest": {}, **self._state.notes()}
+        records, is_late = self._judge(records, notes)
+        absent = [field for field in self.late.schema if field.name not in records.columns]
+        whole = records.withColumns({x.name: F.lit(None).cast(x.dataType) for x in absent})
+        marked = whole.withColumn("late", F.when(is_late, F.struct(*self.late.schema.names)))
+        taken = self.waiting.append(marked, step)
+        # Without a number of partitions, they need not be told apart.
+        partition = F.pmod(F.coalesce("topic_partition", F.lit(0)), self._partitions or 1)
+        progress = taken.groupBy(partition).agg(F.max(_position()), F.count("late")).collect()
+        if late := sum(count for *_, count in progress):
+            self.late.append(taken.dropna(subset="late").select("late.*"), step)
+            _log.warning("%d records of batch %d are in %s", late, step.number, self.late.path)
+        for name, position, _ in progress:
+            notes["latest"][str(name)] = max(position, notes["latest"].get(str(name), _START))
+        self._release([self._due_before(notes), _NEVER], step, notes)
 
     def flush(self) -> None:
-        """Release every waiting record, for when the input has ended."""
-        if not self.waiting.current().notes.get("flushing"):
-            self.waiting.swap((), None, notes={"flushing": True})
-        version = self.waiting.current()
-        with scratch_scope(self.waiting.spark):
-            self._downstream(self.waiting.read(), Step("flush", version.version))
-        self.waiting.swap(version.folders, None, notes={"flushing": False})
-        self.waiting.discard_superseded()
+        """Pass on every waiting record, for when the input has ended."""
+        notes = self._state.notes()
+        if notes.get("latest") and (last := max(notes["latest"].values())) >= notes["released"]:
+            self._state.save(None, flushing=True)
+            notes |= {"flushing": False, "flushes": notes.get("flushes", 0) + 1}
+            with scratch_scope(self.waiting.spark):
+                self._release([last[0], last[1] + 1], Step("flush", notes["flushes"]), notes)
+
+    def _judge(self, records: DataFrame, notes: dict[str, Any]) -> tuple[DataFrame, Column]:
+        """The records, and the condition under which one of them is late."""
+        return records, _is_before(notes["released"])
+
+    def _due_before(self, notes: dict[str, Any]) -> int:
+        """The microsecond before which no more records are expected."""
+        clocks, due = [micros for micros, _ in notes["latest"].values()], _NEVER
+        if len(clocks) == self._partitions:
+            due = min(clocks)
+        if clocks and self._grace_seconds is not None:
+            due = max(due, max(clocks) - self._grace_seconds * MICROS)
+        return due
+
+    def _release(self, due: list[int], step: Step, notes: dict[str, Any]) -> None:
+        released = notes["released"]
+        if due > released:
+            rows = self.waiting.read().where(F.isnull("late") & ~_is_before(released))
+            self._job.process(rows.where(_is_before(due)).drop("late"), step)
+        self._state.save(step, **notes | {"released": max(due, released)})
+        if due > released:
+            is_empty = due > max(notes["latest"].values())
+            left = None if is_empty else rows.where(~_is_before(due))
+            self.waiting.swap(self.waiting.folders(), left)
+
+
+class ReadOrderBuffer(ReorderBuffer):
+    """For records that tell when the consumer read them, so that no cut changes which are late.
+
+    A record is late if one with an earlier `read_at` arrived over `grace_seconds` after it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, job: OrderedJob, grace_seconds: int = GRACE_SECONDS
+    ):
+        super().__init__(spark, path, job, grace_seconds)
+
+    def _judge(self, records: DataFrame, notes: dict[str, Any]) -> tuple[DataFrame, Column]:
+        # The last poll may go on in the next micro-batch, so its arrivals are noted apart.
+        last_poll, before_it, overall = notes.get("polls", [_NEVER] * 3)
+        arrival, poll = F.unix_micros("arrived_at"), F.unix_micros("read_at")
+        records, (size, newest_poll, newest) = materialize_measured(
+            records, F.count("*"), F.max(poll), F.max(arrival)
+        )
+        known = F.when(poll > last_poll, overall).otherwise(before_it)
+        order = ["read_at", *ARRIVAL_ORDER]
+        clocks = records.select(*order, F.greatest(arrival, known).alias("clock"))
+        late = (
+            Timeline(records, order=order, size=size)
+            .running_maxima(clocks, ["clock"])
+            .where(F.col("clock") > arrival + self._grace_seconds * MICROS)
+            .select("msg_id", F.lit(True).alias("overtaken"))
+        )
+        if size and newest_poll > last_poll:
+            latest = F.greatest(F.max(arrival), F.lit(overall))
+            (before_it,) = records.where(poll < newest_poll).agg(latest).first()
+            last_poll = newest_poll
+        notes["polls"] = [last_poll, before_it, max(overall, newest) if size else overall]
+        is_late = F.isnotnull("overtaken") | _is_before(notes["released"])
+        return records.join(late, "msg_id", "left"), is_late
+
+    def _due_before(self, notes: dict[str, Any]) -> int:
+        return max(notes["polls"][1] - self._grace_seconds * MICROS, _NEVER)
+
+
+def drain_in_order(records: DataFrame, job: OrderedJob) -> None:
+    """Give a new job a stream from its first row to its present end, in arrival order."""
+    buffer = ReorderBuffer(records.sparkSession, new_workspace(records.sparkSession), job)
+    drain(records, buffer.process)
+    buffer.flush()

@@ -7,24 +7,31 @@ from pyspark.sql import functions as F
 
 from tripline.functions.levels import is_error
 from tripline.functions.messages import template
-from tripline.functions.times import DAY, MINUTE
+from tripline.functions.times import MINUTE
 from tripline.functions.wire import may_be_error
 from tripline.operators.patterns import PatternRules
 from tripline.operators.ranking import top_places
+from tripline.operators.series import polled_sums
 from tripline.operators.timeline import ARRIVAL_ORDER
 from tripline.operators.trailing import AlertRule
 from tripline.sources.datasets import read_table
-from tripline.sources.scratch import new_workspace
-from tripline.sources.table import Step, Table, by_date
+from tripline.sources.scratch import materialize, new_workspace
+from tripline.sources.table import Partitioning, Step, Table, by_date
+from tripline.streaming.ordering import drain_in_order
 from tripline.streaming.runner import drain, stream_records
 
+_TEMPLATE_BUCKETS = 16
+
 
 class PatternAlerts(Table):
     """One alert for each record and each rule that its message matches."""
 
     def __init__(self, spark: SparkSession, path: str, rules: PatternRules):
-        schema = "msg_id bigint, rule_id string, log_level string, message string, log_ts timestamp"
-        super().__init__(spark, path, schema)
+        schema = (
+            "msg_id bigint, rule_id string, log_level string, message string, log_ts timestamp, "
+            "arrived_at timestamp"
+        )
+        super().__init__(spark, path, schema, by_date("arrived_at"))
         self._rules = rules
 
     def process(self, records: DataFrame, step: Step) -> None:
@@ -42,50 +49,39 @@ def pattern_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = PatternRules(read_table(spark, data_dir, "pattern_rules"))
     alerts = PatternAlerts(spark, new_workspace(spark), rules)
     drain(stream_records(spark, data_dir), alerts.process)
-    return alerts.read()
+    return alerts.read().drop("arrived_at")
 
 
-def burst_updates(
-    records: DataFrame,
-    rules: PatternRules,
-    burst: AlertRule = AlertRule(),
-    grace_seconds: int = DAY,
-) -> DataFrame:
-    """A stream of each rule's latest count in the windows where it is high enough to alert.
+class BurstAlerts:
+    """The windows in which a rule has enough matches. One ends at every minute of arrival time.
 
-    A window ends at every minute of arrival time. Its count is kept for `grace_seconds` more,
-    for partitions of the topic that are consumed later than others.
+    The table `counts` has every window and `alerts` the high ones. Counts are added up, so a match
+    counts however late it is read.
     """
-    window = F.window("arrived_at", f"{burst.window_seconds} seconds", f"{MINUTE} seconds")
-    return (
-        rules.matches(records)
-        .withWatermark("arrived_at", f"{grace_seconds} seconds")
-        .groupBy("rule_id", window)
-        .agg(F.count("*").alias("matches"))
-        .where(F.col("matches") >= burst.threshold)
-        .select("rule_id", F.col("window.end").alias("window_end"), "matches")
-    )
 
-
-class BurstAlerts(Table):
-    """The table that `burst_updates` keeps current."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, rules: PatternRules, burst: AlertRule = AlertRule()
+    ):
         schema = "rule_id string, window_end timestamp, matches bigint"
-        super().__init__(spark, path, schema, by_date("window_end"))
+        self.counts = Table(spark, f"{path}/counts", schema, by_date("window_end"))
+        self.alerts = Table(spark, f"{path}/alerts", schema, by_date("window_end"))
+        self._rules, self._burst = rules, burst
 
-    def process(self, updates: DataFrame, step: Step) -> None:
-        """Upsert a micro-batch of updates. A window's count only grows, so the higher one wins."""
-
-        def keep_higher(stored: DataFrame, new: DataFrame) -> DataFrame:
-            by_window = stored.unionByName(new).groupBy("rule_id", "window_end")
-            return by_window.agg(F.max("matches").alias("matches"))
+    def process(self, records: DataFrame, step: Step) -> None:
+        """Add a micro-batch's matches, and bring the alerts of the days they touch up to date."""
+        if self.alerts.has(step):
+            return
+        matches = self._rules.matches(records.select("arrived_at", "message"))
+        one, seconds = {"matches": F.lit(1)}, self._burst.window_seconds
+        fresh = materialize(polled_sums(matches, "arrived_at", one, seconds, MINUTE, ["rule_id"]))
+        self.counts.add_counts(fresh, ["rule_id", "window_end"], step)
+        days = self.counts.labels_of(fresh)
+        high = self.counts.read(days).where(F.col("matches") >= self._burst.threshold)
+        self.alerts.swap(self.alerts.folders(days), high, step)
 
-        if self.has(step):
-            # Spark saves a stateful micro-batch's state only if all of its rows are consumed.
-            updates.write.format("noop").mode("append").save()
-        else:
-            self.merge(updates, keep_higher, step)
+    def read(self) -> DataFrame:
+        """Every alert so far, with its latest count."""
+        return self.alerts.read()
 
 
 def stream_pattern_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,33 +91,48 @@ def stream_pattern_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     `matches`.
     """
     rules = PatternRules(read_table(spark, data_dir, "pattern_rules"))
-    alerts = BurstAlerts(spark, new_workspace(spark))
-    drain(burst_updates(stream_records(spark, data_dir), rules), alerts.process)
+    alerts = BurstAlerts(spark, new_workspace(spark), rules)
+    drain(stream_records(spark, data_dir), alerts.process)
     return alerts.read()
 
 
 class NewTemplates:
-    """Announces each template at its first error, unless history knows it at any level."""
+    """Announces each template at its first error, unless history knows it at any level.
+
+    The `known` templates are laid out by hash, one folder per bucket. A micro-batch reads only the
+    buckets of its own templates, and writes nothing unless it has a new one.
+    """
+
+    columns = "producer_id bigint, log_level string, message string"
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "template string, msg_id bigint, arrived_at timestamp, producer_id bigint, "
             "message string"
         )
-        self.announcements = Table(spark, f"{path}/announcements", schema)
-        self._history = Table(spark, f"{path}/history", "template string")
+        self.announcements = Table(spark, f"{path}/announcements", schema, by_date("arrived_at"))
+        by_hash = Partitioning("bucket", f"string(pmod(xxhash64(template), {_TEMPLATE_BUCKETS}))")
+        self.known = Table(spark, f"{path}/known", "template string", by_hash)
 
     def learn(self, logs: DataFrame) -> None:
         """Take the templates of stored logs as known. Only the first call has an effect."""
         known = logs.dropna(subset="message").select(template().alias("template")).distinct()
-        self._history.append(known, Step("history", 0))
+        self.known.append(self.known.gathered(known), Step("history", 0))
 
     def process(self, records: DataFrame, step: Step) -> None:
         """Announce the templates that a micro-batch brings for the first time."""
-        errors = records.where(is_error()).withColumn("template", template())
-        known = self._history.read().union(self.read().select("template"))
-        firsts = top_places(errors.dropna(subset="message"), ["template"], ARRIVAL_ORDER, 1)
-        self.announcements.append(firsts.join(known, "template", "anti"), step)
+        if self.known.has(step):
+            return
+        errors = records.where(is_error()).dropna(subset="message")
+        errors = errors.withColumn("template", template())
+        firsts = materialize(top_places(errors, ["template"], ARRIVAL_ORDER, 1))
+        known = self.known.read(self.known.labels_of(firsts))
+        new = self.announcements.append(firsts.join(known, "template", "anti"), step)
+        if new.inputFiles():
+            self.known.merge(new.select("template"), self._united, step)
+
+    def _united(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return self.known.gathered(stored.union(new))
 
     def read(self) -> DataFrame:
         """Every announcement so far."""
@@ -136,5 +147,5 @@ def stream_new_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     watcher = NewTemplates(spark, new_workspace(spark))
     watcher.learn(read_table(spark, data_dir, "all_logs"))
-    drain(stream_records(spark, data_dir, only=may_be_error()), watcher.process)
+    drain_in_order(stream_records(spark, data_dir, only=may_be_error()).where(is_error()), watcher)
     return watcher.read()

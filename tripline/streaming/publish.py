@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripline.functions.lines import PRODUCED, fill
 from tripline.operators.records import event_messages, parse_messages
 from tripline.sources.console import Console
 from tripline.sources.datasets import MESSAGE_SCHEMA, stream_table
@@ -25,8 +26,8 @@ def start_echo(
     events: DataFrame, console: Console, progress: str, trigger_seconds: float | None = None
 ) -> StreamingQuery:
     """Show the payloads that `start_publishing` sends for the same events."""
-    payloads = event_messages(events).select(F.col("payload").cast("string"))
-    return start(payloads, lambda batch, _: console.show(batch), progress, trigger_seconds)
+    lines = event_messages(events).select(fill(f"{PRODUCED} {{}}", "payload"))
+    return start(lines, lambda batch, _: console.show(batch), progress, trigger_seconds)
 
 
 def publish_app_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import DAY, MINUTE, at_micros, bucket_start, shifted
-from tripline.operators.series import time_span
+from tripline.functions.times import DAY, at_micros, bucket_start, from_epoch_micros, instant
 from tripline.plans.learning.incidents import LEARN_BEFORE, IncidentDetector
 from tripline.plans.learning.minutes import SPAN_MINUTES, count_minutes
 from tripline.sources.datasets import read_table
-from tripline.sources.scratch import materialize, new_workspace
+from tripline.sources.scratch import materialize_measured, new_workspace
 from tripline.sources.table import Step, Table, by_date
 from tripline.streaming.runner import drain, stream_records
 
@@ -35,13 +34,15 @@ class IncidentScores:
         """Count a micro-batch, and bring the scores up to date."""
         if self.scores.has(step):
             return
-        fresh = materialize(count_minutes(records, "arrived_at"))
-        first, _ = time_span(fresh, "minute")
+        fresh, (first,) = materialize_measured(
+            count_minutes(records, "arrived_at"), F.min(F.unix_micros(bucket_start("minute", DAY)))
+        )
         if first is None:
             return
         self.counts.add_counts(fresh, ["minute"], step)
-        since, minute = bucket_start(at_micros(first), DAY), F.col("minute")
-        in_reach = self.counts.read().where(minute >= shifted(since, -max(SPAN_MINUTES) * MINUTE))
+        since, minute = at_micros(first), F.col("minute")
+        reach = from_epoch_micros(first) - timedelta(minutes=max(SPAN_MINUTES))
+        in_reach = self.counts.read(self.counts.days_from(reach)).where(minute >= instant(reach))
         scores = self._detector.score_counts(in_reach).where(minute >= since)
         scores = scores.withColumnRenamed("minute", "arrival_minute")
         self.scores.merge(scores, lambda _, new: new, step)

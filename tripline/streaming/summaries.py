@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tripline.functions.levels import is_error
 from tripline.functions.times import HOUR, bucket_start, shifted
-from tripline.operators.copies import repeat_rows
 from tripline.sources.datasets import LOG_SCHEMA, read_table
 from tripline.sources.scratch import materialize, new_workspace
 from tripline.sources.table import Step, Table, by_date
@@ -36,15 +35,15 @@ class WindowCounts:
         in_time = F.col("log_ts") >= shifted("arrived_at", -self._late_seconds)
         window_start = F.when(in_time, bucket_start("log_ts", self._window_seconds))
         late_record = F.when(window_start.isNull(), F.struct(*self.set_aside.schema.names))
-        # One pass serves both tables: accepted records shrink to counts, the others stay whole.
-        groups = materialize(
-            records.withColumns({"window_start": window_start, "late": late_record})
-            .groupBy("window_start", "log_type", "late")
-            .agg(F.count("*").alias("records"), F.count_if(is_error()).alias("errors"))
+        # One pass serves both tables: accepted records become narrow, the others stay whole.
+        columns = {"window_start": window_start, "is_error": is_error(), "late": late_record}
+        sorted_out = materialize(records.withColumns(columns).select("log_type", *columns))
+        self.set_aside.append(sorted_out.dropna(subset="late").select("late.*"), step)
+        counts = (
+            sorted_out.dropna(subset="window_start")
+            .groupBy("window_start", "log_type")
+            .agg(F.count("*").alias("records"), F.count_if("is_error").alias("errors"))
         )
-        late = groups.dropna(subset="late").select("late.*", "records")
-        self.set_aside.append(repeat_rows(late, "records"), step)
-        counts = groups.dropna(subset="window_start").drop("late")
         self.counts.add_counts(counts, ["window_start", "log_type"], step)
 
     def read(self) -> DataFrame:

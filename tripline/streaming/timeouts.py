@@ -1,40 +1,35 @@
 """Alerts that wait for time to pass: unrecovered payments, ended bursts and silent producers.
 
-Each job keeps one table with two partitions. `settled` is its output and only grows; `open` is its
-state and is replaced by every micro-batch. One write and one commit change both. When the input
-ends, what is still open is reported as it stands, and the stream can yet be resumed.
-
-The clock is the latest arrival, less `grace_seconds` for partitions of the topic that lag.
+None of these jobs depends on the order in which records are read. Each keeps, by date, what a late
+record could still change, and a micro-batch brings the days that it touches up to date. So an alert
+that a lagging partition proves wrong is corrected. Old days can be expired like those of any table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions import messages as forms
 from tripline.functions.levels import is_error
-from tripline.functions.times import HOUR, MICROS, MINUTE, bucket_number, micros_between, shifted
+from tripline.functions.times import (
+    HOUR,
+    MICROS,
+    at_micros,
+    bucket_number,
+    from_epoch_micros,
+    micros_between,
+    shifted,
+)
 from tripline.functions.wire import may_be_error, may_be_payment
 from tripline.operators.joins import salted_join
 from tripline.operators.sessions import to_spans, with_session_start
 from tripline.sources.datasets import stream_table
-from tripline.sources.scratch import materialize, new_workspace
-from tripline.sources.table import Partitioning, Step, Table
+from tripline.sources.scratch import materialize_measured, new_workspace
+from tripline.sources.state import State
+from tripline.sources.table import UNTIMED, Step, Table, by_date
 from tripline.streaming.runner import drain, stream_records
 
-OPEN, SETTLED = "open", "settled"
-
-
-def _two_part_table(spark: SparkSession, path: str, schema: str) -> Table:
-    status = Partitioning("status", f"if(is_settled, '{SETTLED}', '{OPEN}')")
-    return Table(spark, path, f"{schema}, is_settled boolean", status)
-
-
-def _has_passed(deadline: Column, rows: DataFrame, time: str) -> Column:
-    """Whether `deadline` lies before the latest `time` in `rows`; false if there are none."""
-    return F.coalesce(deadline < rows.agg(F.max(time)).scalar(), F.lit(False))
-
 
 def unrecovered(failures: DataFrame, payments: DataFrame, wait_seconds: int) -> DataFrame:
     """The failures that no payment for the same order follows within `wait_seconds`, inclusive.
@@ -65,46 +60,45 @@ def unrecovered(failures: DataFrame, payments: DataFrame, wait_seconds: int) ->
 
 
 class PaymentWatch:
-    """Alerts on failed payments that no successful one for the same order follows in time."""
+    """Keeps payment `attempts`, and as `alerts` the failures that no success follows in time."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, wait_seconds: int = 900, grace_seconds: int = MINUTE
-    ):
-        # Recent successes stay open too, without a reason, for failures of the same instant.
+    def __init__(self, spark: SparkSession, path: str, wait_seconds: int = 900):
+        # A success is an attempt without a reason.
         schema = "msg_id bigint, order_id bigint, arrived_at timestamp, reason string"
-        self.table = _two_part_table(spark, path, schema)
-        self._wait_seconds, self._grace_seconds = wait_seconds, grace_seconds
+        self.attempts = Table(spark, f"{path}/attempts", schema, by_date("arrived_at"))
+        self.alerts = Table(spark, f"{path}/alerts", schema, by_date("arrived_at"))
+        self._clock, self._wait_seconds = State(spark, f"{path}/clock"), wait_seconds
 
     def process(self, records: DataFrame, step: Step) -> None:
-        """Match a micro-batch with the open attempts, and settle the failures that are overdue."""
-        if self.table.has(step):
+        """Add a micro-batch's attempts, and judge again the days that they could affect."""
+        if self._clock.has(step):
             return
-        arrivals = materialize(
+        time, is_attempt = F.unix_micros("arrived_at"), F.isnotnull("order_id")
+        arrivals, (first, last) = materialize_measured(
             records.select(
                 "msg_id",
                 F.when(forms.is_paid() | forms.is_failed(), forms.order_id()).alias("order_id"),
                 "arrived_at",
                 F.when(forms.starts_like(forms.FAILED), forms.reason()).alias("reason"),
-            )
+            ),
+            F.min(F.when(is_attempt, time)),
+            F.max(time),
         )
-
-        def is_older_than(seconds: int) -> Column:
-            deadline = shifted("arrived_at", seconds + self._grace_seconds)
-            return _has_passed(deadline, arrivals, "arrived_at")
-
-        def advance(still_open: DataFrame) -> DataFrame:
-            attempts = still_open.drop("is_settled").unionByName(arrivals.dropna(subset="order_id"))
-            payments = attempts.where("reason IS NULL")
-            failures = unrecovered(attempts.dropna(subset="reason"), payments, self._wait_seconds)
-            kept = failures.unionByName(payments.where(~is_older_than(0)))
-            return kept.withColumn("is_settled", is_older_than(self._wait_seconds))
-
-        self.table.rewrite(advance, [OPEN], step)
+        if first is not None:
+            self.attempts.append(arrivals.where(is_attempt), step)
+            days = self.attempts.days_from(from_epoch_micros(first - self._wait_seconds * MICROS))
+            attempts = self.attempts.read(days)
+            failures, payments = attempts.dropna(subset="reason"), attempts.where("reason IS NULL")
+            alerts = unrecovered(failures, payments, self._wait_seconds)
+            self.alerts.swap(self.alerts.folders(days), alerts, step)
+        if last is not None:
+            self._clock.save(step, micros=max(last, self._clock.notes().get("micros", last)))
 
     def read(self, include_waiting: bool = True) -> DataFrame:
-        """The overdue failures and, unless left out, those that are still waiting."""
-        attempts = self.table.read(None if include_waiting else [SETTLED])
-        return attempts.dropna(subset="reason").drop("is_settled")
+        """The overdue failures and, unless left out, those whose wait has not run out yet."""
+        now = at_micros(self._clock.notes().get("micros"))
+        is_overdue = shifted("arrived_at", self._wait_seconds) < now
+        return self.alerts.read().where(F.lit(include_waiting) | is_overdue)
 
 
 def stream_unrecovered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,48 +113,43 @@ def stream_unrecovered_payments(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 class ErrorBursts:
-    """Each producer's runs of errors, which a quiet spell of over `gap_seconds` ends."""
+    """Each producer's runs of errors, which a quiet spell of over `gap_seconds` ends.
+
+    The table holds the small ones too, since late errors may join them into a large one.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        gap_seconds: int = 300,
-        min_errors: int = 10,
-        grace_seconds: int = MINUTE,
+        self, spark: SparkSession, path: str, gap_seconds: int = 300, min_errors: int = 10
     ):
         schema = "producer_id bigint, started_at timestamp, ended_at timestamp, errors bigint"
-        self.table = _two_part_table(spark, path, schema)
-        self._gap_seconds, self._grace_seconds = gap_seconds, grace_seconds
-        self._is_large = F.col("errors") >= min_errors
+        self.table = Table(spark, path, schema, by_date("ended_at"))
+        self._gap_seconds, self._min_errors = gap_seconds, min_errors
 
     def process(self, records: DataFrame, step: Step) -> None:
-        """Extend the open bursts by a micro-batch, and settle or drop those that have ended."""
+        """Merge a micro-batch's errors with the bursts that end late enough to touch them."""
         if self.table.has(step):
             return
-        # Other records are pooled under no producer: they only move the clock.
-        errors = records.withColumn("producer_id", F.when(is_error(), F.col("producer_id")))
         keys, size = ["producer_id"], F.count("*").alias("errors")
-        spans = materialize(to_spans(errors, keys, "arrived_at", self._gap_seconds, size))
-        deadline = shifted("ended_at", self._gap_seconds + self._grace_seconds)
+        errors = records.where(is_error()).dropna(subset=keys)
+        spans, (first,) = materialize_measured(
+            to_spans(errors, keys, "arrived_at", self._gap_seconds, size).drop("bucket"),
+            F.min(F.unix_micros("first_at")),
+        )
 
-        def advance(still_open: DataFrame) -> DataFrame:
-            fresh = spans.dropna(subset=keys).select(*keys, "first_at", "last_at", "errors")
-            pooled = fresh.union(still_open.select(*keys, "started_at", "ended_at", "errors"))
+        def merge(stored: DataFrame) -> DataFrame:
             return (
-                with_session_start(pooled, keys, self._gap_seconds)
+                with_session_start(spans.union(stored), keys, self._gap_seconds)
                 .groupBy("producer_id", "started_at")
                 .agg(F.max("last_at").alias("ended_at"), F.sum("errors").alias("errors"))
-                .withColumn("is_settled", _has_passed(deadline, spans, "last_at"))
-                .where(self._is_large | ~F.col("is_settled"))
             )
 
-        self.table.rewrite(advance, [OPEN], step)
+        if first is not None:
+            since = from_epoch_micros(first - self._gap_seconds * MICROS)
+            self.table.rewrite(merge, self.table.days_from(since), step)
 
-    def read(self, include_open: bool = True) -> DataFrame:
-        """The large bursts that have ended and, unless left out, those that may still grow."""
-        bursts = self.table.read(None if include_open else [SETTLED])
-        return bursts.where(self._is_large).drop("is_settled")
+    def read(self) -> DataFrame:
+        """The large bursts so far, those that may still grow included."""
+        return self.table.read().where(F.col("errors") >= self._min_errors)
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,48 +163,62 @@ def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.read()
 
 
+def split_silences(silences: DataFrame, spans: DataFrame, longer_than_seconds: int) -> DataFrame:
+    """The long stretches of each producer's `silences` that new `spans` of messages leave.
+
+    Going back in time, a span or the stretch between two silences begins with +1 and ends with -1.
+    The producer is silent wherever the sum is 0.
+    """
+    edges = (
+        spans.selectExpr("producer_id", "stack(2, last_at, 1, first_at, -1) AS (at, change)")
+        .union(silences.selectExpr("producer_id", "stack(2, silent_from, 1, resumed_at, -1)"))
+        .dropna(subset="at")
+    )
+    backwards = Window.partitionBy("producer_id").orderBy(F.desc("at"), F.desc("change"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_short = micros_between("silent_from", "resumed_at") <= longer_than_seconds * MICROS
+    ended = (
+        edges.withColumn("silent_from", F.lead("at").over(backwards))
+        .withColumn("sending", F.sum("change").over(so_far))
+        .where("sending = 0")
+        .select("producer_id", "silent_from", F.col("at").alias("resumed_at"))
+        .where(F.isnull("silent_from") | ~is_short)
+    )
+    lasting = edges.groupBy("producer_id").agg(F.max("at").alias("silent_from"))
+    return ended.unionByName(lasting, allowMissingColumns=True)
+
+
 class SilenceWatch:
     """Producers that send nothing for over `longer_than_seconds`, while others go on sending.
 
-    Every producer has one open row, from its latest message to the topic's latest. Its next
-    message settles that row if the pause was long, and drops it otherwise.
+    Besides the long silences, the table has for each producer the one before its first message and
+    the one after its last, each with a null end. A message can only split a silence, whenever it is
+    read.
     """
 
     def __init__(self, spark: SparkSession, path: str, longer_than_seconds: int = HOUR):
-        schema = (
-            "producer_id bigint, silent_from timestamp, resumed_at timestamp, silence_us bigint"
-        )
-        self.table = _two_part_table(spark, path, schema)
+        schema = "producer_id bigint, silent_from timestamp, resumed_at timestamp"
+        self.table = Table(spark, path, schema, by_date("resumed_at"))
         self._seconds = longer_than_seconds
-        self._is_long = F.col("silence_us") > longer_than_seconds * MICROS
 
     def process(self, messages: DataFrame, step: Step) -> None:
-        """End or lengthen the open silences by a micro-batch. No payload is needed."""
+        """Split the silences in which a micro-batch's messages fall. No payload is needed."""
         if self.table.has(step):
             return
-        fresh = to_spans(messages, ["producer_id"], "arrived_at", self._seconds).drop("bucket")
-        fresh = materialize(fresh.withColumn("clock", F.col("last_at")))
-        in_order = Window.partitionBy("producer_id").orderBy("first_at", "last_at")
-        earlier_clock = F.timestamp_micros(F.unix_micros("silent_from") + F.col("silence_us"))
-
-        def advance(still_open: DataFrame) -> DataFrame:
-            heard = still_open.select("producer_id", "silent_from", "silent_from", earlier_clock)
-            spans = fresh.union(heard)
-            until = F.coalesce("resumed_at", spans.agg(F.max("clock")).scalar())
-            return (
-                spans.dropna(subset="producer_id")
-                .withColumn("silent_from", F.max("last_at").over(in_order))
-                .withColumn("resumed_at", F.lead("first_at").over(in_order))
-                .withColumn("silence_us", micros_between("silent_from", until))
-                .withColumn("is_settled", F.col("resumed_at").isNotNull())
-                .where(self._is_long | ~F.col("is_settled"))
-            )
-
-        self.table.rewrite(advance, [OPEN], step)
+        spans, (first,) = materialize_measured(
+            to_spans(messages, ["producer_id"], "arrived_at", self._seconds),
+            F.min(F.unix_micros("first_at")),
+        )
+        if first is not None:
+            days = [*self.table.days_from(from_epoch_micros(first)), UNTIMED]
+            self.table.rewrite(lambda rows: split_silences(rows, spans, self._seconds), days, step)
 
     def read(self) -> DataFrame:
         """The long silences so far. Those that still last have no `resumed_at`."""
-        return self.table.read().where(self._is_long).drop("is_settled")
+        latest_arrival = self.table.read([UNTIMED]).agg(F.max("silent_from")).scalar()
+        length = micros_between("silent_from", F.coalesce("resumed_at", latest_arrival))
+        silences = self.table.read().dropna(subset="producer_id").withColumn("silence_us", length)
+        return silences.where(F.col("silence_us") > self._seconds * MICROS)
 
 
 def stream_producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
