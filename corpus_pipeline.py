@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept, and its result is written as Parquet before the next
 begins. All but the last return the columns that they were given. Models are learned from the data
 folder's own documents and labels, and the benchmark is read from there too.
+
+Every stage takes nulls in any column and texts of any length, and carries further columns along.
+Rows that are repeated whole share one fate, and a row without an id is never taken for a copy.
 """
 
 from __future__ import annotations
@@ -60,10 +63,15 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """What the first so many stages leave. A stage's input is freed once its output is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    with scratch_scope(spark) as keep:
+        return keep(stage(spark, _after(spark, sf_dir, stages - 1), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's `documents`. No documents give no rows."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_scope(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _after(spark, sf_dir, len(STAGES))
