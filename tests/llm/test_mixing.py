@@ -63,7 +63,8 @@ def test_odd_rows_are_sampled_as_planned(spark):
     rows = [*enumerate([*texts, *ODD_TEXTS, prose(random, 9_000, "abc")]), (None, texts[0])]
     rows += [rows[1], rows[1], (2, texts[0])]
     docs = with_clashes(documents(spark, rows), "rate", "copy", "posterior", "number")
-    labels = [(n, "late" if n % 4 == 0 else "early") for n in range(4, 99)] + [(None, "x"), (7, None)]
+    labels = [(n, "late" if n % 4 == 0 else "early") for n in range(4, 99)]
+    labels += [(None, "x"), (7, None)]
     classifier = DomainClassifier.fit(docs, documents(spark, labels, LABELS))
     mixture = Mixture({"early": 1, "late": 1})
     plan = records(plan_mixture(docs, classifier, mixture))

@@ -14,6 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, given_rows, given_texts, records, with_clashes
 from tests.support import bag, dying_half_way
 from tripline.llm import queries
+from tripline.llm.__main__ import main
 from tripline.llm.tables import read_corpus_table
 from tripline.sources.scratch import materialize
 
@@ -47,12 +48,19 @@ def test_each_stage_on_the_given_documents_and_odd_rows(spark, given_dir):
     assert Counter(cut) == wanted != Counter(distinct)
     assert all(row["n_chars"] == len(row["text"]) for row in tables[3] if row["text"] is not None)
 
-    found = brute_force.contamination([text for _, text in cut], given_texts(given_dir, "benchmark"))
+    items = given_texts(given_dir, "benchmark")
+    found = brute_force.contamination([text for _, text in cut], items)
     assert Counter(clean) == Counter(row for row, hits in zip(cut, found) if not hits[3])
     assert set(mixed) < set(clean) < set(cut)
     assert max(row["copy"] for row in tables[-1]) > 0
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["chat_examples", "--data", small_dir, "--save", str(tmp_path / "examples")])
+    saved = spark.read.parquet(str(tmp_path / "examples"))
+    assert bag(saved) == bag(queries.chat_examples(spark, small_dir))
+
+
 def test_empty_tables_give_no_rows(spark, given_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(f"{given_dir}/{name}.parquet")

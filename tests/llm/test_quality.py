@@ -43,7 +43,8 @@ def test_a_fifth_of_outliers_does_not_move_an_estimate(spark, monkeypatch, broad
     for grp, center in [(1, [0, 0]), (2, [9, 5]), (3, [1, 1]), (4, [1, 1])]:
         whitener = np.reshape(fitted[grp]["whitener"], (2, 2))
         assert fitted[grp]["center"] == pytest.approx(center, abs=0.06)
-        assert np.linalg.inv(whitener.T @ whitener) == pytest.approx(covariance * (grp < 3), abs=0.1)
+        wanted = covariance * (grp < 3)
+        assert np.linalg.inv(whitener.T @ whitener) == pytest.approx(wanted, abs=0.1)
 
 
 def test_documents_are_judged_within_their_own_group(spark):

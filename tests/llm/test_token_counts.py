@@ -35,10 +35,11 @@ def test_random_mixtures_of_awkward_characters(name):
     random = Random(9)
     parts = [*map(chr, range(0x180)), *"\u0301\u0308\u2003\u2028\u3000\ufeffΣςᄀ\u1161中😀٣Å"]
     parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "</w>", " "] * 20
-    batches = [["".join(random.choices(parts, k=n % 30)) for n in range(4_000)], [None], ["中"], ["a"]]
+    mixtures = ["".join(random.choices(parts, k=n % 30)) for n in range(4_000)]
     splitter = PreTokenizer(Path(path_of(name)).read_text(encoding="utf-8"))
-    for texts in batches:
-        pre_tokens, owners, numbers, frequencies = splitter.frequencies(pa.array(texts, pa.string()))
+    for texts in (mixtures, [None], ["中"], ["a"]):
+        column = pa.array(texts, pa.string())
+        pre_tokens, owners, numbers, frequencies = splitter.frequencies(column)
         pieces = splitter.count_pieces(pre_tokens).to_numpy()[numbers]
         counts = np.bincount(owners, frequencies * pieces, len(texts))
         assert list(counts) == library_counts(name, texts)

@@ -48,8 +48,9 @@ def test_odd_urls(spark):
 
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = """<A class=x HREF='HTTPS://B.test/x'> <a href="//b.test"> <a\nhref=http://c.test?q>
-        <a href="/local"> <a href="http://a.test/"> <a href="mailto:x@d.test"> <a data-href="//e.test">
-        <link href="//f.test"> <!-- <a href="//g.test"> --> <script>'<a href="//h.test">'</script>"""
+        <a href="/local"> <a href="http://a.test/"> <a href="mailto:x@d.test">
+        <a data-href="//e.test"> <link href="//f.test">
+        <!-- <a href="//g.test"> --> <script>'<a href="//h.test">'</script>"""
     pages = documents(spark, [(1, "http://a.test/", html)] * 2 + [(2, None, html)], PAGES)
     assert bag(host_links(pages)) == Counter([("a.test", "b.test", 2), ("a.test", "c.test", 2)])
 

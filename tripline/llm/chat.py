@@ -121,8 +121,8 @@ def prefix_examples(turns: DataFrame, task_bytes: int = _TASK_BYTES) -> DataFram
 
     Rows are ordered by turn, nulls last, then by role and text; repeated rows are repeated turns. A
     null role or text is empty, and rows without an id are one conversation. Texts are never cut, so
-    a conversation has to fit in one row, as its last example does. Other columns are ignored, and no
-    rows give no rows.
+    a conversation has to fit in one row, as its last example does. Other columns are ignored, and
+    no rows give no rows.
     """
     ordinary, very_long = example_sets(turns, task_bytes)
     return ordinary.union(very_long)

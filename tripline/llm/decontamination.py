@@ -144,7 +144,8 @@ def find_contamination(
 
     Each row is judged on its own whole text, whatever its id and however often it is repeated. A
     null text has no words. An item without an id hits words but is not listed, and an empty
-    benchmark hits nothing. A benchmark above `block_bytes` takes several passes, to the same result.
+    benchmark hits nothing. A benchmark above `block_bytes` takes several passes, to the same
+    result.
     """
     name = spare_name()
     found = F.col(name)

@@ -35,14 +35,15 @@ def _sample(labelled: DataFrame, rows_per_language: int, max_rows: int) -> pa.Ta
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = (
         labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
-        .select(F.expr("string(lang) AS lang"), F.xxhash64("text").alias("draw"), excerpt.alias("x"))
+        .select(F.expr("string(lang)"), F.xxhash64("text"), excerpt)
+        .toDF("lang", "draw", "text")
         # Spark applies this limit within each task too, so a large language is no large group.
         .withColumn("place", place)
         .where(F.col("place") <= rows_per_language)
         .orderBy("place", "lang")
         .limit(max_rows)
     )
-    return sample.selectExpr("lang", "x AS text").toArrow()
+    return sample.select("lang", "text").toArrow()
 
 
 def _training_batches(
@@ -76,7 +77,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the `text` and `lang` of a sample with those bounds.
 
-        Rows without a language or a letter are left out. With none left, the model knows no language.
+        Rows without a language or a letter are left out. With none left, the model knows no
+        language.
         """
         sample = _sample(labelled, rows_per_language, max_rows)
         if not len(sample):
@@ -92,9 +94,9 @@ class LanguageModel:
         """Add, or replace, `lang_pred` and its `score`, from `text` alone.
 
         The whole text is cut into windows. The score is the mean chance that they give the winning
-        language, each weighed by its bytes. A tie goes to the first language by name. A text that is
-        null or has no letter gets `und` and 0, as do all if the model knows no language. Each row is
-        judged alone, so ids, repeats and other columns do not matter.
+        language, each weighed by its bytes. A tie goes to the first language by name. A text that
+        is null or has no letter gets `und` and 0, as do all if the model knows no language. Each
+        row is judged alone, so ids, repeats and other columns do not matter.
         """
         predict = batch_function(self._predict, "lang_pred string, score double")
         return with_fields(docs, predict(F.when(_has_letter("text"), F.col("text"))))
@@ -111,4 +113,5 @@ class LanguageModel:
             some = slice(first, first + _WINDOWS_AT_ONCE)
             chances = self.network.predict(cut_windows(texts.octets, starts[some], ends[some]))
             np.add.at(votes[:, 1:], owners[some], chances * shares[some, None])
-        return {"lang_pred": names.take(votes.argmax(axis=1)), "score": votes.max(axis=1).clip(0, 1)}
+        winners = names.take(votes.argmax(axis=1))
+        return {"lang_pred": winners, "score": votes.max(axis=1).clip(0, 1)}

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.llm.chat import prefix_examples
 from tripline.llm.decontamination import find_contamination
 from tripline.llm.domains import DomainClassifier
 from tripline.llm.language import LanguageModel
@@ -101,6 +102,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example for each reply of the assistant, with all turns before it as context."""
+    return prefix_examples(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that never sees fold 2 of 4."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 4)
@@ -125,3 +131,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = learn_toxicity(spark, data_dir).score(docs)
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+JOBS = (
+    quality_outliers,
+    repeated_passages,
+    mixture_rates,
+    benchmark_overlap,
+    near_copy_groups,
+    url_verdicts,
+    chat_examples,
+    document_languages,
+    document_tokens,
+    toxicity_scores,
+)

@@ -12,7 +12,8 @@ them travels as one piece of text (Li et al., 2013; Deorowicz et al., 2015).
 
 Hashes only decide where bytes are compared, so the result is exact. The number of buckets grows
 with the corpus. Windows under a very common anchor, as in boilerplate or a large group of copies,
-are first sorted where they are read, and those that survive are spread by a hash of all their bytes.
+are first sorted where they are read, and those that survive are spread by a hash of all their
+bytes.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ from tripline.llm.arrays import (
 from tripline.llm.columns import spare_name, with_fields
 from tripline.llm.parcels import PARCEL_SCHEMA, deliver, pack, records_of, unpack
 from tripline.llm.radix import repeated_windows
-from tripline.llm.spans import SPANS, remaining_text
+from tripline.llm.spans import SPANS, byte_slices, remaining_text
 from tripline.llm.texts import Texts, text_portions
 from tripline.sources.scratch import materialize, scratch_scope
 
@@ -274,11 +274,13 @@ def _lost_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
 
     with scratch_scope(docs.sparkSession) as keep:
         suspects = materialize(exchange(texts, search.send_anchors, search.match_anchors))
-        passage = "struct(s.start, substring(text, s.start + 1, s.end - s.start) AS text)"
+        starts, ends = F.col("spans.start"), F.col("spans.end")
+        pieces = byte_slices(F.col("text"), starts, ends)
         passages = (
             texts.join(suspects.drop("version"), "doc_id")
-            .selectExpr("doc_id", "xxhash64(text) AS version", f"transform(spans, s -> {passage}) p")
-            .select("doc_id", "version", F.inline("p"))
+            .select("doc_id", F.xxhash64("text"), starts, pieces)
+            .toDF("doc_id", "version", "start", "text")
+            .select("doc_id", "version", F.inline(F.arrays_zip("start", "text")))
         )
         return keep(exchange(passages, search.send_bytes, search.sort_bucket))
 

@@ -13,18 +13,22 @@ def covered_bytes(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
-def _gaps(text: Column, spans: Column) -> Column:
-    """The byte strings before, between and after the spans."""
-    data = F.coalesce(text, F.lit("")).cast("binary")
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.octet_length(data))
-    # A one-element array binds the bytes once, instead of copying them for every gap.
+def byte_slices(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes of `data` from each of the `starts` up to its end."""
+    # A one-element array binds the bytes once, instead of copying them for every slice.
     return F.transform(
         F.array(data),
         lambda whole: F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a)),
     )[0]
 
 
+def _gaps(text: Column, spans: Column) -> Column:
+    """The byte strings before, between and after the spans."""
+    data = F.coalesce(text, F.lit("")).cast("binary")
+    starts = F.array_prepend(spans["end"], 0)
+    return byte_slices(data, starts, F.array_append(spans["start"], F.octet_length(data)))
+
+
 def remaining_bytes(text: Column, spans: Column) -> Column:
     """The bytes outside the spans, end to end; none for a null text."""
     return F.array_join(_gaps(text, spans).cast("array<string>"), "").cast("binary")

@@ -1,8 +1,8 @@
 """Scoring texts for toxicity by the abusive terms in them, however those are spelled.
 
-The lexicon is the words and stems that toxic documents have and clean ones lack, and any terms given.
-Levenshtein automata find their misspellings, the words around each find tell quotation from abuse,
-and a logistic regression turns the weighed finds into a score.
+The lexicon is the words and stems that toxic documents have and clean ones lack, and any terms
+given. Levenshtein automata find their misspellings, the words around each find tell quotation from
+abuse, and a logistic regression turns the weighed finds into a score.
 """
 
 from __future__ import annotations
@@ -159,8 +159,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, `score` (from 0 to 1) and `predicted` (1 from 0.5 on, else 0).
 
-        Both depend on the whole `text` and on nothing else, so ids, repeats and other columns do not
-        matter. A null or empty text gets the score of any text without terms.
+        Both depend on the whole `text` and on nothing else, so ids, repeats and other columns do
+        not matter. A null or empty text gets the score of any text without terms.
         """
         return with_fields(docs, self._verdict())
 

@@ -12,7 +12,7 @@ from tripline.operators.joins import join_small_table
 from tripline.sources.scratch import materialize
 
 # Words that, as a whole part of a host's name, mark adult, gambling, pharmacy or spam sites.
-BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+BLOCKED_WORDS = tuple("ads adult bets casino pills poker porn spam viagra xxx".split())
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -50,10 +50,10 @@ def filter_urls(
 ) -> DataFrame:
     """For each row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, `trust`, `distrust`.
 
-    `rules` has a `rule` such as `example.com/en/` and its `verdict`, `allow` or `block`. A rule fits
-    its host and all subdomains where the path begins with its own. The longest wins, and of equally
-    long ones a block. A page that none fits is blocked if its host's distrust exceeds both its trust
-    and `max_distrust`; see `spread_trust`.
+    `rules` has a `rule` such as `example.com/en/` and its `verdict`, `allow` or `block`. A rule
+    fits its host and all subdomains where the path begins with its own. The longest wins, and of
+    equally long ones a block. A page that none fits is blocked if its host's distrust exceeds both
+    its trust and `max_distrust`; see `spread_trust`.
 
     Trust starts at the hosts whose root a rule allows. Distrust starts at those whose root a rule
     blocks, or whose name has one of `blocked_words`. `seeds` may name more of either kind.
@@ -65,8 +65,9 @@ def filter_urls(
     url = F.col("url")
     located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     links = materialize(host_links(pages))
-    names = materialize(located.select("host").union(links.select("target")).distinct())
-    hosts = materialize(names.join(_rules_by_host(names, rules), "host", "left").where("host != ''"))
+    names = located.select("host").union(links.select("target")).where("host != ''")
+    names = materialize(names.distinct())
+    hosts = materialize(names.join(_rules_by_host(names, rules), "host", "left"))
 
     words = F.lit(list(blocked_words)).cast("array<string>")
     ill_named = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
