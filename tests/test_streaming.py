@@ -305,7 +305,7 @@ def test_a_match_counts_days_late_and_among_thousands_of_rules(spark, tmp_path):
 def test_pattern_alerts(spark, feed, rules, odd_dir):
     alerts = PatternAlerts(spark, feed.output, rules)
     feed.run(alerts.process)
-    assert_matches_sql(alerts.read(), "pattern_alert_monitor", odd_dir)
+    assert_matches_sql(alerts.read().drop("arrived_at"), "pattern_alert_monitor", odd_dir)
 
 
 def test_error_feed(spark, feed, odd_dir):

@@ -119,14 +119,14 @@ class ReorderBuffer:
         return due
 
     def _release(self, due: list[int], step: Step, notes: dict[str, Any]) -> None:
-        released = notes["released"]
-        if due > released:
-            rows = self.waiting.read().where(F.isnull("late") & ~_is_before(released))
-            self._job.process(rows.where(_is_before(due)).drop("late"), step)
+        released, is_all = notes["released"], due > max(notes["latest"].values(), default=due)
+        rows = self.waiting.read().where(F.isnull("late") & ~_is_before(released))
+        ready = rows.where(_is_before(due)).drop("late")
+        if has_any := due > released and (is_all or not ready.isEmpty()):
+            self._job.process(ready, step)
         self._state.save(step, **notes | {"released": max(due, released)})
-        if due > released:
-            is_empty = due > max(notes["latest"].values())
-            left = None if is_empty else rows.where(~_is_before(due))
+        if has_any:
+            left = None if is_all else rows.where(~_is_before(due))
             self.waiting.swap(self.waiting.folders(), left)
 
 
