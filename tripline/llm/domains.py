@@ -48,7 +48,7 @@ class DomainClassifier:
         sizes = sizes or {"unknown": 1}
         number = F.array_position(F.lit(list(sizes)), F.col("domain")) - 1
         random_place = F.pmod(F.xxhash64("doc_id"), F.lit(list(sizes.values()))[F.col("number")])
-        chosen = labels.select("doc_id", number.alias("number"))
+        chosen = labels.select("doc_id", number.alias("number")).where(random_place < max_rows)
         chosen = chosen.orderBy(random_place, "doc_id", "number").limit(max_rows)
         axes = range(len(sizes))
         counts = materialize(

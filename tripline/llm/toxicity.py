@@ -122,8 +122,9 @@ class ToxicityModel:
         word would otherwise look like a term. `terms` are abusive whatever the labels say; without
         any labels, they are scored by built-in weights.
         """
+        labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         chosen = (
-            labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+            labels.where(F.pmod(F.xxhash64("doc_id"), max(labels.count(), 1)) < max_rows)
             .groupBy("doc_id")
             .agg(F.expr("int(max(int(toxic)) > 0) AS toxic"))
             .orderBy(F.xxhash64("doc_id"))
