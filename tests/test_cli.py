@@ -193,8 +193,8 @@ def test_jobs_describe_themselves(run, tmp_path):
 
 def test_a_stream_frees_only_the_expired_files_that_it_wrote(spark, run, tmp_path):
     run("load --logs {data}/all_logs.parquet --store {here}/store")
-    inherited = {file.name for file in tmp_path.glob("store/**/*.parquet")}
+    inherited = {file.parts[-3:] for file in tmp_path.glob("store/**/*.parquet")}
     run(f"process {FROM_TOPIC} --store {{here}}/store --output {{here}}/batches --keep 24")
     assert days_on_disk(tmp_path / "store") == {UNTIMED}
-    assert inherited < {file.name for file in tmp_path.glob("store/**/*.parquet")}
-    assert inherited > {file.name for file in tmp_path.glob("store/_retired/**/*.parquet")}
+    assert inherited < {file.parts[-3:] for file in tmp_path.glob("store/**/*.parquet")}
+    assert inherited > {file.parts[-3:] for file in tmp_path.glob("store/_retired/**/*.parquet")}
