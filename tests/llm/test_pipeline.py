@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameReader
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, given_rows, given_texts, records, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, given_rows, given_texts, records, with_clashes
 from tests.support import bag, dying_half_way
 from tripline.llm import queries
 from tripline.llm.__main__ import main
@@ -34,8 +34,7 @@ def test_each_stage_on_the_given_documents_and_odd_rows(spark, given_dir):
     )
 
     dropped = {doc_id for doc_id, _ in Counter(raw) - Counter(polite)}
-    labels = given_rows(given_dir, "labels")
-    assert sum((row["doc_id"] in dropped) != row["toxic"] for row in labels) < 0.02 * len(labels)
+    assert dropped == set(by_id(queries.toxicity_scores(spark, given_dir).where("predicted = 1")))
     assert Counter(row[:2] for row in odd) <= Counter(polite) < Counter(raw)
 
     kept = {row[0] for row in brute_force.near_copy_groups(polite, 5, 80) if row[3]}
@@ -55,6 +54,13 @@ def test_each_stage_on_the_given_documents_and_odd_rows(spark, given_dir):
     assert max(row["copy"] for row in tables[-1]) > 0
 
 
+def test_the_first_stage_agrees_with_the_labels_when_it_has_thousands(spark, large_dir):
+    docs = read_corpus_table(spark, large_dir, "documents")
+    kept = by_id(corpus_pipeline.without_toxic(spark, docs, large_dir).select("doc_id"))
+    labels = given_rows(large_dir, "labels")
+    assert sum((row["doc_id"] in kept) == row["toxic"] for row in labels) < 0.02 * len(labels)
+
+
 def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
     main(["chat_examples", "--data", small_dir, "--save", str(tmp_path / "examples")])
     saved = spark.read.parquet(str(tmp_path / "examples"))

@@ -14,7 +14,7 @@ from tripline.llm.lexicon import NO_MATCH, Trie
 from tripline.llm.texts import NOT_ASCII_PUNCTUATION, Texts, byte_class
 
 CONTEXT_WORDS = 4
-# A stem is the first few letters of a word and a hyphen. It stands for all words that begin so.
+# A stem is the first few letters of a word and a hyphen. It stands for longer words that begin so.
 STEM_MARK = "-"
 
 _STEM_CHARS = (4, 5, 6, 7)
@@ -87,24 +87,28 @@ class Wording:
         return 1 / (1 + np.exp(-log_odds))
 
     def document_counts(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Each `word` and each stem, with the number of `toxic` and `clean` texts that have it."""
-        numbers, owners = self.numbers, owners_of(self.words.counts)
+        """Each `word` with the `toxic` and `clean` texts that have it, and each stem with sums.
+
+        So a stem under which toxic texts have many different words stands out after few texts.
+        """
+        pairs = np.sort((self.numbers.astype(np.int64) << 32) + owners_of(self.words.counts))
+        numbers, owners = np.divmod(pairs[run_heads(pairs)], 1 << 32)
+        in_toxic = np.bincount(numbers[toxic[owners] == 1], minlength=len(self.vocabulary))
+        in_clean = np.bincount(numbers, minlength=len(self.vocabulary)) - in_toxic
         for forms in _with_stems(self.vocabulary):
             encoded = forms.dictionary_encode(null_encoding="encode")
-            pairs = np.sort((encoded.indices.to_numpy().astype(np.int64)[numbers] << 32) + owners)
-            pairs, size = pairs[run_heads(pairs)], len(encoded.dictionary)
-            in_toxic = np.bincount(pairs[toxic[pairs & 0xFFFFFFFF] == 1] >> 32, minlength=size)
-            in_clean = np.bincount(pairs >> 32, minlength=size) - in_toxic
-            counts = {"word": encoded.dictionary, "toxic": in_toxic, "clean": in_clean}
+            counts = {"word": encoded.dictionary}
+            for name, by_word in [("toxic", in_toxic), ("clean", in_clean)]:
+                counts[name] = np.bincount(encoded.indices.to_numpy(), by_word).astype(np.int64)
             yield pa.record_batch(counts).drop_null()
 
 
 def _with_stems(words: pa.Array) -> Iterator[pa.Array]:
-    """The words, and then their stems of each length; null where a word is shorter."""
+    """The words, and then their stems of each length; null where a word is no longer."""
     yield words
     for chars in _STEM_CHARS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, chars), STEM_MARK, "")
-        yield pc.if_else(pc.greater_equal(pc.utf8_length(words), chars), stems, None)
+        yield pc.if_else(pc.greater(pc.utf8_length(words), chars), stems, None)
 
 
 def misspelling_distances(trie: Trie, words: pa.Array) -> np.ndarray:
@@ -129,6 +133,14 @@ def is_abusive(toxic, clean, is_stem, toxic_share: float):
     return (evidence(toxic, clean, toxic_share) >= 0) & (~is_stem | (toxic >= 19 * clean))
 
 
+def _distinct_words(entries: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each entry of each find, how many different words of the same text fall under it."""
+    is_first = np.zeros(entries.shape, bool)
+    is_first[:, np.unique((owners << 32) + numbers, return_index=True)[1]] = True
+    distinct, groups = np.unique((owners << 32) + entries, return_inverse=True)
+    return np.bincount(groups[is_first], minlength=len(distinct))[groups]
+
+
 class Lexicon:
     """Abusive terms and stems, and the words like them that labels show to be harmless.
 
@@ -172,8 +184,8 @@ class Lexicon:
         entries = entries[:, numbers]
         toxic, clean = self._toxic[entries], self._clean[entries]
         if own_labels is not None:
-            toxic -= (entries >= 0) * own_labels[owners]
-            clean -= (entries >= 0) * (1 - own_labels[owners])
+            own = (entries >= 0) * _distinct_words(entries, numbers, owners)
+            toxic, clean = toxic - own * own_labels[owners], clean - own * (1 - own_labels[owners])
         is_stem = np.arange(len(entries))[:, None] > 0
         is_term = is_abusive(toxic, clean, is_stem, self._toxic_share).any(axis=0)
         cases = [is_given[numbers], clean[0] > toxic[0], is_term]
