@@ -31,6 +31,7 @@ from tripline.llm.arrays import (
 )
 from tripline.llm.columns import spare_name
 from tripline.llm.hyperminhash import band_keys, band_width, compare, sketch_sets
+from tripline.llm.sieve import sieve
 from tripline.llm.texts import NOT_SPACE, Texts, batch_function
 from tripline.llm.tiles import LinkTest, linked_components
 from tripline.operators.joins import salted_join
@@ -155,6 +156,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of each member as its `payload`; once, even if its row is repeated."""
     place = F.row_number().over(Window.partitionBy("node").orderBy("node"))
+    texts, _ = sieve(texts, members, F.col("doc_id"))
     found = texts.join(members, ["doc_id", "version"]).selectExpr("node", "text AS payload")
     return found.withColumn("place", place).where("place = 1").drop("place")
 
@@ -213,7 +215,8 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     doc_id, version = spare_name(), spare_name()
     later = _classify(docs, likeness).where("doc_id != component_id").select("doc_id", "version")
     same_row = [F.col("doc_id") == F.col(doc_id), F.xxhash64("text") == F.col(version)]
-    return docs.join(later.toDF(doc_id, version), same_row, "anti")
+    suspects, others = sieve(docs, later, F.col("doc_id").cast("long"))
+    return others.union(suspects.join(later.toDF(doc_id, version), same_row, "anti"))
 
 
 def unlike_any_earlier(docs: DataFrame, likeness: Likeness) -> DataFrame:
