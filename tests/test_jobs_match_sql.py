@@ -31,7 +31,8 @@ def results(request, spark, given_dir, odd_dir, empty_dir):
 def test_result_equals_sql(results, job, data):
     actual, plan, folder = results[job, data].result()
     assert_same_table(actual, expected(job, folder))
-    assert actual.num_rows > 0 or data == "empty"
+    # The odd topic ends over a day before the last upkeep, so all its alerts expire.
+    assert actual.num_rows > 0 or data == "empty" or (job, data) == ("compact_alert_tables", "odd")
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
 

@@ -308,6 +308,19 @@ def test_pattern_alerts(spark, feed, rules, odd_dir):
     assert_matches_sql(alerts.read().drop("arrived_at"), "pattern_alert_monitor", odd_dir)
 
 
+def test_streams_carry_on_after_their_tables_are_tidied(spark, odd_dir):
+    upkeeps = [samples.TOPIC_START + timedelta(hours=hours) for hours in (3.5, 4.5)]
+    left = jobs.compact_alert_tables(spark, odd_dir, upkeeps, retention=timedelta(hours=3))
+    alerts = [expected(name, odd_dir) for name in ("trailing_alert_monitor", "topic_matches")]
+    wanted = Counter(
+        (row["msg_id"], row.get("rule_id"), row["arrived_at"], row.get("error_count"))
+        for table in alerts
+        for row in table.to_pylist()
+        if row["arrived_at"] >= upkeeps[-1] - timedelta(hours=3)
+    )
+    assert bag(left.drop("alert_table")) == wanted and 0 < len(wanted) < sum(map(len, alerts))
+
+
 def test_error_feed(spark, feed, odd_dir):
     errors = error_feed(feed.messages)
     feed.run_with_a_stop(lambda: start_parquet(errors, feed.output, feed.progress))
