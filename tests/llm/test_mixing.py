@@ -90,7 +90,7 @@ def test_the_given_documents_without_python_tasks(spark, given_dir):
     plan, totals = by_id(result), Counter()
     tokens = sum(row["n_tokens"] for row in plan.values())
     for row in plan.values():
-        for domain, chance in row["posterior"]:
+        for domain, chance in map(dict.values, row["posterior"]):
             totals[domain] += row["rate"] * row["n_tokens"] * chance / tokens
     assert totals == pytest.approx(TRAINING_MIXTURE.weights, abs=1e-3)
     labelled = {label["doc_id"] for label in given_rows(given_dir, "labels")}

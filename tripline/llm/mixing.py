@@ -107,7 +107,7 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
 def plan_mixture(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """How often to take each distinct `doc_id` and `version` (a hash of the text).
 
-    Besides `n_rows` and `n_tokens`, the result has `posterior` (a map from domain to chance), the
+    Besides `n_rows` and `n_tokens`, the result has `posterior` (each domain with its chance), the
     likeliest `domain`, the `rate`, and `n_copies`: the rate rounded up or down by a hash of the
     row, so that its expectation is the rate. Tokens are words between ASCII white space.
 
@@ -124,7 +124,7 @@ def plan_mixture(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
         "version",
         "n_rows",
         "n_tokens",
-        F.map_from_arrays(names, "posterior").alias("posterior"),
+        F.arrays_zip(names.alias("domain"), F.col("posterior").alias("chance")).alias("posterior"),
         names[likeliest].alias("domain"),
         "rate",
         F.floor(F.col("rate") + draw).alias("n_copies"),
