@@ -18,6 +18,7 @@ from tripline.sources.datasets import stream_files
 _KAFKA = "kafka://"
 _PRODUCER_HEADER = "producer_id"
 _MAX_PARTITIONS = 1 << 16
+_BATCH_MESSAGES = 2_000_000_000
 
 
 def _split_address(address: str) -> tuple[dict[str, str], str]:
@@ -32,8 +33,7 @@ def kafka_source_options(address: str, batch_limit: int | None = None) -> dict[s
     """Reader options that start at the topic's earliest message, unless the address says else."""
     connection, topic = _split_address(address)
     options = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
-    if batch_limit:
-        options["maxOffsetsPerTrigger"] = str(batch_limit)
+    options["maxOffsetsPerTrigger"] = str(batch_limit or _BATCH_MESSAGES)
     return options | connection
 
 
