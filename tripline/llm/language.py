@@ -7,13 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import owners_of, ranges
 from tripline.llm.byte_cnn import WIDTHS, WINDOW, ByteNetwork, cut_windows
 from tripline.llm.columns import with_fields
 from tripline.llm.texts import Texts, batch_function
+from tripline.operators.joins import join_small_table
+from tripline.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -29,21 +31,21 @@ def _has_letter(text: str) -> Column:
 
 
 def _sample(labelled: DataFrame, rows_per_language: int, max_rows: int) -> pa.Table:
-    """An excerpt from a random place in each of the first texts of each language, by hash."""
+    """An excerpt from a random place in about so many distinct texts of each language."""
+    labelled = labelled.selectExpr("string(lang) AS lang", "text").dropna(subset="lang")
+    sizes = materialize(labelled.groupBy("lang").count())
     spare = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
     excerpt = F.substring("text", F.pmod(F.hash("text"), spare + 1) + 1, _EXCERPT_CHARS)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = (
-        labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
-        .select(F.expr("string(lang)"), F.xxhash64("text"), excerpt)
-        .toDF("lang", "draw", "text")
-        # Spark applies this limit within each task too, so a large language is no large group.
-        .withColumn("place", place)
-        .where(F.col("place") <= rows_per_language)
-        .orderBy("place", "lang")
+    return (
+        join_small_table(labelled, sizes, ["lang"])
+        .withColumn("draw", F.pmod(F.xxhash64("text"), F.col("count")))
+        .where((F.col("draw") < rows_per_language) & _has_letter("text"))
+        .select("draw", "lang", excerpt.alias("text"))
+        .distinct()
+        .orderBy("draw", "lang", "text")
         .limit(max_rows)
+        .toArrow()
     )
-    return sample.select("lang", "text").toArrow()
 
 
 def _training_batches(
@@ -75,7 +77,7 @@ class LanguageModel:
         steps_per_language: int = 125,
         seed: int = 0,
     ) -> LanguageModel:
-        """Learn from the `text` and `lang` of a sample with those bounds.
+        """Learn from the `text` and `lang` of about `rows_per_language`, and at most `max_rows`.
 
         Rows without a language or a letter are left out. With none left, the model knows no
         language.
