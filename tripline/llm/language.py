@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,22 @@ def _training_batches(
         yield cut_windows(texts.octets, starts, starts + lengths), classes[rows]
 
 
+def _predict(languages: tuple[str, ...], network: ByteNetwork, column: pa.Array) -> dict:
+    texts = Texts(column)
+    names = pa.array([UNDETERMINED, *languages])
+    votes = np.zeros((len(texts), len(names)))
+    counts = -(-texts.lengths // _STRIDE) * bool(languages)
+    owners = owners_of(counts)
+    starts, ends = texts.starts[owners] + _STRIDE * ranges(0, counts), texts.ends[owners]
+    shares = np.minimum(ends - starts, _STRIDE) / texts.lengths[owners]
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        chances = network.predict(cut_windows(texts.octets, starts[some], ends[some]))
+        np.add.at(votes[:, 1:], owners[some], chances * shares[some, None])
+    winners = names.take(votes.argmax(axis=1))
+    return {"lang_pred": winners, "score": votes.max(axis=1).clip(0, 1)}
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A network with one class for each of the `languages`."""
@@ -100,20 +117,6 @@ class LanguageModel:
         is null or has no letter gets `und` and 0, as do all if the model knows no language. Each
         row is judged alone, so ids, repeats and other columns do not matter.
         """
-        predict = batch_function(self._predict, "lang_pred string, score double")
+        kernel = partial(_predict, self.languages, self.network)
+        predict = batch_function(kernel, "lang_pred string, score double")
         return with_fields(docs, predict(F.when(_has_letter("text"), F.col("text"))))
-
-    def _predict(self, column: pa.Array) -> dict:
-        texts = Texts(column)
-        names = pa.array([UNDETERMINED, *self.languages])
-        votes = np.zeros((len(texts), len(names)))
-        counts = -(-texts.lengths // _STRIDE) * bool(self.languages)
-        owners = owners_of(counts)
-        starts, ends = texts.starts[owners] + _STRIDE * ranges(0, counts), texts.ends[owners]
-        shares = np.minimum(ends - starts, _STRIDE) / texts.lengths[owners]
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            chances = self.network.predict(cut_windows(texts.octets, starts[some], ends[some]))
-            np.add.at(votes[:, 1:], owners[some], chances * shares[some, None])
-        winners = names.take(votes.argmax(axis=1))
-        return {"lang_pred": winners, "score": votes.max(axis=1).clip(0, 1)}
