@@ -25,10 +25,16 @@ from tripline.sources.table import Step, empty_rows
 SETTINGS_PREFIX = "spark.tripline.jdbc."
 
 _WRITE_ATTEMPTS = 3
+_ROWS_PER_TRIP = {"fetchsize": "10000", "batchsize": "10000"}
 _WRITER_TYPE = "writer VARCHAR(100)"
 _DELETE_SPAN = timedelta(hours=6)
 # A database in scratch space ends with the application, so it need not wait for the disk.
-_EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "4000"}
+_EMBEDDED_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.checkpointInterval": "128000000",
+}
 
 
 class Connection:
@@ -116,14 +122,21 @@ class Database:
         scheme, _, folder, *_ = urlparse(new_workspace(spark), "file")
         if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
             raise RuntimeError(f"an embedded database needs local mode: set {SETTINGS_PREFIX}url")
-        settings = _EMBEDDED_SETTINGS | {"derby.stream.error.file": f"{folder}.log"}
-        for setting in settings.items():
-            spark._jvm.System.getProperties().putIfAbsent(*setting)
-        return cls(f"jdbc:derby:{folder};create=true", connections=2)
+        system = spark._jvm.System.getProperties()
+        system.putIfAbsent("derby.stream.error.file", f"{folder}.log")
+        database = cls(f"jdbc:derby:{folder};create=true", connections=2)
+        # Derby reads these as a database starts. They must not reach any that is opened later.
+        lent = [pair[0] for pair in _EMBEDDED_SETTINGS.items() if not system.putIfAbsent(*pair)]
+        try:
+            with database.connect(spark):
+                return database
+        finally:
+            for key in lent:
+                system.remove(key)
 
     def properties(self, spark: SparkSession) -> dict[str, str]:
         """The options for Spark. If they name no class, the jars given at launch are searched."""
-        options = {"numPartitions": str(self.connections), "fetchsize": "10000", **self.options}
+        options = {"numPartitions": str(self.connections), **_ROWS_PER_TRIP, **self.options}
         if "driver" not in options:
             java = spark._jvm.java
             offered = java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver"))
