@@ -18,7 +18,6 @@ bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -42,6 +41,7 @@ from tripline.llm.arrays import (
     struct_of,
 )
 from tripline.llm.columns import spare_name, with_fields
+from tripline.llm.memory import Batches, map_batches
 from tripline.llm.parcels import PARCEL_SCHEMA, deliver, pack, records_of, unpack
 from tripline.llm.radix import repeated_windows
 from tripline.llm.spans import SPANS, byte_slices, remaining_text
@@ -63,8 +63,6 @@ _RUN = np.dtype(
     [("doc_id", "i8"), ("version", "i8"), ("start", "i4"), ("count", "i4"), ("key", "u4")]
 )
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _anchor_runs(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first position, the number of windows and the anchor of each run."""
@@ -180,7 +178,7 @@ class _Search:
                 pieces = _copy_out(texts, starts[~hot], counts[~hot] + self.window - 1)
                 yield self._send(anchors[~hot], runs.compress(~hot), pieces)
                 hot = np.flatnonzero(hot)[np.argsort(anchors[hot], kind="stable")]
-                for some in portions(counts[hot], 4 * _CACHE_ITEMS):
+                for some in portions(counts[hot], _CACHE_ITEMS):
                     yield from self._send_hot(texts, starts[hot[some]], runs[hot[some]])
 
     def sort_bucket(self, batches: Batches) -> Batches:
@@ -248,7 +246,7 @@ def _plan_search(texts: DataFrame, window: int, bucket_bytes: int) -> _Search:
     hot = (
         texts.select("text")
         .sample(fraction, seed=0)
-        .mapInArrow(search.list_anchors, "anchor bigint")
+        .transform(map_batches, search.list_anchors, "anchor bigint")
         .groupBy("anchor")
         .count()
         .where(F.col("count") >= _SAMPLES_PER_HOT_ANCHOR)
@@ -267,10 +265,10 @@ def _lost_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     search = _plan_search(texts, window, bucket_bytes)
 
     def exchange(rows: DataFrame, send, decide) -> DataFrame:
-        sent = deliver(rows.mapInArrow(send, PARCEL_SCHEMA), search.buckets)
-        decided = deliver(sent.mapInArrow(decide, PARCEL_SCHEMA), search.buckets)
+        sent = deliver(map_batches(rows, send, PARCEL_SCHEMA), search.buckets)
+        decided = deliver(map_batches(sent, decide, PARCEL_SCHEMA), search.buckets)
         schema = f"doc_id bigint, version bigint, spans {SPANS}"
-        return decided.mapInArrow(search.gather_spans, schema)
+        return map_batches(decided, search.gather_spans, schema)
 
     with scratch_scope(docs.sparkSession) as keep:
         suspects = materialize(exchange(texts, search.send_anchors, search.match_anchors))

@@ -9,12 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tripline.llm.arrays import GOLDEN, bounds_of, owners_of, portions, ranges, scramble, struct_of
+from tripline.llm.memory import limit_arrow_batches, release_memory
 
 # Batches of this size keep the arrays derived from them in the processor's cache.
 BATCH_BYTES = 1 << 20
@@ -137,8 +138,10 @@ def batch_function(
             struct_of(**kernel(*(column[part] for column in columns))).cast(arrow_type)
             for part in text_portions(columns[0], max_bytes)
         ]
+        release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
+    limit_arrow_batches(SparkSession.active())
     # The results are deterministic. Saying otherwise keeps Spark from computing them once for a
     # filter and again for the output.
     return F.arrow_udf(apply, spark_type).asNondeterministic()

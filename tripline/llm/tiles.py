@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.llm.memory import Batches, map_batches
 from tripline.operators.graphs import connected_components
 from tripline.operators.joins import salted_join
 from tripline.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -40,7 +41,7 @@ def _spanning_forest(size: int, linked: LinkTest) -> Iterator[tuple[int, int]]:
 def _test_tiles(seats: DataFrame, prepare: Callable[[pa.StructArray], LinkTest]) -> DataFrame:
     """Edges `a`-`b` that span the links among the `node` and `payload` rows of each `tile`."""
 
-    def find_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_edges(batches: Batches) -> Batches:
         for batch in batches:
             edges = []
             for tile in batch["members"]:
@@ -54,7 +55,7 @@ def _test_tiles(seats: DataFrame, prepare: Callable[[pa.StructArray], LinkTest])
     # Gathering shrinks nothing, so it is not worth doing before the shuffle too.
     tiles = seats.repartition("tile").groupBy("tile")
     members = tiles.agg(F.collect_list(F.struct("node", "payload")).alias("members"))
-    return members.select("members").mapInArrow(find_edges, "a bigint, b bigint")
+    return map_batches(members.select("members"), find_edges, "a bigint, b bigint")
 
 
 def _block_seats(placed: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ a shuffle. Which pre-tokens are common is estimated from a sample, and never cha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import lists_of, struct_of
+from tripline.llm.memory import Batches, map_batches
 from tripline.llm.pre_tokens import PreTokenizer
 from tripline.llm.texts import batch_function, text_portions
 from tripline.sources.scratch import materialize
@@ -39,7 +39,7 @@ def _pieces(splitter: PreTokenizer) -> Column:
 def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, limit: int) -> pa.Table:
     """Up to `limit` short pre-tokens that the most documents of a sample have, with `pieces`."""
 
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_holders(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_portions(batch["text"], _BATCH_BYTES):
                 pre_tokens, _, numbers, _ = splitter.frequencies(batch["text"][part])
@@ -48,7 +48,7 @@ def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, limit: int) -> p
     commonest = (
         docs.select("text")
         .sample(min(1.0, _SAMPLE_ROWS / max(docs.count(), 1)), seed=0)
-        .mapInArrow(count_holders, "pre_token string, holders bigint")
+        .transform(map_batches, count_holders, "pre_token string, holders bigint")
         .where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
         .groupBy("pre_token")
         .agg(F.sum("holders").alias("holders"))
@@ -66,8 +66,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 200_000) ->
     truncation or padding. The file is read here, and executors need not have it. `common` bounds
     the table of pre-tokens that travels to the tasks.
 
-    Texts are counted whole, and a null one is empty. Ids are only carried along, so they may be null
-    or repeated. Other columns are ignored, and no rows give no rows.
+    Texts are counted whole, and a null one is empty. Ids are only carried along, so they may be
+    null or repeated. Other columns are ignored, and no rows give no rows.
     """
     splitter = PreTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
     table = _common_pre_tokens(docs, splitter, common)

@@ -7,7 +7,7 @@ abuse, and a logistic regression turns the weighed finds into a score.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from tripline.llm.abuse import (
 from tripline.llm.arrays import lists_of
 from tripline.llm.columns import with_fields
 from tripline.llm.lexicon import MAX_TERM_CHARS, NO_MATCH, Trie
+from tripline.llm.memory import Batches, map_batches
 from tripline.llm.near_copies import Likeness, unlike_any_earlier
 from tripline.llm.texts import batch_function, text_portions
 from tripline.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -66,14 +67,14 @@ def _learn_lexicon(
 ) -> Lexicon:
     """The best `max_terms` terms of the labelled texts, with the commonest words near them."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_portions(batch["text"], _BATCH_BYTES):
                 wording = Wording(batch["text"][part])
                 yield from wording.document_counts(batch["toxic"][part].to_numpy())
 
     counts = materialize(
-        examples.mapInArrow(count_words, "word string, toxic bigint, clean bigint")
+        map_batches(examples, count_words, "word string, toxic bigint, clean bigint")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
