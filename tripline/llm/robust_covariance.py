@@ -114,8 +114,10 @@ class RobustCovariance:
         distance = squared_distance(dimensions)
         power = F.least(F.log(F.greatest(distance, F.lit(exp(_INNERMOST)))), F.lit(_OUTERMOST))
         change = F.expr("max(abs(before - estimate.log_determinant))")
-        estimates, count = materialize_counted(self._start(rows))
-        attach = self._joiner(rows, count)
+        sizes, groups = materialize_counted(rows.groupBy("grp").agg(F.count("*").alias("size")))
+        attach = self._joiner(rows, groups)
+        draw = F.pmod(F.xxhash64(*rows.columns), F.col("size"))
+        estimates = materialize(self._start(attach(sizes).withColumn("draw", draw)))
         for _ in range(self.max_steps):
             shells = attach(estimates).withColumn("shell", F.floor(power * _SHELLS_PER_UNIT))
             estimates, (most,) = materialize_measured(self._refit(shells, self.support), change)
@@ -126,7 +128,7 @@ class RobustCovariance:
         return materialize(self._refit(shells, 0.975, first_shell=True).drop("before"))
 
     def _start(self, rows: DataFrame) -> DataFrame:
-        """A first estimate per group, from the rows that come first by hash."""
+        """A first estimate per group, from the rows whose random place, `draw`, is low."""
         share, ridge = self.support, np.diag(np.square(self.least_spreads))
         widening = _widening(share, len(ridge))
 
@@ -136,9 +138,11 @@ class RobustCovariance:
             sizes = groups.value_lengths().to_numpy()
             return _as_estimates(sizes, np.array(centers), np.array(covariances))
 
-        drawn = rows.select("grp", "vector", F.xxhash64(*rows.columns).alias("draw"))
+        drawn = rows.where(F.col("draw") < _START_ROWS).select("grp", "vector", "draw")
+        # Equal rows are drawn together, however many they are, so the bound is enforced too.
+        drawn = top_places(drawn, ["grp"], ["draw", "vector"], _START_ROWS)
         sample = F.sort_array(F.collect_list("vector")).alias("sample")
-        samples = top_places(drawn, ["grp"], ["draw"], _START_ROWS).groupBy("grp").agg(sample)
+        samples = drawn.groupBy("grp").agg(sample)
         return samples.select("grp", F.arrow_udf(search, _ESTIMATE)("sample").alias("estimate"))
 
     def _joiner(self, rows: DataFrame, estimates: int) -> Callable[[DataFrame], DataFrame]:
