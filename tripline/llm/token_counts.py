@@ -53,10 +53,11 @@ def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, limit: int) -> p
         .groupBy("pre_token")
         .agg(F.sum("holders").alias("holders"))
         .where("holders > 1")
-        .orderBy(F.desc("holders"))
+        .withColumn("pieces", _pieces(splitter))
+        .orderBy(F.desc("holders"), "pre_token")
         .limit(limit)
     )
-    return commonest.select("pre_token", _pieces(splitter)).toArrow()
+    return commonest.toArrow()
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 200_000) -> DataFrame:
