@@ -34,7 +34,7 @@ def test_the_index_locates_every_occurrence(texts, phrase):
     assert sorted(index.locate(np.arange(low, high))) == wanted
 
 
-@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+@pytest.mark.parametrize("block_bytes", [60, 300, 1 << 20])
 def test_odd_rows_and_odd_items(spark, block_bytes):
     random = Random(4)
     first, second = prose(random, 30).split(), prose(random, 13).split()
@@ -64,6 +64,15 @@ def test_overlapping_occurrences_are_one_span(spark):
     assert bag(kept) == bag(with_clashes(docs, "contaminated").where("doc_id > 1"))
 
 
+def test_several_blocks_are_searched_in_one_pass(spark):
+    docs = documents(spark, [(1, "b 3 and b 0"), (2, "b 9"), (3, "b 1")])
+    benchmark = documents(spark, [(number, f"b {number}") for number in range(6)], ITEMS)
+    found = find_contamination(docs, benchmark, block_bytes=13)
+    assert "FileScan" not in plan_of(found)
+    listed = found.selectExpr("doc_id", "array_join(item_ids, ',')")
+    assert bag(listed) == Counter([(1, "0,3"), (2, ""), (3, "1")])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "a b")]), documents(spark, [(1, "a b")], ITEMS)
     assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)

@@ -2,12 +2,14 @@
 
 Documents stay where they are read: a task indexes a few megabytes of them at a time, searches all
 benchmark phrases in that index, and merges the occurrences into spans. Nothing is shuffled, so no
-skew can arise. The benchmark is measured, and travels to the tasks in blocks of bounded size.
+skew can arise. The benchmark is measured, and travels to the tasks in blocks of bounded size, of
+which one index serves several.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -21,13 +23,14 @@ from tripline.llm.columns import spare_name, with_fields
 from tripline.llm.fm_index import END, FMIndex
 from tripline.llm.spans import SPANS, remaining_text
 from tripline.llm.texts import NOT_ASCII_PUNCTUATION, Texts, batch_function
-from tripline.sources.scratch import materialize
+from tripline.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
 _SHARD_BYTES = 2 << 20
 _BLOCK_BYTES = 8 << 20
+_BLOCKS_PER_PASS = 8
 _FINDINGS = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
 
 
@@ -38,86 +41,115 @@ def _read_words(column: pa.Array):
     return texts, words, texts.cut(words.starts, words.ends).dictionary_encode()
 
 
+class _Shard:
+    """Some documents, with an index of their words."""
+
+    def __init__(self, column: pa.Array):
+        self.texts, self.words, encoded = _read_words(column)
+        self.vocabulary, self._text_ends = encoded.dictionary, np.cumsum(self.words.counts)
+        self.index = FMIndex(np.insert(encoded.indices.to_numpy() + 1, self._text_ends, END))
+
+    def locate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the word at which the suffix of each row of the index begins."""
+        positions = self.index.locate(rows)
+        text = np.searchsorted(self._text_ends + np.arange(len(self.texts)), positions)
+        return text, positions - text
+
+
 class _Phrases:
-    """The windows of a block of benchmark items."""
+    """A block of benchmark items, as numbers into its own vocabulary."""
 
     def __init__(self, items: pa.Table, window: int):
         _, words, encoded = _read_words(items["text"].combine_chunks())
         self._vocabulary, self._words = encoded.dictionary, encoded.indices.to_numpy()
-        lengths = np.minimum(words.counts, window)
-        windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        self._item_ids, self._items = items["item_id"].combine_chunks(), owners_of(windows)
-        self._lengths = lengths[self._items]
-        self._ends = ranges(bounds_of(words.counts)[:-1] + lengths, windows)
-
-    def search_shard(self, column: pa.Array, earlier_spans: pa.Array) -> dict:
-        """Index a shard, and merge the block's occurrences with the spans of earlier blocks."""
-        texts, words, encoded = _read_words(column)
-        text_ends = np.cumsum(words.counts)
-        index = FMIndex(np.insert(encoded.indices.to_numpy() + 1, text_ends, END))
-        known = pc.index_in(self._vocabulary, encoded.dictionary).fill_null(-1).to_numpy() + 1
-        low, high = index.search(known[self._words], self._ends, self._lengths)
+        self._item_ids, self._counts = items["item_id"].combine_chunks(), words.counts
+        self._window = window
+
+    def _possible_windows(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, the end and the length of each window that has no word unknown to a shard."""
+        lengths = np.minimum(self._counts, self._window)
+        windows = np.where(lengths > 0, self._counts - lengths + 1, 0)
+        items, ends = owners_of(windows), ranges(bounds_of(self._counts)[:-1] + lengths, windows)
+        unknown = bounds_of(symbols == END)
+        possible = unknown[ends] == unknown[ends - lengths[items]]
+        return items[possible], ends[possible], lengths[items[possible]]
+
+    def occurrences(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """The starts and ends of the bytes that are hit, and each pair of a text and an item id."""
+        known = pc.index_in(self._vocabulary, shard.vocabulary).fill_null(-1).to_numpy() + 1
+        symbols = known[self._words]
+        items, ends, lengths = self._possible_windows(symbols)
+        low, high = shard.index.search(symbols, ends, lengths)
 
         # Equal windows of different items have the same rows, and are located once.
         found = np.flatnonzero(low < high)
-        identity = (low[found] << 32) + self._lengths[found]
+        identity = (low[found] << 32) + lengths[found]
         found = found[np.argsort(identity)]
         _, equals = np.unique(identity, return_counts=True)
         firsts = bounds_of(equals)[:-1]
         sizes = (high - low)[found[firsts]]
-        positions, phrase = index.locate(ranges(low[found[firsts]], sizes)), owners_of(sizes)
-        text = np.searchsorted(text_ends + np.arange(len(texts)), positions)
-        first_word = positions - text
-        last_word = first_word + self._lengths[found[firsts]][phrase] - 1
-
-        earlier = earlier_spans.flatten()
-        base = np.repeat(texts.starts, earlier_spans.value_lengths().to_numpy())
-        starts, ends = merge_spans(
-            np.concatenate([words.starts[first_word], base + earlier.field("start").to_numpy()]),
-            np.concatenate([words.ends[last_word], base + earlier.field("end").to_numpy()]),
-        )
-        owner = texts.owners(starts)
-        covered = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
-        spans = struct_of(start=starts - texts.starts[owner], end=ends - texts.starts[owner])
+        text, first_word = shard.locate(ranges(low[found[firsts]], sizes))
+        phrase = owners_of(sizes)
+        last_word = first_word + lengths[found[firsts]][phrase] - 1
+        spans = merge_spans(shard.words.starts[first_word], shard.words.ends[last_word])
 
         text, phrase = np.divmod(np.unique((text << 32) + phrase), 1 << 32)
-        items = self._items[found[ranges(firsts[phrase], equals[phrase])]]
+        items = items[found[ranges(firsts[phrase], equals[phrase])]]
         text, items = np.divmod(np.unique((np.repeat(text, equals[phrase]) << 32) + items), 1 << 32)
-        items_per_text = np.bincount(text, minlength=len(texts))
-        return {
-            "n_words": words.counts,
-            "n_hit": np.bincount(owner, covered, len(texts)),
-            "hit_spans": lists_of(spans, texts.count(starts)),
-            "item_ids": lists_of(self._item_ids.take(items), items_per_text),
-        }
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as many blocks as their measured size needs."""
+        return *spans, text, self._item_ids.take(items)
+
+
+def _search_shard(blocks: Sequence[_Phrases], column: pa.Array, earlier_spans: pa.Array) -> dict:
+    """Index a shard once, and merge the blocks' occurrences with the spans of earlier passes."""
+    shard = _Shard(column)
+    texts, words, earlier = shard.texts, shard.words, earlier_spans.flatten()
+    starts, ends, holders, item_ids = zip(*(block.occurrences(shard) for block in blocks))
+    base = np.repeat(texts.starts, earlier_spans.value_lengths().to_numpy())
+    starts, ends = merge_spans(
+        np.concatenate([*starts, base + earlier.field("start").to_numpy()]),
+        np.concatenate([*ends, base + earlier.field("end").to_numpy()]),
+    )
+    owner, holders = texts.owners(starts), np.concatenate(holders)
+    covered = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
+    spans = struct_of(start=starts - texts.starts[owner], end=ends - texts.starts[owner])
+    item_ids = pa.concat_arrays(item_ids).take(np.argsort(holders))
+    return {
+        "n_words": words.counts,
+        "n_hit": np.bincount(owner, covered, len(texts)),
+        "hit_spans": lists_of(spans, texts.count(starts)),
+        "item_ids": lists_of(item_ids, np.bincount(holders, minlength=len(texts))),
+    }
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items, dealt by hash into as many blocks as their measured size needs."""
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8
     blocks = max(ceil((items.agg(F.sum(size)).first()[0] or 0) / block_bytes), 1)
     if blocks > 1:
         items = materialize(items.distinct())
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+    number = F.pmod(F.xxhash64("item_id", "text"), blocks)
+    return [items.where(number == block) for block in range(blocks)]
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, name: str, window: int, block_bytes: int
-) -> DataFrame:
-    """Add the struct `_FINDINGS` as the column `name`, in one pass per block."""
+def _search(docs: DataFrame, blocks: Sequence[DataFrame], name: str, window: int) -> DataFrame:
+    """Add the struct `_FINDINGS` as the column `name`. A pass frees the one before it."""
     if window < 1:
         raise ValueError(f"the window must be at least one word, got {window}")
     spans, item_ids = F.array().cast(SPANS), F.array().cast("array<string>")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        search = batch_function(_Phrases(block, window).search_shard, _FINDINGS, _SHARD_BYTES)
-        latest = spare_name()
-        docs = (materialize(docs) if number else docs).withColumn(latest, search("text", spans))
-        all_ids = F.array_sort(F.array_compact(F.array_union(F.col(latest).item_ids, item_ids)))
-        docs = docs.withColumn(name, F.col(latest).withField("item_ids", all_ids)).drop(latest)
+    if earlier := blocks[_BLOCKS_PER_PASS:]:
+        with scratch_scope(docs.sparkSession) as keep:
+            docs = keep(_search(docs, earlier, name, window))
         spans, item_ids = F.col(name).hit_spans, F.col(name).item_ids
-    return docs
+    phrases = [_Phrases(block.toArrow(), window) for block in blocks[:_BLOCKS_PER_PASS]]
+    search = batch_function(partial(_search_shard, phrases), _FINDINGS, _SHARD_BYTES)
+    latest = spare_name()
+    all_ids = F.array_sort(F.array_compact(F.array_union(F.col(latest).item_ids, item_ids)))
+    return (
+        docs.withColumn(latest, search("text", spans))
+        .withColumn(name, F.col(latest).withField("item_ids", all_ids))
+        .drop(latest)
+    )
 
 
 def _is_contaminated(findings: Column, min_hit_percent: int) -> Column:
@@ -144,14 +176,15 @@ def find_contamination(
 
     Each row is judged on its own whole text, whatever its id and however often it is repeated. A
     null text has no words. An item without an id hits words but is not listed, and an empty
-    benchmark hits nothing. A benchmark above `block_bytes` takes several passes, to the same
-    result.
+    benchmark hits nothing. A benchmark above eight times `block_bytes` takes several passes over
+    the documents, to the same result.
     """
     name = spare_name()
     found = F.col(name)
     judged = found.withField("contaminated", _is_contaminated(found, min_hit_percent))
     fields = judged.withField("clean_text", remaining_text(F.col("text"), found.hit_spans))
-    return with_fields(_search(docs, benchmark, name, window, block_bytes), fields).drop(name)
+    searched = _search(docs, _blocks(benchmark, block_bytes), name, window)
+    return with_fields(searched, fields).drop(name)
 
 
 def drop_contaminated(
@@ -162,5 +195,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged."""
     name = spare_name()
-    searched = _search(docs, benchmark, name, window, _BLOCK_BYTES)
+    searched = _search(docs, _blocks(benchmark, _BLOCK_BYTES), name, window)
     return searched.where(~_is_contaminated(F.col(name), min_hit_percent)).drop(name)
