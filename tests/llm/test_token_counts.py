@@ -10,15 +10,16 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, prose, with_clashes
 from tests.support import bag
-from tripline.llm.pre_tokens import PreTokenizer
 from tripline.llm.queries import TOKENIZER, document_tokens
-from tripline.llm.token_counts import count_tokens
+from tripline.llm.sentence_pieces import WordSplitter
+from tripline.llm.token_counts import count_tokens, load_splitter
 
-FILES = [TOKENIZER, "byte_bpe_50k.json"]
+FILES = [TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
 def path_of(name: str) -> str:
@@ -26,6 +27,9 @@ def path_of(name: str) -> str:
 
 
 def library_counts(name: str, texts) -> list[int]:
+    if name.endswith(".model"):
+        processor = SentencePieceProcessor(model_file=path_of(name))
+        return [len(processor.encode(text or "")) for text in texts]
     tokenizer = Tokenizer.from_file(path_of(name))
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
@@ -35,8 +39,9 @@ def test_random_mixtures_of_awkward_characters(name):
     random = Random(9)
     parts = [*map(chr, range(0x180)), *"\u0301\u0308\u2003\u2028\u3000\ufeffΣςᄀ\u1161中😀٣Å"]
     parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "</w>", " "] * 20
+    parts += ["<s>", "</s>", "\u2581", "   "] * 5
     mixtures = ["".join(random.choices(parts, k=n % 30)) for n in range(4_000)]
-    splitter = PreTokenizer(Path(path_of(name)).read_text(encoding="utf-8"))
+    splitter = load_splitter(path_of(name))
     for texts in (mixtures, [None], ["中"], ["a"]):
         column = pa.array(texts, pa.string())
         pre_tokens, owners, numbers, frequencies = splitter.frequencies(column)
@@ -45,7 +50,14 @@ def test_random_mixtures_of_awkward_characters(name):
         assert list(counts) == library_counts(name, texts)
 
 
-@pytest.mark.parametrize("name, common", [(FILES[0], 0), (FILES[0], 30), (FILES[1], 1_000)])
+def test_a_model_with_a_piece_of_two_words_is_refused():
+    # One more piece, made up for this test, in the model's wire format.
+    piece = b"\n\x07\n\x05" + "a\u2581b".encode()
+    with pytest.raises(ValueError, match="end of a word"):
+        WordSplitter(Path(path_of(FILES[2])).read_bytes() + piece)
+
+
+@pytest.mark.parametrize("name, common", [(FILES[0], 0), *zip(FILES, [30, 1_000, 30])])
 def test_odd_rows_however_the_join_is_split(spark, name, common):
     random = Random(10)
     texts = [*ODD_TEXTS, "a<|endoftext|>b", "x" * 3_000, prose(random, 50_000)]

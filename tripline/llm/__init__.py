@@ -1,7 +1,7 @@
 """Preparing text for language-model training: filters, deduplication, mixing and formatting.
 
 Nothing else in the library depends on this package. Its task code travels with the tasks, so the
-executors need NumPy, PyArrow, zstandard, regex and tokenizers, but not the package itself.
+executors need NumPy, PyArrow, zstandard, regex and the tokenizer's library, but not this package.
 """
 
 import sys

@@ -33,6 +33,16 @@ _BYTE_SPELLING = np.arange(256, dtype="<u2")
 _BYTE_SPELLING[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
 
 
+def tally(
+    parts: pa.Array, owners: np.ndarray, places: np.ndarray | slice = slice(None)
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct `parts`, and for those at `places`, rows of an owner, a part and its count."""
+    encoded = parts.dictionary_encode()
+    pairs = (owners << 32) + encoded.indices.to_numpy()[places]
+    pairs, frequencies = np.unique(pairs, return_counts=True)
+    return encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, frequencies
+
+
 class PreTokenizer:
     """Splits and counts as the `tokenizers` library does with the given JSON definition.
 
@@ -71,22 +81,17 @@ class PreTokenizer:
 
     def frequencies(self, column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of texts, and rows of a text, a pre-token and its frequency."""
-        if self._is_word_level:
-            # No pre-token crosses white space, so each distinct word is split only once.
-            texts = Texts(column)
-            words = texts.words(texts.marks(NOT_SPACE))
-            distinct = texts.cut(words.starts, words.ends).dictionary_encode()
-            parts, firsts, counts = self._split_words(distinct.dictionary.cast(pa.string()))
-            word = distinct.indices.to_numpy()
-            owners = np.repeat(owners_of(words.counts), counts[word])
-            places = ranges(firsts[word], counts[word])
-        else:
+        if not self._is_word_level:
             parts, counts = self._split_by_library(column.fill_null("").to_pylist())
-            owners, places = owners_of(counts), slice(None)
-        encoded = parts.dictionary_encode()
-        pairs = (owners << 32) + encoded.indices.to_numpy()[places]
-        pairs, frequencies = np.unique(pairs, return_counts=True)
-        return encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, frequencies
+            return tally(parts, owners_of(counts))
+        # No pre-token crosses white space, so each distinct word is split only once.
+        texts = Texts(column)
+        words = texts.words(texts.marks(NOT_SPACE))
+        distinct = texts.cut(words.starts, words.ends).dictionary_encode()
+        parts, firsts, counts = self._split_words(distinct.dictionary.cast(pa.string()))
+        word = distinct.indices.to_numpy()
+        owners = np.repeat(owners_of(words.counts), counts[word])
+        return tally(parts, owners, ranges(firsts[word], counts[word]))
 
     def _split_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Pre-tokens, with where those of each word begin among them and how many they are."""

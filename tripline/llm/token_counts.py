@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripline.llm.arrays import lists_of, struct_of
 from tripline.llm.memory import Batches, map_batches
 from tripline.llm.pre_tokens import PreTokenizer
+from tripline.llm.sentence_pieces import WordSplitter
 from tripline.llm.texts import batch_function, text_portions
 from tripline.sources.scratch import materialize
 
@@ -28,15 +29,25 @@ _BATCH_BYTES = 4 << 20
 _SAMPLE_ROWS = 20_000
 _MAX_COMMON_BYTES = 32
 
+Splitter = PreTokenizer | WordSplitter
 
-def _pieces(splitter: PreTokenizer) -> Column:
+
+def load_splitter(tokenizer_file: str) -> Splitter:
+    """The splitter of a SentencePiece `.model` file, or else of a `tokenizers` JSON file."""
+    path = Path(tokenizer_file)
+    if path.suffix == ".model":
+        return WordSplitter(path.read_bytes())
+    return PreTokenizer(path.read_text(encoding="utf-8"))
+
+
+def _pieces(splitter: Splitter) -> Column:
     def count(pre_tokens: pa.Array) -> pa.Array:
         return splitter.count_pieces(pre_tokens)
 
     return F.arrow_udf(count, "int")("pre_token").alias("pieces")
 
 
-def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, limit: int) -> pa.Table:
+def _common_pre_tokens(docs: DataFrame, splitter: Splitter, limit: int) -> pa.Table:
     """Up to `limit` short pre-tokens that the most documents of a sample have, with `pieces`."""
 
     def count_holders(batches: Batches) -> Batches:
@@ -63,14 +74,14 @@ def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, limit: int) -> p
 def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 200_000) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_bytes` and `n_tokens`.
 
-    The count is that of the `tokenizers` library for the JSON file, without added special tokens,
-    truncation or padding. The file is read here, and executors need not have it. `common` bounds
-    the table of pre-tokens that travels to the tasks.
+    The count is that of the library `tokenizers` for a JSON file, or `sentencepiece` for a `.model`
+    file, without added special tokens, truncation or padding. The file is read here, and executors
+    need not have it. `common` bounds the table of pre-tokens that travels to the tasks.
 
     Texts are counted whole, and a null one is empty. Ids are only carried along, so they may be
     null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    splitter = PreTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+    splitter = load_splitter(tokenizer_file)
     table = _common_pre_tokens(docs, splitter, common)
     known, known_pieces = table["pre_token"].combine_chunks(), table["pieces"].combine_chunks()
 
