@@ -12,7 +12,7 @@ from tripline.functions.levels import ERROR, INFO, WARNING
 from tripline.functions.lines import fill
 from tripline.functions.times import bucket_start, parse_wire_time
 from tripline.functions.wire import WIRE_SCHEMA, encode_record, frame_json, unframe_json
-from tripline.sources.datasets import read_table
+from tripline.sources.datasets import read_table, spread_small_file
 
 
 def parse_messages(messages: DataFrame, only: Column | None = None) -> DataFrame:
@@ -39,7 +39,8 @@ def parse_messages(messages: DataFrame, only: Column | None = None) -> DataFrame
 
 def read_records(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
     """The parsed messages of a data folder's captured topic."""
-    return parse_messages(read_table(spark, data_dir, "log_topic"), only)
+    messages = read_table(spark, data_dir, "log_topic")
+    return parse_messages(spread_small_file(messages, f"{data_dir}/log_topic.parquet"), only)
 
 
 def _renderings() -> dict[str, tuple[str, str, Column]]:

@@ -39,6 +39,8 @@ SCHEMAS = {
 
 # Enough to keep a large cluster busy, and little enough to repeat after a failure.
 _BATCH_BYTES = 512 << 30
+# Spark reads at least the first size in one task, though the second is worth a task to parse.
+_SPLIT_BYTES, _PARSE_BYTES = 4 << 20, 900 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +50,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_small_file(messages: DataFrame, path: str) -> DataFrame:
+    """Deal out the messages of a small file, if that at least doubles the cores that parse them.
+
+    A file that fills the cores by itself is never shuffled, nor is a folder, which may grow.
+    """
+    spark = messages.sparkSession
+    source = Folder(spark, path)
+    size = source.size("") if source.is_file() else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_BYTES)
+    is_worth_it = tasks >= 2 * (size // _SPLIT_BYTES + 1)
+    return messages.repartition(tasks, "msg_id") if is_worth_it else messages
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -68,7 +83,8 @@ def stream_files(
     if Folder(spark, path).is_file():
         # The file source takes a single file only when it is named by a glob.
         name = f"{{{name}}}"
-    return reader.parquet(f"{parent}{slash}{name}")
+    rows = reader.parquet(f"{parent}{slash}{name}")
+    return spread_small_file(rows, path) if "payload" in rows.columns else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
