@@ -162,6 +162,7 @@ def test_kafka_addresses_become_options():
         "startingOffsets": "earliest",
         "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
+        "maxRecordsPerPartition": "500000",
     }
     tuned = topics.kafka_source_options(f"{address}?startingOffsets=latest&minPartitions=9")
     assert (tuned["subscribe"], tuned["startingOffsets"]) == ("logs", "latest")

@@ -19,6 +19,8 @@ _KAFKA = "kafka://"
 _PRODUCER_HEADER = "producer_id"
 _MAX_PARTITIONS = 1 << 16
 _BATCH_MESSAGES = 2_000_000_000
+# Without this, a backlog gets one task per partition of the topic, however large the cluster is.
+_TASK_MESSAGES = 500_000
 
 
 def _split_address(address: str) -> tuple[dict[str, str], str]:
@@ -34,6 +36,7 @@ def kafka_source_options(address: str, batch_limit: int | None = None) -> dict[s
     connection, topic = _split_address(address)
     options = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
     options["maxOffsetsPerTrigger"] = str(batch_limit or _BATCH_MESSAGES)
+    options["maxRecordsPerPartition"] = str(_TASK_MESSAGES)
     return options | connection
 
 
