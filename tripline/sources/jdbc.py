@@ -105,6 +105,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     indexed: bool = True
+    _found: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
@@ -137,13 +138,13 @@ class Database:
     def properties(self, spark: SparkSession) -> dict[str, str]:
         """The options for Spark. If they name no class, the jars given at launch are searched."""
         options = {"numPartitions": str(self.connections), **_ROWS_PER_TRIP, **self.options}
-        if "driver" not in options:
+        if "driver" not in options and not self._found:
             java = spark._jvm.java
             offered = java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver"))
             for driver in spark._jvm.org.apache.commons.collections4.IterableUtils.toList(offered):
                 if driver.acceptsURL(self.url):
-                    options.setdefault("driver", driver.getClass().getName())
-        return options
+                    self._found.setdefault("driver", driver.getClass().getName())
+        return self._found | options
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[Connection]:
