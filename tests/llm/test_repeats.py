@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import gaps, repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, prose, records, with_clashes
-from tests.support import bag
-from tripline.llm import repeats
+from tests.support import bag, dying_half_way
+from tripline.llm import parcels, repeats
 from tripline.llm.queries import repeated_passages
 from tripline.llm.radix import repeated_windows
 from tripline.llm.repeats import find_repeats, remove_repeats
@@ -59,6 +59,24 @@ def test_odd_rows_and_hot_passages(spark, window):
     assert {row["spans"] for row in found} == {"extra"}
 
 
+def test_two_hops_find_the_same_spans_even_if_tasks_die(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_MAX_DIRECT_BUCKETS", 4)
+    monkeypatch.setattr(parcels, "_REPACKED_BYTES", 20_000)
+    rows = odd_rows()
+    found = records(find_repeats(dying_half_way(documents(spark, rows)), bucket_bytes=15_000))
+    assert Counter(
+        (row["doc_id"], row["text"], *(tuple(span.values()) for span in row["repeats"]))
+        for row in found
+    ) == Counter((*row, *spans) for row, spans in zip(rows, repeated_spans(rows, 50)))
+
+
+def test_parcels_stay_full_however_many_buckets_there_are():
+    routes = np.random.default_rng(2).integers(2**64, size=500_000, dtype=np.uint64)
+    runs = parcels.records_of(np.dtype([("doc_id", "i8")]), doc_id=np.arange(len(routes)))
+    for buckets in (8, 8_000, 9_000, 8_000_000):
+        assert len(parcels.Post.to(buckets, runs.dtype).pack(routes, runs)) < len(runs) / 50
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     rows = odd_rows()
     docs = with_clashes(documents(spark, rows), "repeats")
@@ -78,11 +96,11 @@ def test_a_passage_in_every_document_is_spread_over_the_buckets(spark):
     zeros = np.zeros(len(texts), np.int64)
     passages = {"doc_id": np.arange(len(texts)), "version": zeros, "start": zeros, "text": texts}
     loads = Counter()
-    for parcels in search.send_bytes([pa.record_batch(passages)]):
-        for parcel in parcels.to_pylist():
+    for sent in search.send_bytes([pa.record_batch(passages)]):
+        for parcel in sent.to_pylist():
             loads[parcel["bucket"]] += len(parcel["payload"])
     assert len(search.hot_anchors) > 0
-    assert max(loads.values()) < 2 * loads.total() / search.buckets
+    assert max(loads.values()) < 2 * loads.total() / search.post.buckets
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

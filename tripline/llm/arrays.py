@@ -93,6 +93,12 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def byte_strings(data: bytes | bytearray, lengths: np.ndarray) -> pa.Array:
+    """Bytes cut into consecutive strings of these lengths, without a copy."""
+    buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
 def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Values cut into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)

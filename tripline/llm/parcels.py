@@ -1,22 +1,37 @@
 """Shuffling very many small records as a few compressed rows.
 
 A Spark row per record would cost several times the record's own bytes. A parcel holds all the
-records that one batch has for one bucket, and each bucket is one task after the shuffle.
+records that one batch has for one bucket, and a bucket is what a task has in memory at a time.
+
+A large corpus needs millions of buckets, and a batch would have about one record for each. Its
+parcels then go to districts of buckets first, where those of many batches are repacked by bucket.
+Each hop has only the root of that many addresses, and a task takes several buckets in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from math import ceil, inf, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripline.llm.arrays import run_heads, runs_of
+from tripline.llm.arrays import byte_strings, run_heads, runs_of
+from tripline.llm.memory import Batches, map_batches
 
 PARCEL_SCHEMA = "bucket int, records binary, payload binary"
 
+_MAX_DIRECT_BUCKETS = 8_192
+_BUCKETS_PER_TASK = 64
+_REPACKED_BYTES = 16 << 20
+
 
 def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """Columns as an array of records. The first gives the length; fields not named are zero."""
@@ -26,13 +41,10 @@ def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def pack(
-    routes: np.ndarray, buckets: int, records: np.ndarray, payloads: pa.Array | None = None
-) -> pa.RecordBatch:
-    """Parcels of records, each with a byte string if given. A 64-bit hash picks the bucket."""
-    bucket = ((routes >> 32) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts, lengths = runs_of(run_heads(bucket[order]))
+def _pack(addresses: np.ndarray, records: np.ndarray, payloads: pa.Array | None) -> pa.RecordBatch:
+    """One parcel for each distinct address."""
+    order = np.argsort(addresses, kind="stable")
+    starts, lengths = runs_of(run_heads(addresses[order]))
     table = records.view(np.uint8).reshape(len(records), records.itemsize)
     compress = zstandard.ZstdCompressor(level=1).compress
     packed, carried = [], []
@@ -40,28 +52,99 @@ def pack(
         chosen = order[start : start + length]
         # Taken byte column by byte column, small numbers become long runs of zeros.
         packed.append(compress(table.take(chosen, axis=0).T.tobytes()))
-        carried.append(b"" if payloads is None else compress(payloads.take(chosen).buffers()[2]))
+        data = None if payloads is None else payloads.take(chosen).buffers()[2]
+        carried.append(compress(data) if data else b"")
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]].astype(np.int32),
+            "bucket": addresses[order[starts]].astype(np.int32),
             "records": pa.array(packed, pa.binary()),
             "payload": pa.array(carried, pa.binary()),
         }
     )
 
 
-def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
-    """Shuffle parcels so that each partition is one bucket."""
-    return parcels.repartitionById(buckets, "bucket")
+def _parcels(batches: Batches) -> Iterator[tuple[int, bytes, bytes]]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> tuple[np.ndarray, bytearray]:
-    """The records of a bucket, and their byte strings end to end."""
+def _unpack(
+    parcels: Iterator[tuple[int, bytes, bytes]], dtype: np.dtype, enough_bytes: float = inf
+) -> tuple[np.ndarray, bytearray]:
+    """The records of the next parcels, and their byte strings end to end."""
     decompress = zstandard.ZstdDecompressor().decompress
     records, payloads = bytearray(), bytearray()
-    for batch in batches:
-        for packed, carried in zip(batch["records"].to_pylist(), batch["payload"].to_pylist()):
-            columns = np.frombuffer(decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
-            records += columns.T.tobytes()
-            payloads += decompress(carried) if carried else b""
+    for _, packed, carried in parcels:
+        columns = np.frombuffer(decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
+        records += columns.T.tobytes()
+        payloads += decompress(carried) if carried else b""
+        if len(records) + len(payloads) >= enough_bytes:
+            break
     return np.frombuffer(records, dtype), payloads
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records of one `dtype` to so many `buckets`, of which `district` share a first hop."""
+
+    dtype: np.dtype
+    buckets: int
+    district: int
+
+    @classmethod
+    def to(cls, buckets: int, dtype: np.dtype) -> Post:
+        """A post that takes one hop to few buckets, and two to many."""
+        return cls(dtype, buckets, 1 if buckets <= _MAX_DIRECT_BUCKETS else ceil(sqrt(buckets)))
+
+    @property
+    def _envelope(self) -> np.dtype:
+        return np.dtype([("record", self.dtype), ("bucket", "u4"), ("size", "u4")])
+
+    def pack(
+        self, routes: np.ndarray, records: np.ndarray, payloads: pa.Array | None = None
+    ) -> pa.RecordBatch:
+        """Parcels of records, each with a byte string if given. A 64-bit hash picks the bucket."""
+        bucket = ((routes >> 32) % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
+        if self.district > 1:
+            sizes = 0 if payloads is None else pc.binary_length(payloads).to_numpy()
+            records = records_of(self._envelope, record=records, bucket=bucket, size=sizes)
+        return _pack(bucket // self.district, records, payloads)
+
+    def deliver(
+        self, parcels: DataFrame, receive: Callable[[np.ndarray, bytearray], Batches], schema: str
+    ) -> DataFrame:
+        """What `receive` makes of each bucket's records, and of their byte strings end to end."""
+
+        def each_bucket(batches: Batches) -> Batches:
+            for _, of_one_bucket in groupby(_parcels(batches), itemgetter(0)):
+                yield from receive(*_unpack(of_one_bucket, self.dtype))
+
+        return map_batches(self._by_bucket(parcels), each_bucket, schema)
+
+    def _by_bucket(self, parcels: DataFrame) -> DataFrame:
+        """Shuffle parcels so that those of a bucket follow each other in one partition."""
+        if self.district == 1:
+            return parcels.repartitionById(self.buckets, "bucket")
+        partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_task = min(ceil(self.buckets / partitions), _BUCKETS_PER_TASK)
+        tasks, districts = ceil(self.buckets / per_task), ceil(self.buckets / self.district)
+        # Several tasks share a district. A sender that is run again picks the same one of them.
+        lanes = ceil(tasks / districts)
+        lane = F.col("bucket") * lanes + F.spark_partition_id() % lanes
+        return (
+            parcels.withColumn("lane", lane)
+            .repartitionById(districts * lanes, "lane")
+            .drop("lane")
+            .transform(map_batches, self._repack, PARCEL_SCHEMA)
+            .repartitionById(tasks, F.expr(f"int(bucket div {per_task})"))
+            .sortWithinPartitions("bucket")
+        )
+
+    def _repack(self, batches: Batches) -> Batches:
+        parcels = _parcels(batches)
+        while True:
+            envelopes, data = _unpack(parcels, self._envelope, _REPACKED_BYTES)
+            if not len(envelopes):
+                return
+            payloads = byte_strings(data, envelopes["size"]) if data else None
+            yield _pack(envelopes["bucket"], envelopes["record"].copy(), payloads)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tripline.llm.arrays import (
     GOLDEN,
     bounds_of,
+    byte_strings,
     in_long_run,
     lists_of,
     merge_spans,
@@ -42,7 +43,7 @@ from tripline.llm.arrays import (
 )
 from tripline.llm.columns import spare_name, with_fields
 from tripline.llm.memory import Batches, map_batches
-from tripline.llm.parcels import PARCEL_SCHEMA, deliver, pack, records_of, unpack
+from tripline.llm.parcels import PARCEL_SCHEMA, Post, records_of
 from tripline.llm.radix import repeated_windows
 from tripline.llm.spans import SPANS, byte_slices, remaining_text
 from tripline.llm.texts import Texts, text_portions
@@ -93,12 +94,7 @@ def _anchor_runs(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.
 def _copy_out(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The bytes of spans, which may overlap."""
     parts = (ranges(starts[part], lengths[part]) for part in portions(lengths, _CACHE_ITEMS))
-    return _byte_strings(b"".join(texts.octets.take(part) for part in parts), lengths)
-
-
-def _byte_strings(data: bytes | bytearray, lengths: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+    return byte_strings(b"".join(texts.octets.take(part) for part in parts), lengths)
 
 
 def _seen_earlier(texts: Texts, positions: np.ndarray, doc_ids: np.ndarray, window: int):
@@ -126,7 +122,7 @@ class _Search:
     """The tasks of one search, in the order in which they run."""
 
     window: int
-    buckets: int
+    post: Post
     hot_anchors: np.ndarray | None = None
 
     def list_anchors(self, batches: Batches) -> Batches:
@@ -151,9 +147,8 @@ class _Search:
                 yield self._send_home(runs[hot])
                 yield self._send(anchors[~hot], runs.compress(~hot))
 
-    def match_anchors(self, batches: Batches) -> Batches:
+    def match_anchors(self, runs: np.ndarray, _: bytearray) -> Batches:
         """Send home the runs of a bucket whose anchor occurs more than once."""
-        runs, _ = unpack(batches, _RUN)
         order = np.argsort(runs["key"])
         shared = runs["key"] == 0
         shared[order[in_long_run(run_heads(runs["key"][order]))]] = True
@@ -181,11 +176,10 @@ class _Search:
                 for some in portions(counts[hot], _CACHE_ITEMS):
                     yield from self._send_hot(texts, starts[hot[some]], runs[hot[some]])
 
-    def sort_bucket(self, batches: Batches) -> Batches:
+    def sort_bucket(self, runs: np.ndarray, data: bytearray) -> Batches:
         """Sort the suffixes of a bucket, a few keys at a time, and send home the lost windows."""
-        runs, data = unpack(batches, _RUN)
         lost, runs = [runs[runs["key"] == 0]], runs.compress(runs["key"] != 0)
-        pieces = _byte_strings(data, runs["count"] + self.window - 1)
+        pieces = byte_strings(data, runs["count"] + self.window - 1)
         order = np.argsort(runs["key"])
         firsts, sizes = runs_of(run_heads(runs["key"][order]))
         bounds = bounds_of(sizes)
@@ -198,9 +192,8 @@ class _Search:
             lost.append(_chosen_windows(some, seen))
         yield self._send_home(np.concatenate(lost))
 
-    def gather_spans(self, batches: Batches) -> Batches:
+    def gather_spans(self, runs: np.ndarray, _: bytearray) -> Batches:
         """One row per document of a bucket, with the bytes that its runs cover."""
-        runs, _ = unpack(batches, _RUN)
         runs = runs.take(np.lexsort((runs["version"], runs["doc_id"])))
         heads = run_heads(runs["doc_id"], runs["version"])
         starts = ((np.cumsum(heads) - 1) << 32) + runs["start"]
@@ -227,10 +220,10 @@ class _Search:
 
     def _send(self, routes: np.ndarray, runs: np.ndarray, pieces: pa.Array | None = None):
         runs["key"] = np.maximum(routes.astype(np.uint32), 1)
-        return pack(routes, self.buckets, runs, pieces)
+        return self.post.pack(routes, runs, pieces)
 
     def _send_home(self, runs: np.ndarray) -> pa.RecordBatch:
-        return pack(scramble(runs["doc_id"]), self.buckets, runs)
+        return self.post.pack(scramble(runs["doc_id"]), runs)
 
 
 def _plan_search(texts: DataFrame, window: int, bucket_bytes: int) -> _Search:
@@ -240,8 +233,9 @@ def _plan_search(texts: DataFrame, window: int, bucket_bytes: int) -> _Search:
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    search = _Search(window, max(partitions, ceil(total / bucket_bytes)))
-    runs_per_bucket = total / search.buckets / (0.3 * window + 1)
+    buckets = max(partitions, ceil(total / bucket_bytes))
+    search = _Search(window, Post.to(buckets, _RUN))
+    runs_per_bucket = total / buckets / (0.3 * window + 1)
     fraction = min(1.0, 8 * _SAMPLES_PER_HOT_ANCHOR / max(runs_per_bucket, 1))
     hot = (
         texts.select("text")
@@ -265,10 +259,9 @@ def _lost_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     search = _plan_search(texts, window, bucket_bytes)
 
     def exchange(rows: DataFrame, send, decide) -> DataFrame:
-        sent = deliver(map_batches(rows, send, PARCEL_SCHEMA), search.buckets)
-        decided = deliver(map_batches(sent, decide, PARCEL_SCHEMA), search.buckets)
+        decided = search.post.deliver(map_batches(rows, send, PARCEL_SCHEMA), decide, PARCEL_SCHEMA)
         schema = f"doc_id bigint, version bigint, spans {SPANS}"
-        return map_batches(decided, search.gather_spans, schema)
+        return search.post.deliver(decided, search.gather_spans, schema)
 
     with scratch_scope(docs.sparkSession) as keep:
         suspects = materialize(exchange(texts, search.send_anchors, search.match_anchors))
@@ -290,7 +283,7 @@ def find_repeats(
 
     A byte is repeated if it lies in a string of `window` UTF-8 bytes that also occurs in a document
     with a smaller `doc_id`. Repeats within one document do not count, and no match crosses the end
-    of a document. One task sorts what `bucket_bytes` of the corpus give rise to.
+    of a document. A task sorts at a time what `bucket_bytes` of the corpus give rise to.
 
     Every row is returned. A null or short text has no spans, and a long one is searched whole. Rows
     that share an id are not earlier than each other, and each gets the spans of its own text. A row
