@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, prose, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 from tripline.llm.queries import TOKENIZER, document_tokens
 from tripline.llm.sentence_pieces import WordSplitter
 from tripline.llm.token_counts import count_tokens, load_splitter
@@ -70,6 +70,13 @@ def test_odd_rows_however_the_join_is_split(spark, name, common):
     )
 
 
+def test_a_long_pre_token_in_every_document_is_salted(spark):
+    texts = [f"page {number} {'=' * 72}" for number in range(300)]
+    counted = count_tokens(documents(spark, enumerate(texts)), path_of(TOKENIZER))
+    assert bag(counted.drop("n_bytes")) == Counter(enumerate(library_counts(TOKENIZER, texts)))
+    assert "_salt" in plan_of(counted)
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), path_of(TOKENIZER)).isEmpty()
 

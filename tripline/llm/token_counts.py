@@ -5,7 +5,8 @@ counted once for each distinct pre-token of the corpus, and joined to the freque
 
 That join has two sides. The commonest pre-tokens would be hot keys and most of the shuffle, so a
 bounded table of them travels to the tasks, which join and sum on the spot. All others are joined by
-a shuffle. Which pre-tokens are common is estimated from a sample, and never changes a count.
+a shuffle, with salt for those that are common but too long for the table, such as ruled lines. Which
+pre-tokens are common is estimated from a sample, and never changes a count.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tripline.llm.memory import Batches, map_batches
 from tripline.llm.pre_tokens import PreTokenizer
 from tripline.llm.sentence_pieces import WordSplitter
 from tripline.llm.texts import batch_function, text_portions
+from tripline.operators.joins import salted_join
 from tripline.sources.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
@@ -107,7 +109,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 200_000) ->
     frequencies = rows.select("row", F.inline("rest"))
     vocabulary = frequencies.select("pre_token").distinct().select("pre_token", _pieces(splitter))
     rare_tokens = (
-        frequencies.join(materialize(vocabulary), "pre_token")
+        salted_join(frequencies, materialize(vocabulary), ["pre_token"])
         .groupBy("row")
         .agg(F.expr("sum(bigint(frequency) * pieces) AS more"))
     )
