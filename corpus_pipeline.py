@@ -6,10 +6,15 @@ folder's own documents and labels, and the benchmark is read from there too.
 
 Every stage takes nulls in any column and texts of any length, and carries further columns along.
 Rows that are repeated whole share one fate, and a row without an id is never taken for a copy.
+
+Run as a program, it keeps each stage's result in a folder, and resumes from there after a failure.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,9 @@ from tripline.llm.mixing import sample_mixture
 from tripline.llm.near_copies import Likeness, drop_near_copies
 from tripline.llm.queries import TRAINING_MIXTURE, learn_domains, learn_toxicity
 from tripline.llm.repeats import remove_repeats
+from tripline.llm.stages import run_stages
 from tripline.llm.tables import read_corpus_table
+from tripline.session import build_session
 from tripline.sources.scratch import scratch_scope
 
 
@@ -75,3 +82,18 @@ def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's `documents`. No documents give no rows."""
     return _after(spark, sf_dir, len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are still to be done, and print what each stage has left."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the corpus tables")
+    parser.add_argument("--save", required=True, help="folder for the results of the stages")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for result in run_stages(spark, STAGES, args.data, args.save):
+        print(f"{result.name}: {result.rows:,} rows, {result.text_bytes:,} bytes, in {result.path}")
+
+
+if __name__ == "__main__":
+    main()
