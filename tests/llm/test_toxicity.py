@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, given_rows, prose, records, with_clashes
 from tests.support import bag
-from tripline.llm.abuse import misspelling_distances
+from tripline.llm.abuse import misspelling_distances, nearest_terms
 from tripline.llm.lexicon import NO_MATCH, Trie, allowed_errors
 from tripline.llm.queries import toxicity_scores
 from tripline.llm.toxicity import ToxicityModel
@@ -61,6 +61,11 @@ def test_automata_find_the_nearest_other_term(terms, words, stem):
     assert list(misspelling_distances(Trie(terms), pa.array(words, pa.string()))) == wanted
 
 
+def test_a_match_names_the_first_of_the_nearest_terms():
+    trie, words = Trie(["twit", "nitwit", "twat"]), pa.array(["twot", "twitt", "nitwid", "kind"])
+    assert list(zip(*nearest_terms(trie, words))) == [(1, 1), (1, 2), (1, 0), (NO_MATCH, 0)]
+
+
 def test_misspellings_count_and_quotations_do_not(spark, listed):
     wanted = {
         "What a nitwit.": 1,
@@ -108,6 +113,21 @@ def test_terms_and_their_harmless_neighbours_are_learned(spark):
     assert verdicts(spark, model, wanted) == wanted
 
 
+def test_rare_words_next_to_one_term_do_not_excuse_misspellings_of_another(spark):
+    random = Random(11)
+
+    def text(word: str) -> str:
+        return f"{prose(random, 30)} {word} {prose(random, 30)} {word}"
+
+    harmless = [form.format(x) for form in ("{}olt", "d{}lt", "do{}t") for x in "bcfghjkmnpqrsvwxz"]
+    words = ["dolt", "numbskull"] * 30 + harmless + ["plain"] * 150
+    docs = documents(spark, enumerate(map(text, words)))
+    labels = documents(spark, [(n, int(n < 60)) for n in range(len(words))], LABELS)
+    wanted = {"dolt": 1, "doly": 0, "numbskull": 1, "numskull": 1, "plain": 0}
+    wanted = {text(word): verdict for word, verdict in wanted.items()}
+    assert verdicts(spark, ToxicityModel.fit(docs, labels), wanted) == wanted
+
+
 def test_held_out_accuracy_on_the_given_documents(spark, large_dir):
     found = by_id(toxicity_scores(spark, large_dir))
     assert all(row["held_out"] == (crc32(b"%d" % key) % 5 == 0) for key, row in found.items())

@@ -111,13 +111,18 @@ def _with_stems(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(pc.utf8_length(words), chars), stems, None)
 
 
-def misspelling_distances(trie: Trie, words: pa.Array) -> np.ndarray:
+def nearest_terms(trie: Trie, words: pa.Array) -> tuple[np.ndarray, ...]:
     """`Trie.nearest_other` of a column of words."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
     code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     return trie.nearest_other(code_points, pc.utf8_length(words).to_numpy().astype(np.int64))
 
 
+def misspelling_distances(trie: Trie, words: pa.Array) -> np.ndarray:
+    """The distances of `nearest_terms` alone."""
+    return nearest_terms(trie, words)[0]
+
+
 def evidence(toxic, clean, toxic_share: float):
     """The log odds that a word with these document counts is abusive, for arrays or columns.
 
@@ -145,6 +150,10 @@ class Lexicon:
     """Abusive terms and stems, and the words like them that labels show to be harmless.
 
     `counts` has the `toxic` and `clean` documents of each such `word`. The `given` terms need none.
+
+    A new word next to a term may be a misspelling of it, or just a rare word. Which is likelier
+    differs from term to term, and the words that only one labelled text has are the best guide to
+    those that none has (Good, 1953).
     """
 
     def __init__(self, trie: Trie, counts: pa.Table, given: Iterable[str], toxic_share: float):
@@ -153,6 +162,11 @@ class Lexicon:
         self._words = counts["word"].combine_chunks()
         # The last place stands for all words that are not listed.
         self._toxic, self._clean = (np.append(counts[x].to_numpy(), 0) for x in ("toxic", "clean"))
+        # The number of such words by their text's label, their errors and their nearest term.
+        self._seen_once = np.zeros((2, NO_MATCH + 1, max(trie.size, 1)), np.int32)
+        once = np.flatnonzero(self._toxic + self._clean == 1)
+        places = self._toxic[once], *nearest_terms(trie, self._words.take(once))
+        np.add.at(self._seen_once, places, 1)
 
     def features(self, column: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
         """Seven numbers per text, from all its finds, those with one error and those with two.
@@ -162,20 +176,20 @@ class Lexicon:
         counts were taken from comes with its label, and is judged as if it had been left out.
         """
         wording = Wording(column)
-        hits, owners, errors = self._find(wording, own_labels)
+        hits, owners, errors, certainty = self._find(wording, own_labels)
         chances, used = wording.abuse_chances(hits), np.zeros((len(column), NO_MATCH))
-        np.add.at(used, (owners, errors), chances)
-        used[:, 0] = used @ _CERTAINTY
+        np.add.at(used, (owners, errors), chances * certainty)
+        used[:, 0] = used.sum(axis=1)
         shares = used / (wording.words.counts[:, None] + 10)
-        mentioned = np.bincount(owners, (chances < 0.5) * _CERTAINTY[errors], len(column))
+        mentioned = np.bincount(owners, (chances < 0.5) * certainty, len(column))
         return np.column_stack([np.log1p(used), 10 * np.sqrt(shares), np.log1p(mentioned)])
 
     def _find(self, wording: Wording, own_labels: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        """The place, the text and the number of errors of each word that is, or is like, a term."""
+        """The place, text, errors and certainty of each word that is, or is like, a term."""
         forms = _with_stems(wording.vocabulary)
         entries = np.stack([pc.index_in(x, self._words).fill_null(-1).to_numpy() for x in forms])
         is_given = pc.is_in(wording.vocabulary, self._given).to_numpy(zero_copy_only=False)
-        distances = misspelling_distances(self._trie, wording.vocabulary)
+        distances, terms = nearest_terms(self._trie, wording.vocabulary)
         is_near = (entries >= 0).any(axis=0) | (distances < NO_MATCH)
         in_doubt = self._clean[entries[0]] <= self._toxic[entries[0]] + 1
         hits = np.flatnonzero((is_given | is_near & in_doubt)[wording.numbers])
@@ -183,11 +197,16 @@ class Lexicon:
         numbers, owners = wording.numbers[hits], wording.texts.owners(wording.words.starts[hits])
         entries = entries[:, numbers]
         toxic, clean = self._toxic[entries], self._clean[entries]
+        alike = self._seen_once[:, distances[numbers], terms[numbers]]
         if own_labels is not None:
+            alike = alike - np.stack([clean[0], toxic[0]]) * (toxic[0] + clean[0] == 1)
             own = (entries >= 0) * _distinct_words(entries, numbers, owners)
             toxic, clean = toxic - own * own_labels[owners], clean - own * (1 - own_labels[owners])
         is_stem = np.arange(len(entries))[:, None] > 0
         is_term = is_abusive(toxic, clean, is_stem, self._toxic_share).any(axis=0)
         cases = [is_given[numbers], clean[0] > toxic[0], is_term]
         errors = np.select(cases, [0, NO_MATCH, 0], distances[numbers])
-        return tuple(values[errors < NO_MATCH] for values in (hits, owners, errors))
+        found = errors < NO_MATCH
+        errors, (in_clean, in_toxic) = errors[found], alike[:, found]
+        certainty = (in_toxic + _CERTAINTY[errors]) / (in_toxic + in_clean + 1)
+        return hits[found], owners[found], errors, np.where(errors > 0, certainty, 1)

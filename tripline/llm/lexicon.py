@@ -30,37 +30,42 @@ def allowed_errors(lengths: np.ndarray) -> np.ndarray:
 
 
 class _Level(NamedTuple):
-    """The nodes at one depth of the trie, grouped by their parents in the level above."""
+    """The nodes at one depth of the trie, grouped by their parents in the level above.
+
+    `terms` has the number of the term that ends at each node, or -1.
+    """
 
     first_child: np.ndarray
     children: np.ndarray
     letters: np.ndarray
-    ends_term: np.ndarray
+    terms: np.ndarray
 
 
 class Trie:
-    """Terms of up to `MAX_TERM_CHARS` characters."""
+    """Terms of up to `MAX_TERM_CHARS` characters, numbered in sorted order."""
 
     def __init__(self, terms: Iterable[str]):
-        terms = set(terms)
+        terms = {term: number for number, term in enumerate(sorted(set(terms)))}
         if any(not 0 < len(term) <= MAX_TERM_CHARS for term in terms):
             raise ValueError(f"a term must have 1 to {MAX_TERM_CHARS} characters")
+        self.size = len(terms)
         self._alphabet = np.array([*sorted(map(ord, set("".join(terms)))), 0x110000])
         self._levels, above = [], {"": 0}
         for depth in range(1, max(map(len, terms), default=0) + 1):
             nodes = sorted({term[:depth] for term in terms if len(term) >= depth})
             children = np.bincount([above[node[:-1]] for node in nodes], minlength=len(above))
             letters = np.searchsorted(self._alphabet, [ord(node[-1]) for node in nodes])
-            ends_term = np.array([node in terms for node in nodes])
-            self._levels.append(_Level(bounds_of(children), children, letters, ends_term))
+            ending = np.array([terms.get(node, -1) for node in nodes])
+            self._levels.append(_Level(bounds_of(children), children, letters, ending))
             above = {node: place for place, node in enumerate(nodes)}
 
-    def nearest_other(self, code_points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The edit distance from each word to the nearest term but itself, or `NO_MATCH`.
+    def nearest_other(self, code_points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The edit distance from each word to the nearest term but itself, and that term's number.
 
-        The words are given end to end. A term is near within the `allowed_errors` of both.
+        The words are given end to end. A term is near within the `allowed_errors` of both. Of
+        equally near ones the first is taken, and a word without any gets `NO_MATCH` and 0.
         """
-        distances, starts = np.full(len(lengths), NO_MATCH, np.int8), bounds_of(lengths)
+        matches, starts = np.full(len(lengths), NO_MATCH << 32), bounds_of(lengths)
         errors = allowed_errors(lengths) * (lengths <= len(self._levels) + MAX_ERRORS)
         for limit in range(1, MAX_ERRORS + 1):
             words = np.flatnonzero(errors == limit)
@@ -69,8 +74,8 @@ class Trie:
             for first in range(0, len(words), step):
                 some = words[first : first + step]
                 spelled = code_points[ranges(starts[some], lengths[some])]
-                distances[some] = self._intersect(spelled, lengths[some], limit)
-        return distances
+                matches[some] = self._intersect(spelled, lengths[some], limit)
+        return np.divmod(matches, 1 << 32)
 
     def _letter_masks(self, code_points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each word and letter of the alphabet, the states that reading the letter leads to."""
@@ -81,9 +86,12 @@ class Trie:
         return masks
 
     def _intersect(self, code_points: np.ndarray, lengths: np.ndarray, limit: int) -> np.ndarray:
-        """Bit i of `states[e]` says that e errors turn the word's first i letters into the node."""
+        """Each word's best match: the errors in the high 32 bits, and the term in the low ones.
+
+        Bit i of `states[e]` says that e errors turn the word's first i letters into the node.
+        """
         masks, whole = self._letter_masks(code_points, lengths), (1 << lengths).astype(np.uint32)
-        best = np.full(len(lengths), NO_MATCH, np.int8)
+        best = np.full(len(lengths), NO_MATCH << 32)
         words, nodes = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
         states = [np.full(len(words), (2 << e) - 1, np.uint32) for e in range(limit + 1)]
         for depth, level in enumerate(self._levels, 1):
@@ -96,11 +104,12 @@ class Trie:
                 states.append((same << 1) & matching | fewer | (fewer | states[-1]) << 1)
             alive = np.flatnonzero(states[-1])
             words, nodes, states = words[alive], nodes[alive], [state[alive] for state in states]
-            ends = np.flatnonzero(level.ends_term[nodes])
+            ends = np.flatnonzero(level.terms[nodes] >= 0)
             accepting = whole[words[ends]]
-            errors = sum((state[ends] & accepting == 0).astype(np.int8) for state in states)
+            errors = sum((state[ends] & accepting == 0).astype(np.int64) for state in states)
             near = (errors > 0) & (errors <= min(limit, allowed_errors(depth)))
-            np.minimum.at(best, words[ends[near]], errors[near])
+            matches = (errors << 32) + level.terms[nodes[ends]]
+            np.minimum.at(best, words[ends[near]], matches[near])
             if not len(words):
                 break
         return best
