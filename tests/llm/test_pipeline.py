@@ -67,6 +67,13 @@ def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
     assert bag(saved) == bag(queries.chat_examples(spark, small_dir))
 
 
+def test_the_pipeline_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
+    corpus_pipeline.main(["--data", small_dir, "--save", str(tmp_path)])
+    saved = bag(spark.read.parquet(str(tmp_path / "5-mixing")).drop("rate"))
+    assert saved == bag(corpus_pipeline.run(spark, small_dir).drop("rate"))
+    assert f"mixing: {saved.total():,} rows" in capsys.readouterr().out
+
+
 def test_empty_tables_give_no_rows(spark, given_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(f"{given_dir}/{name}.parquet")

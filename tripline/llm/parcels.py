@@ -85,7 +85,7 @@ def _unpack(
 
 @dataclass(frozen=True)
 class Post:
-    """Carries records of one `dtype` to so many `buckets`, of which `district` share a first hop."""
+    """Carries records of one `dtype` to `buckets`, of which `district` share a first hop."""
 
     dtype: np.dtype
     buckets: int

@@ -5,8 +5,8 @@ counted once for each distinct pre-token of the corpus, and joined to the freque
 
 That join has two sides. The commonest pre-tokens would be hot keys and most of the shuffle, so a
 bounded table of them travels to the tasks, which join and sum on the spot. All others are joined by
-a shuffle, with salt for those that are common but too long for the table, such as ruled lines. Which
-pre-tokens are common is estimated from a sample, and never changes a count.
+a shuffle, with salt for those that are common but too long for the table, such as ruled lines.
+Which pre-tokens are common is estimated from a sample, and never changes a count.
 """
 
 from __future__ import annotations
