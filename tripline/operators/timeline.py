@@ -60,6 +60,11 @@ class Timeline:
             sample = rows.sample(samples / size, seed=0)
             self._cuts = _quantiles(sample.select(self._position.alias("position")), self._slices)
 
+    @property
+    def slice_keys(self) -> list[str]:
+        """The columns that name one key's rows in one slice."""
+        return [_SLICE, *self.keys]
+
     @property
     def within_slice(self) -> WindowSpec:
         """A window on the methods' results that needs no shuffle, but sees one slice only."""
@@ -96,9 +101,21 @@ class Timeline:
         small = F.broadcast(per_slice.withColumnsRenamed(names))
         return rows.join(small, same, "left").drop(*names.values())
 
-    def running_sums(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Replace each of `columns`, never null, by its sum over the key's rows up to this one."""
-        return self._running(rows, columns, F.sum, lambda a, b: a + F.coalesce(b, F.lit(0)))
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice without moving it, so that rows can be grouped by `slice_keys`."""
+        return self._with_slice(rows)
+
+    def running_sums(
+        self, rows: DataFrame, columns: Sequence[str], summary: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace each of `columns`, never null, by its sum over the key's rows up to this one.
+
+        A smaller `summary` with the same sums by `slice_keys` saves a second pass over the rows.
+        It may leave out sums of zero, provided that each key's values add up to zero in the end.
+        """
+        return self._running(
+            rows, columns, F.sum, lambda a, b: a + F.coalesce(b, F.lit(0)), summary
+        )
 
     def running_maxima(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of `columns` by its greatest value in the key's rows up to this one."""
@@ -110,17 +127,25 @@ class Timeline:
         columns: Sequence[str],
         aggregate: Callable[[str], Column],
         combine: Callable[[Column, Column], Column],
+        summary: DataFrame | None = None,
     ) -> DataFrame:
         """Aggregate within each slice, and `combine` that with what earlier ones carry in."""
         so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sliced, local = self._in_slices(rows), {c: aggregate(c).over(so_far) for c in columns}
         if self._slices == 1:
             return sliced.withColumns(local)
-        by_slice = self._with_slice(rows).groupBy(_SLICE, *self.keys)
+        by_slice = self._with_slice(rows if summary is None else summary).groupBy(*self.slice_keys)
         totals = by_slice.agg(*(aggregate(c).alias(c) for c in columns))
         before = [aggregate(c).over(self._earlier_slices).alias(f"_before_{c}") for c in columns]
+        if summary is None:
+            carried = totals.select(_SLICE, *self.keys, *before)
+        else:
+            # Slices that a summary skips add nothing, so they start where the next one does.
+            slices = F.sequence(F.max(_SLICE).over(self._earlier_slices) + 1, _SLICE)
+            carried = totals.select(slices.alias(_SLICE), *self.keys, *before)
+            carried = carried.withColumn(_SLICE, F.explode(_SLICE))
         # Only the key that straddles a slice's lower border has anything to carry into it.
-        carried = totals.select(_SLICE, *self.keys, *before).dropna(subset=f"_before_{columns[0]}")
+        carried = carried.dropna(subset=f"_before_{columns[0]}")
         results = {c: combine(local[c], F.col(f"_before_{c}")) for c in columns}
         return self._attach(sliced, carried).withColumns(results).select(*sliced.columns)
 

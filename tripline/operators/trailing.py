@@ -83,18 +83,22 @@ def live_counts(
     """
     gains = {name: F.col(column).isNotNull().cast("long") for name, column in counts.items()}
     steps = arrivals.withColumns(gains).drop(*counts.values())
-    expiring = pending_expiries(arrivals, timeline.keys, counts)
-    # The added rows have no msg_id, and the carried ones no arrival either, so they sort first.
+    by_slice = pending_expiries(timeline.placed(arrivals), timeline.slice_keys, counts)
+    sign = F.col("_sign")
+    signed = by_slice.select(*timeline.keys, "expires_at", *counts, F.lit(-1).alias("_sign"))
     if carried is not None:
-        steps = steps.unionByName(carried.drop("expires_at"), allowMissingColumns=True)
-        expiring = expiring.unionByName(carried)
-    losses = expiring.select(
+        signed = signed.unionByName(carried.withColumn("_sign", F.explode(F.lit([1, -1]))))
+    # The added rows have no msg_id, and the carried gains no arrival either, so they sort first.
+    added = signed.select(
         *timeline.keys,
-        F.timestamp_micros(F.unix_micros("expires_at") + 1).alias("arrived_at"),
-        *((-F.col(name)).alias(name) for name in counts),
+        F.when(sign < 0, F.timestamp_micros(F.unix_micros("expires_at") + 1)).alias("arrived_at"),
+        F.lit(None).alias("msg_id"),
+        *((sign * F.col(name)).alias(name) for name in counts),
     )
-    steps = steps.unionByName(losses, allowMissingColumns=True)
-    return timeline.running_sums(steps, list(counts)).dropna(subset="msg_id")
+    # Each gain expires once, so a slice's expiries also tell what its arrivals add up to.
+    summary = timeline.placed(added).unionByName(by_slice, allowMissingColumns=True)
+    steps = steps.unionByName(added, allowMissingColumns=True)
+    return timeline.running_sums(steps, list(counts), summary).dropna(subset="msg_id")
 
 
 def count_trailing_errors(

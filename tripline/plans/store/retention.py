@@ -38,20 +38,33 @@ def _split_folders(table: Table, cutoff: datetime) -> tuple[list[str], list[str]
 
 
 def _delete(
-    table: Table, expired: list[str], mixed: list[str], cutoff: datetime, step: Step | None
+    table: Table,
+    expired: list[str],
+    mixed: list[str],
+    cutoff: datetime,
+    step: Step | None,
+    compact: bool = False,
 ) -> None:
     kept = table.scan(mixed).where(F.col(table.partitioning.time) >= instant(cutoff))
-    table.swap(expired + mixed, kept if mixed else None, step)
+    if compact and mixed:
+        table.swap_compacted(expired + mixed, kept, step)
+    else:
+        table.swap(expired + mixed, kept if mixed else None, step)
 
 
 def expire(
-    table: Table, now: datetime, retention: timedelta = RETENTION, step: Step | None = None
+    table: Table,
+    now: datetime,
+    retention: timedelta = RETENTION,
+    step: Step | None = None,
+    compact: bool = False,
 ) -> None:
     """Take the rows older than `now - retention` out of any table that is laid out by date.
 
-    Earlier days leave without being read; only the day of the cutoff is rewritten.
+    Earlier days leave without being read; only the day of the cutoff is rewritten. With `compact`,
+    the same rewrite gathers that day into few files.
     """
-    _delete(table, *_split_folders(table, now - retention), now - retention, step)
+    _delete(table, *_split_folders(table, now - retention), now - retention, step, compact)
 
 
 def drop_old_days(table: Table, now: datetime, retention: timedelta) -> None:
@@ -64,7 +77,7 @@ def drop_old_days(table: Table, now: datetime, retention: timedelta) -> None:
 def tidy(tables: Iterable[Table], now: datetime, retention: timedelta = RETENTION) -> None:
     """Expire each table, and gather what is left into few files. Streams may go on appending."""
     for table in tables:
-        expire(table, now, retention)
+        expire(table, now, retention, compact=True)
         table.compact()
 
 

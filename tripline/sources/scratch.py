@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripline.sources.filesystem import Folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 _roots: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -61,6 +62,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         root.remove_own(name)
 
 
+@contextmanager
+def time_statistics(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps with statistics inside the block, so that filters on them skip pages.
+
+    Spark's default type, INT96, carries none.
+    """
+    before = spark.conf.get(_TIMESTAMP_TYPE)
+    if before == "INT96":
+        spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if before == "INT96":
+            spark.conf.set(_TIMESTAMP_TYPE, before)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to `path`, and have Spark free the shuffles behind them at once."""
     spark = rows.sparkSession

@@ -155,6 +155,13 @@ class Table:
         if not self.has(step):
             self._change(folders, rows, step)
 
+    def swap_compacted(
+        self, folders: Collection[str], rows: DataFrame, step: Step | None = None
+    ) -> None:
+        """Like `swap`, gathering the rows into few files, which `compact` need not rewrite."""
+        if not self.has(step):
+            self._change(folders, self.gathered(rows), step, _COMPACTED)
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
@@ -195,7 +202,7 @@ class Table:
         loads = [folder.rpartition(_LOAD) for folder in self.folders()]
         stale = {parent for parent, _, load in loads if not load.startswith(_COMPACTED)}
         if folders := ["".join(load) for load in loads if load[0] in stale]:
-            self._change(folders, self.gathered(self.scan(folders)), None, _COMPACTED)
+            self.swap_compacted(folders, self.scan(folders))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that one task writes a small partition, and many write a large one."""

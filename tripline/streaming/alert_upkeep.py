@@ -21,6 +21,8 @@ from tripline.streaming.ordering import ReorderBuffer
 from tripline.streaming.patterns import PatternAlerts
 from tripline.streaming.runner import drain, to_records
 
+_ALERTED_ON = ("msg_id", "topic_partition", "arrived_at", "log_level", "message", "log_ts")
+
 
 def compact_alert_tables(
     spark: SparkSession,
@@ -40,9 +42,10 @@ def compact_alert_tables(
     patterns = PatternAlerts(spark, new_workspace(spark), rules)
 
     def raise_alerts(records: DataFrame, step: Step) -> None:
-        records = materialize(records)
+        # Each stream begins after the last flush, so no record is late and has to be kept whole.
+        records = materialize(records.select(*_ALERTED_ON))
         patterns.process(records, step)
-        buffer.process(records, step)
+        buffer.process(records.drop("message"), step)
 
     # The streams also pause half a retention period before each upkeep.
     *on_the_way, last = upkeep_times

@@ -22,7 +22,7 @@ from tripline.operators.trailing import AlertRule, live_counts, pending_expiries
 from tripline.sources.alert_log import AlertLog
 from tripline.sources.console import Console
 from tripline.sources.datasets import SCHEMAS, stream_files
-from tripline.sources.scratch import materialize_measured, new_workspace
+from tripline.sources.scratch import materialize_measured, new_workspace, time_statistics
 from tripline.sources.state import State
 from tripline.sources.table import Step, Table, by_date
 from tripline.streaming.ordering import ReadOrderBuffer, drain_in_order
@@ -55,12 +55,13 @@ class ErrorWindow(State):
     def evaluate(self, records: DataFrame, keep: Sequence[str] = ()) -> Evaluation:
         """Give each timed record its `error_count`, keeping the columns named."""
         time = F.unix_micros("arrived_at")
-        arrivals, (size, first, last) = materialize_measured(
-            with_expiry(records, self._seconds, [*self._keys, *keep]),
-            F.count("*"),
-            F.min(time),
-            F.max(time),
-        )
+        with time_statistics(records.sparkSession):
+            arrivals, (size, first, last) = materialize_measured(
+                with_expiry(records, self._seconds, [*self._keys, *keep]),
+                F.count("*"),
+                F.min(time),
+                F.max(time),
+            )
         if size and (behind := self.notes().get("clock", first) - first) > 0:
             raise ValueError(f"records are {behind / MICROS:g} s out of order: use a ReorderBuffer")
         slices = 1 if size <= rows_per_task(records.sparkSession) else None
@@ -72,10 +73,10 @@ class ErrorWindow(State):
         """Add the micro-batch's errors, and forget those that expired before its last arrival."""
         if batch.last_micros is None:
             return
-        errors, carried = pending_expiries(batch.arrivals, self._keys), self.rows()
+        is_live, carried = F.col("expires_at") >= at_micros(batch.last_micros), self.rows()
+        errors = pending_expiries(batch.arrivals.where(is_live), self._keys)
         still_counting = (
-            (errors if carried is None else errors.unionByName(carried))
-            .where(F.col("expires_at") >= at_micros(batch.last_micros))
+            (errors if carried is None else errors.unionByName(carried.where(is_live)))
             .groupBy(*self._keys, "expires_at")
             .agg(F.sum("error_count").alias("error_count"))
         )

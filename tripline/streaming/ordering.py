@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import MICROS
@@ -85,15 +85,14 @@ class ReorderBuffer:
         absent = [field for field in self.late.schema if field.name not in records.columns]
         whole = records.withColumns({x.name: F.lit(None).cast(x.dataType) for x in absent})
         marked = whole.withColumn("late", F.when(is_late, F.struct(*self.late.schema.names)))
-        taken = self.waiting.append(marked, step)
-        # Without a number of partitions, they need not be told apart.
-        partition = F.pmod(F.coalesce("topic_partition", F.lit(0)), self._partitions or 1)
-        progress = taken.groupBy(partition).agg(F.max(_position()), F.count("late")).collect()
-        if late := sum(count for *_, count in progress):
+        measures = [F.max(_position()).alias("position"), F.count("late").alias("late")]
+        taken, progress = self._take(marked, step, measures)
+        if late := sum(row.late for row in progress):
             self.late.append(taken.dropna(subset="late").select("late.*"), step)
             _log.warning("%d records of batch %d are in %s", late, step.number, self.late.path)
-        for name, position, _ in progress:
-            notes["latest"][str(name)] = max(position, notes["latest"].get(str(name), _START))
+        for row in progress:
+            name = str(row.partition)
+            notes["latest"][name] = max(row.position, notes["latest"].get(name, _START))
         self._release([self._due_before(notes), _NEVER], step, notes)
 
     def flush(self) -> None:
@@ -105,6 +104,19 @@ class ReorderBuffer:
             with scratch_scope(self.waiting.spark):
                 self._release([last[0], last[1] + 1], Step("flush", notes["flushes"]), notes)
 
+    def _take(
+        self, records: DataFrame, step: Step, measures: list[Column]
+    ) -> tuple[DataFrame, list[Row]]:
+        """Add records to `waiting`; return them, and the `measures` of each partition with any."""
+        # Without a number of partitions, they need not be told apart, and the write can measure.
+        if not self._partitions and not self.waiting.has(step):
+            written = Observation()
+            taken = self.waiting.append(records.observe(written, *measures), step)
+            return taken, [Row(partition=0, **written.get)] if written.get["position"] else []
+        taken = self.waiting.append(records, step)
+        partition = F.pmod(F.coalesce("topic_partition", F.lit(0)), self._partitions or 1)
+        return taken, taken.groupBy(partition.alias("partition")).agg(*measures).collect()
+
     def _judge(self, records: DataFrame, notes: dict[str, Any]) -> tuple[DataFrame, Column]:
         """The records, and the condition under which one of them is late."""
         return records, _is_before(notes["released"])
