@@ -17,7 +17,7 @@ from tripline.plans.store.retention import tidy
 from tripline.sources.state import State
 from tripline.sources.table import Step, Table, by_date
 from tripline.streaming.monitor import ErrorWindow, TrailingMonitor
-from tripline.streaming.ordering import ReorderBuffer
+from tripline.streaming.ordering import ReadOrderBuffer, ReorderBuffer
 
 SIZE = 4_000
 TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
@@ -124,3 +124,29 @@ def test_empty_repeated_and_odd_batches_behind_the_buffer(session, tmp_path, mon
     buffer.process(records, Step("a", 1))
     buffer.flush()
     assert bag(monitor.read()["msg_id", "error_count"]) == Counter([(1, 1), (1, 2), (4, 3)])
+
+
+def test_judging_reads_takes_no_pass_for_the_clock_or_the_waiting(session, records, tmp_path):
+    session.conf.set("parquet.page.row.count.limit", "100")
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "100")
+    buffer = ReadOrderBuffer(session, str(tmp_path), IDLE_JOB)
+    reads = records.selectExpr("*", "arrived_at AS read_at")
+    # The source, the cuts, the slices' maxima, the clocks and the join take a pass each.
+    assert rows_read(session, lambda: buffer.process(reads, Step("a", 0))) < 5.5 * SIZE
+    waiting = Counter((number,) for number in range(SIZE - 122, SIZE))
+    assert bag(buffer.waiting.read().select("msg_id")) == waiting
+
+
+def test_reads_with_nulls_repeated_ids_and_a_poll_that_is_cut(session, tmp_path):
+    buffer = ReadOrderBuffer(session, str(tmp_path), IDLE_JOB)
+    batches = [
+        [],
+        [(1, 0, None), (2, 500, 500), (3, None, 500), (4, 900, 900)],
+        [(5, 600, 900), (6, 100, 900), (6, 850, 900), (None, 880, 901), (7, 700, 901)],
+    ]
+    times = "timestamp_seconds(arrival) AS arrived_at", "timestamp_seconds(poll) AS read_at"
+    for number, rows in enumerate(batches):
+        reads = session.createDataFrame(rows, "msg_id bigint, arrival bigint, poll bigint")
+        buffer.process(reads.selectExpr("msg_id", *times), Step("a", number))
+    assert bag(buffer.late.read().select("msg_id")) == {(6,): 2, (7,): 1}
+    assert bag(buffer.waiting.read().select("msg_id")) == {(4,): 1, (None,): 1}

@@ -13,10 +13,15 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import MICROS
+from tripline.functions.times import MICROS, at_micros
 from tripline.operators.timeline import ARRIVAL_ORDER, Timeline
 from tripline.sources.datasets import LOG_SCHEMA, MESSAGE_SCHEMA
-from tripline.sources.scratch import materialize_measured, new_workspace, scratch_scope
+from tripline.sources.scratch import (
+    materialize_measured,
+    new_workspace,
+    scratch_scope,
+    time_statistics,
+)
 from tripline.sources.state import State
 from tripline.sources.table import Step, Table, by_date
 from tripline.streaming.runner import drain
@@ -138,7 +143,9 @@ class ReorderBuffer:
             self._job.process(ready, step)
         self._state.save(step, **notes | {"released": max(due, released)})
         if has_any:
-            left = None if is_all else rows.where(~_is_before(due))
+            # Parquet can skip the released records by their time, but not by their position.
+            is_recent = F.col("arrived_at") >= at_micros(due[0])
+            left = None if is_all else rows.where(is_recent & ~_is_before(due))
             self.waiting.swap(self.waiting.folders(), left)
 
 
@@ -153,26 +160,37 @@ class ReadOrderBuffer(ReorderBuffer):
     ):
         super().__init__(spark, path, job, grace_seconds)
 
+    def _take(
+        self, records: DataFrame, step: Step, measures: list[Column]
+    ) -> tuple[DataFrame, list[Row]]:
+        # Every micro-batch leaves a few records waiting, which are then looked up by their time.
+        with time_statistics(records.sparkSession):
+            return super()._take(records, step, measures)
+
     def _judge(self, records: DataFrame, notes: dict[str, Any]) -> tuple[DataFrame, Column]:
         # The last poll may go on in the next micro-batch, so its arrivals are noted apart.
         last_poll, before_it, overall = notes.get("polls", [_NEVER] * 3)
         arrival, poll = F.unix_micros("arrived_at"), F.unix_micros("read_at")
-        records, (size, newest_poll, newest) = materialize_measured(
-            records, F.count("*"), F.max(poll), F.max(arrival)
-        )
+        needed = {"read_at", *self.late.schema.names, *self.waiting.schema.names}
+        records = records.select([name for name in records.columns if name in needed])
+        with time_statistics(records.sparkSession):
+            records, (size, newest_poll, newest) = materialize_measured(
+                records, F.count("*"), F.max(poll), F.max(arrival)
+            )
         known = F.when(poll > last_poll, overall).otherwise(before_it)
         order = ["read_at", *ARRIVAL_ORDER]
         clocks = records.select(*order, F.greatest(arrival, known).alias("clock"))
+        # The pass that samples the timeline's cuts also finds the clock before the newest poll.
+        earlier_polls = Observation()
+        latest = F.greatest(F.max(F.when(poll < newest_poll, arrival)), F.lit(overall))
         late = (
-            Timeline(records, order=order, size=size)
+            Timeline(records.observe(earlier_polls, latest.alias("clock")), order=order, size=size)
             .running_maxima(clocks, ["clock"])
             .where(F.col("clock") > arrival + self._grace_seconds * MICROS)
             .select("msg_id", F.lit(True).alias("overtaken"))
         )
         if size and newest_poll > last_poll:
-            latest = F.greatest(F.max(arrival), F.lit(overall))
-            (before_it,) = records.where(poll < newest_poll).agg(latest).first()
-            last_poll = newest_poll
+            last_poll, before_it = newest_poll, earlier_polls.get["clock"]
         notes["polls"] = [last_poll, before_it, max(overall, newest) if size else overall]
         is_late = F.isnotnull("overtaken") | _is_before(notes["released"])
         return records.join(late, "msg_id", "left"), is_late
