@@ -7,6 +7,7 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import contamination
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, prose, records, with_clashes
 from tests.support import bag, plan_of
+from tripline.llm import decontamination
 from tripline.llm.decontamination import drop_contaminated, find_contamination
 from tripline.llm.fm_index import END, FMIndex
 from tripline.llm.queries import benchmark_overlap
@@ -21,6 +23,24 @@ from tripline.llm.queries import benchmark_overlap
 ITEMS = "item_id bigint, text string"
 
 
+def search_one_shard(texts, items, window=13):
+    """The findings of a single task, with every item in a block of its own."""
+    columns = pa.schema({"item_id": pa.string(), "text": pa.string()})
+    blocks = (pa.table([[str(item_id)], [text]], schema=columns) for item_id, text in items)
+    spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    return decontamination._search_shard(
+        decontamination._Benchmark(blocks, window),
+        pa.array(texts, pa.string()),
+        pa.array([[]] * len(texts), spans),
+    )
+
+
+def texts_of(letters):
+    """Some texts of one-letter words, among them empty and null ones."""
+    text = st.lists(st.sampled_from(letters), max_size=20).map(" ".join)
+    return st.lists(st.none() | text, min_size=1, max_size=5)
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.lists(st.integers(1, 3), max_size=90), min_size=1, max_size=5),
@@ -34,6 +54,37 @@ def test_the_index_locates_every_occurrence(texts, phrase):
     assert sorted(index.locate(np.arange(low, high))) == wanted
 
 
+def test_only_words_that_a_window_can_reach_are_indexed(monkeypatch):
+    sizes = []
+
+    def measured_index(symbols):
+        sizes.append(len(symbols))
+        return FMIndex(symbols)
+
+    monkeypatch.setattr(decontamination, "FMIndex", measured_index)
+    texts = ["x a b y " * 500, None, "a b", "c d", "", "x c b a y b c d"]
+    found = search_one_shard(texts, [(1, "a b c d"), (2, None)], window=3)
+    assert found["n_words"].tolist() == [2_000, 0, 2, 2, 0, 8]
+    assert found["hit_spans"].to_pylist() == [[]] * 5 + [[{"start": 10, "end": 15}]]
+    assert sizes == [8]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(texts_of("abcx"), texts_of("abcd"), st.integers(1, 4))
+def test_stretches_lose_no_occurrence(texts, items, window):
+    found = search_one_shard(texts, enumerate(items), window)
+    for text, n_hit, item_ids in zip(texts, found["n_hit"], found["item_ids"].to_pylist()):
+        words, hit, listed = (text or "").split(), set(), set()
+        for item_id, item in enumerate((item or "").split() for item in items):
+            size = min(window, len(item))
+            phrases = [item[k : k + size] for k in range(len(item) - size + 1)] if item else []
+            for start in range(len(words)):
+                if words[start : start + size] in phrases:
+                    hit.update(range(start, start + size))
+                    listed.add(str(item_id))
+        assert (n_hit, set(item_ids)) == (len(hit), listed)
+
+
 @pytest.mark.parametrize("block_bytes", [60, 300, 1 << 20])
 def test_odd_rows_and_odd_items(spark, block_bytes):
     random = Random(4)
